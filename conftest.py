@@ -1,0 +1,35 @@
+"""The Spark session and data folders that all tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from rollbook.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root) -> str:
+    return str(data_root / "sf0.01")

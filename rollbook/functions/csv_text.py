@@ -18,7 +18,7 @@ _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 def without_comment_lines(text: Column | str) -> Column:
     """Text without the lines that start with two number signs."""
-    return F.regexp_replace(text, r"(?<![^\r\n])##[^\r\n]*+(?:\r\n?|\n)?", "")
+    return F.regexp_replace(text, r"##(?<![^\r\n]##)[^\r\n]*+(?:\r\n?|\n)?", "")
 
 
 def first_record(text: Column | str) -> Column:

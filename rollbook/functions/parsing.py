@@ -17,6 +17,7 @@ MISSING_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "<NA>"
 _DECIMAL = (
     r"\A[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+\z"
 )
+_SMALL_CODES = literals(map(str, range(100)))
 
 
 def _trim(expression: str) -> str:
@@ -47,12 +48,11 @@ def comma_items(name: str) -> Column:
 def decimal_number(name: str) -> Column:
     """The value of text in decimal notation, else null. Overflow gives an infinity.
 
-    Most survey answers are a single digit, which is read without the pattern.
+    Most survey answers are small codes, which a set lookup recognises faster than the pattern.
     """
     text = quoted(name)
     return F.expr(
-        f"""CASE WHEN octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'
-                 THEN CAST(ascii({text}) - ascii('0') AS double)
+        f"""CASE WHEN {text} IN ({_SMALL_CODES}) THEN CAST(CAST({text} AS int) AS double)
                  WHEN {text} RLIKE {literal(_DECIMAL)} THEN CAST({text} AS double) END"""
     )
 
@@ -66,10 +66,7 @@ def finite(name: str) -> Column:
 def whole(name: str) -> Column:
     """A double as an int; null, never truncated, if it has a fraction or does not fit."""
     value = quoted(name)
-    return F.expr(
-        f"""CASE WHEN {value} = rint({value}) AND {value} >= {-(2**31)} AND {value} < {2**31}
-                 THEN CAST({value} AS int) END"""
-    )
+    return F.expr(f"if({value} - rint({value}) = 0, try_cast({value} AS int), NULL)")
 
 
 def code_from_text(name: str) -> Column:
@@ -93,11 +90,13 @@ def code_from_number(name: str) -> Column:
     )
 
 
-def evaluated_once(rows: DataFrame) -> DataFrame:
+def evaluated_once(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """The same rows, behind a one-row generator.
 
     Spark pushes filters through a projection by copying its expressions, which would parse a cell
     anew for every comparison. The generator stops that, and it splits the generated code into
-    methods that are small enough for the JVM to compile.
+    methods that are small enough for the JVM to compile. Columns that the rows are
+    ``partitioned_by`` bypass it, so that Spark still knows of that partitioning.
     """
-    return rows.selectExpr("inline(array(struct(*)))")
+    others = f"* EXCEPT ({', '.join(partitioned_by)})" if partitioned_by else "*"
+    return rows.selectExpr(*partitioned_by, f"inline(array(struct({others})))")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.models.variance import CLUSTER, STRATUM, cluster_sums
 from rollbook.operators.catalog import Catalog
-from rollbook.operators.estimation import merged_sums, publishable, with_cohort_size
+from rollbook.operators.estimation import NUMBERED_CELL, merged_sums, publishable, with_cell_names
 from rollbook.operators.scaling import numbered
 from rollbook.shipping import ship_with_tasks
 from rollbook.vocabulary import CELL
@@ -23,7 +23,11 @@ from rollbook.workspace import written
 
 ship_with_tasks(__name__)
 
-_KEY = ["survey_id", *CELL]
+_KEY = ["survey_id", *NUMBERED_CELL]
+_REPLICATE_SUMS = (
+    "survey_id string, cohort int, breakdown int, group_value string, weights array<double>,"
+    " outcomes array<double>"
+)
 
 
 def block_draws(
@@ -85,13 +89,12 @@ def percentile_intervals(
     def resample(block: pd.DataFrame) -> pd.DataFrame:
         return _replicate_sums(block.sort_values("index"), seed, replicates, block_size)
 
-    schema = ", ".join(f"{name} string" for name in _KEY)
     rates = (
         sums.where("weight_sum > 0")
         .join(indexed.join(strata, list(STRATUM)), list(CLUSTER))
         .selectExpr("* EXCEPT (stratum, cluster, n_unweighted)", f"index div {block_size} AS block")
         .groupBy("survey_id", "block")
-        .applyInPandas(resample, f"{schema}, weights array<double>, outcomes array<double>")
+        .applyInPandas(resample, _REPLICATE_SUMS)
         .selectExpr(*_KEY, "outcomes", "posexplode(weights) AS (replicate, weight)")
         .groupBy(*_KEY, "replicate")
         .agg(F.expr("try_divide(sum(outcomes[replicate]), sum(weight)) AS rate"))
@@ -107,15 +110,12 @@ def percentile_intervals(
     )
     cells = sums.groupBy(*_KEY).agg(*merged_sums(), F.expr("count_if(weight_sum > 0) AS n_clusters"))
     # Ten decimals hide the order in which partial sums were added, so that reruns agree exactly.
-    return (
-        publishable(with_cohort_size(cells))
-        .join(spreads, _KEY, "left")
-        .selectExpr(
-            *_KEY,
-            "estimate",
-            "n_clusters",
-            "round(deviation, 10) AS std_error",
-            "round(bounds[0], 10) AS ci_low",
-            "round(bounds[1], 10) AS ci_high",
-        )
+    return publishable(with_cell_names(cells.join(spreads, _KEY, "left"))).selectExpr(
+        "survey_id",
+        *CELL,
+        "estimate",
+        "n_clusters",
+        "round(deviation, 10) AS std_error",
+        "round(bounds[0], 10) AS ci_low",
+        "round(bounds[1], 10) AS ci_high",
     )

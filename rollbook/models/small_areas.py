@@ -17,10 +17,12 @@ from rollbook.models.weighting import with_calibrated_weights
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.cohorts import cohort_members
 from rollbook.operators.estimation import (
+    NUMBERED_CELL,
     STANDARD_DIMENSIONS,
     STANDARD_LIMITS,
     in_subgroups,
     weighted_sums,
+    with_cell_names,
 )
 from rollbook.vocabulary import CELL, COHORT
 from rollbook.workspace import checkpointed
@@ -43,8 +45,9 @@ def modelled_rates(persons: DataFrame, catalog: Catalog, census: DataFrame) -> D
     members = cohort_members(with_calibrated_weights(persons, catalog, census), catalog)
     direct = checkpointed(
         in_subgroups(members, AREA_DIMENSIONS)
-        .groupBy("survey_id", *CELL)
+        .groupBy("survey_id", *NUMBERED_CELL)
         .agg(*weighted_sums(), F.expr("sum(if(weight > 0, weight * weight, 0)) AS square_sum"))
+        .transform(with_cell_names, AREA_DIMENSIONS)
         .join(catalog.lookup(catalog.surveys.select("survey_id", "country_iso3")), "survey_id")
         .selectExpr(
             "*",
@@ -53,15 +56,11 @@ def modelled_rates(persons: DataFrame, catalog: Catalog, census: DataFrame) -> D
         )
     )
     totals = checkpointed(_shrink(_expect_totals(direct.where("group_name = 'total'"))))
-    cohorts = totals.selectExpr(
-        "survey_id", *COHORT, "estimate AS overall", "n_unweighted AS n_cohort"
-    )
+    cohorts = totals.selectExpr("survey_id", *COHORT, "estimate AS overall")
     parts = direct.where("group_name != 'total'").join(
         catalog.lookup(cohorts), ["survey_id", *COHORT]
     )
-    cells = totals.withColumn("n_cohort", F.col("n_unweighted")).unionByName(
-        _shrink(_expect_parts(parts)), allowMissingColumns=True
-    )
+    cells = totals.unionByName(_shrink(_expect_parts(parts)), allowMissingColumns=True)
     return cells.withColumn("withheld", STANDARD_LIMITS.reason().isNotNull()).selectExpr(
         "survey_id",
         *CELL,

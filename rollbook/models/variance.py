@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.cohorts import cohort_members
 from rollbook.operators.estimation import (
-    STANDARD_DIMENSIONS,
+    NUMBERED_CELL,
     in_subgroups,
     merged_sums,
     publishable,
     weighted_sums,
-    with_cohort_size,
+    with_cell_names,
 )
 from rollbook.operators.harmonize import harmonize
 from rollbook.vocabulary import CELL
@@ -45,8 +45,8 @@ def sampled_clusters(records: DataFrame, catalog: Catalog) -> DataFrame:
 def cluster_sums(persons: DataFrame, catalog: Catalog) -> DataFrame:
     """The weighted sums of each cell within each cluster."""
     return (
-        in_subgroups(cohort_members(persons, catalog), STANDARD_DIMENSIONS)
-        .groupBy(*CLUSTER, *CELL)
+        in_subgroups(cohort_members(persons, catalog))
+        .groupBy(*CLUSTER, *NUMBERED_CELL)
         .agg(*weighted_sums())
     )
 
@@ -65,7 +65,7 @@ def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -
     }
     strata = (
         cluster_sums(persons, catalog)
-        .groupBy(*STRATUM, *CELL)
+        .groupBy(*STRATUM, *NUMBERED_CELL)
         .agg(
             *merged_sums(),
             F.expr("count_if(weight_sum > 0) AS n_clusters"),
@@ -73,7 +73,7 @@ def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -
         )
         .join(clusters.groupBy(*STRATUM).agg(F.count("*").alias("m")), list(STRATUM))
     )
-    cells = strata.groupBy("survey_id", *CELL).agg(
+    cells = strata.groupBy("survey_id", *NUMBERED_CELL).agg(
         *merged_sums(),
         F.sum("n_clusters").alias("n_clusters"),
         *(
@@ -82,7 +82,7 @@ def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -
         ),
     )
     return (
-        publishable(with_cohort_size(cells))
+        publishable(with_cell_names(cells))
         .withColumn("p", F.expr("outcome_sum / weight_sum"))
         .withColumn("error", F.expr("sqrt(greatest(yy - 2 * p * yw + p * p * ww, 0)) / weight_sum"))
         .selectExpr(

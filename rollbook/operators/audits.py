@@ -15,7 +15,7 @@ def _mapped_variables(catalog: Catalog, records: DataFrame) -> DataFrame:
     known = text_array(variables_of(records))
     return (
         catalog.surveys.unpivot("survey_id", [c.field for c in CONCEPTS], "field", "variable")
-        .withColumn("variable", variable_name("variable"))
+        .withColumn("variable", F.expr(variable_name("variable")))
         .withColumn("binds", F.expr(f"array_contains({known}, variable) <=> true"))
     )
 

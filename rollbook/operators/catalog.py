@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rollbook.functions.parsing import comma_items, non_blank
-from rollbook.functions.sql_text import literals, text_array
+from rollbook.functions.parsing import PADDING, comma_items
+from rollbook.functions.sql_text import literal, literals, text_array
+from rollbook.operators.scaling import in_memory_if_small
 from rollbook.vocabulary import CATALOG_DEFAULTS, CONCEPTS
 
 MAX_BROADCAST_SURVEYS = 20_000
 
 
-def variable_name(field: str) -> Column:
-    """The variable that a catalog field names, spelled as record columns are; null if blank."""
-    return F.lower(non_blank(field))
+def variable_name(field: str) -> str:
+    """SQL for the variable that a catalog field names, as records spell it; null if blank."""
+    return f"nullif(lower(btrim({field}, {literal(PADDING)})), '')"
 
 
 def is_among(survey_ids: Sequence[str]) -> Column:
@@ -41,11 +42,13 @@ class Catalog:
     """Survey configurations with their defaults applied and ``indicators`` as an array.
 
     ``keys`` identify a survey. Sent-in control files add ``submission_id`` to them, so that equal
-    survey ids from different senders stay apart.
+    survey ids from different senders stay apart. ``small`` says that the surveys have been counted
+    and are few enough to broadcast.
     """
 
     surveys: DataFrame
     keys: tuple[str, ...] = ("survey_id",)
+    small: bool = False
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Catalog:
@@ -54,11 +57,21 @@ class Catalog:
             field: F.expr(f"coalesce({field}, {value})")
             for field, value in CATALOG_DEFAULTS.items()
         }
-        return cls(table.withColumns({**defaults, "indicators": comma_items("indicators")}))
+        surveys = table.withColumns({**defaults, "indicators": comma_items("indicators")})
+        return cls(surveys).measured()
+
+    def measured(self) -> Catalog:
+        """The same catalog, read once and marked as small if it proves to be."""
+        surveys = in_memory_if_small(self.surveys, MAX_BROADCAST_SURVEYS)
+        return self if surveys is None else replace(self, surveys=surveys, small=True)
 
     def where(self, condition: Column | str) -> Catalog:
         """The surveys that meet a condition."""
-        return Catalog(self.surveys.where(condition), self.keys)
+        return replace(self, surveys=self.surveys.where(condition))
+
+    def with_settings(self, settings: dict[str, Column]) -> Catalog:
+        """All surveys, with some columns overridden."""
+        return replace(self, surveys=self.surveys.withColumns(settings))
 
     def select(self, countries: Sequence[str] = (), indicators: Sequence[str] = ()) -> Catalog:
         """The surveys of some countries, in any case, that request any of some indicators.
@@ -79,39 +92,37 @@ class Catalog:
 
     def only(self, indicator: str) -> Catalog:
         """The surveys that request an indicator, as if they requested nothing else."""
-        return self.select(indicators=[indicator]).requesting(indicator)
-
-    def requesting(self, *indicators: str) -> Catalog:
-        """All surveys, as if they requested exactly these indicators."""
-        requested = F.expr(text_array(indicators))
-        return Catalog(self.surveys.withColumn("indicators", requested), self.keys)
+        requested = {"indicators": F.expr(text_array([indicator]))}
+        return self.select(indicators=[indicator]).with_settings(requested)
 
     def lookup(self, per_survey: DataFrame) -> DataFrame:
         """Mark a table of a few narrow rows per survey for broadcast, if the surveys are few.
 
         A larger catalog is joined by a shuffle, in which adaptive execution splits big surveys.
         """
-        return per_survey if self._listing is None else F.broadcast(per_survey)
+        return F.broadcast(per_survey) if self.small else per_survey
 
     def prune(self, records: DataFrame) -> DataFrame:
         """Let a scan skip other surveys' records. This saves work but does not replace a join."""
-        if self._listing is None:
+        if not self.small:
             return records
         return records.where(is_among([row.survey_id for row in self._listing]))
 
     def named_by(self, field: str, variables: Sequence[str]) -> list[str]:
         """The variables that a field may name for some survey; no others need to be read."""
-        if self._listing is None:
-            return list(variables)
-        named = {row[field] for row in self._listing}
+        if self.small:
+            rows = self._listing
+        else:
+            names = self.surveys.selectExpr(f"{variable_name(field)} AS {field}")
+            rows = names.where(F.col(field).isin(*variables)).distinct().collect()
+        named = {row[field] for row in rows}
         return [variable for variable in variables if variable in named]
 
     @cached_property
-    def _listing(self) -> list[Row] | None:
-        """Each survey's id and variable names, or None if there are too many surveys to list."""
-        names = [variable_name(concept.field).alias(concept.field) for concept in CONCEPTS]
-        rows = self.surveys.select("survey_id", *names).take(MAX_BROADCAST_SURVEYS + 1)
-        return rows if len(rows) <= MAX_BROADCAST_SURVEYS else None
+    def _listing(self) -> list[Row]:
+        """Each survey's id and variable names; only for a small catalog."""
+        names = [f"{variable_name(concept.field)} AS {concept.field}" for concept in CONCEPTS]
+        return self.surveys.selectExpr("survey_id", *names).collect()
 
 
 def inventory(catalog: Catalog, country: str | None = None) -> DataFrame:

@@ -4,9 +4,13 @@ Cohorts are rows of a small table derived from the catalog. Persons meet them in
 so a further indicator costs no further scan.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.sql_text import text_array
 from rollbook.operators.catalog import Catalog
 from rollbook.vocabulary import COHORT, LITERACY_BANDS, SCHOOL_LEVELS
 
@@ -36,23 +40,29 @@ def _grades_through(level: str) -> str:
     return " + ".join(f"(age_{name}_max + 1L - age_{name}_min)" for name in levels)
 
 
-def _cohort(indicator: str, level: str, youngest: object, oldest: object, grade: str = "NULL") -> str:
-    return (
-        f"struct('{indicator}' AS indicator, '{level}' AS level, bigint({youngest}) AS age_min,"
-        f" bigint({oldest}) AS age_max, bigint({grade}) AS min_grade)"
-    )
+class _Cohort(NamedTuple):
+    """One level of one indicator. Ages and grade are SQL over a catalog row."""
 
+    indicator: str
+    level: str
+    age_min: str | int
+    age_max: str | int
+    min_grade: str = "NULL"
 
-def _definitions() -> list[str]:
-    cohorts = [_cohort("repetition", "primary", "age_primary_min", "age_primary_max")]
+
+def _all_cohorts() -> Iterator[_Cohort]:
     for level in SCHOOL_LEVELS:
         band = f"age_{level}_min", f"age_{level}_max"
         afterwards = [f"age_{level}_max + {years}L" for years in COMPLETION_DELAY]
-        cohorts.append(_cohort("oosr", level, *band))
-        cohorts.append(_cohort("attendance", level, *band))
-        cohorts.append(_cohort("completion", level, *afterwards, _grades_through(level)))
-    cohorts.extend(_cohort("literacy", level, *band) for level, band in LITERACY_BANDS.items())
-    return cohorts
+        yield _Cohort("oosr", level, *band)
+        yield _Cohort("attendance", level, *band)
+        yield _Cohort("completion", level, *afterwards, _grades_through(level))
+    for level, band in LITERACY_BANDS.items():
+        yield _Cohort("literacy", level, *band)
+    yield _Cohort("repetition", "primary", "age_primary_min", "age_primary_max")
+
+
+_COHORTS = tuple(_all_cohorts())
 
 
 def age_bands(catalog: Catalog) -> DataFrame:
@@ -84,34 +94,47 @@ def school_age_population(persons: DataFrame, catalog: Catalog) -> DataFrame:
 
 def cohort_table(catalog: Catalog) -> DataFrame:
     """One row per survey, requested indicator and level, with its ages and required grade."""
+    definitions = ", ".join(
+        f"struct({number} AS cohort, '{c.indicator}' AS indicator, '{c.level}' AS level,"
+        f" {list(_OUTCOMES).index(c.indicator)} AS rule, bigint({c.age_min}) AS age_min,"
+        f" bigint({c.age_max}) AS age_max, bigint({c.min_grade}) AS min_grade)"
+        for number, c in enumerate(_COHORTS)
+    )
     return (
-        catalog.surveys.selectExpr(
-            *catalog.keys, "indicators", f"inline(array({', '.join(_definitions())}))"
-        )
+        catalog.surveys.selectExpr(*catalog.keys, "indicators", f"inline(array({definitions}))")
         .where("array_contains(indicators, indicator)")
         .drop("indicators")
     )
 
 
+def with_cohort_names(rows: DataFrame) -> DataFrame:
+    """Replace the ``cohort`` number, which is cheaper to group by, with indicator and level."""
+    names = {
+        part: F.expr(f"{text_array(getattr(cohort, part) for cohort in _COHORTS)}[cohort]")
+        for part in COHORT
+    }
+    return rows.withColumns(names).drop("cohort")
+
+
 def place_in_cohorts(persons: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per person and cohort whose ages they fit, with a boolean ``outcome``.
+    """One row per person and ``cohort`` whose ages they fit, with a boolean ``outcome``.
 
     The outcome is null if the person lacks a weight or an answer that the indicator needs.
-    A person who fits no cohort keeps one row, with a null ``indicator``.
+    A person who fits no cohort keeps one row, with a null cohort.
     """
-    cohorts = catalog.lookup(cohort_table(catalog)).alias("cohort")
-    same_survey = " AND ".join(f"person.{key} = cohort.{key}" for key in catalog.keys)
+    cohorts = catalog.lookup(cohort_table(catalog)).alias("band")
+    same_survey = " AND ".join(f"person.{key} = band.{key}" for key in catalog.keys)
     fits = F.expr(f"{same_survey} AND age >= age_min AND age <= age_max")
     outcomes = " ".join(
-        f"WHEN indicator = '{indicator}' THEN {outcome}"
-        for indicator, outcome in _OUTCOMES.items()
+        f"WHEN rule = {rule} THEN {outcome}"
+        for rule, (indicator, outcome) in enumerate(_OUTCOMES.items())
         if set(OUTCOME_INPUTS[indicator]) <= set(persons.columns)
     )
     return (
         persons.alias("person")
         .join(cohorts, fits, "left")
         .selectExpr(
-            "person.*", *COHORT, f"CASE WHEN weight IS NULL THEN NULL {outcomes} END AS outcome"
+            "person.*", "cohort", f"CASE WHEN weight IS NULL THEN NULL {outcomes} END AS outcome"
         )
     )
 
@@ -125,12 +148,12 @@ def cohort_sizes(persons: DataFrame, catalog: Catalog) -> DataFrame:
     """Every cohort with the number of persons in its age range and of those who count."""
     counts = (
         place_in_cohorts(persons, catalog)
-        .groupBy(*catalog.keys, *COHORT)
+        .groupBy(*catalog.keys, "cohort")
         .agg(F.count("*").alias("n_in_range"), F.count("outcome").alias("n_eligible"))
     )
     return (
         cohort_table(catalog)
-        .join(catalog.lookup(counts), [*catalog.keys, *COHORT], "left")
+        .join(catalog.lookup(counts), [*catalog.keys, "cohort"], "left")
         .selectExpr(
             *catalog.keys,
             *COHORT,

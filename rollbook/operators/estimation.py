@@ -13,18 +13,22 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.sql_text import text_array
 from rollbook.operators.catalog import Catalog
-from rollbook.operators.cohorts import OUTCOME_INPUTS, place_in_cohorts
+from rollbook.operators.cohorts import OUTCOME_INPUTS, place_in_cohorts, with_cohort_names
 from rollbook.operators.harmonize import sex_shift
 from rollbook.vocabulary import CELL, COHORT, INDICATORS, PLACE_AND_TIME
 
 STANDARD_DIMENSIONS = ("sex", "urban", "wealth", "ethnicity")
 
+# What identifies a cell while it is being added up; see ``in_subgroups``.
+NUMBERED_CELL = ("cohort", "breakdown", "group_value")
+
 # How a dimension's values read in results. Any other dimension shows its values as text.
 _LABELS = {
     "sex": "CASE sex WHEN 1 THEN 'male' WHEN 2 THEN 'female' ELSE string(sex) END",
     "urban": "CASE urban WHEN 1 THEN 'urban' WHEN 0 THEN 'rural' END",
-    "wealth": "concat('q', wealth)",
+    "wealth": "get(array('q1', 'q2', 'q3', 'q4', 'q5'), wealth - 1)",
     "disability": "CASE disability WHEN 1 THEN 'disabled' WHEN 0 THEN 'not_disabled' END",
 }
 
@@ -100,7 +104,7 @@ def tally_persons(
         persons, shift = persons.withColumn("sex", F.col("sex_code")), sex_shift()
     return (
         place_in_cohorts(persons, catalog)
-        .groupBy(*catalog.keys, *COHORT, *dimensions)
+        .groupBy(*catalog.keys, "cohort", *dimensions)
         .agg(*weighted_sums(), shift.alias("sex_shift"))
     )
 
@@ -113,7 +117,7 @@ def roll_up(
     Persons with a null dimension form no cell of a breakdown by it, so in the result a null
     dimension always means "not broken down by this".
     """
-    cohort = [*keys, *COHORT]
+    cohort = [*keys, "cohort"]
     dimensions = list(dict.fromkeys(name for breakdown in breakdowns for name in breakdown))
     known = _all(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in dimensions)
     sets = [[*cohort, *breakdown] for breakdown in [(), *breakdowns]]
@@ -128,9 +132,8 @@ def roll_up(
         cells = cells.withColumn("sex", F.col("sex") + shift)
     is_total = _all(f"{name} IS NULL" for name in dimensions)
     n_cohort = F.max(F.when(is_total, F.col("n_unweighted"))).over(Window.partitionBy(*cohort))
-    return (
-        cells.withColumn("n_cohort", n_cohort).where("n_unweighted > 0").drop("known", "sex_shift")
-    )
+    occupied = cells.withColumn("n_cohort", n_cohort).where("n_unweighted > 0")
+    return with_cohort_names(occupied.drop("known", "sex_shift"))
 
 
 def subgroup_cells(
@@ -146,19 +149,24 @@ def subgroup_cells(
     return cells.withColumns(subgroup).drop(*dimensions)
 
 
-def in_subgroups(members: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Repeat each row for the total and for each of its subgroups, for sums other than a tally."""
-    subgroups = ", ".join(f"'{name}', {_label_sql(name)}" for name in dimensions)
+def in_subgroups(members: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
+    """Repeat each cohort member for the total and for each subgroup, for sums beyond a tally's.
+
+    The ``breakdown`` is a number until ``with_cell_names`` is applied to the sums.
+    """
+    values = ["'total'", *map(_label_sql, dimensions)]
+    subgroups = ", ".join(f"{number}, {value}" for number, value in enumerate(values))
     return members.selectExpr(
-        "*",
-        f"stack({len(dimensions) + 1}, 'total', 'total', {subgroups}) AS (group_name, group_value)",
+        "*", f"stack({len(values)}, {subgroups}) AS (breakdown, group_value)"
     ).dropna(subset="group_value")
 
 
-def with_cohort_size(cells: DataFrame) -> DataFrame:
-    """Add ``n_cohort`` to cells that include their cohort's total, which is the largest."""
-    cohort = Window.partitionBy("survey_id", *COHORT)
-    return cells.withColumn("n_cohort", F.max("n_unweighted").over(cohort))
+def with_cell_names(cells: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
+    """Name each survey's sums over ``in_subgroups``, and add the size of their cohort."""
+    group_name = F.expr(f"{text_array(['total', *dimensions])}[breakdown]")
+    n_cohort = F.max("n_unweighted").over(Window.partitionBy("survey_id", "cohort"))
+    named = cells.withColumns({"group_name": group_name, "n_cohort": n_cohort}).drop("breakdown")
+    return with_cohort_names(named)
 
 
 def publishable(cells: DataFrame, limits: SizeLimits = STANDARD_LIMITS) -> DataFrame:

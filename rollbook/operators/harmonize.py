@@ -5,6 +5,7 @@ survey uses and what its codes mean, so the plan does not grow with the number o
 """
 
 from collections.abc import Collection, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +19,28 @@ from rollbook.vocabulary import CONCEPTS, Concept
 
 ALL_CONCEPTS = tuple(concept.name for concept in CONCEPTS)
 
+# Parsing more concepts than this in one step makes a method too long for the JVM to compile.
+_CONCEPTS_PER_STEP = 5
+
 
 def variables_of(records: DataFrame) -> list[str]:
     """The columns of a landed table that a catalog field may name."""
     return [name for name in records.columns if name not in BOOKKEEPING_COLUMNS]
 
 
-def unbound_fields(variables: Column) -> Column:
+def unbound_fields(variables: str) -> Column:
     """The required fields of a catalog row that name none of an array of variables, as text."""
-    fields = [
-        F.when(F.array_contains(variables, variable_name(c.field)), None).otherwise(c.field)
+    fields = ", ".join(
+        f"if(array_contains({variables}, {variable_name(c.field)}), NULL, '{c.field}')"
         for c in CONCEPTS
         if c.required
-    ]
-    return F.concat_ws(", ", *fields)
+    )
+    return F.expr(f"concat_ws(', ', {fields})")
 
 
 def check_bindings(catalog: Catalog, variables: Sequence[str]) -> DataFrame:
     """The catalog's rows with ``missing_fields``; a survey that has any cannot be harmonized."""
-    missing = unbound_fields(F.expr(text_array(variables)))
-    return catalog.surveys.withColumn("missing_fields", missing)
+    return catalog.surveys.withColumn("missing_fields", unbound_fields(text_array(variables)))
 
 
 def harmonize(
@@ -114,8 +117,8 @@ def harmonize_landed(
     catalog has the ``file_id`` of its data.
     """
     wanted = [concept for concept in CONCEPTS if concept.name in concepts]
-    names = [variable_name(concept.field).alias(concept.field) for concept in wanted]
-    bindings = catalog.surveys.select("file_id", *catalog.keys, *_code_fields(wanted), *names)
+    names = [f"{variable_name(concept.field)} AS {concept.field}" for concept in wanted]
+    bindings = catalog.surveys.selectExpr("file_id", *catalog.keys, *_code_fields(wanted), *names)
     cells = {
         f"{concept.name}_{kind}": f"try_element_at({kind}s, {concept.field})"
         for concept in wanted
@@ -145,10 +148,8 @@ def _bind(
 ) -> DataFrame:
     """Join records to their survey, whose slots say which of each concept's choices it uses."""
     slots = [
-        F.array_position(F.expr(text_array(columns)), variable_name(concept.field)).alias(
-            f"{concept.name}_slot"
-        )
-        for concept, columns in choices.items()
+        f"array_position({text_array(columns)}, {variable_name(c.field)}) AS {c.name}_slot"
+        for c, columns in choices.items()
     ]
     settings = [name for name in keep if name in surveys.columns]
     used = sorted({name for columns in choices.values() for name in columns})
@@ -156,7 +157,7 @@ def _bind(
         "survey_id",
         *(name for name in keep if name not in settings),
         *(f"{quoted(name)} AS {quoted('raw_' + name)}" for name in used),
-    ).join(catalog.lookup(surveys.select("survey_id", *settings, *slots)), "survey_id")
+    ).join(catalog.lookup(surveys.selectExpr("survey_id", *settings, *slots)), "survey_id")
 
 
 def _pick(concept: Concept, columns: Sequence[str], among: Collection[str], sql_type: str) -> str:
@@ -177,13 +178,15 @@ def _canonical(
     bound: DataFrame, cells: dict[str, str], concepts: Sequence[Concept], keep: Sequence[str]
 ) -> DataFrame:
     """Canonical values from the SQL for each concept's raw ``_text`` and ``_number`` cell."""
-    carried = [*keep, *_code_fields(concepts)]
-    raw = bound.selectExpr(*carried, *(f"{cell} AS {name}" for name, cell in cells.items()))
-    parsed = parsing.evaluated_once(raw).select(
-        *carried, *(_read(concept, cells).alias(concept.name) for concept in concepts)
+    rows = bound.selectExpr(
+        *keep, *_code_fields(concepts), *(f"{cell} AS {name}" for name, cell in cells.items())
     )
-    values = [_interpret(c).alias("sex_code" if c.name == "sex" else c.name) for c in concepts]
-    return parsing.evaluated_once(parsed).select(*keep, *values)
+    for step in batched(concepts, _CONCEPTS_PER_STEP):
+        used = [f"{concept.name}_{kind}" for concept in step for kind in ("text", "number")]
+        read = rows.withColumns({concept.name: _read(concept, cells) for concept in step})
+        rows = parsing.evaluated_once(read.drop(*used))
+    values = {concept.name: _interpret(concept) for concept in concepts}
+    return rows.withColumns(values).select(*keep, *values).withColumnRenamed("sex", "sex_code")
 
 
 def _read(concept: Concept, cells: Collection[str]) -> Column:

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.catalog import Catalog
-from rollbook.operators.cohorts import COMPLETION_DELAY, cohort_members, cohort_table
+from rollbook.operators.cohorts import (
+    COMPLETION_DELAY,
+    cohort_members,
+    cohort_table,
+    with_cohort_names,
+)
 from rollbook.operators.estimation import (
     STANDARD_LIMITS,
     SizeLimits,
@@ -51,7 +56,7 @@ def band_sensitivity(
     """
     national = catalog.only("oosr")
     defaults = {field: F.lit(age) for field, age in BAND_DEFAULTS.items()}
-    common = Catalog(national.surveys.withColumns(defaults))
+    common = national.with_settings(defaults)
     bands = (
         cohort_table(national)
         .withColumn("bands", F.lit("national"))
@@ -132,8 +137,9 @@ def wealth_concentration(
     return (
         cohort_members(persons, catalog.only("oosr"))
         .where("weight > 0 AND wealth IS NOT NULL")
-        .groupBy("survey_id", "level")
+        .groupBy("survey_id", "cohort")
         .agg(*weighted_sums(), F.expr(ranked).alias("rank_sum"))
+        .transform(with_cohort_names)
         .where(f"n_unweighted >= {limits.cohort} AND outcome_sum > 0")
         .selectExpr(
             "survey_id",

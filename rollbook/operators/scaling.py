@@ -12,15 +12,21 @@ MAX_BROADCAST_BYTES = 32 << 20
 MAX_WINDOW_ROWS = 2_000_000
 
 
+def in_memory_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The rows as a constant table, or None if they turn out to be too many or too large."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A summary ready to be joined back: computed now and broadcast if it proves to be small.
 
     Otherwise it is returned as it came, and the join shuffles.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    small = in_memory_if_small(summary, max_rows)
+    return summary if small is None else F.broadcast(small)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The rules that a control file must meet. One finding anywhere rejects the whole file."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,10 +35,10 @@ def _rules() -> Iterator[tuple[str, str, str, str]]:
 
     def blank(field: str, when: str = "true", because: str = ""):
         message = literal(f"{field} must be filled in{because}.")
-        return field, "required", f"given['{field}'] IS NULL AND {when}", message
+        return field, "required", f"given.{field} IS NULL AND {when}", message
 
     def wrong(field: str, rule: str, when: str, expected: str):
-        message = f"""concat('{field} must be {expected}, but is "', given['{field}'], '".')"""
+        message = f"""concat('{field} must be {expected}, but is "', given.{field}, '".')"""
         return field, rule, when, message
 
     for field in _ALWAYS_REQUIRED:
@@ -48,7 +48,7 @@ def _rules() -> Iterator[tuple[str, str, str, str]]:
     yield blank("urban_value", "urban_rural_var IS NOT NULL", " when urban_rural_var is")
     for field in INTEGER_FIELDS:
         yield wrong(field, "not_whole", f"{field} IS NULL", "a whole number")
-    yield wrong("country_iso3", "bad_value", "length(given['country_iso3']) != 3", "3 characters")
+    yield wrong("country_iso3", "bad_value", "length(given.country_iso3) != 3", "3 characters")
     yield wrong(
         "file_format",
         "bad_value",
@@ -65,10 +65,11 @@ def _rules() -> Iterator[tuple[str, str, str, str]]:
     yield "survey_id", "repeated", "row_no > first_row_no", repeated
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Control records with the array of their ``findings``, brought together by file.
+def check_records(files: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+    """The records of control files, each with the array of its ``findings``.
 
-    A window here spans one file at most, and a file arrives as a single cell.
+    A window here spans one file at most, and a file arrives as a single cell. The files are
+    shuffled for it before they are parsed, while they are still compact.
     """
 
     def finding(field: str, rule: str, message: str) -> str:
@@ -84,7 +85,7 @@ def check_records(records: DataFrame) -> DataFrame:
         Window.partitionBy("submission_id", "survey_id")
     )
     return (
-        records.repartition("submission_id")
+        control_records(files.repartition("submission_id"), extra_fields)
         .withColumn("first_row_no", first_row_no)
         .withColumn("findings", F.expr(findings))
     )
@@ -111,13 +112,12 @@ def open_control_file(spark: SparkSession, path: str) -> Catalog:
 
     Besides the standard fields, a record may name its household file in ``household_path``.
     """
-    records = control_records(read_control_file(spark, path), extra_fields=["household_path"])
-    checked = checkpointed(check_records(records))
+    checked = checkpointed(check_records(read_control_file(spark, path), ["household_path"]))
     problems = findings_of(checked).orderBy("row_no", "field").collect()
     if problems:
         lines = [f"row {problem.row_no}: {problem.message}" for problem in problems]
         raise InvalidControlFile("\n".join([f"{path} is not a valid control file:", *lines]))
-    return Catalog(checked.drop("submission_id", "row_no", *_WORKING_COLUMNS))
+    return Catalog(checked.drop("submission_id", "row_no", *_WORKING_COLUMNS)).measured()
 
 
 def validate_control_file(spark: SparkSession, path: str) -> int:

@@ -10,7 +10,6 @@ from rollbook.operators.harmonize import harmonize_landed, unbound_fields
 from rollbook.plans.landing import land_files
 from rollbook.sinks.partitions import replace_together
 from rollbook.sources import archive
-from rollbook.sources.control import control_records
 from rollbook.workspace import new_folder, written
 
 _FILE = ["submission_id", "file_path"]
@@ -26,14 +25,14 @@ def process_submissions(controls: DataFrame, files: DataFrame, output_dir: str)
     * ``surveys``: the status of each accepted survey, with the reason for a failure;
     * ``estimates``, and the ``flags`` of the checks that need no history.
     """
-    checked = written(validation.check_records(control_records(controls)), "control")
+    checked = written(validation.check_records(controls), "control")
     accepted = validation.accepted_surveys(checked)
 
     named = files.join(accepted.surveys.select(*_FILE), _FILE, "semi")
     landed = land_files(named, new_folder(files.sparkSession, "submitted"))
     surveys = written(_with_status(accepted, archive.manifest_of(landed)), "surveys")
 
-    ready = Catalog(surveys.where("status = 'done'"), accepted.keys)
+    ready = Catalog(surveys.where("status = 'done'"), accepted.keys).measured()
     persons = harmonize_landed(archive.records_of(landed), ready, inputs_for())
     estimates = written(estimate_indicators(persons, ready), "estimates")
 
@@ -69,7 +68,7 @@ def _with_status(accepted: Catalog, manifest: DataFrame) -> DataFrame:
         ELSE array('done', NULL) END"""
     return (
         accepted.surveys.join(data, _FILE, "left")
-        .withColumn("missing_fields", unbound_fields(F.col("variables")))
+        .withColumn("missing_fields", unbound_fields("variables"))
         .withColumns({"status": F.expr(outcome)[0], "reason": F.expr(outcome)[1]})
         .drop("notes", "variables", "file_status", "file_problem", "missing_fields")
     )

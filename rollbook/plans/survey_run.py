@@ -95,7 +95,7 @@ def run(
             .join(catalog.surveys, "survey_id", "semi")
         )
         reports.append(finished.selectExpr("*", "'done' AS status", "string(NULL) AS reason"))
-        catalog = Catalog(catalog.surveys.join(finished, "survey_id", "anti"))
+        catalog = Catalog(catalog.surveys.join(finished, "survey_id", "anti")).measured()
     for survey_ids in survey_batches(catalog.surveys, settings.batch_size):
         reports.append(_run_batch(catalog, survey_ids, source, history, folder, settings))
     return reduce(DataFrame.union, (r.select(*column_names(REPORT_SCHEMA)) for r in reports))
@@ -122,7 +122,7 @@ def _run_batch(
     )
 
     receipts = outcomes.where("status = 'done'")
-    done = Catalog(batch.surveys.join(batch.lookup(receipts), "survey_id", "semi"))
+    done = batch.among([row.survey_id for row in receipts.select("survey_id").collect()])
     cells = layouts.labelled(estimates, batch, settings.run_date)
     passages = notes.note_lines(done, estimates, flags, receipts, settings.run_date, settings.limits)
     files = [

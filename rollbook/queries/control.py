@@ -8,12 +8,12 @@ from rollbook.operators import validation
 from rollbook.operators.catalog import inventory, planned_outputs
 from rollbook.queries.inputs import PILOT_COUNTRIES
 from rollbook.sinks.output_folder import DEFAULT_OUTPUT_DIR
-from rollbook.sources.control import configurations, control_records
+from rollbook.sources.control import configurations
 from rollbook.sources.tables import read_table
 
 
 def _checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.check_records(control_records(read_table(spark, data_dir, "control_files")))
+    return validation.check_records(read_table(spark, data_dir, "control_files"))
 
 
 def load_control(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ class OutputFolder:
         """Whether the folder is there."""
         return self.store.exists(self.root)
 
+    def find(self, survey_id: str, file: str) -> str | None:
+        """The path of one of a survey's files, if it has been written."""
+        path = f"{self.root}/{folder_name(survey_id)}/{file}"
+        return path if self.store.exists(path) else None
+
     def publish(
         self, lines: DataFrame, survey_ids: Sequence[str], superseded: Mapping[str, str]
     ) -> dict[str, str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.filesystem import literal_glob
+from rollbook.session import overridden
 
 
 def replace_partitions(rows: DataFrame, path: str, key: str, order: Sequence[str] = ()) -> None:
@@ -46,8 +47,10 @@ def replace_together(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (wrapped(name, table) for name, table in tables.items()),
     )
-    # Rebalancing gives small keys one file each and splits large ones.
-    replace_partitions(stacked.hint("rebalance", key), path, key, order)
+    # Rebalancing gives small keys one file each and splits large ones. The cost of writing is
+    # mostly per file, so tasks with few bytes are not merged.
+    with overridden(stacked.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        replace_partitions(stacked.hint("rebalance", key), path, key, order)
 
 
 def read_one_of(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -30,40 +30,44 @@ def control_records(files: DataFrame, extra_fields: Sequence[str] = ()) -> DataF
     """One typed row per record that has any content, numbered with the header as record 1.
 
     Nothing is rejected here. For validation, ``ragged`` marks a record with too few or too many
-    cells, and the map ``given`` holds each field's trimmed text, or null where it is blank.
+    cells, and the struct ``given`` holds each field's trimmed text, or null where it is blank.
     """
-    fields = text_array([*CONTROL_FIELDS, *extra_fields])
-    cell = f"btrim(try_element_at(cells, place), {literal(parsing.PADDING)})"
-    texts = files.select("submission_id", csv_text.without_comment_lines("content").alias("text"))
+    fields = [*CONTROL_FIELDS, *extra_fields]
+    # Places count from the end, so that the last of two equal names is the one found.
+    places = f"transform({text_array(fields)}, name -> int(array_position(header, name)) - 1)"
+    given = ", ".join(
+        f"nullif(btrim(get(cells, places[{index}]), {literal(parsing.PADDING)}), '') AS {name}"
+        for index, name in enumerate(fields)
+    )
     records = (
-        texts.withColumn("header", csv_text.cells(csv_text.first_record("text")))
-        # Places count from the end, so that the last of two equal names is the one found.
-        .selectExpr(
-            "*",
-            f"transform({fields}, name -> -int(nullif(array_position(reverse(header), name), 0)))"
-            " AS places",
-        )
+        files.select("submission_id", csv_text.without_comment_lines("content").alias("text"))
+        .withColumn("header", F.reverse(csv_text.cells(csv_text.first_record("text"))))
+        .selectExpr("submission_id", "text", "size(header) AS width", f"{places} AS places")
         .select("*", F.posexplode(csv_text.records("text")).alias("index", "record"))
         .where("index > 0")
-        .withColumn("cells", csv_text.cells("record"))
+        .withColumn("cells", F.reverse(csv_text.cells("record")))
+        .drop("text", "record")
+    )
+    return _typed(
+        parsing.evaluated_once(records, "submission_id")
+        .where("array_max(cells) != ''")
         .selectExpr(
             "submission_id",
             "index + 1 AS row_no",
-            "size(cells) != size(header) AS ragged",
-            "array_max(cells) != '' AS has_content",
-            f"map_from_arrays({fields}, transform(places, place -> nullif({cell}, ''))) AS given",
+            "size(cells) != width AS ragged",
+            f"struct({given}) AS given",
         )
+        .transform(parsing.evaluated_once, "submission_id"),
+        fields,
     )
-    filled = parsing.evaluated_once(records).where("has_content").drop("has_content")
-    return _typed(filled, [*CONTROL_FIELDS, *extra_fields])
 
 
 def _typed(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     defaults = {**CATALOG_DEFAULTS, "notes": ""}
     texts = [
-        f"coalesce(given['{name}'], '{defaults[name]}') AS {name}"
+        f"coalesce(given.{name}, '{defaults[name]}') AS {name}"
         if name in defaults
-        else f"given['{name}'] AS {name}"
+        else f"given.{name} AS {name}"
         for name in fields
     ]
     return (

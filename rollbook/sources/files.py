@@ -77,7 +77,7 @@ def _read_csv(spark: SparkSession, path: str, encoding: str, multiline: bool) ->
     def text(name: str) -> Column:
         return _from_windows_1252(name) if encoding == "cp1252" else F.col(name)
 
-    lines = spark.read.options(**options).option("header", False).csv(literal_glob(path))
+    lines = spark.read.options(**options).csv(literal_glob(path), header=False, multiLine=False)
     header = lines.select(*map(text, lines.columns)).first()
     if not header:
         raise ValueError("the file has no CSV header")
