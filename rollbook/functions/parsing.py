@@ -46,15 +46,19 @@ def comma_items(name: str) -> Column:
 
 
 def decimal_number(name: str) -> Column:
-    """The value of text in decimal notation, else null. Overflow gives an infinity.
+    """The value of text in decimal notation, else null. Overflow gives an infinity."""
+    text = quoted(name)
+    return F.expr(f"if({text} RLIKE {literal(_DECIMAL)}, double({text}), NULL)")
+
+
+def whole_number(name: str) -> Column:
+    """The value of text in decimal notation as an int, if it is ``whole``; else null.
 
     Most survey answers are small codes, which a set lookup recognises faster than the pattern.
     """
     text = quoted(name)
-    return F.expr(
-        f"""CASE WHEN {text} IN ({_SMALL_CODES}) THEN CAST(CAST({text} AS int) AS double)
-                 WHEN {text} RLIKE {literal(_DECIMAL)} THEN CAST({text} AS double) END"""
-    )
+    general = f"if({text} RLIKE {literal(_DECIMAL)}, {_whole(f'double({text})')}, NULL)"
+    return F.expr(f"if({text} IN ({_SMALL_CODES}), int({text}), {general})")
 
 
 def finite(name: str) -> Column:
@@ -65,8 +69,11 @@ def finite(name: str) -> Column:
 
 def whole(name: str) -> Column:
     """A double as an int; null, never truncated, if it has a fraction or does not fit."""
-    value = quoted(name)
-    return F.expr(f"if({value} - rint({value}) = 0, try_cast({value} AS int), NULL)")
+    return F.expr(_whole(quoted(name)))
+
+
+def _whole(value: str) -> str:
+    return f"if({value} % 1 = 0, try_cast({value} AS int), NULL)"
 
 
 def code_from_text(name: str) -> Column:

@@ -46,7 +46,7 @@ def _with_probability(
 
     hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=_HASHED_FEATURES)
     model = LogisticRegression(
-        labelCol=label, weightCol="count", regParam=ridge / n, standardization=False, tol=1e-5
+        labelCol=label, weightCol="count", regParam=ridge / n, standardization=False, tol=1e-4
     ).fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(records))
     return scored.select(*kept, vector_to_array("probability")[1].alias(name))

@@ -21,6 +21,7 @@ from rollbook.operators.estimation import (
     STANDARD_DIMENSIONS,
     STANDARD_LIMITS,
     in_subgroups,
+    merged_sums,
     weighted_sums,
     with_cell_names,
 )
@@ -42,11 +43,15 @@ def modelled_rates(persons: DataFrame, catalog: Catalog, census: DataFrame) -> D
     ``direct_weight`` is the direct rate's share in the estimate, and ``withheld`` marks cells that
     are too small to publish directly. Errors allow for uneven weights, but not for clustering.
     """
-    members = cohort_members(with_calibrated_weights(persons, catalog, census), catalog)
+    tally = (
+        cohort_members(with_calibrated_weights(persons, catalog, census), catalog)
+        .groupBy("survey_id", "cohort", *AREA_DIMENSIONS)
+        .agg(*weighted_sums(), F.expr("sum(if(weight > 0, weight * weight, 0)) AS square_sum"))
+    )
     direct = checkpointed(
-        in_subgroups(members, AREA_DIMENSIONS)
+        in_subgroups(tally, AREA_DIMENSIONS)
         .groupBy("survey_id", *NUMBERED_CELL)
-        .agg(*weighted_sums(), F.expr("sum(if(weight > 0, weight * weight, 0)) AS square_sum"))
+        .agg(*merged_sums(), F.expr("sum(square_sum) AS square_sum"))
         .transform(with_cell_names, AREA_DIMENSIONS)
         .join(catalog.lookup(catalog.surveys.select("survey_id", "country_iso3")), "survey_id")
         .selectExpr(

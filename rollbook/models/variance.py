@@ -22,6 +22,9 @@ STRATUM = ("survey_id", "stratum")
 CLUSTER = (*STRATUM, "cluster")
 Z_95 = 1.96
 
+# Where the true variance is zero, the terms of the quadratic cancel to less than this.
+_ROUNDING_NOISE = 1e-14
+
 
 def sampled_persons(records: DataFrame, catalog: Catalog, concepts: Sequence[str]) -> DataFrame:
     """Harmonized persons with their ``stratum`` and ``cluster``, which are never null.
@@ -84,7 +87,8 @@ def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -
     return (
         publishable(with_cell_names(cells))
         .withColumn("p", F.expr("outcome_sum / weight_sum"))
-        .withColumn("error", F.expr("sqrt(greatest(yy - 2 * p * yw + p * p * ww, 0)) / weight_sum"))
+        .withColumn("variance", F.expr("(yy - 2 * p * yw + p * p * ww) / weight_sum / weight_sum"))
+        .withColumn("error", F.expr(f"if(variance > {_ROUNDING_NOISE}, sqrt(variance), 0)"))
         .selectExpr(
             "survey_id",
             *CELL,

@@ -77,12 +77,9 @@ def raking_factors(
 
 def raked(persons: DataFrame, catalog: Catalog, census: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each record that can be calibrated, once, with its ``raked_weight``."""
-    records = (
-        persons.withColumn("age_group", census_age_group())
-        .where(_RAKEABLE)
-        .select("record_id", "survey_id", "weight", "sex", "urban", "age")
-        .distinct()
-    )
+    eligible = persons.withColumn("age_group", census_age_group()).where(_RAKEABLE)
+    distinct = eligible.select("record_id", "survey_id", "weight", "sex", "urban", "age").distinct()
+    records = written(distinct, "weights")
     factors = catalog.lookup(raking_factors(records, catalog, census, sweeps))
     return (
         records.withColumn("age_group", census_age_group())

@@ -1,5 +1,7 @@
 """What harmonization does to each survey's records, counted before anyone relies on it."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,14 +55,12 @@ def coercion_report(records: DataFrame, catalog: Catalog) -> DataFrame:
     """How many cells of each numeric variable are missing, whole, other numbers or unreadable."""
     cells = _cells_by_field(records, catalog, [c for c in CONCEPTS if c.kind != "text"])
     outcome = (
-        F.when(parsing.whole("number").isNotNull(), "whole")
-        .when(parsing.finite("number").isNotNull(), "other_number")
+        F.when(parsing.whole_number("cell").isNotNull(), "whole")
         .when(parsing.is_missing("cell"), "missing")
+        .when(F.abs(parsing.decimal_number("cell")) < math.inf, "other_number")
         .otherwise("unparsed")
     )
-    outcomes = cells.withColumn("number", parsing.decimal_number("cell")).select(
-        "survey_id", "field", outcome.alias("outcome")
-    )
+    outcomes = cells.select("survey_id", "field", outcome.alias("outcome"))
     counts = [
         F.expr(f"count_if(outcome = '{name}') AS n_{name}")
         for name in ("missing", "whole", "other_number", "unparsed")

@@ -51,14 +51,17 @@ class Catalog:
     small: bool = False
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Catalog:
-        """Open an accepted control table, where null means default and lists are text."""
+    def from_table(cls, table: DataFrame, measure: bool = True) -> Catalog:
+        """Open an accepted control table, where null means default and lists are text.
+
+        There is no need to ``measure`` a catalog that will not be joined to anything.
+        """
         defaults = {
             field: F.expr(f"coalesce({field}, {value})")
             for field, value in CATALOG_DEFAULTS.items()
         }
         surveys = table.withColumns({**defaults, "indicators": comma_items("indicators")})
-        return cls(surveys).measured()
+        return cls(surveys).measured() if measure else cls(surveys)
 
     def measured(self) -> Catalog:
         """The same catalog, read once and marked as small if it proves to be."""

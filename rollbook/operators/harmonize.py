@@ -148,7 +148,8 @@ def _bind(
 ) -> DataFrame:
     """Join records to their survey, whose slots say which of each concept's choices it uses."""
     slots = [
-        f"array_position({text_array(columns)}, {variable_name(c.field)}) AS {c.name}_slot"
+        f"coalesce(int(array_position({text_array(columns)}, {variable_name(c.field)})), 0)"
+        f" AS {c.name}_slot"
         for c, columns in choices.items()
     ]
     settings = [name for name in keep if name in surveys.columns]
@@ -162,12 +163,12 @@ def _bind(
 
 def _pick(concept: Concept, columns: Sequence[str], among: Collection[str], sql_type: str) -> str:
     """SQL for the cell in the column that the survey's slot points to, if it is among some."""
-    branches = " ".join(
-        f"WHEN {slot} THEN CAST({quoted('raw_' + column)} AS {sql_type})"
-        for slot, column in enumerate(columns, start=1)
-        if column in among
-    )
-    return f"CASE {concept.name}_slot {branches} END" if branches else f"CAST(NULL AS {sql_type})"
+    cell = f"CAST(NULL AS {sql_type})"
+    for slot, column in enumerate(columns, start=1):
+        if column in among:
+            value = f"CAST({quoted('raw_' + column)} AS {sql_type})"
+            cell = f"if({concept.name}_slot = {slot}, {value}, {cell})"
+    return cell
 
 
 def _code_fields(concepts: Sequence[Concept]) -> list[str]:
@@ -190,12 +191,15 @@ def _canonical(
 
 
 def _read(concept: Concept, cells: Collection[str]) -> Column:
-    """Whichever of its cells a concept has, as trimmed text or as a double."""
-    as_text = concept.kind == "text"
-    readers = {
-        f"{concept.name}_number": parsing.code_from_number if as_text else F.col,
-        f"{concept.name}_text": parsing.trimmed if as_text else parsing.decimal_number,
-    }
+    """Whichever of its cells a concept has, in the concept's type."""
+    match concept.kind:
+        case "text":
+            from_number, from_text = parsing.code_from_number, parsing.trimmed
+        case "number":
+            from_number, from_text = F.col, parsing.decimal_number
+        case _:
+            from_number, from_text = parsing.whole, parsing.whole_number
+    readers = {f"{concept.name}_number": from_number, f"{concept.name}_text": from_text}
     return F.coalesce(*(read(cell) for cell, read in readers.items() if cell in cells))
 
 
@@ -207,8 +211,8 @@ def _interpret(concept: Concept) -> Column:
         case "number":
             return parsing.finite(name)
         case "flag":
-            return (parsing.whole(name) == F.expr(concept.code_field or "1")).cast("int")
+            return F.expr(f"int({name} = {concept.code_field or 1})")
         case "quintile":
-            return F.expr(f"CASE WHEN {name} IN (1, 2, 3, 4, 5) THEN CAST({name} AS int) END")
+            return F.expr(f"if({name} >= 1 AND {name} <= 5, {name}, NULL)")
         case _:
-            return parsing.whole(name)
+            return F.expr(name)

@@ -41,12 +41,10 @@ _HOUSEHOLD_SURVEY_RECODES = {
 def with_whole_numbers(records: DataFrame, sources: dict[str, str]) -> DataFrame:
     """Set each named column to its source column as an int, whichever type the source has."""
     types = dict(records.dtypes)
-    numbers = {
-        name: parsing.decimal_number(source) if types[source] == "string" else F.col(source)
-        for name, source in sources.items()
-    }
-    inexact = [name for name, source in sources.items() if types[source] != "int"]
-    return records.withColumns(numbers).withColumns({name: parsing.whole(name) for name in inexact})
+    readers = {"int": F.col, "string": parsing.whole_number}
+    return records.withColumns(
+        {name: readers.get(types[source], parsing.whole)(source) for name, source in sources.items()}
+    )
 
 
 def recode_household_survey(persons: DataFrame) -> DataFrame:

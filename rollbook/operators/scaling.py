@@ -30,9 +30,9 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core some rows ahead of costly work; input that is split enough is not moved."""
+    """Give every core some rows ahead of costly work; a table that is split enough stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if not rows.isStreaming and rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores, key)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rollbook.operators import layouts, reports
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.result_sets import set_keys
-from rollbook.sinks.partitions import read_partitions, replace_partitions
+from rollbook.sinks.partitions import read_partitions
 from rollbook.sources.files import CSV_OPTIONS
 from rollbook.workspace import written
 
@@ -31,8 +31,9 @@ def write_wide_table(
 
 
 def write_indicator_tables(estimates: DataFrame, path: str) -> DataFrame:
-    """Write one folder of sorted estimates per indicator, and return the rows from there."""
+    """Write sorted estimates into a new folder, by indicator, and return the rows from there."""
     tables = reports.tables_by_indicator(estimates)
-    replace_partitions(tables, path, "indicator", [*set_keys(estimates), "position"])
+    in_order = tables.sortWithinPartitions("indicator", *set_keys(estimates), "position")
+    in_order.write.partitionBy("indicator").parquet(path)
     # A folder name cannot be empty, so Spark reads an empty indicator back as null.
     return read_partitions(estimates.sparkSession, path, tables.schema).fillna("", "indicator")

@@ -1,6 +1,6 @@
 """Submissions from country teams: a control file with the data files it names, run end to end."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators import quality, validation
@@ -51,8 +51,13 @@ def process_submissions(controls: DataFrame, files: DataFrame, output_dir: str)
 
 
 def _with_status(accepted: Catalog, manifest: DataFrame) -> DataFrame:
-    """Each survey with its ``file_id``, and whether that file can give it indicators."""
-    data = manifest.selectExpr(
+    """Each survey with its ``file_id``, and whether that file can give it indicators.
+
+    If a path was sent twice, the later file counts.
+    """
+    recency = F.row_number().over(Window.partitionBy(*_FILE).orderBy(F.desc("file_id")))
+    latest = manifest.withColumn("recency", recency).where("recency = 1")
+    data = latest.selectExpr(
         *_FILE,
         "file_id",
         "status AS file_status",

@@ -12,9 +12,9 @@ from rollbook.sources.tables import read_table
 PILOT_COUNTRIES = ("xaa", "XAB", "Xac", "XAV")
 
 
-def open_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+def open_catalog(spark: SparkSession, data_dir: str, measure: bool = True) -> Catalog:
     """The folder's accepted surveys."""
-    return Catalog.from_table(read_table(spark, data_dir, "survey_catalog"))
+    return Catalog.from_table(read_table(spark, data_dir, "survey_catalog"), measure)
 
 
 def open_archive(spark: SparkSession, data_dir: str) -> DataFrame:

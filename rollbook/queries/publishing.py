@@ -69,17 +69,17 @@ def largest_subsample(spark: SparkSession, data_dir: str) -> DataFrame:
 def disaggregation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breakdowns that each survey is set up for, and how many cells it last published."""
     current = latest_results(open_archive(spark, data_dir))
-    return documentation.breakdown_coverage(open_catalog(spark, data_dir), current)
+    return documentation.breakdown_coverage(open_catalog(spark, data_dir, measure=False), current)
 
 
 def survey_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survey's provenance, design, codings, age bands and indicator targets."""
-    return documentation.dictionary(open_catalog(spark, data_dir))
+    return documentation.dictionary(open_catalog(spark, data_dir, measure=False))
 
 
 def survey_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered limitations that apply to each survey's estimates."""
-    return documentation.caveats(open_catalog(spark, data_dir))
+    return documentation.caveats(open_catalog(spark, data_dir, measure=False))
 
 
 def survey_notes(spark: SparkSession, data_dir: str) -> DataFrame:

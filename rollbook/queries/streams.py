@@ -16,7 +16,8 @@ def _replay(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Re
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimates that stand once all person records have arrived."""
-    records, folder = _replay(spark, data_dir, "persons"), new_folder(spark, "live-estimates")
+    answers = read_table(spark, data_dir, "persons").drop("record_id", "hhid", "interviewed_at")
+    records, folder = Replay(answers, "received_at"), new_folder(spark, "live-estimates")
     job = indicators.keep_estimates_current(records.stream, open_catalog(spark, data_dir), folder)
     backfill(spark, job, records)
     return indicators.live_estimates(spark, folder).read()
@@ -34,7 +35,7 @@ def stream_fieldwork_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     records = _replay(spark, data_dir, "persons", "survey_id", "record_id", "hhid", "interviewed_at")
     folder = new_folder(spark, "fieldwork")
     backfill(spark, fieldwork.monitor_fieldwork(records.stream, folder), records)
-    return fieldwork.progress_table(spark, folder).read()
+    return fieldwork.daily_progress(spark, folder)
 
 
 def stream_household_match(spark: SparkSession, data_dir: str) -> DataFrame:

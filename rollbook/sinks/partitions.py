@@ -48,8 +48,9 @@ def replace_together(
         (wrapped(name, table) for name, table in tables.items()),
     )
     # Rebalancing gives small keys one file each and splits large ones. The cost of writing is
-    # mostly per file, so tasks with few bytes are not merged.
-    with overridden(stacked.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    # mostly per file, so even a few bytes are worth a task.
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with overridden(stacked.sparkSession, small_tasks):
         replace_partitions(stacked.hint("rebalance", key), path, key, order)
 
 

@@ -4,67 +4,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.sinks.snapshots import SnapshotTable
+from rollbook.sinks.change_log import ChangeLog
 
 LATE_AFTER_DAYS = 7
 
 _DAY_SECONDS = 24 * 3600
-_SCHEMA = (
-    "survey_id string, interview_date date, n_records bigint, n_resent bigint,"
-    " n_households bigint, n_late bigint"
-)
+_BLOCK = ("survey_id", "interview_date", "of_records", "block")
 
 
-def daily_progress(records: DataFrame) -> DataFrame:
-    """Counts of distinct, re-sent and late records and of households, per survey and UTC day.
+def _sightings(spark: SparkSession, folder: str) -> ChangeLog:
+    schema = (
+        "survey_id string, interview_date date, of_records boolean, block bigint,"
+        " seen bigint, seen_late bigint, n_deliveries bigint"
+    )
+    return ChangeLog(spark, f"{folder}/sightings", schema, _BLOCK)
+
 
-    Streams cannot count distinct values, so each delivery announces its record and its household,
-    and only the first announcement of each passes on to be counted.
+def monitor_fieldwork(records: DataFrame, folder: str) -> DataStreamWriter:
+    """A job that notes which records and households have arrived for each survey and UTC day.
+
+    Streams cannot count distinct values, and dropping duplicates would send every copy of a record
+    to one task. So ids are kept as bits, 64 consecutive ones to a block. Setting a bit twice does
+    no harm, copies merge before the shuffle, and ids given out in sequence take little state.
     """
-    deliveries = records.dropna(subset="interviewed_at").selectExpr(
-        "survey_id",
-        f"date_from_unix_date(int(floor(unix_seconds(interviewed_at) / {_DAY_SECONDS})))"
-        " AS interview_date",
-        "record_id",
-        "hhid",
-        "unix_micros(received_at) - unix_micros(interviewed_at)"
-        f" > {LATE_AFTER_DAYS * _DAY_SECONDS * 10**6} AS late",
-    )
-    first_sightings = (
-        deliveries.selectExpr(
+    day = f"date_from_unix_date(int(floor(unix_seconds(interviewed_at) / {_DAY_SECONDS})))"
+    delay = "unix_micros(received_at) - unix_micros(interviewed_at)"
+    blocks = (
+        records.dropna(subset="interviewed_at")
+        .selectExpr(
             "survey_id",
-            "interview_date",
-            "stack(2, if(late, 'late', 'timely'), record_id, 'household', hhid) AS (kind, id)",
+            f"{day} AS interview_date",
+            f"{delay} > {LATE_AFTER_DAYS * _DAY_SECONDS * 10**6} AS late",
+            "stack(2, true, record_id, false, hhid) AS (of_records, id)",
         )
         .dropna(subset="id")
-        .dropDuplicates()
-        .drop("id")
-    )
-    distinct_records = "count_if(kind IN ('timely', 'late'))"
-    return (
-        deliveries.selectExpr("survey_id", "interview_date", "'delivery' AS kind")
-        .unionByName(first_sightings)
-        .groupBy("survey_id", "interview_date")
+        .selectExpr("*", "shiftright(id, 6) AS block", "shiftleft(1L, int(id & 63)) AS bit")
+        .groupBy(*_BLOCK)
         .agg(
-            F.expr(f"{distinct_records} AS n_records"),
-            F.expr(f"count_if(kind = 'delivery') - {distinct_records} AS n_resent"),
-            F.expr("count_if(kind = 'household') AS n_households"),
-            F.expr("count_if(kind = 'late') AS n_late"),
+            F.expr("bit_or(bit) AS seen"),
+            F.expr("bit_or(if(late, bit, 0)) AS seen_late"),
+            F.expr("count(*) AS n_deliveries"),
         )
     )
+    return (
+        blocks.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{folder}/progress")
+        .foreachBatch(_sightings(records.sparkSession, folder).record)
+    )
 
 
-def progress_table(spark: SparkSession, folder: str) -> SnapshotTable:
-    """The table that ``monitor_fieldwork`` maintains."""
-    return SnapshotTable(spark, f"{folder}/days", _SCHEMA)
-
-
-def monitor_fieldwork(records: DataFrame, folder: str) -> DataStreamWriter:
-    """A job that republishes ``daily_progress`` after each batch."""
-    table = progress_table(records.sparkSession, folder)
+def daily_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of distinct, re-sent and late records and of households, as the job has seen them."""
+    n_records = "sum(if(of_records, bit_count(seen), 0))"
     return (
-        daily_progress(records)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{folder}/progress")
-        .foreachBatch(lambda days, _: table.replace(days))
+        _sightings(spark, folder)
+        .read()
+        .groupBy("survey_id", "interview_date")
+        .agg(
+            F.expr(f"{n_records} AS n_records"),
+            F.expr(f"sum(if(of_records, n_deliveries, 0)) - {n_records} AS n_resent"),
+            F.expr("sum(if(of_records, 0, bit_count(seen))) AS n_households"),
+            F.expr("sum(if(of_records, bit_count(seen_late), 0)) AS n_late"),
+        )
     )

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollbook.filesystem import FileSystem, literal_glob
 from rollbook.operators.wealth import HOUSEHOLD, asset_score, assets_of
-from rollbook.sinks.partitions import replace_partitions
+from rollbook.sinks.change_log import ChangeLog
 
-_FIGURES = ("n_persons", "n_household_rows", "asset_score")
-_CHANGE_SCHEMA = (
-    "survey_id string, uqnr bigint, n_persons bigint, n_household_rows bigint, asset_score int,"
-    " batch_id bigint"
-)
+
+def _states(spark: SparkSession, folder: str) -> ChangeLog:
+    schema = (
+        "survey_id string, uqnr bigint, n_persons bigint, n_household_rows bigint, asset_score int"
+    )
+    return ChangeLog(spark, f"{folder}/households", schema, HOUSEHOLD)
 
 
 def match_households(persons: DataFrame, households: DataFrame, folder: str) -> DataStreamWriter:
@@ -35,16 +35,10 @@ def match_households(persons: DataFrame, households: DataFrame, folder: str) ->
             F.expr("min_by(asset_score, row_id) AS asset_score"),
         )
     )
-    changes = f"{folder}/changes"
-    FileSystem(persons.sparkSession, changes).make_folder(changes)
-
-    def log(touched: DataFrame, batch_id: int) -> None:
-        replace_partitions(touched.withColumn("batch_id", F.lit(batch_id)), changes, "batch_id")
-
     return (
         states.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/progress")
-        .foreachBatch(log)
+        .foreachBatch(_states(persons.sparkSession, folder).record)
     )
 
 
@@ -52,10 +46,5 @@ def household_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each household's last logged state, and which half it still lacks."""
     status = """CASE WHEN n_household_rows = 0 THEN 'no_household'
                      WHEN n_persons = 0 THEN 'no_persons' ELSE 'matched' END AS status"""
-    return (
-        spark.read.schema(_CHANGE_SCHEMA)
-        .parquet(literal_glob(f"{folder}/changes"))
-        .groupBy(*HOUSEHOLD)
-        .agg(*(F.max_by(name, "batch_id").alias(name) for name in _FIGURES))
-        .selectExpr(*HOUSEHOLD, "n_persons", "n_household_rows", status, "asset_score")
-    )
+    states = _states(spark, folder).read()
+    return states.selectExpr(*HOUSEHOLD, "n_persons", "n_household_rows", status, "asset_score")

@@ -2,33 +2,29 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollbook.filesystem import FileSystem
+from rollbook.session import overridden
 from rollbook.streaming.running import catch_up
 from rollbook.workspace import new_folder
 
 PERIODS = 3
 
 
-def period_ends(table: DataFrame, arrival: str, periods: int = PERIODS) -> list[int]:
-    """The Unix times that cut a table into periods of about equally many rows."""
+def _period_conditions(table: DataFrame, arrival: str, periods: int) -> list[Column]:
+    """Consecutive ranges of arrival times, with about equally many rows in each."""
     shares = [step / periods for step in range(1, periods)]
-    ends = table.agg(F.percentile_approx(F.unix_seconds(arrival), shares, 100)).first()[0]
-    return ends or [0] * len(shares)
+    seconds = table.agg(F.percentile_approx(F.unix_seconds(arrival), shares, 100)).first()[0]
+    ends = [F.col(arrival) <= F.timestamp_seconds(F.lit(end)) for end in seconds or []]
+    return [~before & through for before, through in pairwise([F.lit(False), *ends, F.lit(True)])]
 
 
 def by_period(table: DataFrame, arrival: str, periods: int = PERIODS) -> list[DataFrame]:
-    """A table as consecutive batches, each a range of arrival times that its scan can filter on."""
-    ends = [f"timestamp_seconds({end})" for end in period_ends(table, arrival, periods)]
-    return [
-        table.where(f"{arrival} > {after}" if after else "true").where(
-            f"{arrival} <= {until}" if until else "true"
-        )
-        for after, until in pairwise([None, *ends, None])
-    ]
+    """A table as consecutive batches, each a range of times that its scan can filter on."""
+    return [table.where(within) for within in _period_conditions(table, arrival, periods)]
 
 
 class Replay:
@@ -39,11 +35,12 @@ class Replay:
         self.periods = periods
         self._folder = new_folder(spark, "replay")
         self._store = FileSystem(spark, self._folder)
-        period = " + ".join(
-            f"int(unix_seconds({arrival}) > {end})" for end in period_ends(table, arrival, periods)
-        )
-        waiting = table.withColumn("period", F.expr(period))
-        waiting.write.partitionBy("period").parquet(f"{self._folder}/waiting")
+        conditions = _period_conditions(table, arrival, periods)
+        period = F.coalesce(*(F.when(within, number) for number, within in enumerate(conditions)))
+        # With a file open for each period, the rows need not be sorted first.
+        with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(periods + 1)}):
+            waiting = table.withColumn("period", period).write.partitionBy("period")
+            waiting.parquet(f"{self._folder}/waiting")
         self._store.make_folder(f"{self._folder}/inbox")
         self.stream = (
             spark.readStream.schema(table.schema)

@@ -16,10 +16,14 @@ _STATE_DEFAULTS = {
 
 
 def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job from its saved progress. The session's own state store settings come first."""
-    unset = {
-        name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None
-    }
+    """Start a job from its saved progress.
+
+    Unless the session says otherwise, state is split into one partition per core. That number is
+    fixed when a job first starts.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": cores}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with overridden(spark, unset):
         return job.start()
 

@@ -69,15 +69,15 @@ def test_copies_count_as_resent_whichever_batch_they_come_in(spark, tmp_path):
     week = timedelta(days=7)
     timely = people(record_id=1, hhid=1, interviewed_at=NOON, received_at=NOON + week)
     late = people(
-        record_id=2, hhid=1, interviewed_at=NOON, received_at=NOON + week + timedelta.resolution
+        record_id=-1, hhid=1, interviewed_at=NOON, received_at=NOON + week + timedelta.resolution
     )
-    homeless, undated = people(record_id=3, interviewed_at=NOON), people(record_id=4)
+    homeless, undated = people(record_id=65, interviewed_at=NOON), people(record_id=4)
     deliveries = [(timely * 2, (1, 1, 1, 0)), (timely + late * 2 + homeless + undated, (3, 3, 1, 1))]
     for rows, counts in deliveries:
         inbox.deliver(rows)
         with overridden(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
             catch_up(spark, fieldwork.monitor_fieldwork(inbox.stream, folder))
-        days = fieldwork.progress_table(spark, folder).read()
+        days = fieldwork.daily_progress(spark, folder)
         assert rows_of(days) == [(SURVEY, date(2023, 3, 1), *counts)]
 
 
