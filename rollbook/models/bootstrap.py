@@ -13,10 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.models.variance import CLUSTER, STRATUM, cluster_sums
+from rollbook.models.variance import CLUSTER, STRATUM, cluster_count, cluster_sums
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.estimation import NUMBERED_CELL, merged_sums, publishable, with_cell_names
-from rollbook.operators.scaling import numbered
+from rollbook.operators.scaling import broadcast_if_small, numbered
 from rollbook.shipping import ship_with_tasks
 from rollbook.vocabulary import CELL
 from rollbook.workspace import written
@@ -64,7 +64,8 @@ def _replicate_sums(sums: pd.DataFrame, seed: int, replicates: int, size: int) -
         )
         own = factors[part.start - start : part.stop - start]
         own[:] = draws.T[: len(own)] * (m / (m - 1))
-    totals, places = sums[["weight_sum", "outcome_sum"]].to_numpy(), sums["index"].to_numpy() - start
+    totals = sums[["weight_sum", "outcome_sum"]].to_numpy()
+    places = sums["index"].to_numpy() - start
     cells = [
         (*key, *(totals[rows].T @ factors[places[rows]]))
         for key, rows in sums.groupby(_KEY).indices.items()
@@ -91,7 +92,7 @@ def percentile_intervals(
 
     rates = (
         sums.where("weight_sum > 0")
-        .join(indexed.join(strata, list(STRATUM)), list(CLUSTER))
+        .join(indexed.join(broadcast_if_small(strata), list(STRATUM)), list(CLUSTER))
         .selectExpr("* EXCEPT (stratum, cluster, n_unweighted)", f"index div {block_size} AS block")
         .groupBy("survey_id", "block")
         .applyInPandas(resample, _REPLICATE_SUMS)
@@ -108,7 +109,7 @@ def percentile_intervals(
         )
         .where("n_replicates > 1")
     )
-    cells = sums.groupBy(*_KEY).agg(*merged_sums(), F.expr("count_if(weight_sum > 0) AS n_clusters"))
+    cells = sums.groupBy(*_KEY).agg(*merged_sums(), cluster_count())
     # Ten decimals hide the order in which partial sums were added, so that reruns agree exactly.
     return publishable(with_cell_names(cells.join(spreads, _KEY, "left"))).selectExpr(
         "survey_id",

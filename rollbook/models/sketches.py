@@ -48,7 +48,7 @@ def design_counts(persons: DataFrame, catalog: Catalog, log2_entries: int = 14)
     counts = ("n_persons", "n_households", "n_clusters")
     units = "stack(3, 'survey', survey_id, 'country', country_iso3, 'all', 'all')"
     return (
-        surveys.join(catalog.lookup(catalog.surveys.select("survey_id", "country_iso3")), "survey_id")
+        catalog.describe(surveys, "country_iso3")
         .selectExpr(f"{units} AS (unit_type, unit)", *counts)
         .groupBy("unit_type", "unit")
         .agg(*(F.sum(name).alias(name) for name in counts))

@@ -53,7 +53,7 @@ def modelled_rates(persons: DataFrame, catalog: Catalog, census: DataFrame) -> D
         .groupBy("survey_id", *NUMBERED_CELL)
         .agg(*merged_sums(), F.expr("sum(square_sum) AS square_sum"))
         .transform(with_cell_names, AREA_DIMENSIONS)
-        .join(catalog.lookup(catalog.surveys.select("survey_id", "country_iso3")), "survey_id")
+        .transform(catalog.describe, "country_iso3")
         .selectExpr(
             "*",
             "coalesce(try_divide(outcome_sum, weight_sum), 0) AS rate",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.catalog import Catalog
@@ -54,6 +54,11 @@ def cluster_sums(persons: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def cluster_count() -> Column:
+    """Aggregate of ``cluster_sums``: the clusters that add weight to a cell."""
+    return F.expr("count_if(weight_sum > 0) AS n_clusters")
+
+
 def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -> DataFrame:
     """Every published estimate with its design-based standard error and 95% interval.
 
@@ -71,7 +76,7 @@ def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -
         .groupBy(*STRATUM, *NUMBERED_CELL)
         .agg(
             *merged_sums(),
-            F.expr("count_if(weight_sum > 0) AS n_clusters"),
+            cluster_count(),
             *(F.expr(f"sum({a} * {b}) AS {name}") for name, (a, b) in products.items()),
         )
         .join(clusters.groupBy(*STRATUM).agg(F.count("*").alias("m")), list(STRATUM))

@@ -34,7 +34,7 @@ def raking_factors(
     those 16 sums per survey, and no sweep touches the persons.
     """
     counts = census.where("population > 0").withColumnRenamed("census_year", "survey_year")
-    covered = catalog.surveys.select("survey_id", *PLACE_AND_TIME).join(counts, list(PLACE_AND_TIME))
+    covered = catalog.surveys.join(counts, list(PLACE_AND_TIME))
     categories = ", ".join(f"'{margin}=' || {margin}" for margin in MARGINS)
     targets = (
         covered.selectExpr("survey_id", "population", f"explode(array({categories})) AS category")

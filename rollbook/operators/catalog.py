@@ -22,9 +22,9 @@ def variable_name(field: str) -> str:
     return f"nullif(lower(btrim({field}, {literal(PADDING)})), '')"
 
 
-def is_among(survey_ids: Sequence[str]) -> Column:
-    """Whether a row belongs to one of some surveys."""
-    return F.expr(f"survey_id IN ({literals(survey_ids)})" if survey_ids else "false")
+def is_among(values: Sequence[str], column: str = "survey_id") -> Column:
+    """Whether a row has one of some survey ids, or values of another text column."""
+    return F.expr(f"{column} IN ({literals(values)})" if values else "false")
 
 
 def survey_batches(rows: DataFrame, size: int) -> Iterator[list[str]]:
@@ -105,11 +105,15 @@ class Catalog:
         """
         return F.broadcast(per_survey) if self.small else per_survey
 
-    def prune(self, records: DataFrame) -> DataFrame:
-        """Let a scan skip other surveys' records. This saves work but does not replace a join."""
+    def describe(self, rows: DataFrame, *fields: str) -> DataFrame:
+        """The rows of these surveys, each with some catalog fields of its survey."""
+        return rows.join(self.lookup(self.surveys.select(*self.keys, *fields)), list(self.keys))
+
+    def prune(self, rows: DataFrame, by: str = "survey_id") -> DataFrame:
+        """Let a scan skip other surveys, or countries. This saves work but is no exact filter."""
         if not self.small:
-            return records
-        return records.where(is_among([row.survey_id for row in self._listing]))
+            return rows
+        return rows.where(is_among(sorted({survey[by] for survey in self._listing}), by))
 
     def named_by(self, field: str, variables: Sequence[str]) -> list[str]:
         """The variables that a field may name for some survey; no others need to be read."""
@@ -123,9 +127,9 @@ class Catalog:
 
     @cached_property
     def _listing(self) -> list[Row]:
-        """Each survey's id and variable names; only for a small catalog."""
+        """Each survey's id, country and variable names; only for a small catalog."""
         names = [f"{variable_name(concept.field)} AS {concept.field}" for concept in CONCEPTS]
-        return self.surveys.selectExpr("survey_id", *names).collect()
+        return self.surveys.selectExpr("survey_id", "country_iso3", *names).collect()
 
 
 def inventory(catalog: Catalog, country: str | None = None) -> DataFrame:

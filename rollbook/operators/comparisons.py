@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.formatting import relabelled
 from rollbook.operators.result_sets import cleaned, set_keys, subgroup_pairs
-from rollbook.operators.scaling import broadcast_if_small
+from rollbook.operators.scaling import broadcast_if_small, numbered
 from rollbook.vocabulary import CELL, COHORT
+from rollbook.workspace import checkpointed
 
 _IS_SHARE = "estimate >= 0 AND estimate <= 1"
 
@@ -30,32 +31,34 @@ def parity(estimates: DataFrame) -> DataFrame:
     )
 
 
+def _consecutive_runs(archive: DataFrame) -> DataFrame:
+    """Each survey's ``rerun_id`` values, beside the ``previous_run_id`` of each."""
+    runs = checkpointed(archive.select("survey_id", "run_id").distinct())
+    return (
+        numbered(runs, ["survey_id"], ["run_id"])
+        .selectExpr("survey_id", "run_id", "explode(array(position, position + 1)) AS step")
+        .groupBy("survey_id", "step")
+        .agg(F.min("run_id").alias("previous_run_id"), F.max("run_id").alias("rerun_id"))
+        .where("previous_run_id < rerun_id")
+    )
+
+
 def revisions(archive: DataFrame) -> DataFrame:
     """The cells that each rerun of a survey added, removed or changed.
 
     Every row takes part in two comparisons: as the newer side against the run before it, and as
     the older side against the run after it. One aggregation then lines up both sides.
     """
-    in_order = Window.partitionBy("survey_id").orderBy("run_id")
-    neighbours = (
-        archive.select("survey_id", "run_id")
-        .distinct()
-        .withColumns(
-            {"before": F.lag("run_id").over(in_order), "after": F.lead("run_id").over(in_order)}
-        )
+    roles = _consecutive_runs(archive).selectExpr(
+        "survey_id",
+        "rerun_id",
+        "previous_run_id",
+        "stack(2, rerun_id, true, previous_run_id, false) AS (run_id, is_new)",
     )
     sides = (
         cleaned(archive)
-        .join(broadcast_if_small(neighbours), ["survey_id", "run_id"])
-        .selectExpr(
-            "survey_id",
-            *CELL,
-            "estimate",
-            "n_unweighted",
-            """stack(2, run_id, before, true, after, run_id, false)
-               AS (run_id, previous_run_id, is_new)""",
-        )
-        .dropna(subset=["run_id", "previous_run_id"])
+        .join(broadcast_if_small(roles), ["survey_id", "run_id"])
+        .withColumn("run_id", F.col("rerun_id"))
     )
     return (
         sides.groupBy("run_id", "survey_id", *CELL, "previous_run_id")
@@ -69,7 +72,7 @@ def revisions(archive: DataFrame) -> DataFrame:
             F.expr("max(n_unweighted) FILTER (WHERE NOT is_new) AS old_n"),
             F.expr("max(n_unweighted) FILTER (WHERE is_new) AS new_n"),
         )
-        .where("NOT (change_type = 'changed' AND old_estimate <=> new_estimate AND old_n <=> new_n)")
+        .where("change_type != 'changed' OR NOT (old_estimate, old_n) <=> (new_estimate, new_n)")
     )
 
 

@@ -181,11 +181,9 @@ def estimates_from_tally(
     limits: SizeLimits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Finish a tally as the table of estimates that checks and exports read."""
-    surveys = catalog.lookup(catalog.surveys.select(*catalog.keys, *PLACE_AND_TIME))
-    return (
-        publishable(subgroup_cells(tally, catalog.keys, dimensions), limits)
-        .join(surveys, list(catalog.keys))
-        .select(*catalog.keys, *PLACE_AND_TIME, *CELL, "estimate", "n_unweighted")
+    cells = publishable(subgroup_cells(tally, catalog.keys, dimensions), limits)
+    return catalog.describe(cells, *PLACE_AND_TIME).select(
+        *catalog.keys, *PLACE_AND_TIME, *CELL, "estimate", "n_unweighted"
     )
 
 

@@ -96,9 +96,8 @@ def labelled(estimates: DataFrame, catalog: Catalog, run_date: date | None = Non
     """
     cohort = F.expr("concat(indicator, '/', level)")
     subgroup = F.expr("concat(group_name, '/', group_value)")
-    ethnic_suffix = F.expr(
-        "if(group_name = 'ethnicity', 'eth_' || replace(lower(left(group_value, 8)), ' ', '_'), NULL)"
-    )
+    abbreviation = "replace(lower(left(group_value, 8)), ' ', '_')"
+    ethnic_suffix = F.expr(f"if(group_name = 'ethnicity', 'eth_' || {abbreviation}, NULL)")
     suffix = F.coalesce(_part(subgroup, _SUBGROUPS, 1), ethnic_suffix)
     surveys = catalog.surveys.selectExpr(
         *catalog.keys,
@@ -130,7 +129,7 @@ def labelled(estimates: DataFrame, catalog: Catalog, run_date: date | None = Non
 def long_layout(estimates: DataFrame, catalog: Catalog, run_date: date | None = None) -> DataFrame:
     """One row per estimate, in percent, with its ``position`` in its result set's table."""
     keys = set_keys(estimates)
-    rows = numbered(labelled(estimates, catalog, run_date), keys, LONG_ORDER, drawn_from=estimates)
+    rows = numbered(estimates, keys, LONG_ORDER, lambda sets: labelled(sets, catalog, run_date))
     return rows.selectExpr(*keys, "int(position) AS position", *LONG_COLUMNS)
 
 

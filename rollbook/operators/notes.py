@@ -70,7 +70,7 @@ _OUTLINE = (
     ("no_results", "coalesce(n_total, 0) = 0", "_No results are on record for this survey._"),
     ("headlines", "n_total > 0", _table("Indicator", "Level", "Estimate", "Persons")),
     ("highlights", "n_total IS NOT NULL", "\n### Equity highlights\n"),
-    ("no_highlights", "n_total IS NOT NULL AND NOT has_gaps", "_No gap is large enough to report._"),
+    ("no_highlights", "n_total IS NOT NULL AND NOT has_gaps", "_No gap is worth reporting._"),
     (
         "quality",
         "true",
@@ -80,10 +80,10 @@ _OUTLINE = (
     (
         "flags",
         "n_flags > 0",
-        "\n" + _table("Severity", "Check", "Indicator", "Level", "Breakdown", "Subgroup", "Finding"),
+        "\n" + _table("Severity", "Check", "Indicator", "Level", "Group", "Subgroup", "Finding"),
     ),
     ("caveats", "true", "\n## 8. Limitations\n"),
-    ("footer", "true", "\n---\n\n_Compiled from the catalog and the results; not yet read by an analyst._"),
+    ("footer", "true", "\n---\n\n_Compiled by software; have an analyst read it before release._"),
 )
 _RANKS = {name: f"{rank:02d}" for rank, (name, _, _) in enumerate(_OUTLINE)}
 

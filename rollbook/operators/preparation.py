@@ -43,7 +43,7 @@ def with_whole_numbers(records: DataFrame, sources: dict[str, str]) -> DataFrame
     types = dict(records.dtypes)
     readers = {"int": F.col, "string": parsing.whole_number}
     return records.withColumns(
-        {name: readers.get(types[source], parsing.whole)(source) for name, source in sources.items()}
+        {name: readers.get(types[raw], parsing.whole)(raw) for name, raw in sources.items()}
     )
 
 

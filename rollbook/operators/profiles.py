@@ -118,7 +118,8 @@ def attainment_curve(
     return (
         subgroups.where(limits.reason().isNull())
         .selectExpr("*", "inline(curve)")
-        .selectExpr("survey_id", "subgroup", "grade", "reached / weight_sum AS share", "n_unweighted")
+        .withColumn("share", F.expr("reached / weight_sum"))
+        .select("survey_id", "subgroup", "grade", "share", "n_unweighted")
     )
 
 

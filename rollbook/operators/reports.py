@@ -14,7 +14,7 @@ from rollbook.functions.formatting import (
     relabelled,
 )
 from rollbook.operators.catalog import Catalog
-from rollbook.operators.result_sets import distinct_cells, set_keys, subgroup_pairs
+from rollbook.operators.result_sets import cleaned, distinct_cells, set_keys, subgroup_pairs
 from rollbook.operators.scaling import numbered
 from rollbook.vocabulary import CELL, COHORT, LEVELS, SCHOOL_LEVELS
 
@@ -139,8 +139,8 @@ def largest_subsamples(estimates: DataFrame) -> DataFrame:
 def tables_by_indicator(estimates: DataFrame) -> DataFrame:
     """The known estimates of each result set, numbered in sorted order within each indicator."""
     keys = set_keys(estimates)
-    known = distinct_cells(estimates).dropna(subset="estimate")
-    return numbered(known, [*keys, "indicator"], CELL[1:], drawn_from=estimates).selectExpr(
+    known = cleaned(estimates).dropna(subset="estimate")
+    return numbered(known, [*keys, "indicator"], CELL[1:], distinct_cells).selectExpr(
         *keys, *CELL, "int(position) AS position", "estimate"
     )
 

@@ -1,6 +1,6 @@
 """Steps whose best plan depends on a size that has to be measured first."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from rollbook.workspace import written
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_WINDOW_ROWS = 2_000_000
+MAX_WINDOW_ROWS = 1_000_000
+_FILES_PER_CORE = 4
 
 
 def in_memory_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
@@ -23,40 +24,41 @@ def in_memory_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A summary ready to be joined back: computed now and broadcast if it proves to be small.
 
-    Otherwise it is returned as it came, and the join shuffles.
+    Otherwise it is written out. The join then shuffles two plain tables, which is what adaptive
+    execution needs in order to split a hot key.
     """
     small = in_memory_if_small(summary, max_rows)
-    return summary if small is None else F.broadcast(small)
+    return written(summary, "summary") if small is None else F.broadcast(small)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core some rows ahead of costly work; a table that is split enough stays put."""
+    """Give every core some rows ahead of costly work; a table of many files stays as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and rows.rdd.getNumPartitions() >= cores:
+    if not rows.isStreaming and len(rows.inputFiles()) >= _FILES_PER_CORE * cores:
         return rows
     return rows.repartition(cores, key)
 
 
 def numbered(
-    rows: DataFrame,
+    source: DataFrame,
     within: Sequence[str],
     order: Sequence[str],
-    name: str = "position",
+    refine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     max_window_rows: int = MAX_WINDOW_ROWS,
-    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Number rows from 1 within groups, without putting a large group in one task.
+    """The rows of ``refine(source)`` with their ``position`` in their group, from 1.
 
-    ``order`` must be unique in a group, and ``within`` never null. Group sizes are measured on
-    ``drawn_from`` if given: a table that is cheaper to count and has no smaller groups.
+    ``refine`` may drop, merge and extend the rows of a group. ``order`` must then be unique in a
+    group, and ``within`` is never null. If all groups prove small, one shuffle serves both steps.
+    Otherwise no task is given a whole group.
     """
-    sizes = (rows if drawn_from is None else drawn_from).groupBy(*within).count()
-    if sizes.where(F.col("count") > max_window_rows).isEmpty():
-        window = Window.partitionBy(*within).orderBy(*order)
-        return rows.withColumn(name, F.row_number().over(window).cast("long"))
+    if source.groupBy(*within).count().where(f"count > {max_window_rows}").isEmpty():
+        position = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("long")
+        return refine(source.repartition(*within)).withColumn("position", position)
 
     # Cut the sorted rows into slices, number each slice, and add the rows of earlier slices.
     # The cuts come from a sample, so they are fixed on storage before they are used twice.
+    rows = refine(source)
     ranged = rows.repartitionByRange(*within, *order).withColumn("slice", F.spark_partition_id())
     sliced = written(ranged, "slices")
     up_to_slice = F.sum("count").over(Window.partitionBy(*within).orderBy("slice"))
@@ -67,5 +69,5 @@ def numbered(
     )
     in_slice = F.row_number().over(Window.partitionBy(*within, "slice").orderBy(*order))
     return sliced.join(offsets, [*within, "slice"]).select(
-        *rows.columns, (F.col("offset") + in_slice).alias(name)
+        *rows.columns, (F.col("offset") + in_slice).alias("position")
     )

@@ -31,7 +31,7 @@ class InvalidControlFile(ValueError):
 
 
 def _rules() -> Iterator[tuple[str, str, str, str]]:
-    """Each rule's field and name, then SQL for when it is broken and for what to tell the sender."""
+    """Each rule's field and name, then SQL for when it is broken and for its message."""
 
     def blank(field: str, when: str = "true", because: str = ""):
         message = literal(f"{field} must be filled in{because}.")
@@ -80,7 +80,8 @@ def check_records(files: DataFrame, extra_fields: Sequence[str] = ()) -> DataFra
         for field, rule, broken, message in _rules()
     )
     ragged = finding("row", "ragged", "'The row does not have as many cells as the header.'")
-    findings = f"if(ragged, array({ragged}), filter(array({candidates}), f -> f.message IS NOT NULL))"
+    broken_rules = f"filter(array({candidates}), finding -> finding.message IS NOT NULL)"
+    findings = f"if(ragged, array({ragged}), {broken_rules})"
     first_row_no = F.expr("min(if(ragged, NULL, row_no))").over(
         Window.partitionBy("submission_id", "survey_id")
     )

@@ -85,7 +85,8 @@ class LandedTables:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "LandedTables":
         """The person and household tables of a data folder."""
         household_surveys = Microdata(
-            read_table(spark, data_dir, "ghs_persons"), read_table(spark, data_dir, "ghs_households")
+            read_table(spark, data_dir, "ghs_persons"),
+            read_table(spark, data_dir, "ghs_households"),
         )
         persons = Microdata(read_table(spark, data_dir, "persons"))
         return cls(persons, {HOUSEHOLD_SURVEY: household_surveys})

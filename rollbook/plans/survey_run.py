@@ -110,6 +110,7 @@ def _run_batch(
     settings: RunSettings,
 ) -> DataFrame:
     batch = catalog.among(survey_ids)
+    history = None if history is None else batch.prune(history, by="country_iso3")
     intake = source.intake(batch, inputs_for(dimensions=settings.dimensions))
     estimates = checkpointed(
         estimate_indicators(intake.persons, batch, settings.dimensions, settings.limits)
@@ -124,12 +125,12 @@ def _run_batch(
     receipts = outcomes.where("status = 'done'")
     done = batch.among([row.survey_id for row in receipts.select("survey_id").collect()])
     cells = layouts.labelled(estimates, batch, settings.run_date)
-    passages = notes.note_lines(done, estimates, flags, receipts, settings.run_date, settings.limits)
+    note = notes.note_lines(done, estimates, flags, receipts, settings.run_date, settings.limits)
     files = [
         survey_files.result_files(receipts, estimates, flags),
         survey_files.long_files(cells),
         survey_files.wide_files(cells),
-        survey_files.note_files(passages),
+        survey_files.note_files(note),
     ]
     lines = reduce(DataFrame.unionByName, files)
     errors = folder.publish(lines, survey_ids, survey_files.EMPTY_EXPORTS)

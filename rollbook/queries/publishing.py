@@ -84,7 +84,8 @@ def survey_caveats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Markdown methodological note for each catalog survey, on its latest archived results."""
-    return republish.notes_from_archive(open_catalog(spark, data_dir), open_archive(spark, data_dir))
+    catalog = open_catalog(spark, data_dir)
+    return republish.notes_from_archive(catalog, open_archive(spark, data_dir))
 
 
 def parity_indices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+-- How far national age bands move out-of-school rates from those under common bands.
 WITH national AS (
   SELECT survey_id, level, estimate AS national_estimate, n_unweighted AS national_n
   FROM out_of_school_rate WHERE group_name = 'total'

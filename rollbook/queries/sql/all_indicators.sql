@@ -1,3 +1,4 @@
+-- Every requested indicator of every survey, in total and by subgroup.
 SELECT * FROM ghs_indicators
 UNION ALL
 SELECT * FROM person_file_indicators

@@ -1,3 +1,4 @@
+-- The data of the charts of out-of-school rates by sex, completion, and literacy by wealth.
 WITH placed AS (
   SELECT *, estimate * 100 AS percent,
          list_position(['primary', 'lower_secondary', 'upper_secondary'], level) AS step,

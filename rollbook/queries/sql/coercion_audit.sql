@@ -1,3 +1,4 @@
+-- How many cells of each numeric variable are missing, usable, or lost in parsing.
 SELECT survey_id, field,
        sum(copies * (text IS NULL)::INT)::BIGINT AS n_missing,
        sum(copies * (whole IS NOT NULL)::INT)::BIGINT AS n_whole,

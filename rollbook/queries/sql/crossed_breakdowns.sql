@@ -1,3 +1,4 @@
+-- Every requested indicator by each pair of sex, location and wealth, and by all three.
 WITH crossed AS (
   SELECT survey_id, indicator, level, usable_weight, outcome,
          unnest(['all', sex_label, sex_label, sex_label]) AS sex,

@@ -1,3 +1,4 @@
+-- Every estimate with a standard error and 95% interval that reflect strata and clusters.
 WITH stratum_sizes AS (
   SELECT survey_id, coalesce(strata, '') AS stratum,
          count(DISTINCT psu) + count(DISTINCT record_id) FILTER (psu IS NULL) AS m

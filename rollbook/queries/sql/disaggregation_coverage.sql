@@ -1,3 +1,4 @@
+-- The breakdowns that each survey is set up for, and how many cells it last published.
 SELECT survey_id, dimension, written AS variable,
        field = 'sex_var' OR written IS NOT NULL AS available,
        count(*) FILTER (group_name = 'total') AS n_total,

@@ -1,3 +1,4 @@
+-- The gaps that each result set's note highlights: the first eight in reporting order.
 SELECT run_id, survey_id,
        (row_number() OVER (
           PARTITION BY run_id, survey_id

@@ -1,3 +1,4 @@
+-- The long layout of every archived result set.
 SELECT run_id, survey_id,
        (row_number() OVER (PARTITION BY run_id, survey_id ORDER BY indicator_code, subgroup_type,
                            subgroup_value, group_name, group_value))::INT AS position,

@@ -1,3 +1,4 @@
+-- Records, households, re-sent and late deliveries per survey and interview day.
 SELECT survey_id, make_timestamp(epoch_us(interviewed_at))::DATE AS interview_date,
        count(DISTINCT record_id) AS n_records, count(*) - count(DISTINCT record_id) AS n_resent,
        count(DISTINCT hhid) AS n_households,

@@ -1,3 +1,4 @@
+-- The attendance, grade, location and disability recodes of general household surveys.
 SELECT record_id, survey_id,
        CASE edu_attend WHEN 1 THEN 1 WHEN 2 THEN 0 WHEN 3 THEN 0 END AS attend_recode,
        CASE WHEN education BETWEEN 0 AND 12 THEN education

@@ -1,3 +1,4 @@
+-- The share of young adults who completed at least each grade, overall and by wealth.
 WITH young_adults AS (
   SELECT survey_id, highest_grade, weight, wealth
   FROM harmonize_persons JOIN catalog_surveys USING (survey_id)

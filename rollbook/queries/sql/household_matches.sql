@@ -1,3 +1,4 @@
+-- Every household of either table, and whether it has its other half.
 SELECT survey_id, uqnr, coalesce(members, 0) AS n_persons, coalesce(visits, 0) AS n_household_rows,
        CASE WHEN members IS NULL THEN 'no_persons' WHEN visits IS NULL THEN 'no_household'
             ELSE 'matched' END AS status,

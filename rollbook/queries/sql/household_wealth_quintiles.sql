@@ -1,3 +1,4 @@
+-- Each household's asset score and wealth quintile within its survey.
 WITH sorted_scores AS (
   SELECT survey_id, list(asset_score ORDER BY asset_score) AS scores, count(*) - 1 AS top
   FROM household_scores GROUP BY ALL HAVING sum(n_answers) > 0

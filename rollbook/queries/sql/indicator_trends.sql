@@ -1,3 +1,4 @@
+-- Current results as country time series, with the yearly change between surveys.
 WITH yearly AS (
   SELECT country_iso3, indicator, level, group_name, group_value, survey_year,
          max(survey_id) AS survey_id, arg_max(estimate, survey_id) AS estimate

@@ -1,3 +1,4 @@
+-- The headline table of each result set.
 SELECT run_id, survey_id, indicator, level,
        (row_number() OVER (PARTITION BY run_id, survey_id ORDER BY indicator, level))::INT
          AS position,

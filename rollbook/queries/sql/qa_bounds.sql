@@ -1,3 +1,4 @@
+-- Estimates outside 0 to 1.
 SELECT * EXCLUDE (n_unweighted), 'BOUNDS' AS flag_code,
        'Estimate ' || regexp_replace(printf('%.4f', estimate), '0{1,3}$', '') || ' outside [0,1]'
          AS flag_message,

@@ -1,3 +1,4 @@
+-- Subgroups whose attendance and out-of-school rates do not add up to one.
 SELECT run_id, survey_id, country_iso3, survey_year, 'attendance+oosr' AS indicator, level,
        group_name, group_value, a.estimate + o.estimate AS estimate, 'COHERENCE' AS flag_code,
        'att+oosr differs from 1 by '

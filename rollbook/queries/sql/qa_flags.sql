@@ -1,3 +1,4 @@
+-- The flags of all six checks.
 SELECT * FROM qa_bounds
 UNION ALL SELECT * FROM qa_small_n
 UNION ALL SELECT * FROM qa_coherence

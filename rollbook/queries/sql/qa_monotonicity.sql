@@ -1,3 +1,4 @@
+-- Results in which more people complete a school level than the one before it.
 WITH steps AS (
   SELECT * EXCLUDE (level, estimate), level AS earlier, estimate AS earlier_rate,
          lead(level) OVER by_level AS later, lead(estimate) OVER by_level AS later_rate

@@ -1,3 +1,4 @@
+-- Implausibly large gaps between male and female estimates.
 SELECT run_id, survey_id, country_iso3, survey_year, indicator, level, group_name,
        'male_vs_female' AS group_value, abs(m.estimate - f.estimate) AS estimate,
        'SEX_GAP' AS flag_code,

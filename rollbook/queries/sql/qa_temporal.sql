@@ -1,3 +1,4 @@
+-- Estimates that moved by more than 20 points since the country's previous survey.
 WITH compared AS (
   SELECT c.* EXCLUDE (n_unweighted), abs(c.estimate - h.estimate) AS change
   FROM checked_cells c

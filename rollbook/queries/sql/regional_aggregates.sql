@@ -1,3 +1,4 @@
+-- Each country's most recent totals, combined into regional and world figures.
 WITH national AS (
   SELECT indicator, level, survey_year, estimate, people, world_region
   FROM current_estimates

@@ -1,3 +1,4 @@
+-- The size of each catalog survey's layouts, from its latest archived run.
 WITH latest AS (
   SELECT survey_id, max(run_id) AS run_id FROM stored_estimates GROUP BY ALL
 ), sizes AS (

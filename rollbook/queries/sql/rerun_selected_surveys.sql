@@ -1,3 +1,4 @@
+-- The latest archived estimates, with those of the pilot countries' surveys recomputed.
 WITH recomputed AS (
   SELECT survey_id FROM catalog_surveys JOIN survey_statuses USING (survey_id)
   WHERE status = 'done' AND upper(country_iso3) IN ('XAA', 'XAB', 'XAC', 'XAV')

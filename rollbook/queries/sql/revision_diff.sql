@@ -1,3 +1,4 @@
+-- The figures that each rerun of a survey added, removed or changed.
 WITH reruns AS (
   SELECT survey_id, run_id, lag(run_id) OVER (PARTITION BY survey_id ORDER BY run_id)
            AS previous_run_id
@@ -17,6 +18,7 @@ SELECT run_id, survey_id, indicator, level, group_name, group_value, previous_ru
             ELSE 'changed' END AS change_type,
        old_estimate, new_estimate, old_n, new_n
 FROM newer
-FULL JOIN older USING (survey_id, run_id, previous_run_id, indicator, level, group_name, group_value)
+FULL JOIN older
+  USING (survey_id, run_id, previous_run_id, indicator, level, group_name, group_value)
 WHERE change_type != 'changed' OR old_estimate IS DISTINCT FROM new_estimate
    OR old_n IS DISTINCT FROM new_n

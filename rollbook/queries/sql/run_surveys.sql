@@ -1,4 +1,4 @@
--- To be composed with fresh_cells in place of checked_cells.
+-- The report of a full run. Compose it with fresh_cells in place of checked_cells.
 WITH done AS (
   SELECT survey_id, coalesce(q.n_estimates, 0) AS n_estimates,
          CASE WHEN q.n_estimates IS NULL THEN 0

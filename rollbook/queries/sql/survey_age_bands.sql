@@ -1,3 +1,4 @@
+-- Each survey's school levels with their ages, last grade and school-age population.
 SELECT b.*, count(p.record_id) AS n_persons,
        coalesce(sum(p.weight) FILTER (p.weight > 0), 0) AS population
 FROM school_bands b

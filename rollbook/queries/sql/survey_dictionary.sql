@@ -1,3 +1,4 @@
+-- Each survey's provenance, design, codings, age bands and indicator targets.
 SELECT survey_id, 'identification' AS section, item, trim(entry, e' \t\r\n') AS value,
        NULL::INT AS code
 FROM (

@@ -1,3 +1,4 @@
+-- Which mapped variables would fail a survey, or silently come out null.
 SELECT survey_id, field, variable,
        CASE WHEN variable IS NULL THEN 'unmapped' WHEN filled IS NULL THEN 'absent'
             WHEN filled = 0 THEN 'empty' ELSE 'ok' END AS status,

@@ -1,3 +1,4 @@
+-- How strongly being out of school concentrates among poorer children.
 WITH ranked AS (
   SELECT survey_id, level, weight, outcome,
          (sum(weight) OVER (PARTITION BY survey_id, level ORDER BY wealth)

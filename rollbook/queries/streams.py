@@ -32,8 +32,8 @@ def stream_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fieldwork_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, households, re-sent and late deliveries per survey and interview day."""
-    records = _replay(spark, data_dir, "persons", "survey_id", "record_id", "hhid", "interviewed_at")
-    folder = new_folder(spark, "fieldwork")
+    columns = ("survey_id", "record_id", "hhid", "interviewed_at")
+    records, folder = _replay(spark, data_dir, "persons", *columns), new_folder(spark, "fieldwork")
     backfill(spark, fieldwork.monitor_fieldwork(records.stream, folder), records)
     return fieldwork.daily_progress(spark, folder)
 

@@ -10,6 +10,10 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A full run generates about 300 classes, which further batches of surveys can then reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -37,7 +37,8 @@ def read_history(spark: SparkSession, folder: str, country: str | None = None) -
 
 
 def _scan(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
-    names = [name.strip() for name in next(csv.reader([header.removeprefix("﻿")]))]
+    header = header.removeprefix("\N{BYTE ORDER MARK}")
+    names = [name.strip() for name in next(csv.reader([header]))]
     places = {_EARLIER_NAMES.get(name, name): f"c{index}" for index, name in enumerate(names)}
     typed = []
     for name, kind in map(str.split, HISTORY_SCHEMA.split(",")):

@@ -1,5 +1,12 @@
 """The landed tables of a data folder, each at ``<folder>/<name>.parquet``.
 
+* ``survey_catalog``: the accepted control table, one row per survey.
+* ``persons``: the person files of most surveys, stacked, with cells as raw text.
+* ``ghs_persons`` and ``ghs_households``: the files of general household surveys, as numeric codes.
+* ``stored_estimates``: the archived results of earlier runs.
+* ``control_files`` and ``survey_files``: what country teams sent in, one whole file per row.
+* ``census_counts`` and ``countries``: populations, and the region of each country.
+
 Schemas are declared, so opening a table starts no job and streams can use them too.
 """
 
@@ -100,5 +107,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a flat schema given in DDL form."""
-    columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in map(str.split, schema.split(","))]
-    return spark.range(1).selectExpr(*columns).limit(0)
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in map(str.split, schema.split(","))]
+    return spark.range(1).selectExpr(*nulls).limit(0)

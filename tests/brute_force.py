@@ -117,7 +117,8 @@ def _stored_columns(file: dict, file_format: str):
         for name, column in pd.read_stata(source, convert_categoricals=False).items():
             yield name, [None if pd.isna(value) or value == "" else value for value in column]
     else:
-        text = file["content"].decode(file["text_encoding"] or "utf-8").removeprefix("﻿")
+        text = file["content"].decode(file["text_encoding"] or "utf-8")
+        text = text.removeprefix("\N{BYTE ORDER MARK}")
         header, *records = filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
         if any(len(record) > len(header) for record in records):
             raise ValueError("long record")

@@ -1,5 +1,7 @@
 """Each ready-made job against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook.queries import indicators, preparation, publishing, quality, runs, statistics, streams
@@ -63,19 +65,35 @@ FOUR_DECIMALS = [
 ]
 SIX_DECIMALS = [indicators.wealth_concentration_index, statistics.design_standard_errors]
 
-CASES = [
-    *((job, statement(job.__name__), 0.0) for job in UNROUNDED),
-    *((job, statement(job.__name__), 1e-4) for job in FOUR_DECIMALS),
-    *((job, statement(job.__name__), 1e-6) for job in SIX_DECIMALS),
-    (runs.run_surveys, statement("run_surveys", checked_cells="fresh_cells"), 0.0),
-    (runs.upsert_current_estimates, statement("current_estimates"), 0.0),
-    (streams.stream_indicators, statement("person_file_indicators"), 1e-4),
-    (streams.stream_fieldwork_progress, statement("fieldwork_progress"), 0.0),
-    (streams.stream_household_match, statement("household_matches"), 0.0),
-    (streams.stream_qa_alerts, statement("open_flags"), 0.0),
-]
+# Each job's SQL, and the step that its figures are rounded to.
+CASES = {
+    **{job: (statement(job.__name__), 0.0) for job in UNROUNDED},
+    **{job: (statement(job.__name__), 1e-4) for job in FOUR_DECIMALS},
+    **{job: (statement(job.__name__), 1e-6) for job in SIX_DECIMALS},
+    runs.run_surveys: (statement("run_surveys", checked_cells="fresh_cells"), 0.0),
+    runs.upsert_current_estimates: (statement("current_estimates"), 0.0),
+    streams.stream_indicators: (statement("person_file_indicators"), 1e-4),
+    streams.stream_fieldwork_progress: (statement("fieldwork_progress"), 0.0),
+    streams.stream_household_match: (statement("household_matches"), 0.0),
+    streams.stream_qa_alerts: (statement("open_flags"), 0.0),
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run a few at a time because each mostly waits for planning."""
+
+    def compare(job):
+        sql, step = CASES[job]
+        assert_matches_sql(job(spark.newSession(), data_dir), sql, data_dir, step)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = [item.callspec.params["job"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job, sql, step", CASES, ids=[job.__name__ for job, _, _ in CASES])
-def test_job_matches_its_sql(spark, data_dir, job, sql, step):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir, step)
+@pytest.mark.parametrize("job", CASES, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

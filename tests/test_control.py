@@ -107,7 +107,7 @@ def test_every_bad_field_is_reported_together(spark):
 
 def test_a_file_is_counted_or_refused(spark, tmp_path):
     path = tmp_path / "control [v2].csv"
-    path.write_text("﻿" + csv_text([survey(), survey("B")]), encoding="utf-8")
+    path.write_text("\N{BYTE ORDER MARK}" + csv_text([survey(), survey("B")]), encoding="utf-8")
     assert validation.validate_control_file(spark, str(path)) == 2
     path.write_text(csv_text([survey(country_iso3="TS"), survey(age_var="")]))
     with pytest.raises(validation.InvalidControlFile, match="(?s)row 2: country_iso3.*row 3: age"):

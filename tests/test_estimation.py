@@ -126,7 +126,7 @@ def test_dirty_records_match_brute_force_at_any_weight_scale(spark):
         "wealth": [*range(7), None],
         "ethnic": ["a", "A", " a", "1", "1.0", "total", "nan", None],
     }
-    rows = [people(**{name: pick(values) for name, values in columns.items()})[0] for _ in range(900)]
+    rows = [people(**{name: pick(pool) for name, pool in columns.items()})[0] for _ in range(900)]
     fields = {"indicators": ",".join(INDICATORS), "age_lower_secondary_min": 11}
     (configuration,), _ = brute_force.control_file(csv_text([survey(**fields)]))
     expected = brute_force.indicators(configuration, {n: [r[n] for r in rows] for n in columns})

@@ -1,5 +1,6 @@
 """Survey files, from the archive table and from storage."""
 
+import codecs
 import io
 import re
 import sys
@@ -21,7 +22,8 @@ from tests.comparison import assert_same_rows, rows_of
 
 @pytest.fixture(scope="module")
 def stored(data_dir):
-    return [(file, *brute_force.survey_file(file)) for file in stored_rows(data_dir, "survey_files")]
+    files = stored_rows(data_dir, "survey_files")
+    return [(file, *brute_force.survey_file(file)) for file in files]
 
 
 def stored_cells(stored, wanted_format, variables=None):
@@ -118,7 +120,7 @@ def test_damaged_files_are_quarantined_and_land_nothing(spark, tmp_path):
         ("unreadable", {"content": parquet_bytes({"a": [1]})[:-9], "file_format": "parquet"}),
         ("loaded", {"content": b"a,b\n", "file_format": ".CSV", "text_encoding": " Latin1 "}),
         ("loaded", {"content": stata_bytes({"a": pd.Series(dtype=float)}), "file_format": "dta"}),
-        ("loaded", {"content": parquet_bytes({"a": pa.array([], "int8")}), "file_format": "parquet"}),
+        ("loaded", {"content": parquet_bytes({"a": []}), "file_format": "parquet"}),
     ]
     landed = land_files(files_of(spark, *(file for _, file in cases)), f"{tmp_path}/landed")
     outcomes = archive.manifest_of(landed).orderBy("file_id").collect()
@@ -128,7 +130,7 @@ def test_damaged_files_are_quarantined_and_land_nothing(spark, tmp_path):
 
 
 def test_csv_cells_are_kept_as_written(spark):
-    content = '﻿ A ,b\r\n\r\n"x ""y""\r\nz",C:\\\r\n NA\t, 007 \r\nshort\r\n'.encode()
+    content = codecs.BOM_UTF8 + b' A ,b\r\n\r\n"x ""y""\r\nz",C:\\\r\n NA\t, 007 \r\nshort\r\n'
     cells = archive.cells_of(archive.decode_files(files_of(spark, {"content": content})))
     assert rows_of(cells, "row_no", "variable", "text_value") == [
         (1, "a", 'x "y"\r\nz'),
@@ -199,14 +201,15 @@ def test_spss_files_go_through_the_optional_reader(monkeypatch):
 
 def test_files_that_only_claim_to_be_spss_are_quarantined(spark, data_dir, stored):
     expected = [(file["file_id"], "unreadable") for file, kind, _, _ in stored if kind == "sav"]
-    assert_same_rows(rows_of(jobs.ingest_spss_files(spark, data_dir), "file_id", "status"), expected)
+    outcomes = jobs.ingest_spss_files(spark, data_dir)
+    assert_same_rows(rows_of(outcomes, "file_id", "status"), expected)
 
 
 @pytest.mark.parametrize("file_format", ["csv", ".DTA", "parquet"])
 def test_a_file_on_storage_loads_in_any_format(spark, tmp_path, file_format):
     columns = {"Age": [7.0, None], "Group": ["Ré", "b"]}
     contents = {
-        "csv": "﻿Age, Group\n7,Ré\nNA,b\n".encode(),
+        "csv": "\N{BYTE ORDER MARK}Age, Group\n7,Ré\nNA,b\n".encode(),
         ".DTA": stata_bytes(columns),
         "parquet": parquet_bytes(columns),
     }

@@ -58,9 +58,8 @@ def test_bad_values_become_null_and_are_never_clamped(spark):
 
 def test_sex_coding_is_judged_on_the_whole_survey(spark):
     codes = {"A": [0, 1, None], "B": [1, 2], "C": [1], "D": [0, 1, 9]}
-    records = persons_of(
-        spark, (people(1, f"TST_2023_{name}", sex=code)[0] for name in codes for code in codes[name])
-    )
+    rows = (people(1, f"TST_2023_{name}", sex=code)[0] for name in codes for code in codes[name])
+    records = persons_of(spark, rows)
     catalog = catalog_of(spark, *map(survey, codes))
     persons = harmonize(records, catalog, ["sex"], ["record_id"])
     assert in_order(persons, "record_id", "sex") == [1, 2, None, 1, 2, 2, 0, 1, 9]
@@ -112,7 +111,7 @@ def test_the_wealth_join_neither_loses_nor_multiplies_persons(spark):
         spark, [household(1, 12), household(1, 0), household(None, 5), household(2, 3, "other")]
     )
     members = (
-        {"record_id": n, "survey_id": SURVEY, "uqnr": uqnr} for n, uqnr in enumerate([1, 1, None, 2])
+        {"record_id": n, "survey_id": SURVEY, "uqnr": key} for n, key in enumerate([1, 1, None, 2])
     )
     persons = frame(spark, "ghs_persons", members)
     joined = wealth.with_household_wealth(persons, households)

@@ -75,7 +75,8 @@ def test_draws_of_a_stratum_cut_into_blocks_are_one_multinomial():
 
 
 def test_bootstrap_is_repeatable_and_right_when_a_stratum_spans_blocks(spark):
-    inputs = design(spark, people(30, attend=0) + people(70) + people(10, strata="x", psu=1, age=13))
+    unclustered = people(30, attend=0) + people(70)
+    inputs = design(spark, unclustered + people(10, strata="x", psu=1, age=13))
     runs = [bootstrap.percentile_intervals(*inputs, 1000, block_size=16) for _ in range(2)]
     assert rows_of(runs[0]) == rows_of(runs[1])
     errors = dict(rows_of(runs[0].where("group_name = 'total'"), "level", "std_error"))
@@ -91,7 +92,8 @@ def test_bootstrap_agrees_with_linearization(spark, data_root):
     assert both.eval("n_clusters == n_clusters_linear and 0 <= ci_low <= ci_high <= 1").all()
     stable = both.query("n_clusters >= 30 and 0.05 <= estimate <= 0.95")
     close = stable.eval("abs(std_error / std_error_linear - 1) <= 0.25")
-    assert len(stable) > 500 and (close & stable.eval("ci_low <= estimate <= ci_high")).mean() > 0.95
+    assert len(stable) > 500
+    assert (close & stable.eval("ci_low <= estimate <= ci_high")).mean() > 0.95
 
 
 def test_raking_matches_brute_force(spark, data_dir, persons):
@@ -208,7 +210,8 @@ def test_odds_ratios_minimise_the_penalised_loss(spark, data_dir, persons):
     children = persons.dropna(subset=["attending", "urban", "wealth"]).query(
         "age_primary_min <= age <= age_upper_secondary_max and weight > 0 and sex in (1, 2)"
     )
-    fits = dict(list(statistics.out_of_school_odds(spark, data_dir).toPandas().groupby("survey_id")))
+    found = statistics.out_of_school_odds(spark, data_dir).toPandas()
+    fits = dict(list(found.groupby("survey_id")))
     for survey_id, rows in children.groupby("survey_id"):
         out = 1 - rows["attending"]
         if min(out.sum(), len(out) - out.sum()) < 10:
@@ -271,7 +274,8 @@ def test_modelled_rates_predict_held_out_households_better_than_direct_ones(spar
     concepts = inputs_for(dimensions=small_areas.AREA_DIMENSIONS)
     everyone, catalog = open_persons(spark, folder, concepts, ["hhid"])
     census = read_table(spark, folder, "census_counts")
-    modelled = small_areas.modelled_rates(everyone.where("hhid % 10 = 0"), catalog, census).toPandas()
+    tenth = everyone.where("hhid % 10 = 0")
+    modelled = small_areas.modelled_rates(tenth, catalog, census).toPandas()
     assert not modelled.duplicated(KEY).any()
     assert modelled.eval("0 <= estimate <= 1 and std_error >= 0 and 0 <= direct_weight <= 1").all()
     held_out = estimate_indicators(

@@ -76,8 +76,8 @@ def test_wide_table_holds_exactly_the_returned_cells(spark, stored, tmp_path):
 
 
 def test_indicator_tables_get_a_folder_each(spark, stored, tmp_path):
-    exports.write_indicator_tables(stored, str(tmp_path))
-    folders = sorted(path.name for path in tmp_path.glob("indicator=*"))
+    exports.write_indicator_tables(stored, f"{tmp_path}/tables")
+    folders = sorted(path.name for path in tmp_path.glob("tables/indicator=*"))
     assert folders == ["indicator=numeracy", "indicator=oosr"]
 
 

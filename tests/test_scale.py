@@ -114,7 +114,7 @@ def test_a_hot_household_is_split_in_the_wealth_join(spark):
 
 def test_sketched_counts_are_close_and_unmoved_by_repeated_rows(spark):
     persons = spark.range(300_000).selectExpr(
-        f"'{SURVEY}' AS survey_id", "id AS hhid", "string(NULL) AS strata", "string(id div 3) AS psu"
+        f"'{SURVEY}' AS survey_id", "id AS hhid", "NULL AS strata", "string(id div 3) AS psu"
     )
     (once,), (repeated,) = (
         rows_of(counts.where("unit = 'all'"), "n_households", "n_clusters")

@@ -71,8 +71,11 @@ def test_copies_count_as_resent_whichever_batch_they_come_in(spark, tmp_path):
     late = people(
         record_id=-1, hhid=1, interviewed_at=NOON, received_at=NOON + week + timedelta.resolution
     )
-    homeless, undated = people(record_id=65, interviewed_at=NOON), people(record_id=4)
-    deliveries = [(timely * 2, (1, 1, 1, 0)), (timely + late * 2 + homeless + undated, (3, 3, 1, 1))]
+    unnumbered, undated = people(record_id=65, interviewed_at=NOON), people(record_id=4)
+    deliveries = [
+        (timely * 2, (1, 1, 1, 0)),
+        (timely + late * 2 + unnumbered + undated, (3, 3, 1, 1)),
+    ]
     for rows, counts in deliveries:
         inbox.deliver(rows)
         with overridden(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
@@ -82,7 +85,8 @@ def test_copies_count_as_resent_whichever_batch_they_come_in(spark, tmp_path):
 
 
 def test_either_half_of_a_household_may_come_first(spark, tmp_path):
-    members, visits = Inbox(spark, tmp_path, "ghs_persons"), Inbox(spark, tmp_path, "ghs_households")
+    members = Inbox(spark, tmp_path, "ghs_persons")
+    visits = Inbox(spark, tmp_path, "ghs_households")
 
     def step(numbers, rows):
         members.deliver({"survey_id": SURVEY, "uqnr": number} for number in numbers)

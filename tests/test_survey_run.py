@@ -156,7 +156,8 @@ def test_awkward_text_survives_the_output_folder(spark, tmp_path):
 
 
 def test_republishing_writes_the_latest_run_in_the_chosen_layout(spark, tmp_path):
-    catalog = catalog_of(spark, *map(survey, ["A", "Uncoded", "Nothing"]), survey(country_iso3="OTH"))
+    foreign = survey(country_iso3="OTH")
+    catalog = catalog_of(spark, *map(survey, ["A", "Uncoded", "Nothing"]), foreign)
     stored = archive_of(
         spark,
         cell(0.9, "sex/male"),
@@ -224,8 +225,8 @@ def test_the_command_line_runs_a_control_file_over_files_of_each_format(spark, t
         lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
         return {line[0].removeprefix("TST_2023_"): line[1:] for line in lines}
 
-    statuses = {name: row[0] for name, row in printed("run", *options, f"--data={tmp_path}").items()}
-    assert statuses == {
+    report = printed("run", *options, f"--data={tmp_path}")
+    assert {name: row[0] for name, row in report.items()} == {
         "survey_id": "status",
         **dict.fromkeys(["a.csv", "b.dta", "c.parquet", "ghs-person.dta"], "done"),
         **dict.fromkeys(["cut.dta", "long.csv"], "unreadable"),
