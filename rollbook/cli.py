@@ -14,7 +14,8 @@ from rollbook.operators.validation import (
     validate_control_file,
 )
 from rollbook.plans import republish, survey_run
-from rollbook.plans.intake import LandedTables, SurveyFiles
+from rollbook.plans.file_intake import SurveyFiles
+from rollbook.plans.intake import LandedTables
 from rollbook.session import build_session
 from rollbook.sinks.output_folder import DEFAULT_OUTPUT_DIR, OutputFolder
 from rollbook.sinks.survey_files import NOTE_FILE

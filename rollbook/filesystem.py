@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,9 @@ class FileSystem:
         self._path = self._hadoop.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._store = self._path(location).getFileSystem(self._settings)
+        if is_instance_of(self._gateway, self._store, self._hadoop.LocalFileSystem):
+            # Leave no checksum files behind: they make a file unreadable once someone edits it.
+            self._store = self._store.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""

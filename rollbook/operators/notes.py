@@ -74,8 +74,8 @@ _OUTLINE = (
     (
         "quality",
         "true",
-        "\n## 7. Data Quality Summary\n\n{n_checks} checks raised {n_flags} flags:"
-        " {n_errors} of severity ERROR and {n_warnings} of severity WARNING.",
+        "\n## 7. Data Quality Summary\n\nChecks run: {n_checks}. Flags raised: {n_flags}"
+        " (ERROR: {n_errors}, WARNING: {n_warnings}).",
     ),
     (
         "flags",

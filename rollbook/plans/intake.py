@@ -1,18 +1,13 @@
-"""Where a run gets its persons: from landed tables, or from the files that the catalog names."""
+"""Where a run gets its persons, and the source for those that are in landed tables."""
 
-import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import FileSystem, in_parallel
-from rollbook.functions import parsing
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.harmonize import check_bindings, harmonize_as_coded, variables_of
 from rollbook.operators.preparation import (
@@ -22,9 +17,10 @@ from rollbook.operators.preparation import (
     preparation_key,
     prepare,
 )
-from rollbook.sources.files import load_survey
-from rollbook.sources.tables import empty_table, read_table
-from rollbook.workspace import new_folder
+from rollbook.sources.tables import read_table
+
+NO_RECORDS = "the survey has no records"
+NO_VARIABLE = "no variable found for "
 
 
 @dataclass(frozen=True)
@@ -62,9 +58,9 @@ def intake_report(catalog: Catalog, counts: DataFrame, variables: Sequence[str])
             "survey_id",
             """CASE WHEN n_persons = 0 THEN 'no_data'
                     WHEN missing_fields != '' THEN 'missing_variable' ELSE 'done' END AS status""",
-            """CASE WHEN n_persons = 0 THEN 'the survey has no records'
-                    WHEN missing_fields != '' THEN 'no variable found for ' || missing_fields
-               END AS reason""",
+            f"""CASE WHEN n_persons = 0 THEN '{NO_RECORDS}'
+                     WHEN missing_fields != '' THEN '{NO_VARIABLE}' || missing_fields
+                END AS reason""",
             *figures,
         )
     )
@@ -102,81 +98,3 @@ class LandedTables:
             counts = person_counts(data.persons)
             reports.append(intake_report(family, counts, variables_of(prepared)))
         return Intake(reduce(DataFrame.unionByName, persons), reduce(DataFrame.union, reports))
-
-
-@dataclass(frozen=True)
-class SurveyFiles:
-    """The files at each survey's ``file_path``; relative paths start from ``base_dir``.
-
-    Every survey is harmonized into the shared folder by a Spark job of its own, several at a time.
-    Damage that only shows while a file is being read therefore costs that survey alone.
-    """
-
-    base_dir: str = ""
-
-    def intake(self, catalog: Catalog, concepts: Sequence[str]) -> Intake:
-        """Land each survey's harmonized persons, and read those that landed as one table."""
-        spark = catalog.surveys.sparkSession
-        surveys = catalog.surveys.drop("notes").withColumn("preparation", preparation_key())
-        outcomes, folders = [], []
-
-        def land(survey: Row) -> None:
-            folder = new_folder(spark, "harmonized")
-            try:
-                outcome = self._land(catalog.among([survey.survey_id]), survey, concepts, folder)
-            except FileNotFoundError as error:
-                outcome = (survey.survey_id, "no_data", str(error), 0)
-            except (ValueError, PySparkException, Py4JJavaError) as error:
-                cause = getattr(error, "java_exception", error)
-                outcome = (survey.survey_id, "unreadable", str(cause).partition("\n")[0], None)
-            outcomes.append(outcome)
-            if outcome[1] == "done":
-                folders.append(folder)
-
-        in_parallel(land, surveys.toLocalIterator())
-        persons = harmonize_as_coded(empty_table(spark, "survey_id string"), catalog, concepts)
-        if folders:
-            persons = spark.read.schema(persons.schema).parquet(*folders)
-        schema = "survey_id string, status string, reason string, n_persons bigint"
-        return Intake(persons, spark.createDataFrame(outcomes, schema))
-
-    def _land(self, catalog: Catalog, survey: Row, concepts: Sequence[str], folder: str) -> tuple:
-        spark = catalog.surveys.sparkSession
-        path = self._resolve(survey.file_path)
-        records = _as_landed(load_survey(spark, path, survey.file_format), survey.survey_id)
-        households = self._households(spark, survey) if survey.preparation else None
-        prepared = prepare(survey.preparation, Microdata(records, households))
-        variables = [name for name in prepared.columns if name != "survey_id"]
-        outcome = intake_report(catalog, person_counts(records), variables).first()
-        if outcome.status == "done":
-            persons = harmonize_as_coded(prepared, catalog, concepts, variables=variables)
-            persons.write.parquet(folder)
-        return tuple(outcome)
-
-    def _households(self, spark: SparkSession, survey: Row) -> DataFrame | None:
-        """The file at ``household_path``, or the person file's sibling with "hhold" in its name."""
-        folder, name = posixpath.split(survey.file_path)
-        sibling = posixpath.join(folder, name.replace("person", "hhold"))
-        named = survey.asDict().get("household_path")
-        path = self._resolve(named or sibling)
-        if not named and ("person" not in name or not FileSystem(spark, path).exists(path)):
-            return None
-        households = load_survey(spark, path, posixpath.splitext(path)[1])
-        in_file_order = households.withColumn("row_id", F.monotonically_increasing_id())
-        return _as_landed(in_file_order, survey.survey_id)
-
-    def _resolve(self, path: str) -> str:
-        return path if "://" in path else posixpath.join(self.base_dir, path)
-
-
-def _as_landed(records: DataFrame, survey_id: str) -> DataFrame:
-    """Add the survey's id, and spell household numbers alike in text and numeric files."""
-    records = records.withColumn("survey_id", F.lit(survey_id))
-    match dict(records.dtypes).get("uqnr"):
-        case None:
-            return records
-        case "string":
-            unpadded = records.withColumn("uqnr", parsing.trimmed("uqnr"))
-            return unpadded.withColumn("uqnr", parsing.code_from_text("uqnr"))
-        case _:
-            return records.withColumn("uqnr", parsing.code_from_number("uqnr"))

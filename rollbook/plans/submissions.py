@@ -7,6 +7,7 @@ from rollbook.operators import quality, validation
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.estimation import estimate_indicators, inputs_for
 from rollbook.operators.harmonize import harmonize_landed, unbound_fields
+from rollbook.plans.intake import NO_VARIABLE
 from rollbook.plans.landing import land_files
 from rollbook.sinks.partitions import replace_together
 from rollbook.sources import archive
@@ -65,11 +66,10 @@ def _with_status(accepted: Catalog, manifest: DataFrame) -> DataFrame:
         "n_rows AS n_persons",
         "variables.name AS variables",
     )
-    outcome = """CASE
+    outcome = f"""CASE
         WHEN file_id IS NULL THEN array('no_file', 'no file was sent as ' || file_path)
         WHEN file_status != 'loaded' THEN array(file_status, file_problem)
-        WHEN missing_fields != ''
-        THEN array('missing_variable', 'no variable found for ' || missing_fields)
+        WHEN missing_fields != '' THEN array('missing_variable', '{NO_VARIABLE}' || missing_fields)
         ELSE array('done', NULL) END"""
     return (
         accepted.surveys.join(data, _FILE, "left")

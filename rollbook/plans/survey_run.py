@@ -20,7 +20,8 @@ from rollbook.operators.estimation import (
     inputs_for,
 )
 from rollbook.operators.validation import open_control_file
-from rollbook.plans.intake import SurveyFiles, SurveySource
+from rollbook.plans.file_intake import SurveyFiles
+from rollbook.plans.intake import SurveySource
 from rollbook.sinks import survey_files
 from rollbook.sinks.output_folder import SURVEYS_PER_BATCH, OutputFolder
 from rollbook.sources.history import read_history

@@ -35,9 +35,9 @@ def control_records(files: DataFrame, extra_fields: Sequence[str] = ()) -> DataF
     fields = [*CONTROL_FIELDS, *extra_fields]
     # Places count from the end, so that the last of two equal names is the one found.
     places = f"transform({text_array(fields)}, name -> int(array_position(header, name)) - 1)"
+    trimmed = f"transform(reverse(cells), cell -> btrim(cell, {literal(parsing.PADDING)}))"
     given = ", ".join(
-        f"nullif(btrim(get(cells, places[{index}]), {literal(parsing.PADDING)}), '') AS {name}"
-        for index, name in enumerate(fields)
+        f"nullif(get(texts, places[{index}]), '') AS {name}" for index, name in enumerate(fields)
     )
     records = (
         files.select("submission_id", csv_text.without_comment_lines("content").alias("text"))
@@ -45,21 +45,18 @@ def control_records(files: DataFrame, extra_fields: Sequence[str] = ()) -> DataF
         .selectExpr("submission_id", "text", "size(header) AS width", f"{places} AS places")
         .select("*", F.posexplode(csv_text.records("text")).alias("index", "record"))
         .where("index > 0")
-        .withColumn("cells", F.reverse(csv_text.cells("record")))
-        .drop("text", "record")
-    )
-    return _typed(
-        parsing.evaluated_once(records, "submission_id")
-        .where("array_max(cells) != ''")
+        .withColumn("cells", csv_text.cells("record"))
+        .withColumn("texts", F.expr(trimmed))
         .selectExpr(
             "submission_id",
             "index + 1 AS row_no",
             "size(cells) != width AS ragged",
+            "exists(cells, cell -> cell != '') AS has_content",
             f"struct({given}) AS given",
         )
-        .transform(parsing.evaluated_once, "submission_id"),
-        fields,
     )
+    filled = parsing.evaluated_once(records, "submission_id").where("has_content")
+    return _typed(filled.drop("has_content"), fields)
 
 
 def _typed(records: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -153,7 +153,7 @@ def test_notes_have_eight_sections_with_the_surveys_own_facts(spark, stored):
         ["**Out-of-school rate** (SDG 4.1.4)", "**Literacy rate** (SDG 4.6.1)"],
         ["| Wealth quintile | wealth | Yes |", "3 totals and 6 subgroup estimates"],
         ["| Primary education | 7.4% | 5,662 |", "12.5 percentage points higher in the poorest"],
-        ["6 checks raised 2 flags", r"| a\|b | Estimate 1.5 outside [0,1] |"],
+        ["Checks run: 6. Flags raised: 2 (ERROR: 1", r"| a\|b | Estimate 1.5 outside [0,1] |"],
         ["**4.**", "**6.**"],
     ]
     for section, passages in zip(sections, expected, strict=True):

@@ -37,8 +37,8 @@ def tables(spark, rows):
     return LandedTables(Microdata(persons_of(spark, rows)))
 
 
-def visible(folder):
-    return {path.name for path in folder.glob("[!.]*")}
+def names_in(folder):
+    return {path.name for path in folder.iterdir()}
 
 
 def fingerprint(folder):
@@ -76,8 +76,8 @@ def test_a_run_publishes_each_survey_and_a_rerun_leaves_nothing_stale(spark, tmp
         ("TST_2023_Unbound", "missing_variable", 40, None, None, None, None),
     ]
     full, tiny, other = (tmp_path / n for n in (SURVEY, "TST_2023_Tiny%2F..%2Fx", "OTH_2023_Other"))
-    assert visible(tmp_path) == {full.name, tiny.name, other.name, "TST_2023_Blocked"}
-    assert (visible(full), visible(tiny)) == (ALWAYS_WRITTEN | EXPORTS, ALWAYS_WRITTEN)
+    assert names_in(tmp_path) == {full.name, tiny.name, other.name, "TST_2023_Blocked"}
+    assert (names_in(full), names_in(tiny)) == (ALWAYS_WRITTEN | EXPORTS, ALWAYS_WRITTEN)
     assert read_csv(tiny / "indicators.csv") == [column_names(ESTIMATE_SCHEMA)]
     assert read_csv(tiny / "qa_flags.csv") == [column_names(FLAG_SCHEMA)]
     assert len(read_csv(full / "qa_flags.csv")) == 1 + 6
@@ -96,7 +96,7 @@ def test_a_run_publishes_each_survey_and_a_rerun_leaves_nothing_stale(spark, tmp
         ["0.0", "40", "", ""],
         ["", "", "0.0", "40"],
     ]
-    assert "6 checks raised 6 flags" in (full / "methodological_note.md").read_text()
+    assert "Checks run: 6. Flags raised: 6 " in (full / "methodological_note.md").read_text()
 
     untouched = fingerprint(other) | fingerprint(tiny)
     run(spark, catalog, str(tmp_path), source=tables(spark, people(3)), countries=["tst"])
@@ -172,7 +172,7 @@ def test_republishing_writes_the_latest_run_in_the_chosen_layout(spark, tmp_path
         ("TST_2023_Nothing", "not_found", None, None, None, None),
         ("TST_2023_Uncoded", "exported", 1, 0, 0, 0),
     ]
-    assert (visible(tmp_path), visible(tmp_path / SURVEY)) == ({SURVEY}, {"wide_export.csv"})
+    assert (names_in(tmp_path), names_in(tmp_path / SURVEY)) == ({SURVEY}, {"wide_export.csv"})
     header, record = read_csv(tmp_path / SURVEY / "wide_export.csv")
     assert header == [*layouts.WIDE_DESCRIPTION, "oos_prim_t", "oos_prim_t_n"]
     assert record[-2:] == ["25.0", "100"]
