@@ -1,13 +1,15 @@
 """The two publication layouts: long, with a row per estimate, and wide, with one per subgroup."""
 
+from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rollbook import __version__
 from rollbook.functions.formatting import looked_up, relabelled
-from rollbook.functions.sql_text import literal, quoted
+from rollbook.functions.sql_text import quoted
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.result_sets import distinct_cells, set_keys
 from rollbook.operators.scaling import numbered
@@ -170,12 +172,15 @@ def wide_layout(cells: DataFrame) -> DataFrame:
             f"The wide table would have over {MAX_WIDE_COLUMNS} columns."
             " Publish it per survey, or use the long layout."
         )
-    sources: dict[str, list[str]] = {}
-    for (name,) in found:
-        sources.setdefault(name, []).append(f"percents[{literal(name)}]")
-        sources.setdefault(name + "_n", []).append(f"counts[{literal(name + '_n')}]")
-    return sparse_wide_rows(cells).selectExpr(
-        *set_keys(cells),
-        *WIDE_DESCRIPTION,
-        *(f"coalesce({', '.join(sources[name])}) AS {quoted(name)}" for name in sorted(sources)),
-    )
+    # Going through JSON spreads a map over a struct in one step, instead of a search per column.
+    spread, sources = {}, defaultdict(list)
+    for figures, suffix, kind in (("percents", "", DoubleType()), ("counts", "_n", LongType())):
+        names = [name + suffix for (name,) in found]
+        schema = StructType([StructField(name, kind) for name in names])
+        spread[figures] = F.from_json(F.to_json(figures), schema)
+        for name in names:
+            sources[name].append(f"{figures}.{quoted(name)}")
+    # An ethnic group's column can have the name of another group's count, on other rows.
+    columns = [f"coalesce({', '.join(sources[key])}) AS {quoted(key)}" for key in sorted(sources)]
+    rows = sparse_wide_rows(cells).withColumns(spread)
+    return rows.selectExpr(*set_keys(cells), *WIDE_DESCRIPTION, *columns)

@@ -26,6 +26,7 @@ def _table(*titles: str) -> str:
 
 
 # The outline: each passage's name, when it appears, and its text with {column} placeholders.
+# The eight numbered headings are the standard ones that readers of these notes look for.
 _OUTLINE = (
     (
         "title",

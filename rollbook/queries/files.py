@@ -66,17 +66,15 @@ def ingest_spss_files(
     columns: Collection[str] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Land the SPSS files as raw codes, and return each file's outcome, variables and labels.
+    """Land the SPSS files, and return their raw codes with variable and value labels.
 
-    Without ``pyreadstat`` on the executors, files are quarantined with that as the reason.
+    A file that cannot be read gives a single row, with its ``problem``. That includes every file
+    if the executors lack ``pyreadstat``.
     """
     folder = output_dir or new_folder(spark, "landed")
     landed = land_files(_files(spark, data_dir, "sav"), folder, columns, formats=["sav"])
-    return (
-        archive.manifest_of(landed)
-        .selectExpr("file_id", "status", "reason", "n_rows", "inline_outer(variables)")
-        .withColumnRenamed("name", "variable")
-    )
+    problems = archive.quarantine_of(landed).selectExpr("file_id", "reason AS problem")
+    return archive.labelled_cells_of(landed).unionByName(problems, allowMissingColumns=True)
 
 
 def survey_codebook(spark: SparkSession, data_dir: str) -> DataFrame:

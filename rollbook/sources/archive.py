@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rollbook.functions.parsing import MISSING_MARKERS, PADDING
+from rollbook.functions.parsing import MISSING_MARKERS, PADDING, code_from_number
 from rollbook.operators.scaling import spread
 from rollbook.shipping import ship_with_tasks
 from rollbook.sources.decoders import DECODERS, DecodedFile, normal_names
@@ -191,6 +191,22 @@ def cells_of(decoded: DataFrame) -> DataFrame:
     )
 
 
+def labelled_cells_of(decoded: DataFrame) -> DataFrame:
+    """``cells_of`` landed files, each with its variable's ``label`` and its ``value_label``."""
+    meanings = """map_from_entries(transform(value_labels, entry -> (
+        substring_index(entry, '=', 1), substring(entry, instr(entry, '=') + 1))))"""
+    labels = (
+        manifest_of(decoded)
+        .selectExpr("file_id", "inline(variables)")
+        .selectExpr("file_id", "name AS variable", "label", f"{meanings} AS meanings")
+    )
+    code = F.coalesce(code_from_number("number_value"), "text_value")
+    cells = cells_of(decoded)
+    return cells.join(labels, ["file_id", "variable"]).select(
+        *cells.columns, "label", F.try_element_at("meanings", code).alias("value_label")
+    )
+
+
 def codebook(files: DataFrame, formats: Sequence[str] = STANDARD_FORMATS) -> DataFrame:
     """Every variable of every loadable file, with its label and the labels of its codes."""
     return (

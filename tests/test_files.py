@@ -200,9 +200,22 @@ def test_spss_files_go_through_the_optional_reader(monkeypatch):
 
 
 def test_files_that_only_claim_to_be_spss_are_quarantined(spark, data_dir, stored):
-    expected = [(file["file_id"], "unreadable") for file, kind, _, _ in stored if kind == "sav"]
+    problem = "the file is not an SPSS system file"
+    expected = [(file["file_id"], None, problem) for file, kind, _, _ in stored if kind == "sav"]
     outcomes = jobs.ingest_spss_files(spark, data_dir)
-    assert_same_rows(rows_of(outcomes, "file_id", "status"), expected)
+    assert_same_rows(rows_of(outcomes, "file_id", "row_no", "problem"), expected)
+
+
+def test_landed_codes_get_their_labels(spark, tmp_path):
+    labels = {"variable_labels": {"Sex": "Sex"}, "value_labels": {"Sex": {1: "Man", -1: "a=b"}}}
+    content = stata_bytes({"Sex": [1, -1, 9]}, **labels)
+    files = files_of(spark, {"content": content, "file_format": "dta"})
+    landed = land_files(files, f"{tmp_path}/landed")
+    assert rows_of(archive.labelled_cells_of(landed).drop("file_id", "text_value")) == [
+        (1, "sex", 1.0, "Sex", "Man"),
+        (2, "sex", -1.0, "Sex", "a=b"),
+        (3, "sex", 9.0, "Sex", None),
+    ]
 
 
 @pytest.mark.parametrize("file_format", ["csv", ".DTA", "parquet"])

@@ -51,6 +51,7 @@ def test_a_submission_is_reported_in_full_and_replaced_whole(spark, tmp_path):
     columns = {"wgt": [2.5] * 10, "age": [8] * 10, "sex": [2] * 10, "attend": [0, 1] * 5}
     columns["ethnic"] = [3.0] * 10
     text = csv_text([dict(zip(columns, row)) for row in zip(*columns.values())]).encode()
+    # The broken and unbound files are deliberately unusable, made up for this test.
     files = files_of(
         spark,
         {"file_path": "csv", "content": text},
