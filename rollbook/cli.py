@@ -8,11 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.catalog import inventory
-from rollbook.operators.validation import (
-    InvalidControlFile,
-    open_control_file,
-    validate_control_file,
-)
+from rollbook.operators.validation import open_control_file, validate_control_file
 from rollbook.plans import republish, survey_run
 from rollbook.plans.file_intake import SurveyFiles
 from rollbook.plans.intake import LandedTables
@@ -129,6 +125,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     try:
         return given.action(build_session(), given)
-    except (InvalidControlFile, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1

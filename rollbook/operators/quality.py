@@ -1,15 +1,21 @@
-"""Six plausibility checks on estimates. Each returns its findings in the same flag schema."""
+"""Six plausibility checks on estimates, whose findings share one flag schema.
 
-from dataclasses import dataclass
-from functools import reduce
+Every check compares up to two figures of a result set. Described that way, any number of checks
+run in one scan and one aggregation, which pairs cells without a self-join and absorbs repeated
+rows before the shuffle.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.formatting import decimal_text
+from rollbook.functions.sql_text import literal, literals
 from rollbook.operators.catalog import Catalog
-from rollbook.operators.result_sets import cleaned, set_keys, subgroup_pairs
+from rollbook.operators.result_sets import cleaned, set_keys
 from rollbook.operators.scaling import broadcast_if_small
 from rollbook.vocabulary import CELL, PLACE_AND_TIME, SCHOOL_LEVELS
 
@@ -41,129 +47,186 @@ class Tolerances:
 STANDARD_TOLERANCES = Tolerances()
 
 
-def _as_flags(rows: DataFrame, code: str, *details: Column | str) -> DataFrame:
-    severity, message = _FLAGS[code]
-    return rows.select(
-        *set_keys(rows),
-        *PLACE_AND_TIME,
-        *CELL,
-        "estimate",
-        F.lit(code).alias("flag_code"),
-        F.format_string(message, *details).alias("flag_message"),
-        F.lit(severity).alias("severity"),
-    )
+@dataclass(frozen=True)
+class _Rule:
+    """One comparison, in SQL.
 
+    Each estimate that the rule ``reads`` supplies figure ``a``, figure ``b`` or both. Rows meet if
+    they differ only in the cell column that the rule ``merges`` into a common label. Where the
+    figures then ``fail``, the flag ``shows`` a value and fills its message with ``details``.
+    """
 
-def check_bounds(estimates: DataFrame) -> DataFrame:
-    """A share must lie between 0 and 1."""
-    outside = cleaned(estimates.where("estimate < 0 OR estimate > 1")).dropna(subset="estimate")
-    return _as_flags(outside, "BOUNDS", decimal_text(F.col("estimate"), 4)).distinct()
+    code: str
+    reads: str
+    details: Sequence[Column]
+    merges: Mapping[str, str] = field(default_factory=dict)
+    a: str = "estimate"
+    b: str = "NULL"
+    fail: str = "true"
+    shows: str = "a"
 
 
-def check_sample_size(estimates: DataFrame, minimum: int = Tolerances.min_persons) -> DataFrame:
-    """An estimate should rest on enough persons."""
-    small = cleaned(estimates).where(F.col("n_unweighted") < minimum)
-    return _as_flags(small, "SMALL_N", "n_unweighted", F.lit(minimum)).distinct()
+def _bounds() -> _Rule:
+    # Unlike the cleaned estimate, the stored one can be compared by the scan.
+    outside = "(stored < 0 OR stored > 1) AND estimate IS NOT NULL"
+    return _Rule("BOUNDS", outside, [decimal_text(F.col("a"), 4)])
 
 
-def check_coherence(estimates: DataFrame, tolerance: float = Tolerances.coherence) -> DataFrame:
-    """A subgroup's attendance and out-of-school rates should add up to one."""
-    both = F.expr(
-        "max(estimate) FILTER (WHERE indicator = 'attendance')"
-        " + max(estimate) FILTER (WHERE indicator = 'oosr')"
-    )
-    distance = F.expr("abs(estimate - 1)")
-    incoherent = (
-        cleaned(estimates)
-        .where("indicator IN ('attendance', 'oosr')")
-        .groupBy(*set_keys(estimates), *PLACE_AND_TIME, "level", "group_name", "group_value")
-        .agg(both.alias("estimate"))
-        .where(distance > tolerance)
-        .withColumn("indicator", F.lit("attendance+oosr"))
+def _sample_size(minimum: int) -> _Rule:
+    return _Rule("SMALL_N", f"n_unweighted < {minimum}", [F.col("n_unweighted"), F.lit(minimum)])
+
+
+def _coherence(tolerance: float) -> _Rule:
+    return _Rule(
+        "COHERENCE",
+        reads="indicator IN ('attendance', 'oosr')",
+        merges={"indicator": "attendance+oosr"},
+        a="if(indicator = 'attendance', estimate, NULL)",
+        b="if(indicator = 'oosr', estimate, NULL)",
+        fail=f"abs(a + b - 1) > {tolerance}D",
+        shows="a + b",
+        details=[decimal_text(F.expr("abs(a + b - 1)"), 3)],
     )
-    return _as_flags(incoherent, "COHERENCE", decimal_text(distance, 3))
 
 
-def check_sex_gap(estimates: DataFrame, limit: float = Tolerances.sex_gap) -> DataFrame:
-    """Male and female estimates should not be very far apart."""
-    gaps = (
-        subgroup_pairs(estimates, {"sex": ("male", "female")})
-        .selectExpr("*", "'male_vs_female' AS group_value", "abs(a - b) AS estimate")
-        .where(F.col("estimate") > limit)
+def _sex_gap(limit: float) -> _Rule:
+    return _Rule(
+        "SEX_GAP",
+        reads="group_name = 'sex'",
+        merges={"group_value": "male_vs_female"},
+        a="if(group_value = 'male', estimate, NULL)",
+        b="if(group_value = 'female', estimate, NULL)",
+        fail=f"abs(a - b) > {limit}D",
+        shows="abs(a - b)",
+        details=[decimal_text(F.expr("abs(a - b)"), 3), F.lit(str(limit))],
     )
-    return _as_flags(gaps, "SEX_GAP", decimal_text(F.col("estimate"), 3), F.lit(str(limit)))
 
 
-def check_monotonicity(
-    estimates: DataFrame, tolerance: float = Tolerances.monotonicity
-) -> DataFrame:
-    """Total completion should not rise from one school level to the next that is reported."""
-    per_level = [
-        F.expr(aggregate)
-        for level in SCHOOL_LEVELS
-        for aggregate in (
-            f"max(estimate) FILTER (WHERE level = '{level}') AS {level}_rate",
-            f"bool_or(level = '{level}') AS has_{level}",
+def _monotonicity(tolerance: float) -> list[_Rule]:
+    """A rule per pair of levels. A level reported between them makes ``a`` too large to fail."""
+    totals = "indicator = 'completion' AND group_name = 'total' AND group_value = 'total'"
+    return [
+        _Rule(
+            "MONOTONICITY",
+            reads=f"{totals} AND level IN ({literals(SCHOOL_LEVELS[i : j + 1])})",
+            merges={"level": f"{earlier}_vs_{later}"},
+            a=f"CASE WHEN level = '{earlier}' THEN estimate"
+            f" WHEN level != '{later}' THEN double('inf') END",
+            b=f"if(level = '{later}', estimate, NULL)",
+            fail=f"a < b - {tolerance}D",
+            shows="a - b",
+            details=[F.lit(earlier), F.lit(later)],
         )
+        for (i, earlier), (j, later) in combinations(enumerate(SCHOOL_LEVELS), 2)
     ]
-    steps = []
-    for (i, earlier), (j, later) in combinations(enumerate(SCHOOL_LEVELS), 2):
-        skipped = "".join(f" AND NOT has_{level}" for level in SCHOOL_LEVELS[i + 1 : j])
-        steps.append(
-            f"struct('{earlier}' AS earlier, '{later}' AS later, '{earlier}_vs_{later}' AS level,"
-            f" {earlier}_rate - {later}_rate AS estimate,"
-            f" {earlier}_rate < {later}_rate - {tolerance}D{skipped} AS rises)"
-        )
-    rising = (
-        cleaned(estimates)
-        .where("indicator = 'completion' AND group_name = 'total' AND group_value = 'total'")
-        .groupBy(*set_keys(estimates), *PLACE_AND_TIME, "indicator", "group_name", "group_value")
-        .agg(*per_level)
-        .selectExpr("*", f"inline(array({', '.join(steps)}))")
-        .where("rises")
+
+
+def _change(limit: float) -> _Rule:
+    return _Rule(
+        "TEMPORAL",
+        reads=f"abs(estimate - previous) > {limit}D",
+        b="previous",
+        details=[decimal_text(F.expr("abs(a - b)"), 3), F.lit(str(limit))],
     )
-    return _as_flags(rising, "MONOTONICITY", "earlier", "later")
 
 
-def _previous_estimates(history: DataFrame) -> DataFrame:
-    """For each country and cell, the estimate that precedes the years of a span.
+def _with_previous(estimates: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the ``previous`` estimate of the same country and cell, from a strictly earlier year.
 
-    The spans of a cell do not overlap, and there is one per survey year however many runs the
-    history holds. Within a year the greatest survey id counts, and of it the latest run.
+    The history is first reduced to spans of years that share a predecessor: one span per survey
+    year, however many runs there are. Within a year the greatest survey id counts, and of it the
+    latest run; rows that do not say which run made them rank last.
     """
     series = ["country_iso3", *CELL]
+    run = F.expr("coalesce(run_id, -1)" if "run_id" in history.columns else "-1")
     by_year = Window.partitionBy(*series).orderBy("survey_year", "survey_id")
-    return (
+    spans = (
         cleaned(history)
         .groupBy(*series, "survey_year", "survey_id")
-        .agg(F.max_by("estimate", _run_order(history)).alias("previous"))
-        .select(
-            *series,
+        .agg(F.max_by("estimate", run).alias("previous"))
+        .withColumn("through_year", F.lead("survey_year", 1, 2**31 - 1).over(by_year))
+        .where("survey_year < through_year")
+        .selectExpr(
+            *(f"{name} AS past_{name}" for name in series),
+            "survey_year AS after_year",
+            "through_year",
             "previous",
-            F.col("survey_year").alias("after_year"),
-            F.lead("survey_year", 1, 2**31 - 1).over(by_year).alias("through_year"),
         )
-        .where("after_year < through_year")
     )
+    same_series = " AND ".join(f"{name} = past_{name}" for name in series)
+    follows = F.expr(f"{same_series} AND survey_year > after_year AND survey_year <= through_year")
+    return estimates.join(broadcast_if_small(spans), follows, "left")
 
 
-def _run_order(history: DataFrame) -> Column:
-    """History files need not say which run made them; such rows rank below all runs."""
-    return F.expr("coalesce(run_id, -1)" if "run_id" in history.columns else "0")
+def _apply(estimates: DataFrame, rules: Sequence[_Rule]) -> DataFrame:
+    """The flags that some rules raise."""
+
+    def contribution(number: int, rule: _Rule) -> str:
+        cell = ", ".join(
+            f"{literal(rule.merges[name])} AS {name}" if name in rule.merges else name
+            for name in CELL
+        )
+        figures = f"double({rule.a}) AS a, double({rule.b}) AS b"
+        return f"if({rule.reads}, struct({number} AS rule, {cell}, {figures}), NULL)"
+
+    def by_rule(value: Callable[[_Rule], Column | str]) -> Column:
+        return F.coalesce(
+            *(F.when(F.expr(f"rule = {number}"), value(rule)) for number, rule in enumerate(rules))
+        )
+
+    result_set = [*set_keys(estimates), *PLACE_AND_TIME]
+    contributions = ", ".join(contribution(number, rule) for number, rule in enumerate(rules))
+    return (
+        cleaned(estimates.withColumn("stored", F.col("estimate")))
+        .where(" OR ".join(f"({rule.reads})" for rule in rules))
+        .selectExpr(*result_set, "n_unweighted", f"inline(array({contributions}))")
+        .dropna(subset="rule")
+        .groupBy(*result_set, "rule", *CELL)
+        .agg(*(F.max(name).alias(name) for name in ("a", "b", "n_unweighted")))
+        .where(by_rule(lambda rule: F.expr(rule.fail)))
+        .select(
+            *result_set,
+            *CELL,
+            by_rule(lambda rule: F.expr(rule.shows)).alias("estimate"),
+            by_rule(lambda rule: rule.code).alias("flag_code"),
+            by_rule(lambda r: F.format_string(_FLAGS[r.code][1], *r.details)).alias("flag_message"),
+            by_rule(lambda rule: _FLAGS[rule.code][0]).alias("severity"),
+        )
+    )
+
+
+def check_bounds(estimates: DataFrame) -> DataFrame:
+    """A share must lie between 0 and 1."""
+    return _apply(estimates, [_bounds()])
+
+
+def check_sample_size(estimates: DataFrame, minimum: int = Tolerances.min_persons) -> DataFrame:
+    """An estimate should rest on enough persons."""
+    return _apply(estimates, [_sample_size(minimum)])
+
+
+def check_coherence(estimates: DataFrame, tolerance: float = Tolerances.coherence) -> DataFrame:
+    """A subgroup's attendance and out-of-school rates should add up to one."""
+    return _apply(estimates, [_coherence(tolerance)])
+
+
+def check_sex_gap(estimates: DataFrame, limit: float = Tolerances.sex_gap) -> DataFrame:
+    """Male and female estimates should not be very far apart."""
+    return _apply(estimates, [_sex_gap(limit)])
+
+
+def check_monotonicity(
+    estimates: DataFrame, tolerance: float = Tolerances.monotonicity
+) -> DataFrame:
+    """Total completion should not rise from one school level to the next that is reported."""
+    return _apply(estimates, _monotonicity(tolerance))
 
 
 def check_change(
     estimates: DataFrame, history: DataFrame, limit: float = Tolerances.change
 ) -> DataFrame:
     """An estimate should not be far from that of the country's most recent earlier survey."""
-    change = F.expr("abs(estimate - previous)")
-    moved = (
-        cleaned(estimates)
-        .join(broadcast_if_small(_previous_estimates(history)), ["country_iso3", *CELL])
-        .where("survey_year > after_year AND survey_year <= through_year")
-        .where(change > limit)
-    )
-    return _as_flags(moved, "TEMPORAL", decimal_text(change, 3), F.lit(str(limit))).distinct()
+    return _apply(_with_previous(estimates, history), [_change(limit)])
 
 
 def run_checks(
@@ -172,16 +235,16 @@ def run_checks(
     tolerances: Tolerances = STANDARD_TOLERANCES,
 ) -> DataFrame:
     """The flags of all checks. Without a history, changes over time are not checked."""
-    flags = [
-        check_bounds(estimates),
-        check_sample_size(estimates, tolerances.min_persons),
-        check_coherence(estimates, tolerances.coherence),
-        check_sex_gap(estimates, tolerances.sex_gap),
-        check_monotonicity(estimates, tolerances.monotonicity),
+    rules = [
+        _bounds(),
+        _sample_size(tolerances.min_persons),
+        _coherence(tolerances.coherence),
+        _sex_gap(tolerances.sex_gap),
+        *_monotonicity(tolerances.monotonicity),
     ]
-    if history is not None:
-        flags.append(check_change(estimates, history, tolerances.change))
-    return reduce(DataFrame.unionByName, flags)
+    if history is None:
+        return _apply(estimates, rules)
+    return _apply(_with_previous(estimates, history), [*rules, _change(tolerances.change)])
 
 
 def summarize(estimates: DataFrame, flags: DataFrame, n_checks: int) -> DataFrame:

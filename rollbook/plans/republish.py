@@ -95,7 +95,8 @@ def restore_from_archive(archive: DataFrame, output_dir: str, label: str = "arch
     for survey_ids in survey_batches(receipts, SURVEYS_PER_BATCH):
         lines = survey_files.result_files(receipts, current, flags)
         batch = lines.where(is_among(survey_ids))
-        folder.publish(batch, survey_ids, survey_files.EMPTY_EXPORTS)
+        if errors := folder.publish(batch, survey_ids, survey_files.EMPTY_EXPORTS):
+            raise OSError("; ".join(errors.values()))
 
 
 def notes_from_archive(

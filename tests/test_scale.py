@@ -53,6 +53,11 @@ def test_checks_push_their_filters_to_the_scan(spark, data_dir):
     assert "EqualTo(group_name,sex)" in plan_of(quality.qa_sex_gap(spark, data_dir))
 
 
+def test_all_checks_share_one_scan_and_one_shuffle(spark, data_dir):
+    steps = operators(quality.qa_flags(spark, data_dir))
+    assert (steps.count("Scan parquet"), steps.count("Exchange")) == (1, 1)
+
+
 def test_control_files_are_validated_with_one_shuffle(spark, data_dir):
     assert operators(control.load_control(spark, data_dir)).count("Exchange") == 0
     assert operators(control.survey_inventory(spark, data_dir)).count("Exchange") == 1
@@ -63,9 +68,11 @@ def test_control_files_are_validated_with_one_shuffle(spark, data_dir):
     [
         indicators.all_indicators,
         statistics.design_standard_errors,
+        quality.qa_flags,
+        control.load_control,
         lambda spark, folder: open_persons(spark, folder, ALL_CONCEPTS, ["record_id"])[0],
     ],
-    ids=["indicators", "standard errors", "all concepts"],
+    ids=["indicators", "standard errors", "checks", "control files", "all concepts"],
 )
 def test_generated_code_is_small_enough_to_be_compiled(spark, data_root, job):
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -9,6 +9,7 @@ from rollbook.operators import layouts
 from rollbook.operators.preparation import Microdata
 from rollbook.operators.validation import InvalidControlFile
 from rollbook.plans import republish
+from rollbook.plans.file_intake import SurveyFiles
 from rollbook.plans.intake import LandedTables
 from rollbook.plans.survey_run import RunSettings, run
 from rollbook.sinks import survey_files
@@ -147,6 +148,28 @@ def test_a_stop_while_replacing_a_survey_withdraws_it(spark, tmp_path, monkeypat
     assert folder.estimates().isEmpty()
 
 
+def test_lines_are_written_in_the_order_of_their_sort_keys(spark, tmp_path):
+    lines = spark.range(500).selectExpr(
+        f"'{SURVEY}' AS survey_id",
+        "'a.txt' AS file",
+        "array(md5(string(id))) AS sort_key",
+        "md5(string(id)) AS line",
+    )
+    assert OutputFolder(spark, str(tmp_path)).publish(lines, [SURVEY], {}) == {}
+    written = (tmp_path / SURVEY / "a.txt").read_text().splitlines()
+    assert len(written) == 500 and written == sorted(written)
+
+
+def test_surveys_whose_files_are_absent_or_empty_have_no_data(spark, tmp_path):
+    source = SurveyFiles(str(tmp_path))
+    for content in (None, "wgt,age,sex,attend\n"):
+        if content:
+            (tmp_path / "a.csv").write_text(content)
+        intake = source.intake(catalog_of(spark), ["age"])
+        assert intake.persons.isEmpty()
+        assert rows_of(intake.report, "status", "n_persons") == [("no_data", 0)]
+
+
 def test_awkward_text_survives_the_output_folder(spark, tmp_path):
     values = ["", " padded ", 'a,"b"', "line\nbreak", "crlf\r\nbreak", "C:\\", "NA", "#x", "Ŋé"]
     stored = archive_of(spark, *(cell(1e-4, f"ethnicity/{value}") for value in values))
