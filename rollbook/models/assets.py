@@ -82,6 +82,7 @@ def principal_component_scores(households: DataFrame, min_households: int = 10)
 def asset_segments(households: DataFrame, restarts: int = 8, seed: int = 0) -> DataFrame:
     """Each household's segment in one k-means clustering of all surveys, from 1, the poorest."""
     patterns = _household_patterns(households)
+    # At most 4,096 rows, however many households there are.
     counts = np.array(sorted(patterns.groupBy("pattern").count().collect()), int).reshape(-1, 2)
     segment_of = np.zeros(1 << _N_ASSETS, int)
     segment_of[counts[:, 0]] = _segment(_ownership(counts[:, 0]), counts[:, 1], restarts, seed)

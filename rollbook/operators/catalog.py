@@ -65,7 +65,7 @@ class Catalog:
 
     def measured(self) -> Catalog:
         """The same catalog, read once and marked as small if it proves to be."""
-        surveys = in_memory_if_small(self.surveys, MAX_BROADCAST_SURVEYS)
+        surveys = None if self.small else in_memory_if_small(self.surveys, MAX_BROADCAST_SURVEYS)
         return self if surveys is None else replace(self, surveys=surveys, small=True)
 
     def where(self, condition: Column | str) -> Catalog:

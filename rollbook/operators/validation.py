@@ -114,6 +114,7 @@ def open_control_file(spark: SparkSession, path: str) -> Catalog:
     Besides the standard fields, a record may name its household file in ``household_path``.
     """
     checked = checkpointed(check_records(read_control_file(spark, path), ["household_path"]))
+    # Bounded by the size of this one file.
     problems = findings_of(checked).orderBy("row_no", "field").collect()
     if problems:
         lines = [f"row {problem.row_no}: {problem.message}" for problem in problems]

@@ -92,6 +92,8 @@ class LandedTables:
         persons, reports = [], []
         for key in ("", *PREPARATIONS):
             family = catalog.where(preparation_key() == key)
+            if key and family.surveys.isEmpty():
+                continue
             data = self.by_preparation.get(key, self.default).limited_to(family)
             prepared = prepare(key, data)
             persons.append(harmonize_as_coded(prepared, family, concepts))

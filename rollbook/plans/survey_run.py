@@ -110,7 +110,8 @@ def _run_batch(
     folder: OutputFolder,
     settings: RunSettings,
 ) -> DataFrame:
-    batch = catalog.among(survey_ids)
+    """Compute, check and publish a bounded batch of surveys together, and report on each."""
+    batch = catalog.among(survey_ids).measured()
     history = None if history is None else batch.prune(history, by="country_iso3")
     intake = source.intake(batch, inputs_for(dimensions=settings.dimensions))
     estimates = checkpointed(

@@ -1,5 +1,7 @@
 """Control files: parsing, validation, the inventory and the dry run."""
 
+from pathlib import Path
+
 import pytest
 
 from rollbook.operators import validation
@@ -116,6 +118,16 @@ def test_a_file_is_counted_or_refused(spark, tmp_path):
         validation.validate_control_file(spark, str(tmp_path / "absent.csv"))
 
 
+def test_the_example_control_file_is_valid(spark):
+    example = Path(__file__).parents[1] / "examples/control_file.csv"
+    assert validation.validate_control_file(spark, str(example)) == 2
+
+
+def test_a_very_long_file_is_read_to_its_end(spark):
+    surveys = [survey(f"S{number}") for number in range(10_000)]
+    assert findings(spark, *surveys, surveys[0]) == [(10_002, "survey_id", "repeated")]
+
+
 def test_filters_pick_surveys_and_empty_lists_pick_all(spark):
     catalog = catalog_of(
         spark,

@@ -142,6 +142,7 @@ def test_the_first_registered_preparation_in_a_name_is_used(spark, monkeypatch):
         preparation.register_preparation(
             key, lambda data, attend=attend: data.persons.selectExpr("*", f"{attend} AS derived")
         )
+    monkeypatch.setitem(preparation.PREPARATIONS, "unused", lambda _: pytest.fail("not called"))
     names = ["Wave 2 PANEL", "Wave 3", "MICS"]
     catalog = catalog_of(spark, *(survey(n, school_attendance_var="derived") for n in names))
     records = persons_of(spark, (row for n in names for row in people(10, f"TST_2023_{n}")))
