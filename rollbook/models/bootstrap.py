@@ -111,7 +111,7 @@ def percentile_intervals(
     )
     cells = sums.groupBy(*_KEY).agg(*merged_sums(), cluster_count())
     # Ten decimals hide the order in which partial sums were added, so that reruns agree exactly.
-    return publishable(with_cell_names(cells.join(spreads, _KEY, "left"))).selectExpr(
+    return publishable(with_cell_names(cells.join(spreads, _KEY, "left"), catalog)).selectExpr(
         "survey_id",
         *CELL,
         "estimate",

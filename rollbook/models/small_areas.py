@@ -48,11 +48,11 @@ def modelled_rates(persons: DataFrame, catalog: Catalog, census: DataFrame) -> D
         .groupBy("survey_id", "cohort", *AREA_DIMENSIONS)
         .agg(*weighted_sums(), F.expr("sum(if(weight > 0, weight * weight, 0)) AS square_sum"))
     )
-    direct = checkpointed(
+    direct = (
         in_subgroups(tally, AREA_DIMENSIONS)
         .groupBy("survey_id", *NUMBERED_CELL)
         .agg(*merged_sums(), F.expr("sum(square_sum) AS square_sum"))
-        .transform(with_cell_names, AREA_DIMENSIONS)
+        .transform(with_cell_names, catalog, AREA_DIMENSIONS)
         .transform(catalog.describe, "country_iso3")
         .selectExpr(
             "*",

@@ -90,7 +90,7 @@ def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -
         ),
     )
     return (
-        publishable(with_cell_names(cells))
+        publishable(with_cell_names(cells, catalog))
         .withColumn("p", F.expr("outcome_sum / weight_sum"))
         .withColumn("variance", F.expr("(yy - 2 * p * yw + p * p * ww) / weight_sum / weight_sum"))
         .withColumn("error", F.expr(f"if(variance > {_ROUNDING_NOISE}, sqrt(variance), 0)"))

@@ -6,7 +6,7 @@ what follows: ``roll_up`` forms the breakdowns from the tally, and ``publishable
 cells that are too small.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,6 +18,7 @@ from rollbook.operators.catalog import Catalog
 from rollbook.operators.cohorts import OUTCOME_INPUTS, place_in_cohorts, with_cohort_names
 from rollbook.operators.harmonize import sex_shift
 from rollbook.vocabulary import CELL, COHORT, INDICATORS, PLACE_AND_TIME
+from rollbook.workspace import checkpointed
 
 STANDARD_DIMENSIONS = ("sex", "urban", "wealth", "ethnicity")
 
@@ -120,20 +121,49 @@ def roll_up(
     cohort = [*keys, "cohort"]
     dimensions = list(dict.fromkeys(name for breakdown in breakdowns for name in breakdown))
     known = _all(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in dimensions)
-    sets = [[*cohort, *breakdown] for breakdown in [(), *breakdowns]]
     cells = (
-        tally.groupingSets(sets, *cohort, *dimensions)
-        .agg(*merged_sums(), F.min("sex_shift").alias("sex_shift"), known.alias("known"))
+        tally.withColumn("lanes", F.expr(f"shiftleft(1L, {_salt(tally, dimensions)}) | 1"))
+        .groupingSets([[*cohort, *names] for names in [(), *breakdowns]], *cohort, *dimensions)
+        .agg(
+            *merged_sums(),
+            F.expr("min(sex_shift) AS sex_shift"),
+            F.expr("bit_or(lanes) AS lanes"),
+            F.expr(f"{known} AS known"),
+        )
         .where("known")
     )
-    # These windows run over cells, not persons.
+    occupied = _informed_by_totals(cells, keys, dimensions).where("n_unweighted > 0")
+    return with_cohort_names(occupied.drop("known", "sex_shift", "lanes"))
+
+
+def _salt(rows: DataFrame, dimensions: Sequence[str]) -> str:
+    """SQL for one of 64 lanes, by a row's free-text dimensions; lane 0 if all are null."""
+    texts = [name for name, kind in rows.dtypes if name in dimensions and kind == "string"]
+    return f"int(crc32(concat_ws('', {', '.join(texts)})) % 64)" if texts else "0"
+
+
+def _informed_by_totals(
+    cells: DataFrame, keys: Sequence[str], dimensions: Sequence[str]
+) -> DataFrame:
+    """Give cells their cohort's size and their survey's reading of sex codes.
+
+    Free-text answers can give a survey any number of cells, so the window is salted. Each total is
+    copied into the ``lanes`` that its cohort uses, a bit mask that always includes lane 0. Cells
+    by sex stay in that lane, where they meet the totals of all cohorts.
+    """
+    own_lane = _salt(cells, dimensions)
+    if "sex" in dimensions:
+        own_lane = f"if(sex IS NULL, {own_lane}, 0)"
+    is_total = _all(f"{name} IS NULL" for name in dimensions)
+    used_lanes = "filter(sequence(0, 63), lane -> getbit(lanes, lane) = 1)"
+    cells = cells.withColumn("own_lane", F.expr(own_lane)).selectExpr(
+        "*", f"explode(if({is_total}, {used_lanes}, array(own_lane))) AS lane"
+    )
     if "sex" in dimensions:
-        shift = F.min("sex_shift").over(Window.partitionBy(*keys))
+        shift = F.min("sex_shift").over(Window.partitionBy(*keys, "lane"))
         cells = cells.withColumn("sex", F.col("sex") + shift)
-    is_total = _all(f"{name} IS NULL" for name in dimensions)
-    n_cohort = F.max(F.when(is_total, F.col("n_unweighted"))).over(Window.partitionBy(*cohort))
-    occupied = cells.withColumn("n_cohort", n_cohort).where("n_unweighted > 0")
-    return with_cohort_names(occupied.drop("known", "sex_shift"))
+    n_cohort = F.max("n_unweighted").over(Window.partitionBy(*keys, "lane", "cohort"))
+    return cells.withColumn("n_cohort", n_cohort).where("lane = own_lane").drop("lane", "own_lane")
 
 
 def subgroup_cells(
@@ -161,12 +191,17 @@ def in_subgroups(members: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENS
     ).dropna(subset="group_value")
 
 
-def with_cell_names(cells: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
-    """Name each survey's sums over ``in_subgroups``, and add the size of their cohort."""
-    group_name = F.expr(f"{text_array(['total', *dimensions])}[breakdown]")
-    n_cohort = F.max("n_unweighted").over(Window.partitionBy("survey_id", "cohort"))
-    named = cells.withColumns({"group_name": group_name, "n_cohort": n_cohort}).drop("breakdown")
-    return with_cohort_names(named)
+def with_cell_names(
+    sums: DataFrame, catalog: Catalog, dimensions: Sequence[str] = STANDARD_DIMENSIONS
+) -> DataFrame:
+    """Compute each survey's sums over ``in_subgroups``, name them and add their cohort's size."""
+    cells, cohort = checkpointed(sums), [*catalog.keys, "cohort"]
+    sizes = cells.where("breakdown = 0").selectExpr(*cohort, "n_unweighted AS n_cohort")
+    return with_cohort_names(
+        cells.join(catalog.lookup(sizes), cohort)
+        .withColumn("group_name", F.expr(f"{text_array(['total', *dimensions])}[breakdown]"))
+        .drop("breakdown")
+    )
 
 
 def publishable(cells: DataFrame, limits: SizeLimits = STANDARD_LIMITS) -> DataFrame:
@@ -233,5 +268,5 @@ def crossed_estimates(
     )
 
 
-def _all(conditions) -> Column:
-    return F.expr(" AND ".join(["true", *conditions]))
+def _all(conditions: Iterable[str]) -> str:
+    return " AND ".join(["true", *conditions])

@@ -64,20 +64,16 @@ def rebuild_exports(
 
 
 def _layout_sizes(cells: DataFrame) -> DataFrame:
-    n_figures = "size(array_union(names, transform(names, name -> name || '_n')))"
+    """Each survey's numbers of rows and columns; a cell fills a value and a count column."""
+    in_wide = "if(column_name IS NULL, NULL, subgroup_value)"
+    n_columns = f"{len(layouts.WIDE_DESCRIPTION)} + count(DISTINCT column_name || suffix)"
     return (
-        cells.groupBy("survey_id")
+        cells.selectExpr("*", "explode(array('', '_n')) AS suffix")
+        .groupBy("survey_id")
         .agg(
-            F.expr("count(*) AS n_long_rows"),
-            F.expr(
-                "count(DISTINCT subgroup_type, if(column_name IS NULL, NULL, subgroup_value))"
-                " AS n_wide_rows"
-            ),
-            F.expr("collect_set(column_name) AS names"),
-        )
-        .withColumn(
-            "n_wide_columns",
-            F.expr(f"if(n_wide_rows = 0, 0, {len(layouts.WIDE_DESCRIPTION)} + {n_figures})"),
+            F.expr("count_if(suffix = '') AS n_long_rows"),
+            F.expr(f"count(DISTINCT subgroup_type, {in_wide}) AS n_wide_rows"),
+            F.expr(f"if(count(column_name) = 0, 0, int({n_columns})) AS n_wide_columns"),
         )
     )
 

@@ -16,14 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not _SINGLE_MACHINE.fullmatch(context.master):
-            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="rollbook-")
+    configured = spark.conf.get(_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not configured and not _SINGLE_MACHINE.fullmatch(context.master):
+            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rollbook-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -100,6 +100,17 @@ def test_a_stray_sex_code_outside_every_cohort_still_counts(spark, stray, labels
     assert rows_of(found, "group_value") == [(label,) for label in labels]
 
 
+def test_many_write_ins_all_learn_their_cohort_size_and_sex_coding(spark):
+    names = [f"write-in {number:03d}" for number in range(200)]
+    rows = [people(sex=1, ethnic=name)[0] for name in names] + people(sex=2, age=70)
+    catalog = catalog_of(spark)
+    persons = harmonize_as_coded(persons_of(spark, rows), catalog, estimation.inputs_for())
+    withheld = estimation.withheld_cells(persons, catalog)
+    assert rows_of(withheld, "group_value", "n_cohort") == [(name, 200) for name in names]
+    crossed = estimation.crossed_estimates(persons, catalog, ["sex", "ethnicity"], NO_LIMITS)
+    assert rows_of(crossed, "ethnicity", "sex") == [(name, "male") for name in names]
+
+
 def test_settled_sex_is_not_shifted_again(spark):
     catalog = catalog_of(spark)
     persons = harmonize(persons_of(spark, people(10, sex=0)), catalog)

@@ -3,20 +3,24 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from rollbook import workspace
-from rollbook.models import sketches
+from rollbook.models import sketches, variance
 from rollbook.operators import catalog as catalogs
 from rollbook.operators import wealth
+from rollbook.operators.estimation import inputs_for
 from rollbook.operators.harmonize import ALL_CONCEPTS
 from rollbook.operators.scaling import broadcast_if_small, numbered
-from rollbook.queries import control, indicators, quality, statistics
-from rollbook.queries.inputs import open_persons
+from rollbook.queries import control, indicators, quality
+from rollbook.queries.inputs import open_catalog, open_persons
 from rollbook.queries.statements import statement
 from rollbook.session import overridden
+from rollbook.sources.tables import read_table
 from tests.builders import SURVEY, catalog_of, household, households_of
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -34,10 +38,15 @@ def operators(rows):
     return re.findall(r"^\(\d+\) (\w+(?: parquet)?)", plan_of(rows), re.MULTILINE)
 
 
+def cluster_sums(spark, data_dir):
+    records, catalog = read_table(spark, data_dir, "persons"), open_catalog(spark, data_dir)
+    return variance.cluster_sums(variance.sampled_persons(records, catalog, inputs_for()), catalog)
+
+
 def test_indicators_scan_persons_once_and_aggregate_before_any_shuffle(spark, data_dir):
     with overridden(spark, NO_AUTOMATIC_BROADCAST):
         steps = operators(indicators.suppressed_cells(spark, data_dir))
-    assert steps.count("Scan parquet") == 1
+    assert (steps.count("Scan parquet"), steps.count("Exchange")) == (1, 3)
     assert steps.index("HashAggregate") < steps.index("Exchange")
     assert not [s for s in steps if re.search("Python|Pandas|Arrow|Cartesian|Nested|SortMerge", s)]
 
@@ -67,7 +76,7 @@ def test_control_files_are_validated_with_one_shuffle(spark, data_dir):
     "job",
     [
         indicators.all_indicators,
-        statistics.design_standard_errors,
+        cluster_sums,
         quality.qa_flags,
         control.load_control,
         lambda spark, folder: open_persons(spark, folder, ALL_CONCEPTS, ["record_id"])[0],
@@ -131,15 +140,28 @@ def test_sketched_counts_are_close_and_unmoved_by_repeated_rows(spark):
     assert once == repeated == pytest.approx((300_000, 100_000), rel=0.03)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_gets_a_machine_local_folder(master):
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+def stand_in_session(master, settings):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
     )
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_uses_its_own_shared_folder_and_never_a_local_one(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster)
+        workspace.shared_folder(stand_in_session(master, {}))
+    configured = stand_in_session(master, {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert workspace.shared_folder(configured) == "hdfs:///shared"
+
+
+def test_a_single_machine_may_leave_the_shared_folder_unset():
+    session = stand_in_session("local[2]", {})
+    folder = workspace.shared_folder(session)
+    assert Path(folder).is_dir() and workspace.shared_folder(session) == folder
 
 
-def test_intermediate_tables_go_to_the_configured_folder(spark):
+def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file, *_) = workspace.written(spark.range(1), "probe").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    assert urlparse(workspace.shared_folder(spark)).path in file
