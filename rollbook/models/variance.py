@@ -22,8 +22,8 @@ STRATUM = ("survey_id", "stratum")
 CLUSTER = (*STRATUM, "cluster")
 Z_95 = 1.96
 
-# Where the true variance is zero, the terms of the quadratic cancel to less than this.
-_ROUNDING_NOISE = 1e-14
+# Where the true variance is zero, its terms cancel to less than this times (p * (1 - p)) squared.
+_ROUNDING_NOISE = 1e-13
 
 
 def sampled_persons(records: DataFrame, catalog: Catalog, concepts: Sequence[str]) -> DataFrame:
@@ -62,15 +62,14 @@ def cluster_count() -> Column:
 def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -> DataFrame:
     """Every published estimate with its design-based standard error and 95% interval.
 
-    With y and w a cluster's outcome and weight sums, the variance is that of y - p * w within
-    strata. It is a quadratic in p, so its three coefficients can be summed before p is known, and
+    With y and x a cluster's weight with and without the outcome, and q = 1 - p, the variance is
+    that of q * y - p * x within strata. Its three coefficients can be summed before p is known, so
     the persons need to be aggregated only once.
     """
-    products = {
-        "yy": ("outcome_sum", "outcome_sum"),
-        "yw": ("outcome_sum", "weight_sum"),
-        "ww": ("weight_sum", "weight_sum"),
-    }
+    y, x = "outcome_sum", "(weight_sum - outcome_sum)"
+    products = {"yy": (y, y), "yx": (y, x), "xx": (x, x)}
+    variance = "(q * q * yy - 2 * p * q * yx + p * p * xx) / weight_sum / weight_sum"
+    error = f"if(variance > {_ROUNDING_NOISE} * pow(p * q, 2), sqrt(variance), 0)"
     strata = (
         cluster_sums(persons, catalog)
         .groupBy(*STRATUM, *NUMBERED_CELL)
@@ -91,9 +90,9 @@ def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -
     )
     return (
         publishable(with_cell_names(cells, catalog))
-        .withColumn("p", F.expr("outcome_sum / weight_sum"))
-        .withColumn("variance", F.expr("(yy - 2 * p * yw + p * p * ww) / weight_sum / weight_sum"))
-        .withColumn("error", F.expr(f"if(variance > {_ROUNDING_NOISE}, sqrt(variance), 0)"))
+        .selectExpr("*", f"{y} / weight_sum AS p", f"{x} / weight_sum AS q")
+        .withColumn("variance", F.expr(variance))
+        .withColumn("error", F.expr(error))
         .selectExpr(
             "survey_id",
             *CELL,

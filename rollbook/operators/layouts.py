@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rollbook import __version__
 from rollbook.functions.formatting import looked_up, relabelled
-from rollbook.functions.sql_text import quoted
+from rollbook.functions.sql_text import literal, quoted
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.result_sets import distinct_cells, set_keys
 from rollbook.operators.scaling import numbered
@@ -179,7 +179,7 @@ def wide_layout(cells: DataFrame) -> DataFrame:
         schema = StructType([StructField(name, kind) for name in names])
         spread[figures] = F.from_json(F.to_json(figures), schema)
         for name in names:
-            sources[name].append(f"{figures}.{quoted(name)}")
+            sources[name].append(f"{figures}[{literal(name)}]")
     # An ethnic group's column can have the name of another group's count, on other rows.
     columns = [f"coalesce({', '.join(sources[key])}) AS {quoted(key)}" for key in sorted(sources)]
     rows = sparse_wide_rows(cells).withColumns(spread)

@@ -75,6 +75,18 @@ def test_wide_table_holds_exactly_the_returned_cells(spark, stored, tmp_path):
     }
 
 
+def test_wide_columns_may_have_awkward_or_coinciding_names(spark):
+    stored = archive_of(spark, *(cell(0.5, f"ethnicity/{name}") for name in ("a", "a n", "x`y.z")))
+    table = layouts.wide_layout(layouts.wide_cells(layouts.labelled(stored, catalog_of(spark))))
+    endings = ["a", "a_n", "a_n_n", "x`y.z", "x`y.z_n"]
+    assert table.columns[-5:] == [f"oos_prim_eth_{ending}" for ending in endings]
+    assert {row.subgroup_value: row[-5:] for row in table.collect()} == {
+        "a": (50, 100, None, None, None),
+        "a n": (None, 50, 100, None, None),
+        "x`y.z": (None, None, None, 50, 100),
+    }
+
+
 def test_indicator_tables_get_a_folder_each(spark, stored, tmp_path):
     exports.write_indicator_tables(stored, f"{tmp_path}/tables")
     folders = sorted(path.name for path in tmp_path.glob("tables/indicator=*"))
