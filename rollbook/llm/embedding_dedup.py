@@ -156,7 +156,7 @@ def _true_link_counts(
 def _deal_into_parts(
     nodes: DataFrame, n_nodes: int, width: int, threshold: float, settings: GraphSettings
 ) -> DataFrame:
-    """A row for each vector and each of its ``cells``, with its ``part`` of the cell's ``parts``."""
+    """A row per vector and each of its ``cells``, with its ``part`` of the cell's ``parts``."""
     fits_one_cell = n_nodes <= settings.cell_rows
     n_cells = 1 if fits_one_cell else n_nodes * settings.overlap // settings.cell_rows
     max_sample = settings.sample_values // width + 1
@@ -282,7 +282,7 @@ def _range_search(
 
 
 def _edges_into(sources: pa.Table, targets: pa.Table) -> np.ndarray:
-    """The united adjacency lists of ``sources`` as row numbers, as far as they lead to ``targets``."""
+    """The united adjacency lists of ``sources``, as far as they lead to rows of ``targets``."""
     ids, lists = targets["node"].to_numpy(), sources["neighbours"].combine_chunks()
     by_id = np.argsort(ids)
     heads = look_up(ids[by_id], by_id, lists.flatten().to_numpy(), -1)

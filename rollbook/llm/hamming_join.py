@@ -6,7 +6,7 @@ most ``chunk_errors`` differences. Each chunk is indexed once for every way of p
 errors, with those symbols left out, so every such pair meets in a bucket.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,6 +21,10 @@ from rollbook.llm.frames import hash_bucket, stored
 
 SYMBOL = np.dtype("<u2")
 
+# Judges pairs by two matrices of their outlines: the higher the better, and below 0 not at all.
+Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+_PROBE_MASK = 0xFFFF
 _INDEXED_AT_ONCE = 1024
 _COMPARED_AT_ONCE = 8192
 _GROUP_ROWS = 16_384
@@ -52,22 +56,32 @@ class ChunkLayout:
         """A binary column of signatures as a matrix."""
         return flat_bytes(column)[0].view(SYMBOL).reshape(-1, self.n_symbols)
 
-    def buckets(self, signatures: np.ndarray) -> np.ndarray:
-        """Per signature, its bucket for each chunk and each placement of the errors."""
+    def probes(self) -> np.ndarray:
+        """For each chunk and each placement of the errors, the positions that must agree."""
         chunks = np.arange(self.n_symbols).reshape(self.chunks, -1)
         n_kept = self.chunk_symbols - self.chunk_errors
-        kept = np.array([places for chunk in chunks for places in combinations(chunk, n_kept)])
-        placed_symbols = signatures[:, kept] + (kept << 8 * SYMBOL.itemsize)
-        hashes = scramble(row_hashes(placed_symbols.reshape(-1, n_kept)))
-        return hashes.view(np.int64).reshape(-1, len(kept))
+        return np.array([places for chunk in chunks for places in combinations(chunk, n_kept)])
+
+    def buckets(self, signatures: np.ndarray) -> np.ndarray:
+        """Per signature, its bucket for each probe. The low 16 bits say which probe that is."""
+        probes = self.probes()
+        hashes = scramble(row_hashes(signatures[:, probes].reshape(-1, probes.shape[1])))
+        high_bits = hashes.view(np.int64).reshape(-1, len(probes)) & ~_PROBE_MASK
+        return high_bits | (np.arange(len(probes)) & _PROBE_MASK)
 
 
 class HammingIndex:
-    """The buckets that hold more than one of the stored rows ``node`` and ``signature``."""
+    """The buckets that hold more than one of some stored rows.
 
-    def __init__(self, signatures: DataFrame, layout: ChunkLayout, block_rows: int = 1024):
-        self.signatures = signatures.select("node", "signature")
-        self.layout, self.block_rows = layout, block_rows
+    The rows have ``node``, ``signature`` and ``outline``, binary values of one length by which
+    ``screen`` may rule out a close pair before it leaves its task.
+    """
+
+    def __init__(
+        self, rows: DataFrame, layout: ChunkLayout, screen: Screen, block_rows: int = 1024
+    ):
+        self.rows = rows.select("node", "signature", "outline")
+        self.layout, self.screen, self.block_rows = layout, screen, block_rows
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -77,31 +91,46 @@ class HammingIndex:
                     nodes = np.repeat(part["node"].to_numpy(), buckets.shape[1])
                     yield pa.record_batch({"bucket": buckets.ravel(), "node": nodes})
 
-        entries = self.signatures.mapInArrow(index, "bucket long, node long")
-        sizes = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-        shared = stored(sizes.where("n > 1").drop("n"), "buckets")
-        self.members = stored(entries.join(shared, "bucket"), "members")
+        entries = rows.select("node", "signature").mapInArrow(index, "bucket long, node long")
+        shared = stored(entries.groupBy("bucket").count().where("count > 1"), "buckets")
+        members = stored(entries.join(shared, "bucket"), "members")
+        self.members = members.select("bucket", "node")
+        # The nodes that share a bucket, and with how many others in all.
+        self.crowding = stored(
+            members.groupBy("node").agg(F.sum("count").alias("crowding")), "nodes"
+        )
 
     def nearest_pivots(self) -> DataFrame:
-        """For each node ``b``, the nearest first member ``a`` of its buckets, if it is near enough.
+        """For each node ``b``, the best of its buckets' pivots ``a``, if any is near enough.
 
-        This links up a group of similar signatures with one pair per member.
+        A bucket's pivot is its member in the fullest buckets, which tends to be the one that the
+        others are variants of. This links up a group of near copies with one pair per member.
         """
-        layout = self.layout
-
-        @F.arrow_udf("long")
-        def distance(left: pa.Array, right: pa.Array) -> pa.Array:
-            return pa.array((layout.read(left) != layout.read(right)).sum(axis=1))
+        layout, screen = self.layout, self.screen
+
+        @F.arrow_udf("double")
+        def margin(
+            of_a: pa.Array, of_b: pa.Array, outline_a: pa.Array, outline_b: pa.Array
+        ) -> pa.Array:
+            is_close = (layout.read(of_a) != layout.read(of_b)).sum(axis=1) <= layout.max_distance
+            return pa.array(
+                np.where(is_close, screen(_matrix(outline_a), _matrix(outline_b)), -1.0)
+            )
 
-        followers = self.members.where("node != pivot").selectExpr("pivot AS a", "node AS b")
+        ranked = self.members.join(self.crowding, "node").groupBy("bucket")
+        pivots = ranked.agg(F.max_by("node", F.struct("crowding", "node")).alias("a"))
+        followers = self.members.join(stored(pivots, "pivots"), "bucket").where("a != node")
         measured = (
-            stored(followers.distinct(), "pivots")
-            .join(self.signatures.toDF("a", "of_a"), "a")
-            .join(self.signatures.toDF("b", "of_b"), "b")
-            .select("b", F.struct(distance("of_a", "of_b").alias("distance"), "a").alias("pivot"))
+            followers.selectExpr("a", "node AS b")
+            .distinct()
+            .join(self.rows.toDF("a", "of_a", "outline_a"), "a")
+            .join(self.rows.toDF("b", "of_b", "outline_b"), "b")
+            .withColumn("margin", margin("of_a", "of_b", "outline_a", "outline_b"))
         )
-        nearest = measured.groupBy("b").agg(F.min("pivot").alias("pivot"))
-        return nearest.where(F.col("pivot.distance") <= layout.max_distance).select("pivot.a", "b")
+        best = measured.groupBy("b").agg(
+            F.expr("max_by(a, margin) AS a"), F.expr("max(margin) AS top")
+        )
+        return best.where("top >= 0").select("a", "b")
 
     def pairs_across(self, roots: DataFrame) -> DataFrame:
         """All pairs ``a < b`` within the layout's distance, but for those known to be connected.
@@ -110,21 +139,20 @@ class HammingIndex:
         into blocks, and a task compares two blocks. Its largest component gets blocks of its own,
         which never meet each other, so a group of near copies costs work in proportion to its size.
         """
-        layout = self.layout
+        layout, screen = self.layout, self.screen
         tiles = stored(self._tiles(roots), "tiles")
 
         def compare(rows: pa.Table) -> pa.Table:
-            return _close_pairs(rows, layout)
+            return _close_pairs(rows, layout, screen)
 
         n_groups = max(
             tiles.count() // _GROUP_ROWS, tiles.sparkSession.sparkContext.defaultParallelism
         )
         return (
-            tiles.join(self.signatures, "node")
+            tiles.join(self.rows, "node")
             .withColumn("group", hash_bucket(n_groups, "tile"))
             .groupBy("group")
             .applyInArrow(compare, EDGES)
-            .distinct()
         )
 
     def _tiles(self, roots: DataFrame) -> DataFrame:
@@ -156,17 +184,22 @@ class HammingIndex:
             .selectExpr(
                 "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
                 "if(block = partner, root, block) AS side",
+                f"bucket & {_PROBE_MASK} AS probe",
                 "root",
                 "node",
             )
         )
 
 
-def _close_pairs(rows: pa.Table, layout: ChunkLayout) -> pa.Table:
-    """Compare each row with the rows on the later sides of its tile."""
+def _close_pairs(rows: pa.Table, layout: ChunkLayout, screen: Screen) -> pa.Table:
+    """Compare each row with the rows on the later sides of its tile.
+
+    A pair that meets in several buckets is reported only from that of its first probe.
+    """
     rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")])
     tile, side, root, node = (rows[name].to_numpy() for name in ("tile", "side", "root", "node"))
-    signatures = layout.read(rows["signature"])
+    signatures, outlines = layout.read(rows["signature"]), _matrix(rows["outline"])
+    probes, probe = layout.probes(), rows["probe"].to_numpy()
     sides = np.cumsum(np.append(False, (tile[1:] != tile[:-1]) | (side[1:] != side[:-1])))
     first_partner = np.searchsorted(sides, sides, "right")
     n_partners = np.searchsorted(tile, tile, "right") - first_partner
@@ -178,6 +211,13 @@ def _close_pairs(rows: pa.Table, layout: ChunkLayout) -> pa.Table:
         right = first_partner[left] + place
         differs = signatures.take(left, axis=0) != signatures.take(right, axis=0)
         is_close = differs.view(np.uint8).sum(axis=1, dtype=np.uint16) <= layout.max_distance
-        is_close &= root[left] != root[right]
-        pairs.append(np.sort([node[left[is_close]], node[right[is_close]]], axis=0))
+        kept = np.flatnonzero(is_close & (root[left] != root[right]))
+        kept = kept[screen(outlines[left[kept]], outlines[right[kept]]) >= 0]
+        first_probe = differs[kept][:, probes].any(axis=2).argmin(axis=1)
+        kept = kept[(first_probe & _PROBE_MASK) == probe[left[kept]]]
+        pairs.append(np.sort([node[left[kept]], node[right[kept]]], axis=0))
     return pa.table(list(np.hstack(pairs)), names=["a", "b"])
+
+
+def _matrix(outlines: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return flat_bytes(outlines)[0].reshape(len(outlines), -1)

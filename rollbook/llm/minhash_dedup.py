@@ -7,6 +7,7 @@ checking all such pairs would give.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,9 +17,11 @@ from rollbook.llm.arrays import rebatched
 from rollbook.llm.components import connected_components
 from rollbook.llm.frames import KEY, boxed, document_key, stored, unboxed, utf8
 from rollbook.llm.hamming_join import ChunkLayout, HammingIndex
-from rollbook.llm.shingles import confirmed_pairs, sketch
+from rollbook.llm.shingles import confirmed_pairs, similarity_margins, sketch
 
-_SKETCHES = f"doc_id long, key {KEY}, n_shingles long, digest binary, signature binary"
+_SKETCHES = (
+    f"doc_id long, key {KEY}, n_shingles long, digest binary, signature binary, outline binary"
+)
 _BATCH_BYTES = 1 << 19
 
 
@@ -48,7 +51,7 @@ def near_duplicate_components(
     sketches = stored(texts.mapInArrow(sign, _SKETCHES), "sketches")
     sets = (
         sketches.where("n_shingles > 0")
-        .groupBy("digest", "n_shingles", "signature")
+        .groupBy("digest", "n_shingles", "signature", "outline")
         .agg(F.min("doc_id").alias("first_id"), F.min("key").alias("key"))
     )
     nodes = stored(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
@@ -86,9 +89,8 @@ def _once_per_key(rows: DataFrame) -> DataFrame:
 def _link_nodes(
     nodes: DataFrame, texts: DataFrame, width: int, percent: int, layout: ChunkLayout
 ) -> DataFrame:
-    index = HammingIndex(nodes, layout)
-    suspects = nodes.join(index.members.select("node").distinct(), "node")
-    suspects = stored(suspects.select("node", "n_shingles", "key"), "suspects")
+    index = HammingIndex(nodes, layout, partial(similarity_margins, percent=percent))
+    suspects = nodes.join(index.crowding, "node").select("node", "n_shingles", "key")
     fetched = _once_per_key(texts.join(suspects, "key"))
     suspect_texts = stored(fetched.select("node", "n_shingles", "text"), "texts")
 

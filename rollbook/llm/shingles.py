@@ -15,6 +15,8 @@ from rollbook.llm.frames import hash_bucket, stored
 from rollbook.llm.hamming_join import SYMBOL
 from rollbook.llm.words import word_hashes
 
+_PARITY_BITS = 2048
+
 
 def shingle_set(text: bytes, width: int) -> set[bytes]:
     """The runs of ``width`` words, with A to Z lowered; a shorter text is one shingle."""
@@ -25,7 +27,10 @@ def shingle_set(text: bytes, width: int) -> set[bytes]:
 
 
 def sketch(texts: pa.Array, width: int, n_symbols: int) -> dict[str, pa.Array]:
-    """Per text, the size of its shingle set, a digest of the set, and a b-bit MinHash signature."""
+    """Per text, its shingle set's size, digest, b-bit MinHash signature and outline.
+
+    The outline is the size again, then whether each of some classes of shingles has an odd number.
+    """
     words, n_words = word_hashes(texts)
     padded = np.insert(words, np.repeat(np.cumsum(n_words), width), 0)
     hashes = scramble(row_hashes(sliding_window_view(padded, width)))
@@ -43,13 +48,33 @@ def sketch(texts: pa.Array, width: int, n_symbols: int) -> dict[str, pa.Array]:
     signatures = np.zeros((len(texts), n_symbols), SYMBOL)
     minima = [np.minimum.reduceat(members * multiplier, starts) for multiplier in multipliers]
     signatures[sizes > 0] = np.stack(minima, axis=1).astype(SYMBOL)
+
+    classes = (np.concatenate(sets) % np.uint64(_PARITY_BITS)).astype(np.int64)
+    outlines = np.zeros((len(texts), 1 + _PARITY_BITS // 64), np.int64)
+    cells = np.repeat(np.arange(len(texts)) * outlines.shape[1] + 1, sizes) + (classes >> 6)
+    np.bitwise_xor.at(outlines.ravel(), cells, 1 << (classes & 63))
+    outlines[:, 0] = sizes
     return {
         "n_shingles": pa.array(sizes),
         "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
         "signature": binary_column(signatures.ravel(), np.arange(len(texts) + 1) * n_symbols),
+        "outline": binary_column(outlines.ravel(), np.arange(len(texts) + 1) * outlines.shape[1]),
     }
 
 
+def similarity_margins(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """By how many points pairs of sets can at most exceed ``percent``, from their outlines' bytes.
+
+    A class whose parity differs holds a shingle that only one set has, so the bound is exact.
+    """
+    left, right = left.view(np.uint64), right.view(np.uint64)
+    size_a, size_b = left[:, 0].astype(np.int64), right[:, 0].astype(np.int64)
+    unshared = np.bitwise_count(left[:, 1:] ^ right[:, 1:]).sum(axis=1, dtype=np.int64)
+    common = np.minimum((size_a + size_b - unshared) // 2, np.minimum(size_a, size_b))
+    union = size_a + size_b - common
+    return (100 * common - percent * union) / union
+
+
 def confirmed_pairs(
     pairs: DataFrame, texts: DataFrame, width: int, percent: int, cell_shingles: int = 500_000
 ) -> DataFrame:

@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rollbook.llm.arrays import flat_bytes
 from rollbook.llm.components import EDGES
 from rollbook.llm.hamming_join import SYMBOL, ChunkLayout, HammingIndex
 from rollbook.llm.minhash_dedup import near_duplicate_components
-from rollbook.llm.shingles import confirmed_pairs, sketch
+from rollbook.llm.shingles import confirmed_pairs, similarity_margins, sketch
 from tests.llm.samples import documents, edited, odd_texts, prose, smallest_linked
 
 
@@ -44,11 +45,22 @@ def test_signatures_differ_as_often_as_sets_do():
     assert distances.std() == pytest.approx(np.sqrt(120 * 0.25 * 0.75), rel=0.15)
 
 
+def test_outlines_bound_the_similarity_closely_from_above():
+    texts = [edited(numbered_words(0, 150 + n), n, n % 6) for n in range(40)]
+    outlines = flat_bytes(sketch(pa.array(texts), 5, 8)["outline"])[0].reshape(40, -1)
+    a, b = np.triu_indices(40, 1)
+    sets = list(map(shingles, texts))
+    exact = np.array([100 * len(sets[x] & sets[y]) / len(sets[x] | sets[y]) for x, y in zip(a, b)])
+    slack = similarity_margins(outlines[a], outlines[b], 75) - (exact - 75)
+    assert slack.min() > -1e-9 and slack.mean() < 1
+
+
 def test_the_join_finds_every_pair_under_the_distance_also_in_split_buckets(spark):
     layout = ChunkLayout(chunks=3, chunk_symbols=4, chunk_errors=1)
     signatures = np.random.default_rng(0).choice(3, (150, 12), p=[0.6, 0.3, 0.1]).astype(SYMBOL)
     rows = pa.table({"node": range(150), "signature": [row.tobytes() for row in signatures]})
-    index = HammingIndex(spark.createDataFrame(rows), layout, block_rows=8)
+    outlined = spark.createDataFrame(rows).selectExpr("*", "signature AS outline")
+    index = HammingIndex(outlined, layout, lambda left, _: np.zeros(len(left)), block_rows=8)
     roots = spark.createDataFrame(pa.table({"node": range(1, 60), "root": [0] * 59}))
     expected = [
         (a, b)

@@ -1,6 +1,5 @@
 """The five stages from raw documents to packed sequences."""
 
-import re
 from collections import Counter
 
 import pytest
