@@ -41,6 +41,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._store.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file."""
+        return self._store.getFileStatus(self._path(path)).getLen()
+
     def matches(self, pattern: str) -> bool:
         """Whether anything matches a Hadoop glob pattern."""
         return bool(self._store.globStatus(self._path(pattern)))

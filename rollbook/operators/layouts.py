@@ -1,15 +1,12 @@
 """The two publication layouts: long, with a row per estimate, and wide, with one per subgroup."""
 
-from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rollbook import __version__
 from rollbook.functions.formatting import looked_up, relabelled
-from rollbook.functions.sql_text import literal, quoted
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.result_sets import distinct_cells, set_keys
 from rollbook.operators.scaling import numbered
@@ -82,9 +79,6 @@ LONG_COLUMNS = (
 )
 LONG_ORDER = ("indicator_code", *SUBGROUP_COLUMNS, "group_name", "group_value")
 
-# Spreadsheets open no more columns than this.
-MAX_WIDE_COLUMNS = 16_384
-
 
 def _part(key: Column, table: dict[str, tuple[str, str]], index: int) -> Column:
     return looked_up(key, {name: parts[index] for name, parts in table.items()})
@@ -144,43 +138,3 @@ def wide_cells(cells: DataFrame) -> DataFrame:
         "bround(estimate * 100, 2) AS value",
         "n_unweighted",
     )
-
-
-def sparse_wide_rows(cells: DataFrame) -> DataFrame:
-    """``wide_cells`` as one row per subgroup, with maps from column name to value and to count.
-
-    A row has at most one estimate per published cohort, however wide the table is. Shuffling
-    these maps is therefore much cheaper than a pivot, whose rows carry every column.
-    """
-    return (
-        cells.groupBy(*set_keys(cells), *WIDE_DESCRIPTION)
-        .agg(F.expr("collect_list(struct(column_name, value, n_unweighted)) AS entries"))
-        .selectExpr(
-            "* EXCEPT (entries)",
-            "map_from_arrays(entries.column_name, entries.value) AS percents",
-            """map_from_arrays(transform(entries.column_name, name -> name || '_n'),
-                               entries.n_unweighted) AS counts""",
-        )
-    )
-
-
-def wide_layout(cells: DataFrame) -> DataFrame:
-    """``wide_cells`` as a table with the value and count columns that occur, in name order."""
-    found = cells.select("column_name").distinct().take(MAX_WIDE_COLUMNS // 2 + 1)
-    if 2 * len(found) > MAX_WIDE_COLUMNS:
-        raise ValueError(
-            f"The wide table would have over {MAX_WIDE_COLUMNS} columns."
-            " Publish it per survey, or use the long layout."
-        )
-    # Going through JSON spreads a map over a struct in one step, instead of a search per column.
-    spread, sources = {}, defaultdict(list)
-    for figures, suffix, kind in (("percents", "", DoubleType()), ("counts", "_n", LongType())):
-        names = [name + suffix for (name,) in found]
-        schema = StructType([StructField(name, kind) for name in names])
-        spread[figures] = F.from_json(F.to_json(figures), schema)
-        for name in names:
-            sources[name].append(f"{figures}[{literal(name)}]")
-    # An ethnic group's column can have the name of another group's count, on other rows.
-    columns = [f"coalesce({', '.join(sources[key])}) AS {quoted(key)}" for key in sorted(sources)]
-    rows = sparse_wide_rows(cells).withColumns(spread)
-    return rows.selectExpr(*set_keys(cells), *WIDE_DESCRIPTION, *columns)

@@ -18,7 +18,9 @@ from rollbook.functions.sql_text import literal
 from rollbook.operators import documentation, reports
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.estimation import STANDARD_LIMITS, SizeLimits
+from rollbook.operators.scaling import joined_in_order, numbered
 from rollbook.vocabulary import CELL, SCHOOL_LEVELS
+from rollbook.workspace import checkpointed
 
 
 def _table(*titles: str) -> str:
@@ -78,6 +80,7 @@ _OUTLINE = (
         "\n## 7. Data Quality Summary\n\nChecks run: {n_checks}. Flags raised: {n_flags}"
         " (ERROR: {n_errors}, WARNING: {n_warnings}).",
     ),
+    ("no_flags", "n_flags = 0", "\n_No quality issues were found._"),
     (
         "flags",
         "n_flags > 0",
@@ -237,7 +240,7 @@ def note_lines(
             _padded(place_in("dimension", list(documentation.BREAKDOWN_FIELDS))),
         ),
         _under(
-            reports.headline_results(estimates),
+            reports.titled_totals(estimates),
             "headlines",
             "| {indicator_label} | {level_label} | {percent_text} | {n_text} |",
             "indicator",
@@ -265,5 +268,7 @@ def note_lines(
 
 def assemble(lines: DataFrame) -> DataFrame:
     """Each survey's passages as one ``note``. To write files, publish the lines instead."""
-    text = "array_join(sort_array(collect_list(struct(sort_key, line))).line, '\\n') || '\\n'"
-    return lines.groupBy("survey_id").agg(F.expr(text).alias("note"))
+    ordered = numbered(checkpointed(lines), ["survey_id"], ["sort_key", "line"])
+    return joined_in_order(ordered, "survey_id", "\n").selectExpr(
+        "survey_id", "line || '\\n' AS note"
+    )

@@ -36,6 +36,8 @@ LEVEL_TITLES = {
 
 HIGHLIGHTS_PER_NOTE = 8
 
+_IS_TOTAL = "group_name = 'total' AND group_value = 'total'"
+
 
 @dataclass(frozen=True)
 class Gap:
@@ -110,12 +112,18 @@ def highlights(
 
 
 def headline_results(estimates: DataFrame) -> DataFrame:
-    """Each result set's totals, with titles and figures ready to print."""
+    """``titled_totals``, each with its ``position`` in its result set's table."""
     keys = set_keys(estimates)
-    return distinct_cells(estimates.where("group_name = 'total' AND group_value = 'total'")).select(
-        *keys,
+    totals = numbered(estimates.where(_IS_TOTAL), keys, COHORT, titled_totals)
+    texts = ("indicator_label", "level_label", "percent_text", "n_text")
+    return totals.selectExpr(*keys, *COHORT, "int(position) AS position", *texts)
+
+
+def titled_totals(estimates: DataFrame) -> DataFrame:
+    """Each result set's totals, with titles and figures ready to print."""
+    return distinct_cells(estimates.where(_IS_TOTAL)).select(
+        *set_keys(estimates),
         *COHORT,
-        F.row_number().over(Window.partitionBy(*keys).orderBy(*COHORT)).alias("position"),
         relabelled("indicator", INDICATOR_TITLES).alias("indicator_label"),
         relabelled("level", LEVEL_TITLES).alias("level_label"),
         F.concat(decimal_text(F.expr("estimate * 100"), 1), F.lit("%")).alias("percent_text"),

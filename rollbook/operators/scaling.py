@@ -1,42 +1,76 @@
 """Steps whose best plan depends on a size that has to be measured first."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.workspace import written
+from rollbook.filesystem import FileSystem
+from rollbook.workspace import checkpointed, written
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_WINDOW_ROWS = 1_000_000
 _FILES_PER_CORE = 4
+_BYTES_PER_CORE = 128 << 20
+_LINES_PER_SLICE = 10_000
 
 
 def in_memory_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """The rows as a constant table, or None if they turn out to be too many or too large."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    """The rows as a constant table, or None if they turn out to be too many or too large.
+
+    They are measured where they are computed, and fetched only if they fit.
+    """
+    n_bytes = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+    measured = rows.limit(max_rows + 1).selectExpr(
+        f"count(*) <= {max_rows} AND {n_bytes} <= {MAX_BROADCAST_BYTES} AS fits",
+        "collect_list(struct(*)) AS rows",
+    )
+    fetched = measured.selectExpr("fits", "explode_outer(if(fits, rows, NULL)) AS row")
+    fits, is_row, *columns = fetched.selectExpr(
+        "fits", "row IS NOT NULL", "row.*"
+    ).toArrow().columns
+    if not fits[0].as_py():
         return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    table = pa.table(columns, names=rows.columns).filter(is_row)
+    return rows.sparkSession.createDataFrame(table, rows.schema)
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A summary ready to be joined back: computed now and broadcast if it proves to be small.
+    """A summary ready to be joined back: computed once, and broadcast if it proves to be small.
 
-    Otherwise it is written out. The join then shuffles two plain tables, which is what adaptive
-    execution needs in order to split a hot key.
+    Otherwise the join shuffles two plain tables, which is what adaptive execution needs in order
+    to split a hot key.
     """
-    small = in_memory_if_small(summary, max_rows)
-    return written(summary, "summary") if small is None else F.broadcast(small)
+    computed = checkpointed(summary)
+    small = in_memory_if_small(computed, max_rows)
+    return computed if small is None else F.broadcast(small)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core some rows ahead of costly work; a table of many files stays as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and len(rows.inputFiles()) >= _FILES_PER_CORE * cores:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core some rows of a small table, ahead of costly work.
+
+    The scan of a stream, of many files or of many bytes is split well enough, and is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming or len(files := rows.inputFiles()) >= _FILES_PER_CORE * cores:
         return rows
-    return rows.repartition(cores, key)
+    n_bytes = sum(FileSystem(spark, path).size(path) for path in map(unquote, files))
+    return rows if n_bytes >= _BYTES_PER_CORE * cores else rows.repartition(cores, *keys)
+
+
+def joined_in_order(lines: DataFrame, key: str, separator: str) -> DataFrame:
+    """Each key's ``line`` values as one, by ``position``.
+
+    Bounded slices are sorted and joined in parallel, so the last step only strings texts together.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    joined = F.array_join(in_order, separator).alias("line")
+    slices = lines.groupBy(key, F.expr(f"position div {_LINES_PER_SLICE} AS slice")).agg(joined)
+    return slices.withColumnRenamed("slice", "position").groupBy(key).agg(joined)
 
 
 def numbered(

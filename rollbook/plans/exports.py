@@ -3,20 +3,25 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rollbook.filesystem import FileSystem, in_parallel, literal_glob
 from rollbook.operators import layouts, reports
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.result_sets import set_keys
+from rollbook.operators.wide_records import WideTables, record
 from rollbook.sinks.partitions import read_partitions
 from rollbook.sources.files import CSV_OPTIONS
 from rollbook.workspace import written
 
+_CELLS_PER_PART = 1 << 26
+
 
 def write_long_table(
     estimates: DataFrame, catalog: Catalog, path: str, run_date: date | None = None
 ) -> DataFrame:
     """Write the long layout as headered CSV into a new folder, and return its rows."""
-    table = layouts.long_layout(estimates, catalog, run_date)
+    table = written(layouts.long_layout(estimates, catalog, run_date), "long")
     table.write.options(**CSV_OPTIONS).csv(path)
     return table
 
@@ -26,7 +31,24 @@ def write_wide_table(
 ) -> DataFrame:
     """Write the wide layout as headered CSV into a new folder, and return a row per figure."""
     cells = written(layouts.wide_cells(layouts.labelled(estimates, catalog, run_date)), "wide")
-    layouts.wide_layout(cells).write.options(**CSV_OPTIONS).csv(path)
+    table, leading = WideTables(cells, F.lit("all")), [*set_keys(cells), *layouts.WIDE_DESCRIPTION]
+    # Every part gets the header. Rows are dealt to parts while they are still compact.
+    n_parts = cells.count() * table.columns.count() // _CELLS_PER_PART + 1
+    rows = table.rows().withColumn("part", F.pmod(F.hash(*leading), F.lit(n_parts)))
+    headers = table.headers(leading).selectExpr(
+        "line", f"explode(sequence(0, {n_parts - 1})) AS part"
+    )
+    (
+        rows.unionByName(headers, allowMissingColumns=True)
+        .repartitionById(n_parts, "part")
+        .sortWithinPartitions(F.isnull("line"))
+        .select(F.coalesce("line", record(leading)))
+        .write.options(compression="none", maxRecordsPerFile=0)
+        .text(path)
+    )
+    store = FileSystem(estimates.sparkSession, path)
+    parts = store.files(f"{literal_glob(path)}/part-*.txt")
+    in_parallel(lambda part: store.move(part, part.removesuffix(".txt") + ".csv"), parts)
     return cells
 
 

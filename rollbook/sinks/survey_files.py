@@ -6,12 +6,13 @@ still gets its file.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import csv_text
 from rollbook.functions.sql_text import literals, text_array
 from rollbook.operators import layouts
+from rollbook.operators.wide_records import WideTables, record
 from rollbook.vocabulary import CELL, ESTIMATE_SCHEMA, FLAG_SCHEMA, column_names
 
 INDICATORS_FILE = "indicators.csv"
@@ -26,12 +27,6 @@ RECEIPT_SCHEMA = (
     " n_flags bigint, has_errors boolean"
 )
 
-# What an export from an earlier run is reduced to when its survey has nothing to export any more.
-EMPTY_EXPORTS = {
-    WIDE_FILE: ",".join(layouts.WIDE_DESCRIPTION) + "\n",
-    LONG_FILE: ",".join(layouts.LONG_COLUMNS) + "\n",
-}
-
 
 def _lines(rows: DataFrame, file: str, order: Sequence[str], line: Column) -> DataFrame:
     sort_key = F.expr(f"CAST(array({', '.join(order)}) AS array<string>) AS sort_key")
@@ -68,32 +63,10 @@ def long_files(cells: DataFrame) -> DataFrame:
 
 def wide_files(cells: DataFrame) -> DataFrame:
     """The wide layout of each survey's ``labelled`` cells, with only that survey's columns."""
-    survey = Window.partitionBy("survey_id")
-    own_names = F.collect_set(F.expr("concat(map_keys(percents), map_keys(counts))")).over(survey)
-    described = ", ".join(f"string({name})" for name in layouts.WIDE_DESCRIPTION)
-    figures = "transform(names, name -> coalesce(string(percents[name]), string(counts[name])))"
-    # Each subgroup gives its own record, and a survey's first subgroup also gives the header.
-    header = f"if(is_first, concat({text_array(layouts.WIDE_DESCRIPTION)}, names), NULL)"
-    records = f"""inline(array(
-        struct({text_array([])} AS sort_key, {header} AS record),
-        struct(array({", ".join(layouts.SUBGROUP_COLUMNS)}) AS sort_key,
-               concat(array({described}), {figures}) AS record)))"""
-    return (
-        layouts.sparse_wide_rows(layouts.wide_cells(cells).repartition("survey_id"))
-        .withColumns(
-            {
-                "names": F.sort_array(F.array_distinct(F.flatten(own_names))),
-                "is_first": F.row_number().over(survey.orderBy(*layouts.SUBGROUP_COLUMNS)) == 1,
-            }
-        )
-        .selectExpr("survey_id", records)
-        .dropna(subset="record")
-        .select(
-            "survey_id",
-            F.lit(WIDE_FILE).alias("file"),
-            "sort_key",
-            csv_text.line(F.col("record")).alias("line"),
-        )
+    tables = WideTables(layouts.wide_cells(cells), F.col("survey_id"))
+    headers = tables.headers(layouts.WIDE_DESCRIPTION).withColumnRenamed("table", "survey_id")
+    return _lines(headers, WIDE_FILE, [], F.col("line")).unionByName(
+        _lines(tables.rows(), WIDE_FILE, layouts.SUBGROUP_COLUMNS, record(layouts.WIDE_DESCRIPTION))
     )
 
 

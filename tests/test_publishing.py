@@ -2,12 +2,14 @@
 
 import re
 from datetime import date
+from itertools import compress
 
 import pytest
 
 from rollbook.operators import comparisons, documentation, layouts, reports
+from rollbook.operators.wide_records import wide_layout
 from rollbook.plans import exports, republish
-from rollbook.vocabulary import SCHOOL_LEVELS
+from rollbook.vocabulary import LITERACY_BANDS, SCHOOL_LEVELS
 from tests.builders import SURVEY, archive_of, catalog_of, cell, read_csv, survey
 from tests.comparison import rows_of
 
@@ -77,7 +79,7 @@ def test_wide_table_holds_exactly_the_returned_cells(spark, stored, tmp_path):
 
 def test_wide_columns_may_have_awkward_or_coinciding_names(spark):
     stored = archive_of(spark, *(cell(0.5, f"ethnicity/{name}") for name in ("a", "a n", "x`y.z")))
-    table = layouts.wide_layout(layouts.wide_cells(layouts.labelled(stored, catalog_of(spark))))
+    table = wide_layout(layouts.wide_cells(layouts.labelled(stored, catalog_of(spark))))
     endings = ["a", "a_n", "a_n_n", "x`y.z", "x`y.z_n"]
     assert table.columns[-5:] == [f"oos_prim_eth_{ending}" for ending in endings]
     assert {row.subgroup_value: row[-5:] for row in table.collect()} == {
@@ -87,6 +89,46 @@ def test_wide_columns_may_have_awkward_or_coinciding_names(spark):
     }
 
 
+def test_a_thousand_ethnic_groups_in_all_cohorts_are_written_in_full(spark, tmp_path):
+    cohorts = [
+        (name, level) for name in ("oosr", "attendance", "completion") for level in SCHOOL_LEVELS
+    ]
+    cohorts += [("repetition", "primary"), *(("literacy", level) for level in LITERACY_BANDS)]
+    stored = archive_of(
+        spark,
+        *(
+            cell(
+                n / 1000,
+                f"ethnicity/g{n}",
+                indicator=indicator,
+                level=level,
+                n_unweighted=n + extra,
+            )
+            for n in range(1000)
+            for extra, (indicator, level) in enumerate(cohorts)
+        ),
+    )
+    cells = exports.write_wide_table(stored, catalog_of(spark), f"{tmp_path}/wide", DAY).collect()
+    report = republish.rebuild_exports(catalog_of(spark), stored, f"{tmp_path}/out", layout="wide")
+    assert rows_of(report, "n_wide_rows", "n_wide_columns") == [(1000, 9 + 24_000)]
+
+    expected = {(row.subgroup_value, row.column_name, str(row.value)) for row in cells}
+    expected |= {
+        (row.subgroup_value, f"{row.column_name}_n", str(row.n_unweighted)) for row in cells
+    }
+    assert len(expected) == 24_000
+    for pattern, n_leading in (("wide/part-*.csv", 11), ("out/*/*/wide_export.csv", 9)):
+        found = set()
+        for header, *records in map(read_csv, tmp_path.glob(pattern)):
+            names = header[n_leading:]
+            assert names == sorted(names) and all(len(record) == len(header) for record in records)
+            for record in records:
+                figures, subgroup = record[n_leading:], record[n_leading - 3]
+                filled = zip(compress(names, figures), filter(None, figures))
+                found |= {(subgroup, name, figure) for name, figure in filled}
+        assert found == expected
+
+
 def test_indicator_tables_get_a_folder_each(spark, stored, tmp_path):
     exports.write_indicator_tables(stored, f"{tmp_path}/tables")
     folders = sorted(path.name for path in tmp_path.glob("tables/indicator=*"))

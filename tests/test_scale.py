@@ -12,7 +12,7 @@ import pytest
 from rollbook import workspace
 from rollbook.models import sketches, variance
 from rollbook.operators import catalog as catalogs
-from rollbook.operators import wealth
+from rollbook.operators import scaling, wealth
 from rollbook.operators.estimation import inputs_for
 from rollbook.operators.harmonize import ALL_CONCEPTS
 from rollbook.operators.scaling import broadcast_if_small, numbered
@@ -62,9 +62,32 @@ def test_checks_push_their_filters_to_the_scan(spark, data_dir):
     assert "EqualTo(group_name,sex)" in plan_of(quality.qa_sex_gap(spark, data_dir))
 
 
-def test_all_checks_share_one_scan_and_one_shuffle(spark, data_dir):
-    steps = operators(quality.qa_flags(spark, data_dir))
-    assert (steps.count("Scan parquet"), steps.count("Exchange")) == (1, 1)
+def test_all_checks_share_one_pass_after_one_over_the_history(spark, data_dir, monkeypatch):
+    eager = []
+
+    def recorded(rows):
+        eager.append(operators(rows))
+        return workspace.checkpointed(rows)
+
+    monkeypatch.setattr(scaling, "checkpointed", recorded)
+    last = operators(quality.qa_flags(spark, data_dir))
+    passes = [(steps.count("Scan parquet"), steps.count("Exchange")) for steps in (*eager, last)]
+    assert passes == [(1, 2), (1, 1)]
+
+
+def test_surveys_that_do_not_request_an_indicator_are_skipped_by_the_scan(spark, data_dir):
+    assert "In(survey_id" in plan_of(indicators.literacy_rate(spark, data_dir))
+
+
+def test_rows_with_too_many_bytes_stay_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 1000)
+    assert scaling.in_memory_if_small(spark.range(3).selectExpr("repeat('x', 400)")) is None
+
+
+def test_lines_are_joined_in_order_across_slices(spark):
+    lines = spark.range(25_000).selectExpr("'a' AS key", "id AS position", "string(id) AS line")
+    joined = scaling.joined_in_order(lines.repartition(4), "key", ",")
+    assert joined.first().line == ",".join(map(str, range(25_000)))
 
 
 def test_control_files_are_validated_with_one_shuffle(spark, data_dir):
