@@ -5,7 +5,6 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.operators.catalog import inventory
 from rollbook.operators.validation import open_control_file, validate_control_file
@@ -62,8 +61,7 @@ def _inventory(spark: SparkSession, given: argparse.Namespace) -> int:
 
 def _export(spark: SparkSession, given: argparse.Namespace) -> int:
     catalog = open_control_file(spark, given.control)
-    stored = OutputFolder(spark, given.output).estimates().withColumn("run_id", F.lit(0))
-    report = republish.rebuild_exports(catalog, stored, given.output, given.countries, given.format)
+    report = republish.export_folder(catalog, given.output, given.countries, given.format)
     return _report(report.drop("run_id"), "status = 'exported'")
 
 
@@ -71,7 +69,7 @@ def _notes(spark: SparkSession, given: argparse.Namespace) -> int:
     folder = OutputFolder(spark, given.output)
     surveys = open_control_file(spark, given.control).select(given.countries).surveys
     for (survey_id,) in surveys.select("survey_id").orderBy("survey_id").toLocalIterator():
-        print(survey_id, folder.find(survey_id, NOTE_FILE) or "no note yet", sep="\t")
+        print(survey_id, folder.current_files(survey_id).get(NOTE_FILE, "no note yet"), sep="\t")
     return int(surveys.isEmpty())
 
 

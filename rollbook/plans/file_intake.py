@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -16,12 +14,14 @@ from rollbook.functions import parsing
 from rollbook.functions.sql_text import quoted
 from rollbook.operators.catalog import Catalog, variable_name
 from rollbook.operators.harmonize import harmonize_as_coded
-from rollbook.operators.preparation import Microdata, preparation_key, prepare
-from rollbook.plans.intake import NO_RECORDS, NO_VARIABLE, Intake, person_counts
+from rollbook.operators.preparation import HOUSEHOLD_SURVEY, Microdata, preparation_key, prepare
+from rollbook.plans.intake import NO_RECORDS, NO_VARIABLE, Intake, person_counts, reason_for
 from rollbook.sources.files import load_survey
 from rollbook.vocabulary import CONCEPTS
 from rollbook.workspace import new_folder
 
+NO_HOUSEHOLDS = "there is no household file, so wealth is unknown"
+
 _FIELDS = [concept.field for concept in CONCEPTS]
 _LANDED_SCHEMA = ", ".join(f"{name} string" for name in ("survey_id", *_FIELDS))
 
@@ -73,14 +73,19 @@ class SurveyFiles:
             return self._land(spark, survey)
         except FileNotFoundError as error:
             return _Outcome(survey.survey_id, "no_data", str(error))
-        except (ValueError, PySparkException, Py4JJavaError) as error:
-            cause = getattr(error, "java_exception", error)
-            return _Outcome(survey.survey_id, "unreadable", str(cause).partition("\n")[0])
+        except Exception as error:
+            return _Outcome(survey.survey_id, "unreadable", reason_for(error))
 
     def _land(self, spark: SparkSession, survey: Row) -> _Outcome:
-        persons = load_survey(spark, self._resolve(survey.file_path), survey.file_format)
+        # A preparation may draw on any variable; otherwise only the mapped ones are read.
+        mapped = None if survey.preparation else {survey[field] for field in _FIELDS} - {None}
+        path = self._resolve(survey.file_path)
+        persons = _tagged(load_survey(spark, path, survey.file_format, if_present=mapped), survey)
         households = self._households(spark, survey) if survey.preparation else None
-        prepared = prepare(survey.preparation, Microdata(_tagged(persons, survey), households))
+        try:
+            prepared = prepare(survey.preparation, Microdata(persons, households))
+        except Exception as error:
+            return _Outcome(survey.survey_id, "failed", reason_for(error))
         folder = new_folder(spark, "survey")
         cells = [_as_text(prepared, survey[field]).alias(field) for field in _FIELDS]
         prepared.select("survey_id", *cells).write.parquet(folder)
@@ -89,18 +94,24 @@ class SurveyFiles:
         )
         if missing:
             return _Outcome(survey.survey_id, "missing_variable", NO_VARIABLE + missing, folder)
-        return _Outcome(survey.survey_id, "done", None, folder)
+        lacks_wealth = survey.preparation == HOUSEHOLD_SURVEY and households is None
+        return _Outcome(survey.survey_id, "done", NO_HOUSEHOLDS if lacks_wealth else None, folder)
 
     def _households(self, spark: SparkSession, survey: Row) -> DataFrame | None:
-        """The file at ``household_path``, or the person file's sibling with "hhold" in its name."""
+        """The file at ``household_path``, or the person file's sibling with "hhold" in its name.
+
+        It is Stata if it ends in ".dta", else CSV. Without a ``row_id``, the file's order counts.
+        """
         folder, name = posixpath.split(survey.file_path)
-        sibling = posixpath.join(folder, name.replace("person", "hhold"))
-        named = survey.asDict().get("household_path")
-        path = self._resolve(named or sibling)
-        if not named and ("person" not in name or not FileSystem(spark, path).exists(path)):
+        sibling = "person" in name and posixpath.join(folder, name.replace("person", "hhold"))
+        named = survey.asDict().get("household_path") or sibling
+        if not named or not FileSystem(spark, path := self._resolve(named)).exists(path):
             return None
-        households = load_survey(spark, path, posixpath.splitext(path)[1])
-        return _tagged(households.withColumn("row_id", F.monotonically_increasing_id()), survey)
+        households = load_survey(spark, path, "dta" if path.lower().endswith(".dta") else "csv")
+        row_id = F.monotonically_increasing_id()
+        if "row_id" in households.columns:
+            row_id = F.col("row_id").try_cast("bigint")
+        return _tagged(households.withColumn("row_id", row_id), survey)
 
     def _resolve(self, path: str) -> str:
         return path if "://" in path else posixpath.join(self.base_dir, path)

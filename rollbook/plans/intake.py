@@ -1,5 +1,6 @@
 """Where a run gets its persons, and the source for those that are in landed tables."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -16,19 +17,27 @@ from rollbook.operators.preparation import (
     Microdata,
     preparation_key,
     prepare,
+    prepare_household_survey,
 )
 from rollbook.sources.tables import read_table
+from rollbook.workspace import written
 
 NO_RECORDS = "the survey has no records"
 NO_VARIABLE = "no variable found for "
 
+_LOG = logging.getLogger(__name__)
+
+# The harmonized persons of some surveys, if there are any to be had, and the report on them.
+_Part = tuple[DataFrame | None, DataFrame]
+
 
 @dataclass(frozen=True)
 class Intake:
     """Prepared and harmonized ``persons``, and a ``report`` with one row per catalog survey.
 
     The report has ``status``, ``reason`` and ``n_persons``. Only surveys that are "done" have
-    persons; the others are "no_data", "missing_variable" or "unreadable".
+    persons; the others are "no_data", "missing_variable", "unreadable" or, if their preparation
+    raised an error, "failed".
     """
 
     persons: DataFrame
@@ -42,6 +51,12 @@ class SurveySource(Protocol):
         """Read, prepare and harmonize these concepts for these surveys."""
 
 
+def reason_for(error: Exception) -> str:
+    """The first line of an error, with its type."""
+    first_line = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+    return f"{type(error).__name__}: {first_line}"
+
+
 def person_counts(records: DataFrame) -> DataFrame:
     """Each survey's number of records, as ``n_persons``."""
     return records.groupBy("survey_id").agg(F.count("*").alias("n_persons"))
@@ -89,14 +104,38 @@ class LandedTables:
 
     def intake(self, catalog: Catalog, concepts: Sequence[str]) -> Intake:
         """Prepare and harmonize each family of surveys, and stack them."""
-        persons, reports = [], []
+        parts = []
         for key in ("", *PREPARATIONS):
             family = catalog.where(preparation_key() == key)
             if key and family.surveys.isEmpty():
                 continue
-            data = self.by_preparation.get(key, self.default).limited_to(family)
-            prepared = prepare(key, data)
-            persons.append(harmonize_as_coded(prepared, family, concepts))
-            counts = person_counts(data.persons)
-            reports.append(intake_report(family, counts, variables_of(prepared)))
+            is_built_in = not key or PREPARATIONS[key] is prepare_household_survey
+            read = self._read if is_built_in else self._read_guarded
+            parts += read(key, family, concepts)
+        persons = [harmonized for harmonized, _ in parts if harmonized is not None]
+        reports = [report for _, report in parts]
         return Intake(reduce(DataFrame.unionByName, persons), reduce(DataFrame.union, reports))
+
+    def _read(self, key: str, family: Catalog, concepts: Sequence[str]) -> list[_Part]:
+        data = self.by_preparation.get(key, self.default).limited_to(family)
+        prepared = prepare(key, data)
+        report = intake_report(family, person_counts(data.persons), variables_of(prepared))
+        return [(harmonize_as_coded(prepared, family, concepts), report)]
+
+    def _read_guarded(self, key: str, family: Catalog, concepts: Sequence[str]) -> list[_Part]:
+        """Run a user's preparation now, and halve the family until any that fail stand alone."""
+        try:
+            ((persons, report),) = self._read(key, family, concepts)
+            return [(written(persons, "prepared"), report)]
+        except Exception as error:
+            reason = reason_for(error)
+        ids = family.surveys.select("survey_id")
+        if (size := ids.count()) > 1:
+            is_early = F.col("survey_id") < ids.orderBy("survey_id").offset(size // 2).first()[0]
+            halves = (family.where(half).measured() for half in (is_early, ~is_early))
+            return [part for half in halves for part in self._read_guarded(key, half, concepts)]
+        _LOG.warning("The preparation of %s failed: %s", ids.first()[0], reason)
+        counts = person_counts(family.prune(self.by_preparation.get(key, self.default).persons))
+        report = ids.join(counts, "survey_id", "left").fillna(0, "n_persons")
+        outcome = {"status": F.lit("failed"), "reason": F.lit(reason)}
+        return [(None, report.withColumns(outcome).select("survey_id", *outcome, "n_persons"))]

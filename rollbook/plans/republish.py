@@ -13,7 +13,7 @@ from rollbook.operators.result_sets import latest_results
 from rollbook.plans.survey_run import with_write_errors
 from rollbook.sinks import survey_files
 from rollbook.sinks.output_folder import SURVEYS_PER_BATCH, OutputFolder
-from rollbook.workspace import checkpointed
+from rollbook.workspace import checkpointed, written
 
 _WIDE = {survey_files.WIDE_FILE: survey_files.wide_files}
 _LONG = {survey_files.LONG_FILE: survey_files.long_files}
@@ -41,12 +41,11 @@ def rebuild_exports(
     runs = current.select("survey_id", "run_id").distinct()
     cells = checkpointed(layouts.labelled(current, catalog, run_date))
 
-    superseded = {file: survey_files.EMPTY_EXPORTS[file] for file in LAYOUTS[layout]}
     errors = {}
     for survey_ids in survey_batches(catalog.surveys.join(runs, "survey_id"), SURVEYS_PER_BATCH):
         batch = cells.where(is_among(survey_ids))
         lines = reduce(DataFrame.unionByName, (files(batch) for files in LAYOUTS[layout].values()))
-        errors |= folder.publish(lines, survey_ids, superseded)
+        errors |= folder.publish(lines, survey_ids, only=LAYOUTS[layout])
 
     counts = ("n_long_rows", "n_wide_rows", "n_wide_columns")
     report = (
@@ -63,6 +62,17 @@ def rebuild_exports(
     return with_write_errors(report, errors)
 
 
+def export_folder(
+    catalog: Catalog, output_dir: str, countries: Sequence[str] = (), layout: str = "both"
+) -> DataFrame:
+    """``rebuild_exports`` from the indicators files in an output folder, whoever wrote them.
+
+    A plain ``<survey>/indicators.csv`` may have its columns in any order, and is left as it is.
+    """
+    stored = OutputFolder(catalog.surveys.sparkSession, output_dir).stored_results()
+    return rebuild_exports(catalog, written(stored, "results"), output_dir, countries, layout)
+
+
 def _layout_sizes(cells: DataFrame) -> DataFrame:
     """Each survey's numbers of rows and columns; a cell fills a value and a count column."""
     in_wide = "if(column_name IS NULL, NULL, subgroup_value)"
@@ -91,7 +101,7 @@ def restore_from_archive(archive: DataFrame, output_dir: str, label: str = "arch
     for survey_ids in survey_batches(receipts, SURVEYS_PER_BATCH):
         lines = survey_files.result_files(receipts, current, flags)
         batch = lines.where(is_among(survey_ids))
-        if errors := folder.publish(batch, survey_ids, survey_files.EMPTY_EXPORTS):
+        if errors := folder.publish(batch, survey_ids):
             raise OSError("; ".join(errors.values()))
 
 

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
+from operator import call
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.filesystem import in_parallel
 from rollbook.functions.formatting import looked_up
 from rollbook.operators import layouts, notes, quality
 from rollbook.operators.catalog import Catalog, planned_outputs, survey_batches
@@ -85,7 +87,7 @@ def run(
     if dry_run:
         return planned_outputs(catalog, folder.root)
     if isinstance(history, str):
-        history = read_history(spark, history)
+        history = read_history(spark, history, *countries)
 
     reports = [empty_table(spark, REPORT_SCHEMA)]
     source, settings = source or SurveyFiles(), settings or RunSettings()
@@ -117,25 +119,28 @@ def _run_batch(
     estimates = checkpointed(
         estimate_indicators(intake.persons, batch, settings.dimensions, settings.limits)
     )
-    flags = checkpointed(quality.run_checks(estimates, history, settings.tolerances))
-    outcomes = checkpointed(
-        quality.survey_outcomes(batch, estimates, flags, history)
-        .join(intake.report, "survey_id")
-        .withColumns({"has_errors": F.expr("n_errors > 0"), "run_label": F.lit(settings.label)})
-    )
 
+    def check() -> tuple[DataFrame, DataFrame]:
+        flags = checkpointed(quality.run_checks(estimates, history, settings.tolerances))
+        return flags, checkpointed(
+            quality.survey_outcomes(batch, estimates, flags, history)
+            .join(intake.report, "survey_id")
+            .withColumns({"has_errors": F.expr("n_errors > 0"), "run_label": F.lit(settings.label)})
+        )
+
+    def lay_out() -> tuple[DataFrame, DataFrame]:
+        cells = checkpointed(layouts.labelled(estimates, batch, settings.run_date))
+        return survey_files.long_files(cells), survey_files.wide_files(cells)
+
+    # Neither branch needs the other, and each is a chain of jobs too small to fill a cluster.
+    (flags, outcomes), exports = in_parallel(call, [check, lay_out])
     receipts = outcomes.where("status = 'done'")
-    done = batch.among([row.survey_id for row in receipts.select("survey_id").collect()])
-    cells = layouts.labelled(estimates, batch, settings.run_date)
-    note = notes.note_lines(done, estimates, flags, receipts, settings.run_date, settings.limits)
-    files = [
-        survey_files.result_files(receipts, estimates, flags),
-        survey_files.long_files(cells),
-        survey_files.wide_files(cells),
-        survey_files.note_files(note),
-    ]
-    lines = reduce(DataFrame.unionByName, files)
-    errors = folder.publish(lines, survey_ids, survey_files.EMPTY_EXPORTS)
+    done = [row.survey_id for row in receipts.select("survey_id").collect()]
+    note = notes.note_lines(
+        batch.among(done), estimates, flags, receipts, settings.run_date, settings.limits
+    )
+    files = [survey_files.result_files(receipts, estimates, flags), survey_files.note_files(note)]
+    errors = folder.publish(reduce(DataFrame.unionByName, [*files, *exports]), done)
 
     counts = ("n_estimates", "n_checks", "n_flags", "has_errors")
     return with_write_errors(outcomes, errors).withColumns(

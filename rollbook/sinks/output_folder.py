@@ -1,19 +1,32 @@
-"""The published results: a folder per survey, with files under fixed names."""
+"""The published results: a folder per survey, with a subfolder for each edition of its files."""
 
 import hashlib
+import json
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import FileSystem, in_parallel, literal_glob
-from rollbook.sinks.survey_files import FLAGS_FILE, INDICATORS_FILE, RECEIPT_FILE, RECEIPT_SCHEMA
+from rollbook.operators.layouts import LONG_COLUMNS
+from rollbook.operators.scaling import numbered
+from rollbook.sinks.survey_files import (
+    FLAGS_FILE,
+    INDICATORS_FILE,
+    LONG_FILE,
+    RECEIPT_FILE,
+    RECEIPT_SCHEMA,
+)
 from rollbook.sources.files import CSV_OPTIONS
+from rollbook.sources.history import read_indicator_files
 from rollbook.sources.tables import empty_table
-from rollbook.vocabulary import ESTIMATE_SCHEMA, FLAG_SCHEMA
+from rollbook.vocabulary import CELL, ESTIMATE_SCHEMA, FLAG_SCHEMA, column_names
 
+INDEX_FILE = "current.json"
 DEFAULT_OUTPUT_DIR = "data/outputs"
 SURVEYS_PER_BATCH = 1_000
 
@@ -29,9 +42,11 @@ def folder_name(survey_id: str) -> str:
 class OutputFolder:
     """The folder that runs publish to.
 
-    A survey counts as published while its receipt has a row. The receipt is emptied before any of
-    the survey's files changes and is put in place after all of them, so output that a stop left
-    half written is never read as complete.
+    Every publication writes a survey's files into a new edition folder, and then replaces the
+    survey's ``current.json``, which says where each of its current files is. A published file so
+    never changes, output that a stop left half written is never current, and a file that no longer
+    applies is no longer listed. Earlier editions stay until the storage's retention rules expire
+    them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,20 +57,19 @@ class OutputFolder:
         """Whether the folder is there."""
         return self.store.exists(self.root)
 
-    def find(self, survey_id: str, file: str) -> str | None:
-        """The path of one of a survey's files, if it has been written."""
-        path = f"{self.root}/{folder_name(survey_id)}/{file}"
-        return path if self.store.exists(path) else None
+    def current_files(self, survey_id: str) -> dict[str, str]:
+        """The path of each of a survey's current files, by name."""
+        return {name: f"{self.root}/{path}" for name, path in self._index(survey_id).items()}
 
     def publish(
-        self, lines: DataFrame, survey_ids: Sequence[str], superseded: Mapping[str, str]
+        self, lines: DataFrame, survey_ids: Sequence[str], only: Collection[str] | None = None
     ) -> dict[str, str]:
-        """Write the surveys' files, and return why it failed for those where it did.
+        """Replace the surveys' files, and return why it failed for those where it did.
 
         Executors write all files in one job, to a staging folder; each is then renamed into place.
-        ``superseded`` gives, for files that a survey may no longer have, the content that replaces
-        an earlier version. No published file is ever deleted.
+        If ``only`` names some files, a survey's other files stay current.
         """
+        edition = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
         with self.store.staging_folder(self.root) as staging:
             (
                 lines.withColumn("survey", F.md5("survey_id"))
@@ -74,7 +88,7 @@ class OutputFolder:
             def place(survey_id: str) -> str | None:
                 digest = hashlib.md5(survey_id.encode(), usedforsecurity=False).hexdigest()
                 try:
-                    self._place(survey_id, staged[digest], superseded)
+                    self._place(survey_id, edition, staged[digest], only)
                 except OSError as error:
                     return str(error)
                 return None
@@ -82,18 +96,24 @@ class OutputFolder:
             errors = in_parallel(place, survey_ids)
         return {survey_id: error for survey_id, error in zip(survey_ids, errors) if error}
 
-    def _place(self, survey_id: str, files: dict[str, str], superseded: Mapping[str, str]) -> None:
-        folder = f"{self.root}/{folder_name(survey_id)}"
-        if self.store.exists(folder):
-            if RECEIPT_FILE in files:
-                self.store.write_text(f"{folder}/{RECEIPT_FILE}", "")
-            for name, content in superseded.items():
-                if name not in files and self.store.exists(f"{folder}/{name}"):
-                    self.store.write_text(f"{folder}/{name}", content)
-        elif files:
-            self.store.make_folder(folder)
-        for name in sorted(files, key=lambda name: (name == RECEIPT_FILE, name)):
-            self.store.move(files[name], f"{folder}/{name}")
+    def _place(
+        self, survey_id: str, edition: str, files: dict[str, str], only: Collection[str] | None
+    ) -> None:
+        folder, earlier = folder_name(survey_id), self._index(survey_id)
+        index = {name: path for name, path in earlier.items() if only and name not in only}
+        if files:
+            self.store.make_folder(f"{self.root}/{folder}/{edition}")
+        for name in sorted(files):
+            index[name] = f"{folder}/{edition}/{name}"
+            self.store.move(files[name], f"{self.root}/{index[name]}")
+        if index != earlier:
+            draft = f"{self.root}/{folder}/_{edition}.json"
+            self.store.write_text(draft, json.dumps(index) + "\n")
+            self.store.move(draft, f"{self.root}/{folder}/{INDEX_FILE}")
+
+    def _index(self, survey_id: str) -> dict[str, str]:
+        path = f"{self.root}/{folder_name(survey_id)}/{INDEX_FILE}"
+        return json.loads(self.store.first_line(path)) if self.store.exists(path) else {}
 
     def receipts(self) -> DataFrame:
         """One row per completely published survey: the run that wrote it, and what it holds."""
@@ -107,12 +127,73 @@ class OutputFolder:
         """The quality flags of all completely published surveys, with their ``run_label``."""
         return self._complete(self._read(FLAGS_FILE, FLAG_SCHEMA))
 
+    def flagged_estimates(self) -> DataFrame:
+        """The published estimates, each with the sorted ``flag_codes`` raised on its own cell."""
+        cell = ["survey_id", *CELL]
+        codes = self.flags().groupBy(*cell).agg(
+            F.sort_array(F.collect_set("flag_code")).alias("codes")
+        )
+        return (
+            self.estimates()
+            .join(codes, cell, "left")
+            .selectExpr(*column_names(ESTIMATE_SCHEMA), "coalesce(codes, array()) AS flag_codes")
+        )
+
+    def long_exports(self) -> DataFrame:
+        """The records of all current long layouts, each with its ``position`` in its file."""
+        types = {"year": "int", "value": "double", "n_unweighted": "bigint"}
+        schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in LONG_COLUMNS)
+        paths = self._current_paths(LONG_FILE)
+        if not paths:
+            return empty_table(self.spark, f"survey_id string, position int, {schema}")
+        # A file with quoted line breaks is read whole and in order by one task.
+        records = self._scan(paths, schema).selectExpr(
+            "*", f"{_survey_in_path(-3)} AS survey_id", "monotonically_increasing_id() AS read_as"
+        )
+        placed = numbered(records.fillna(""), ["survey_id"], ["read_as"])
+        return placed.selectExpr("survey_id", "int(position) AS position", *LONG_COLUMNS)
+
+    def stored_results(self) -> DataFrame:
+        """The rows of every indicators file, published or placed straight in a survey's folder.
+
+        Columns are matched by name. ``run_id`` is the file's time, so the newer of two counts.
+        """
+        placed = self.store.files(f"{literal_glob(self.root)}/[!._]*/{INDICATORS_FILE}")
+        run_id = "unix_micros(_metadata.file_modification_time)"
+        by_hand, published = (
+            read_indicator_files(self.spark, paths, run_id=run_id, survey_id=_survey_in_path(place))
+            for paths, place in ((placed, -2), (self._current_paths(INDICATORS_FILE), -3))
+        )
+        return by_hand.union(published)
+
     def _complete(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.receipts().select("survey_id", "run_label"), "survey_id")
 
-    def _read(self, file: str, schema: str) -> DataFrame:
-        pattern = f"{literal_glob(self.root)}/[!._]*/{file}"
+    def _current_paths(self, file: str) -> list[str]:
+        """One path per survey at most, which is the list that any scan of them has to hold."""
+        pattern = f"{literal_glob(self.root)}/[!._]*/{INDEX_FILE}"
         if not self.store.matches(pattern):
-            return empty_table(self.spark, schema)
+            return []
+        paths = self.spark.read.text(pattern).select(
+            F.from_json("value", "map<string, string>")[file]
+        )
+        return [f"{self.root}/{path}" for (path,) in paths.toDF("path").dropna().collect()]
+
+    def _read(self, file: str, schema: str) -> DataFrame:
+        paths = self._current_paths(file)
+        return self._scan(paths, schema).fillna("") if paths else empty_table(self.spark, schema)
+
+    def _scan(self, paths: Sequence[str], schema: str) -> DataFrame:
         reader = self.spark.read.options(**CSV_OPTIONS, multiLine=True).schema(schema)
-        return reader.csv(pattern).fillna("")
+        return reader.csv(list(map(literal_glob, paths)))
+
+
+def _survey_in_path(place: int) -> str:
+    """SQL for the survey whose folder is at a place in the path of the file being read.
+
+    The name is percent-encoded twice: by ``folder_name``, and as part of a URI.
+    """
+    name = f"split_part(_metadata.file_path, '/', {place})"
+    for _ in range(2):
+        name = f"try_url_decode(replace({name}, '+', '%2B'))"
+    return name

@@ -18,31 +18,42 @@ HISTORY_SCHEMA = "run_id bigint, " + ESTIMATE_SCHEMA
 _EARLIER_NAMES = {"group": "group_name"}
 
 
-def read_history(spark: SparkSession, folder: str, country: str | None = None) -> DataFrame:
+def read_history(spark: SparkSession, folder: str, *countries: str) -> DataFrame:
     """Stack the files and subfolders named ``<country>_<anything>_indicators.csv``.
 
+    If countries are given, only their files are opened. No such file gives an empty history.
+    """
+    store, paths = FileSystem(spark, folder), []
+    for prefix in {literal_glob(country.upper()) for country in countries} or ["[!._]*"]:
+        entries = f"{literal_glob(folder)}/{prefix}_*_indicators.csv"
+        paths += store.files(entries) + store.files(f"{entries}/[!._]*")
+    return read_indicator_files(spark, paths)
+
+
+def read_indicator_files(spark: SparkSession, paths: list[str], **given: str) -> DataFrame:
+    """Stack files of estimates by column name; ``given`` has SQL for columns not to take from them.
+
     Spark matches CSV columns by position, so files are grouped by their header line and each
-    group is one scan. A column that a file lacks is null. No such file gives an empty history.
+    group is one scan. A column that a file lacks is null.
     """
-    store = FileSystem(spark, folder)
-    prefix = literal_glob(country.upper()) if country else "[!._]*"
-    entries = f"{literal_glob(folder)}/{prefix}_*_indicators.csv"
-    paths = store.files(entries) + store.files(f"{entries}/[!._]*")
     layouts = defaultdict(list)
-    for path, header in zip(paths, in_parallel(store.first_line, paths)):
+    headers = in_parallel(FileSystem(spark, paths[0]).first_line, paths) if paths else []
+    for path, header in zip(paths, headers):
         if header:
             layouts[header].append(literal_glob(path))
-    scans = [_scan(spark, header, group) for header, group in layouts.items()]
+    scans = [_scan(spark, header, group, given) for header, group in layouts.items()]
     return reduce(DataFrame.unionByName, scans or [empty_table(spark, HISTORY_SCHEMA)])
 
 
-def _scan(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
+def _scan(spark: SparkSession, header: str, paths: list[str], given: dict[str, str]) -> DataFrame:
     header = header.removeprefix("\N{BYTE ORDER MARK}")
     names = [name.strip() for name in next(csv.reader([header]))]
     places = {_EARLIER_NAMES.get(name, name): f"c{index}" for index, name in enumerate(names)}
     typed = []
     for name, kind in map(str.split, HISTORY_SCHEMA.split(",")):
-        if name not in places:
+        if name in given:
+            typed.append(f"{given[name]} AS {name}")
+        elif name not in places:
             typed.append(f"CAST(NULL AS {kind}) AS {name}")
         elif kind == "string":
             typed.append(f"coalesce({places[name]}, '') AS {name}")

@@ -1,15 +1,16 @@
 """The full run: what it publishes, and how it behaves on reruns, failures and stops."""
 
+import json
 from datetime import date
 
 import pytest
 
 from rollbook import cli
-from rollbook.operators import layouts
+from rollbook.operators import layouts, preparation
 from rollbook.operators.preparation import Microdata
-from rollbook.operators.validation import InvalidControlFile
+from rollbook.operators.validation import InvalidControlFile, open_control_file
 from rollbook.plans import republish
-from rollbook.plans.file_intake import SurveyFiles
+from rollbook.plans.file_intake import NO_HOUSEHOLDS, SurveyFiles
 from rollbook.plans.intake import LandedTables
 from rollbook.plans.survey_run import RunSettings, run
 from rollbook.sinks import survey_files
@@ -42,8 +43,19 @@ def names_in(folder):
     return {path.name for path in folder.iterdir()}
 
 
+def current(folder):
+    index = json.loads((folder / "current.json").read_text())
+    return {name: folder.parent / path for name, path in index.items()}
+
+
+def edition(folder):
+    (only,) = {path.parent for path in current(folder).values()}
+    assert names_in(only) == set(current(folder))
+    return only
+
+
 def fingerprint(folder):
-    return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.iterdir()}
+    return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.rglob("*")}
 
 
 def test_a_run_publishes_each_survey_and_a_rerun_leaves_nothing_stale(spark, tmp_path):
@@ -76,8 +88,9 @@ def test_a_run_publishes_each_survey_and_a_rerun_leaves_nothing_stale(spark, tmp
         ("TST_2023_Tiny/../x", "done", 2, 0, 0, 0, False),
         ("TST_2023_Unbound", "missing_variable", 40, None, None, None, None),
     ]
-    full, tiny, other = (tmp_path / n for n in (SURVEY, "TST_2023_Tiny%2F..%2Fx", "OTH_2023_Other"))
-    assert names_in(tmp_path) == {full.name, tiny.name, other.name, "TST_2023_Blocked"}
+    folders = (SURVEY, "TST_2023_Tiny%2F..%2Fx", "OTH_2023_Other")
+    assert names_in(tmp_path) == {*folders, "TST_2023_Blocked"}
+    full, tiny, other = (edition(tmp_path / name) for name in folders)
     assert (names_in(full), names_in(tiny)) == (ALWAYS_WRITTEN | EXPORTS, ALWAYS_WRITTEN)
     assert read_csv(tiny / "indicators.csv") == [column_names(ESTIMATE_SCHEMA)]
     assert read_csv(tiny / "qa_flags.csv") == [column_names(FLAG_SCHEMA)]
@@ -99,12 +112,58 @@ def test_a_run_publishes_each_survey_and_a_rerun_leaves_nothing_stale(spark, tmp
     ]
     assert "Checks run: 6. Flags raised: 6 " in (full / "methodological_note.md").read_text()
 
-    untouched = fingerprint(other) | fingerprint(tiny)
+    untouched = fingerprint(other.parent) | fingerprint(tiny.parent) | fingerprint(full)
     run(spark, catalog, str(tmp_path), source=tables(spark, people(3)), countries=["tst"])
-    for name in ("indicators.csv", "qa_flags.csv", *EXPORTS):
-        assert len(read_csv(full / name)) == 1
-    assert "No results are on record" in (full / "methodological_note.md").read_text()
-    assert fingerprint(other) | fingerprint(tiny) == untouched
+    emptied = edition(tmp_path / SURVEY)
+    assert names_in(emptied) == ALWAYS_WRITTEN
+    for name in ("indicators.csv", "qa_flags.csv"):
+        assert len(read_csv(emptied / name)) == 1
+    note = (emptied / "methodological_note.md").read_text()
+    assert "No results are on record" in note and "No quality issues were found" in note
+    assert fingerprint(other.parent) | fingerprint(tiny.parent) | fingerprint(full) == untouched
+
+
+@pytest.mark.parametrize("from_files", [False, True])
+def test_a_failing_preparation_loses_only_its_own_survey(spark, tmp_path, monkeypatch, from_files):
+    def strict(data):
+        return data.persons.withColumn("age", data.persons.age.cast("int"))
+
+    monkeypatch.setitem(preparation.PREPARATIONS, "broken", lambda data: {}["absent"])
+    monkeypatch.setitem(preparation.PREPARATIONS, "strict", strict)
+    ages = {"A": 8, "Broken": 8, "Strict1": "eight", "Strict2": 8}
+    records = {name: people(10, f"TST_2023_{name}", age=age) for name, age in ages.items()}
+    for name, rows in records.items():
+        (tmp_path / name).write_text(csv_text(rows))
+    landed = tables(spark, [row for rows in records.values() for row in rows])
+    catalog = catalog_of(spark, *(survey(name, file_path=name) for name in ages))
+    source = SurveyFiles(str(tmp_path)) if from_files else landed
+
+    report = sorted(run(spark, catalog, f"{tmp_path}/out", source=source).collect())
+    assert [row.n_estimates for row in report] == [2, None, None, 2]
+    assert (report[1].status, report[1].reason) == ("failed", "KeyError: 'absent'")
+    assert "eight" in report[2].reason
+    assert names_in(tmp_path / "out") == {SURVEY, "TST_2023_Strict2"}
+
+
+def test_household_files_may_be_absent_or_plain_text_with_long_numbers(spark, tmp_path):
+    numbers = [10**17 + 1, 10**17 + 2]
+    members = {"wgt": [1, 1], "age": [7, 8], "sex": [1, 2], "attend": [1, 1], "uqnr": numbers}
+    (tmp_path / "members").write_bytes(parquet_bytes(members))
+    (tmp_path / "homes.txt").write_text(
+        f"row_id,uqnr,hwl_assets_tv\n10,{numbers[0]},1\n9,{numbers[0]},2\n11,{numbers[1]},1\n"
+    )
+    fields = {"file_path": "members", "file_format": "parquet", "wealth_quintile_var": "wealth_q"}
+    surveys = [
+        survey(f"GHS {name}", **fields, household_path=f"{name}.txt") for name in ("homes", "lost")
+    ]
+    (tmp_path / "control.csv").write_text(csv_text(surveys))
+    catalog = open_control_file(spark, f"{tmp_path}/control.csv")
+    intake = SurveyFiles(str(tmp_path)).intake(catalog, ["age", "wealth"])
+    assert rows_of(intake.report) == [
+        ("TST_2023_GHS homes", "done", None, 2),
+        ("TST_2023_GHS lost", "done", NO_HOUSEHOLDS, 2),
+    ]
+    assert [row[1:] for row in rows_of(intake.persons)] == [(7, 1), (8, 3), (7, None), (8, None)]
 
 
 def test_a_stopped_run_resumes_from_its_receipts(spark, tmp_path, monkeypatch):
@@ -115,7 +174,7 @@ def test_a_stopped_run_resumes_from_its_receipts(spark, tmp_path, monkeypatch):
     move = stopping.store.move
 
     def move_until_stopped(staged, target):
-        if target.endswith("TST_2023_B/qa_flags.csv"):
+        if "/TST_2023_B/" in target and target.endswith("qa_flags.csv"):
             raise SystemExit
         move(staged, target)
 
@@ -123,7 +182,7 @@ def test_a_stopped_run_resumes_from_its_receipts(spark, tmp_path, monkeypatch):
     with pytest.raises(SystemExit):
         run(spark, catalog, stopping, source=source, settings=settings)
     folder = OutputFolder(spark, str(tmp_path))
-    assert (tmp_path / "TST_2023_B/indicators.csv").exists()
+    assert list(tmp_path.glob("TST_2023_B/*/indicators.csv"))
     assert set(rows_of(folder.estimates(), "survey_id")) == {(SURVEY,)}
 
     finished = fingerprint(tmp_path / SURVEY)
@@ -135,17 +194,21 @@ def test_a_stopped_run_resumes_from_its_receipts(spark, tmp_path, monkeypatch):
     ]
 
 
-def test_a_stop_while_replacing_a_survey_withdraws_it(spark, tmp_path, monkeypatch):
+def test_a_stop_while_replacing_a_survey_keeps_its_last_edition(spark, tmp_path, monkeypatch):
     republish.restore_from_archive(archive_of(spark, cell(0.1)), str(tmp_path))
     folder = OutputFolder(spark, str(tmp_path))
-    lines = survey_files.result_files(folder.receipts(), folder.estimates(), folder.flags())
+    revised = archive_of(spark, cell(0.2))
+    lines = survey_files.result_files(folder.receipts(), revised, folder.flags())
+    move = folder.store.move
 
-    def fail(_staged, target):
-        raise OSError(f"cannot write {target}")
+    def fail(staged, target):
+        if target.endswith("receipt.csv"):
+            raise OSError(f"cannot write {target}")
+        move(staged, target)
 
     monkeypatch.setattr(folder.store, "move", fail)
-    assert list(folder.publish(lines, [SURVEY], {})) == [SURVEY]
-    assert folder.estimates().isEmpty()
+    assert list(folder.publish(lines, [SURVEY])) == [SURVEY]
+    assert rows_of(folder.estimates(), "estimate") == [(0.1,)]
 
 
 def test_lines_are_written_in_the_order_of_their_sort_keys(spark, tmp_path):
@@ -155,8 +218,8 @@ def test_lines_are_written_in_the_order_of_their_sort_keys(spark, tmp_path):
         "array(md5(string(id))) AS sort_key",
         "md5(string(id)) AS line",
     )
-    assert OutputFolder(spark, str(tmp_path)).publish(lines, [SURVEY], {}) == {}
-    written = (tmp_path / SURVEY / "a.txt").read_text().splitlines()
+    assert OutputFolder(spark, str(tmp_path)).publish(lines, [SURVEY]) == {}
+    written = current(tmp_path / SURVEY)["a.txt"].read_text().splitlines()
     assert len(written) == 500 and written == sorted(written)
 
 
@@ -195,11 +258,36 @@ def test_republishing_writes_the_latest_run_in_the_chosen_layout(spark, tmp_path
         ("TST_2023_Nothing", "not_found", None, None, None, None),
         ("TST_2023_Uncoded", "exported", 1, 0, 0, 0),
     ]
-    assert (names_in(tmp_path), names_in(tmp_path / SURVEY)) == ({SURVEY}, {"wide_export.csv"})
-    header, record = read_csv(tmp_path / SURVEY / "wide_export.csv")
+    assert (names_in(tmp_path), set(current(tmp_path / SURVEY))) == ({SURVEY}, {"wide_export.csv"})
+    header, record = read_csv(current(tmp_path / SURVEY)["wide_export.csv"])
     assert header == [*layouts.WIDE_DESCRIPTION, "oos_prim_t", "oos_prim_t_n"]
     assert record[-2:] == ["25.0", "100"]
 
+    only_long = archive_of(spark, cell(0.5, "disability/disabled"))
+    report = republish.rebuild_exports(catalog_of(spark), only_long, str(tmp_path))
+    assert rows_of(report.drop("reason")) == [(SURVEY, "exported", 1, 1, 0, 0)]
+    assert names_in(edition(tmp_path / SURVEY)) == {"scope_export.csv"}
+
+
+def test_exports_from_a_file_that_someone_else_wrote(spark, tmp_path):
+    content = (
+        b'estimate,group_value,group,level,indicator\r\n0.5," NA,\n",ethnicity,primary,oosr\r\n'
+        + b"NaN,01,ethnicity,primary,oosr\r\n" * 2
+    )
+    for name in ("TST_2023_A+ b%2Fc", "unlisted"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "indicators.csv").write_bytes(content)
+    report = republish.export_folder(
+        catalog_of(spark, survey("A+ b/c"), survey("B")), str(tmp_path)
+    )
+    assert rows_of(report, "status", "n_wide_columns") == [("exported", 13), ("not_found", None)]
+    exported = OutputFolder(spark, str(tmp_path)).long_exports()
+    assert rows_of(exported, "survey_id", "position", "subgroup_value", "value") == [
+        ("TST_2023_A+ b/c", 1, " NA,\n", 50.0),
+        ("TST_2023_A+ b/c", 2, "01", None),
+    ]
+    assert (tmp_path / "TST_2023_A+ b%2Fc/indicators.csv").read_bytes() == content
+
 
 def test_bad_control_files_and_dry_runs_write_nothing(spark, tmp_path):
     control, output = tmp_path / "control.csv", tmp_path / "out"
@@ -258,7 +346,8 @@ def test_the_command_line_runs_a_control_file_over_files_of_each_format(spark, t
     }
 
     def published(name):
-        return [row[6:8] for row in read_csv(tmp_path / f"out/TST_2023_{name}/indicators.csv")[1:]]
+        path = current(tmp_path / f"out/TST_2023_{name}")["indicators.csv"]
+        return [row[6:8] for row in read_csv(path)[1:]]
 
     for name in ("a.csv", "b.dta", "c.parquet"):
         assert published(name) == [["female", "0.2"], ["male", "0.4"], ["total", "0.3"]]
