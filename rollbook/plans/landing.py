@@ -13,7 +13,7 @@ from rollbook.sources import archive
 def land_files(
     files: DataFrame,
     landing_dir: str,
-    columns: Collection[str] | None = None,
+    columns: Collection[str] | DataFrame | None = None,
     formats: Sequence[str] = archive.STANDARD_FORMATS,
 ) -> DataFrame:
     """Decode survey files into a new folder, and return what it then holds.

@@ -6,21 +6,25 @@ Files are decoded in parallel, each exactly once, into rows of three kinds that
 * ``files``: one row per loaded file, with its size and its variables' names and labels;
 * ``quarantine``: one row per other file, with its status and the reason;
 * ``records``: one row per record of a loaded file, with its cells in the maps ``numbers`` and
-  ``texts``. Maps let files with any columns share one table.
+  ``texts``. Maps let files with any columns share one table. An integer too long for a double
+  is also in ``texts``, with all its digits.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+import io
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.functions.parsing import MISSING_MARKERS, PADDING, code_from_number
-from rollbook.operators.scaling import spread
+from rollbook.operators.scaling import broadcast_if_small, spread
 from rollbook.shipping import ship_with_tasks
 from rollbook.sources.decoders import DECODERS, DecodedFile, normal_names
 
@@ -34,7 +38,8 @@ _DECODED_COLUMNS = (
     " value_labels: array<string>>>,"
     " row_no bigint, numbers map<string, double>, texts map<string, string>, table string"
 )
-_CELLS_PER_BATCH = 500_000
+_MAX_HELD_BYTES = 64 << 20
+_MAX_EXACT_DOUBLE = 2.0**53
 
 
 def format_name() -> Column:
@@ -55,15 +60,17 @@ def decoded_schema(files: DataFrame) -> StructType:
 
 def decode_files(
     files: DataFrame,
-    columns: Collection[str] | None = None,
+    columns: Collection[str] | DataFrame | None = None,
     formats: Sequence[str] = STANDARD_FORMATS,
 ) -> DataFrame:
     """Decode files, keeping the cells of some ``columns``, of all if None, or no records if empty.
 
-    Columns are named as stored; padding and case do not matter. A file is decoded in full before
-    any of it is passed on, so a damaged one contributes nothing but its quarantine row.
+    Columns are named as stored; padding and case do not matter. They may also be given per file, by
+    a table of some columns of ``files`` and an array ``wanted``; other files are then left out.
+    Only those columns are decoded. A file is read to its end before any of it is passed on, so a
+    damaged one contributes nothing but its quarantine row. A file too large for a cell may have a
+    ``location`` on storage instead of ``content``.
     """
-    wanted = None if columns is None else {name.strip(PADDING).lower() for name in columns}
     decoders = {name: DECODERS[name] for name in formats}
     schema = decoded_schema(files)
     layout = to_arrow_schema(schema)
@@ -72,94 +79,128 @@ def decode_files(
         for batch in batches:
             entries = batch.drop_columns("content").to_pylist()
             for entry, content in zip(entries, batch["content"]):
-                outcome, table = _examine(entry, content.as_py(), decoders)
+                outcome, records = _examine(entry, content.as_py(), decoders, layout)
                 entry.update(outcome)
-                if table is not None and wanted != set():
-                    yield from _record_batches(entry, table, wanted, layout)
+                yield from records
             yield pa.RecordBatch.from_pylist(entries, layout)
 
     normal = files.withColumn("file_format", format_name())
-    return spread(normal, "file_id").mapInArrow(decode, schema)
+    if isinstance(columns, DataFrame):
+        keys = columns.drop("wanted").columns
+        asked = spread(normal, *keys).join(broadcast_if_small(columns), keys)
+    else:
+        wanted = F.lit(None if columns is None else list(columns)).cast("array<string>")
+        asked = spread(normal, "file_id").withColumn("wanted", wanted)
+    return asked.mapInArrow(decode, schema)
 
 
-def _examine(entry: dict, content: bytes | None, decoders: dict) -> tuple[dict, pa.Table | None]:
-    """A file's outcome, and its records as doubles and text under normal names if it loads."""
+def _examine(
+    entry: dict, content: bytes | None, decoders: dict, layout: pa.Schema
+) -> tuple[dict, Iterable[pa.RecordBatch]]:
+    """A file's outcome and its records. Those of a large file are decoded again, not held."""
 
-    def rejected(status: str, reason: str) -> tuple[dict, None]:
-        return {"table": "quarantine", "status": status, "reason": reason}, None
+    def rejected(status: str, reason: str) -> tuple[dict, list]:
+        return {"table": "quarantine", "status": status, "reason": reason}, []
 
-    if content is None:
+    if content is None and not entry.get("location"):
         return rejected("missing", "the file never arrived")
     if entry["file_format"] not in decoders:
         return rejected("unsupported", f"the format is not one of {', '.join(decoders)}")
-    if not content:
+    if content == b"":
         return rejected("unreadable", "the file is empty")
+    held, n_rows, n_bytes = [], 0, 0
     try:
-        decoded = decoders[entry["file_format"]](content, entry.get("text_encoding"))
-        names = normal_names(decoded.table.column_names)
-        table = pa.table([_number_or_text(column) for column in decoded.table.columns], names=names)
+        decoded = decoders[entry["file_format"]](
+            _opened(entry, content), entry.get("text_encoding")
+        )
+        variables = list(_describe(decoded))
+        for records in _record_batches(entry, decoded, layout):
+            n_rows, n_bytes = n_rows + len(records), n_bytes + records.nbytes
+            if n_bytes <= _MAX_HELD_BYTES:
+                held.append(records)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface from the readers as errors of almost any type.
         return rejected("unreadable", str(error) or type(error).__name__)
-    variables = list(_describe(decoded, table))
-    loaded = {"table": "files", "status": "loaded", "n_rows": len(table), "variables": variables}
-    return loaded, table
+    loaded = {"table": "files", "status": "loaded", "n_rows": n_rows, "variables": variables}
+    if entry["wanted"] == []:
+        return loaded, []
+    return loaded, held if n_bytes <= _MAX_HELD_BYTES else _record_batches(entry, decoded, layout)
+
+
+def _opened(entry: dict, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    store, path = fs.FileSystem.from_uri(entry["location"].replace("s3a://", "s3://", 1))
+    return store.open_input_file(path)
 
 
-def _number_or_text(column: pa.ChunkedArray) -> pa.ChunkedArray | pa.Array:
-    kind = column.type.value_type if pa.types.is_dictionary(column.type) else column.type
+def _is_number(kind: pa.DataType) -> bool:
+    kind = kind.value_type if pa.types.is_dictionary(kind) else kind
     numeric = (pa.types.is_integer, pa.types.is_floating, pa.types.is_decimal, pa.types.is_boolean)
-    if any(test(kind) for test in numeric):
-        return column.cast(pa.float64(), safe=False)
+    return any(test(kind) for test in numeric)
+
+
+def _as_text(column: pa.Array) -> pa.Array:
     try:
         return column.cast(pa.string())
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
         return pa.array([None if v is None else str(v) for v in column.to_pylist()], pa.string())
 
 
-def _describe(decoded: DecodedFile, table: pa.Table) -> Iterator[dict]:
-    for stored, column in zip(decoded.table.column_names, table.schema):
-        codes = sorted(decoded.value_labels.get(stored, {}).items())
+def _describe(decoded: DecodedFile) -> Iterator[dict]:
+    for name, stored in zip(normal_names(decoded.schema.names), decoded.schema):
+        codes = sorted(decoded.value_labels.get(stored.name, {}).items())
         yield {
-            "name": column.name,
-            "is_number": column.type == pa.float64(),
-            "label": decoded.labels.get(stored) or None,
+            "name": name,
+            "is_number": _is_number(stored.type),
+            "label": decoded.labels.get(stored.name) or None,
             "value_labels": [f"{str(code).removesuffix('.0')}={label}" for code, label in codes],
         }
 
 
 def _record_batches(
-    entry: dict, table: pa.Table, wanted: set[str] | None, layout: pa.Schema
+    entry: dict, decoded: DecodedFile, layout: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    kept = table.select([name for name in table.column_names if wanted is None or name in wanted])
-    step = max(1, _CELLS_PER_BATCH // max(1, kept.num_columns))
-    for start in range(0, len(table), step):
-        size = min(step, len(table) - start)
-        part = kept.slice(start, size)
+    names = normal_names(decoded.schema.names)
+    wanted = names if entry["wanted"] is None else {
+        n.strip(PADDING).lower() for n in entry["wanted"]
+    }
+    places = [place for place, name in enumerate(names) if name in wanted]
+    is_missing, start = _is_marker if entry["file_format"] == "csv" else pc.is_null, 1
+    for size, columns in decoded.chunks(places):
+        numbers, texts = {}, {}
+        for place, column in zip(places, columns):
+            if not _is_number(column.type):
+                texts[names[place]] = _as_text(column)
+                continue
+            numbers[names[place]] = doubles = column.cast(pa.float64(), safe=False)
+            is_exact = pa.types.is_floating(column.type)
+            if not is_exact and (pc.max(pc.abs(doubles)).as_py() or 0) >= _MAX_EXACT_DOUBLE:
+                texts[names[place]] = _as_text(column)
         filled = {
             "file_id": pa.array(np.full(size, entry["file_id"])),
             "table": pa.repeat("records", size),
-            "row_no": pa.array(np.arange(start + 1, start + size + 1)),
-            "numbers": _cell_maps(part, size, pa.float64(), pc.is_nan),
-            "texts": _cell_maps(
-                part, size, pa.string(), _is_marker if entry["file_format"] == "csv" else pc.is_null
-            ),
+            "row_no": pa.array(np.arange(start, start + size)),
+            "numbers": _cell_maps(numbers, size, pa.float64(), pc.is_nan),
+            "texts": _cell_maps(texts, size, pa.string(), is_missing),
         }
         arrays = [filled[f.name] if f.name in filled else pa.nulls(size, f.type) for f in layout]
         yield pa.record_batch(arrays, schema=layout)
+        start += size
 
 
 def _is_marker(cells: pa.Array) -> pa.Array:
     return pc.is_in(pc.ascii_trim(cells, PADDING), pa.array(MISSING_MARKERS))
 
 
-def _cell_maps(part: pa.Table, size: int, kind: pa.DataType, is_missing) -> pa.MapArray:
-    """The columns of one type as a map per record, with missing cells as null."""
-    names = [column.name for column in part.schema if column.type == kind]
-    chunks = [chunk for name in names for chunk in part[name].chunks]
-    by_column = pa.chunked_array(chunks, kind).combine_chunks()
+def _cell_maps(
+    columns: dict[str, pa.Array], size: int, kind: pa.DataType, is_missing
+) -> pa.MapArray:
+    """Columns of one type as a map per record, with missing cells as null."""
+    names = list(columns)
+    by_column = pa.chunked_array(columns.values(), kind).combine_chunks()
     by_record = np.arange(len(by_column)).reshape(len(names), size).T.ravel()
     cells = pc.if_else(is_missing(by_column), None, by_column).take(by_record)
     keys = pa.array(names, pa.string()).take(by_record // size)
@@ -186,7 +227,9 @@ def cells_of(decoded: DataFrame) -> DataFrame:
     cells = """concat(
         arrays_zip(map_keys(numbers), map_values(numbers), CAST(array() AS array<string>)),
         arrays_zip(map_keys(texts), CAST(array() AS array<double>), map_values(texts)))"""
-    return records_of(decoded).selectExpr(
+    only_texts = F.expr("map_filter(texts, (name, text) -> NOT map_contains_key(numbers, name))")
+    records = records_of(decoded).withColumn("texts", only_texts)
+    return records.selectExpr(
         "file_id", "row_no", f"inline({cells}) AS (variable, number_value, text_value)"
     )
 

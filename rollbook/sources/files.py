@@ -1,6 +1,6 @@
 """A single survey's data on storage, as a DataFrame with one column per variable."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A larger file does not travel in a cell; its task reads it from storage, chunk by chunk.
+MAX_CELL_BYTES = 256 << 20
 
 
 def load_survey(
@@ -28,12 +30,15 @@ def load_survey(
     columns: Sequence[str] | None = None,
     encoding: str = "utf-8",
     multiline: bool = True,
+    if_present: Collection[str] | None = None,
 ) -> DataFrame:
     """Open a file, or a folder of like files, with column names trimmed and in lower case.
 
     CSV and Parquet go through Spark's own readers. CSV cells stay text, with markers for no answer
     as null; pass ``multiline=False`` to let Spark split large files that have no quoted line
     breaks. Stata and SPSS files give raw codes, and are read in parallel by file.
+
+    Only ``columns`` are read, all of which must be there, or those of ``if_present`` that are.
     """
     file_format = _checked_format(spark, path, file_format)
     if file_format == "csv":
@@ -42,23 +47,23 @@ def load_survey(
         stored = spark.read.parquet(literal_glob(path))
         survey = stored.toDF(*normal_names(stored.columns))
     else:
-        survey = _read_labelled(spark, path, file_format, columns)
+        survey = _read_labelled(spark, path, file_format, columns or if_present)
+    if if_present is not None:
+        columns = [name for name in normal_names(list(if_present)) if name in survey.columns]
     return survey if columns is None else survey.select(*map(quoted, normal_names(list(columns))))
 
 
 def as_archive(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """The files at a path as an archive table, to land them or to build their codebook."""
     file_format = _checked_format(spark, path, file_format)
-    return (
-        spark.read.format("binaryFile")
-        .load(literal_glob(path))
-        .selectExpr(
-            "xxhash64(path) AS file_id",
-            "path AS file_path",
-            f"'{file_format}' AS file_format",
-            "content",
-        )
-    )
+    files = spark.read.format("binaryFile").load(literal_glob(path))
+    described = [
+        "xxhash64(path) AS file_id", "path AS file_path", f"'{file_format}' AS file_format"
+    ]
+    small = files.where(f"length <= {MAX_CELL_BYTES}").selectExpr(*described, "content")
+    large = files.where(f"length > {MAX_CELL_BYTES}")
+    located = large.selectExpr(*described, "_metadata.file_path AS location")
+    return small.unionByName(located, allowMissingColumns=True)
 
 
 def _checked_format(spark: SparkSession, path: str, file_format: str) -> str:
@@ -101,7 +106,7 @@ def _from_windows_1252(name: str) -> Column:
 
 
 def _read_labelled(
-    spark: SparkSession, path: str, file_format: str, columns: Sequence[str] | None
+    spark: SparkSession, path: str, file_format: str, columns: Collection[str] | None
 ) -> DataFrame:
     files = as_archive(spark, path, file_format)
     decoded = written(archive.decode_files(files, columns, [file_format]), "decoded")

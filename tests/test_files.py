@@ -8,12 +8,13 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.plans.landing import land_files
 from rollbook.queries import files as jobs
 from rollbook.sources import archive, decoders
-from rollbook.sources.files import load_survey
+from rollbook.sources.files import as_archive, load_survey
 from rollbook.sources.history import read_history
 from tests import brute_force
 from tests.builders import files_of, parquet_bytes, stata_bytes, stored_rows
@@ -43,6 +44,10 @@ def typed(cells):
         yield (*key, float(value), None) if is_number else (*key, None, value)
 
 
+def first_column(decoded):
+    return [cell for _, (cells,) in decoded.chunks([0]) for cell in cells.to_pylist()]
+
+
 def stored_codebook(stored):
     for file, file_format, _, columns in stored:
         labels, codes = {}, {}
@@ -167,20 +172,61 @@ def test_parquet_types_become_numbers_or_text(spark):
     ]
 
 
+def test_parquet_columns_that_are_not_asked_for_are_not_decoded(spark):
+    content = bytearray(parquet_bytes({"age": [7], "other": ["text"]}))
+    # The pages of the second column are deliberately corrupted for this test.
+    pages = pq.ParquetFile(io.BytesIO(content)).metadata.row_group(0).column(1)
+    start, size = pages.dictionary_page_offset, pages.total_compressed_size
+    content[start : start + size] = b"\xff" * size
+    files = files_of(spark, {"content": bytes(content), "file_format": "parquet"})
+    assert rows_of(
+        archive.cells_of(archive.decode_files(files, ["age"]))
+    ) == [(1, 1, "age", 7, None)]
+    assert rows_of(archive.decode_files(files), "status") == [("unreadable",)]
+
+
+def test_long_integers_land_with_all_their_digits(spark):
+    ids = [10**17 + 1, 10**17 + 2]
+    files = files_of(spark, {"content": parquet_bytes({"id": ids}), "file_format": "parquet"})
+    decoded = archive.decode_files(files)
+    assert rows_of(archive.records_of(decoded), "texts.id") == [(str(number),) for number in ids]
+    assert rows_of(archive.cells_of(decoded), "number_value", "text_value") == [(1e17, None)] * 2
+
+
+def test_a_large_stata_file_is_read_from_storage_in_chunks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.files.MAX_CELL_BYTES", 1000)
+    monkeypatch.setattr(archive, "_MAX_HELD_BYTES", 1000)
+    monkeypatch.setattr(decoders, "CELLS_PER_CHUNK", 297)
+    content = stata_bytes({"n": range(1000), "name": ["é", "b"] * 500}, version=114)
+    assert [
+        size for size, _ in decoders.decode_stata(io.BytesIO(content), None).chunks([0])
+    ] == [100] * 10
+    path = tmp_path / "all persons.dta"
+    path.write_bytes(content)
+    assert rows_of(as_archive(spark, str(path), "dta"), "content") == [(None,)]
+    assert sorted(
+        load_survey(spark, str(path), "dta").collect()
+    ) == list(enumerate(["é", "b"] * 500))
+
+    path.write_bytes(content[:-50])
+    decoded = archive.decode_files(as_archive(spark, str(path), "dta"))
+    assert rows_of(decoded, "table") == [("quarantine",)]
+
+
 def test_stata_text_is_utf8_or_else_latin1_in_any_release():
     misdeclared = "é".encode().decode("latin-1")
     old = stata_bytes({"t": ["é ", misdeclared, ""]}, version=114, variable_labels={"t": "École"})
-    decoded = decoders.decode_stata(old, None)
-    assert decoded.table["t"].to_pylist() == ["é ", "é", None]
+    decoded = decoders.decode_stata(io.BytesIO(old), None)
+    assert first_column(decoded) == ["é ", "é", None]
     assert decoded.labels == {"t": "École"}
     new = stata_bytes({"t": ["caf#"]}, version=118).replace(b"caf#", b"caf\xe9")
-    assert decoders.decode_stata(new, None).table["t"].to_pylist() == ["café"]
+    assert first_column(decoders.decode_stata(io.BytesIO(new), None)) == ["café"]
 
 
 def test_stata_value_labels_follow_their_set_not_the_variable_name():
     content = stata_bytes({"yesno": [1]}, version=118, value_labels={"yesno": {1: "Yes"}})
     renamed = content.replace(b"yesno", b"reads", 1)
-    assert decoders.decode_stata(renamed, None).value_labels == {"reads": {1: "Yes"}}
+    assert decoders.decode_stata(io.BytesIO(renamed), None).value_labels == {"reads": {1: "Yes"}}
 
 
 def test_spss_files_go_through_the_optional_reader(monkeypatch):
@@ -191,12 +237,12 @@ def test_spss_files_go_through_the_optional_reader(monkeypatch):
     )
     reader = SimpleNamespace(read_sav=lambda *_, **__: (pd.DataFrame({"Sex": [1.0]}), meta))
     monkeypatch.setitem(sys.modules, "pyreadstat", reader)
-    decoded = decoders.decode_spss(b"$FL2", None)
-    assert decoded.table.to_pydict() == {"Sex": [1.0]}
+    decoded = decoders.decode_spss(io.BytesIO(b"$FL2"), None)
+    assert (decoded.schema.names, first_column(decoded)) == (["Sex"], [1.0])
     assert (decoded.labels, decoded.value_labels) == ({"Sex": "Sex of member"}, {"Sex": {1: "Man"}})
     monkeypatch.setitem(sys.modules, "pyreadstat", None)
     with pytest.raises(ValueError, match="needs pyreadstat"):
-        decoders.decode_spss(b"$FL2", None)
+        decoders.decode_spss(io.BytesIO(b"$FL2"), None)
 
 
 def test_files_that_only_claim_to_be_spss_are_quarantined(spark, data_dir, stored):
