@@ -116,15 +116,28 @@ def harmonize_landed(
     catalog has the ``file_id`` of its data.
     """
     wanted = [concept for concept in CONCEPTS if concept.name in concepts]
-    names = [f"{variable_name(concept.field)} AS {concept.field}" for concept in wanted]
-    bindings = catalog.surveys.selectExpr("file_id", *catalog.keys, *_code_fields(wanted), *names)
+    return _canonical(*_bind_landed(records, catalog, wanted), wanted, catalog.keys)
+
+
+def landed_codes(records: DataFrame, catalog: Catalog, concepts: Sequence[Concept]) -> DataFrame:
+    """Each landed record's parsed but uninterpreted cells, in columns named like their fields."""
+    bound, cells = _bind_landed(records, catalog, concepts)
+    raw = bound.selectExpr(*catalog.keys, *(f"{cell} AS {name}" for name, cell in cells.items()))
+    return raw.select(*catalog.keys, *(_read(c, cells).alias(c.field) for c in concepts))
+
+
+def _bind_landed(
+    records: DataFrame, catalog: Catalog, concepts: Sequence[Concept]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Landed records joined to their surveys, and the SQL for each concept's raw cells."""
+    names = [f"{variable_name(concept.field)} AS {concept.field}" for concept in concepts]
+    bindings = catalog.surveys.selectExpr("file_id", *catalog.keys, *_code_fields(concepts), *names)
     cells = {
         f"{concept.name}_{kind}": f"try_element_at({kind}s, {concept.field})"
-        for concept in wanted
+        for concept in concepts
         for kind in ("text", "number")
     }
-    bound = records.join(catalog.lookup(bindings), "file_id")
-    return _canonical(bound, cells, wanted, catalog.keys)
+    return records.join(catalog.lookup(bindings), "file_id"), cells
 
 
 def raw_cells(records: DataFrame, catalog: Catalog, concepts: Sequence[Concept]) -> DataFrame:
@@ -185,7 +198,7 @@ def _canonical(
         used = [f"{concept.name}_{kind}" for concept in step for kind in ("text", "number")]
         read = rows.withColumns({concept.name: _read(concept, cells) for concept in step})
         rows = parsing.evaluated_once(read.drop(*used))
-    values = {concept.name: _interpret(concept) for concept in concepts}
+    values = {concept.name: interpret(concept, concept.name) for concept in concepts}
     return rows.withColumns(values).select(*keep, *values).withColumnRenamed("sex", "sex_code")
 
 
@@ -198,12 +211,13 @@ def _read(concept: Concept, cells: Collection[str]) -> Column:
             from_number, from_text = F.col, parsing.decimal_number
         case _:
             from_number, from_text = parsing.whole, parsing.whole_number
-    readers = {f"{concept.name}_number": from_number, f"{concept.name}_text": from_text}
+    # A long integer has both cells, and only its text is exact.
+    readers = {f"{concept.name}_text": from_text, f"{concept.name}_number": from_number}
     return F.coalesce(*(read(cell) for cell, read in readers.items() if cell in cells))
 
 
-def _interpret(concept: Concept) -> Column:
-    name = concept.name
+def interpret(concept: Concept, name: str) -> Column:
+    """The canonical value of the parsed cell in a column, beside its survey's codes."""
     match concept.kind:
         case "text":
             return parsing.code_from_text(name)

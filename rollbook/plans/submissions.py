@@ -1,53 +1,110 @@
 """Submissions from country teams: a control file with the data files it names, run end to end."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators import quality, validation
-from rollbook.operators.catalog import Catalog
+from rollbook.operators.catalog import Catalog, variable_name
 from rollbook.operators.estimation import estimate_indicators, inputs_for
 from rollbook.operators.harmonize import harmonize_landed, unbound_fields
 from rollbook.plans.intake import NO_VARIABLE
 from rollbook.plans.landing import land_files
-from rollbook.sinks.partitions import replace_together
+from rollbook.sinks.batches import BatchedTables
 from rollbook.sources import archive
+from rollbook.vocabulary import CONCEPTS
 from rollbook.workspace import new_folder, written
 
 _FILE = ["submission_id", "file_path"]
+_RECORD = ["submission_id", "row_no"]
 
 
-def process_submissions(controls: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
-    """Validate submissions, compute the accepted ones' indicators, write all and return them.
+@dataclass(frozen=True)
+class Submissions:
+    """Submissions whose control files have been checked and whose data files have been landed.
+
+    ``checked`` has every control record, ``surveys`` those of accepted files with their status, and
+    ``ready`` the surveys among them that can be computed from ``landed``.
+    """
+
+    checked: DataFrame
+    surveys: DataFrame
+    ready: Catalog
+    landed: DataFrame
+
+    @classmethod
+    def receive(
+        cls, controls: DataFrame, files: DataFrame, concepts: Sequence[str]
+    ) -> "Submissions":
+        """Validate first, then land only what accepted surveys map to ``concepts``."""
+        checked = written(validation.check_records(controls), "control")
+        accepted = validation.accepted_surveys(checked)
+        names = ", ".join(variable_name(c.field) for c in CONCEPTS if c.name in concepts)
+        mapped = accepted.surveys.selectExpr(*_FILE, f"explode(array({names})) AS variable")
+        wanted = mapped.groupBy(*_FILE).agg(F.collect_set("variable").alias("wanted"))
+        landed = land_files(files, new_folder(files.sparkSession, "submitted"), wanted)
+        surveys = written(_with_status(accepted, archive.manifest_of(landed)), "surveys")
+        ready = Catalog(surveys.where("status = 'done'"), accepted.keys).measured()
+        return cls(checked, surveys, ready, landed)
 
-    Each submission's folder is replaced whole. It holds these tables, in order of survey, which
-    ``partitions.read_one_of`` reads:
+    def estimates(self) -> DataFrame:
+        """The requested indicators of the surveys that are ready."""
+        persons = harmonize_landed(archive.records_of(self.landed), self.ready, inputs_for())
+        return estimate_indicators(persons, self.ready)
+
+    def statuses(self, estimates: DataFrame) -> DataFrame:
+        """The outcome of every control record, with the fields at fault and a reason to pass on."""
+        counts = estimates.groupBy(*self.ready.keys).agg(F.count("*").alias("n_estimates"))
+        outcomes = self.surveys.join(counts, list(self.ready.keys), "left").select(
+            *_RECORD, "status", "reason", "missing_fields", "n_persons", "n_estimates"
+        )
+        records = self.checked.selectExpr(*_RECORD, "survey_id", "ragged", "findings")
+        return records.join(outcomes, _RECORD, "left").selectExpr(
+            *_RECORD,
+            "if(ragged, NULL, survey_id) AS survey_id",
+            "if(size(findings) > 0, 'invalid', coalesce(status, 'rejected')) AS status",
+            """sort_array(if(status = 'missing_variable', split(missing_fields, ', '),
+                             array_distinct(findings.field))) AS failed_fields""",
+            "n_persons",
+            "if(status = 'done', coalesce(n_estimates, 0), NULL) AS n_estimates",
+            """CASE WHEN size(findings) > 0 THEN array_join(findings.message, ' ')
+                    WHEN status IS NULL THEN 'another row of the control file is invalid'
+                    ELSE reason END AS reason""",
+        )
+
+
+def submission_results(spark: SparkSession, output_dir: str) -> BatchedTables:
+    """The tables that ``process_submissions`` writes.
 
     * ``submissions``: whether the control file was accepted, and ``findings``: why not;
-    * ``surveys``: the status of each accepted survey, with the reason for a failure;
+    * ``surveys``: the status of each survey, with the reason for a failure;
     * ``estimates``, and the ``flags`` of the checks that need no history.
     """
-    checked = written(validation.check_records(controls), "control")
-    accepted = validation.accepted_surveys(checked)
+    return BatchedTables(spark, output_dir, "submission_id")
 
-    named = files.join(accepted.surveys.select(*_FILE), _FILE, "semi")
-    landed = land_files(named, new_folder(files.sparkSession, "submitted"))
-    surveys = written(_with_status(accepted, archive.manifest_of(landed)), "surveys")
 
-    ready = Catalog(surveys.where("status = 'done'"), accepted.keys).measured()
-    persons = harmonize_landed(archive.records_of(landed), ready, inputs_for())
-    estimates = written(estimate_indicators(persons, ready), "estimates")
+def process_submissions(controls: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
+    """Validate submissions, compute the accepted ones' indicators, write all and return them.
+
+    The results are one batch of ``submission_results``, and replace those submissions' earlier
+    ones.
+    """
+    received = Submissions.receive(controls, files, inputs_for())
+    estimates = written(received.estimates(), "estimates")
 
-    findings = validation.findings_of(checked)
+    findings = validation.findings_of(received.checked)
     rejected = findings.select("submission_id", F.lit(False).alias("accepted")).distinct()
     verdicts = controls.select("submission_id").join(rejected, "submission_id", "left").fillna(True)
     tables = {
         "submissions": verdicts,
         "findings": findings,
-        "surveys": surveys.select(*accepted.keys, "status", "reason", "n_persons"),
+        "surveys": received.statuses(estimates),
         "estimates": estimates,
         "flags": quality.run_checks(estimates),
     }
-    replace_together(tables, output_dir, "submission_id", order=["survey_id"])
+    submission_results(files.sparkSession, output_dir).append(controls, tables)
     return estimates
 
 
@@ -67,7 +124,7 @@ def _with_status(accepted: Catalog, manifest: DataFrame) -> DataFrame:
         "variables.name AS variables",
     )
     outcome = f"""CASE
-        WHEN file_id IS NULL THEN array('no_file', 'no file was sent as ' || file_path)
+        WHEN file_id IS NULL THEN array('missing', 'no file was sent as ' || file_path)
         WHEN file_status != 'loaded' THEN array(file_status, file_problem)
         WHEN missing_fields != '' THEN array('missing_variable', '{NO_VARIABLE}' || missing_fields)
         ELSE array('done', NULL) END"""
@@ -75,5 +132,5 @@ def _with_status(accepted: Catalog, manifest: DataFrame) -> DataFrame:
         accepted.surveys.join(data, _FILE, "left")
         .withColumn("missing_fields", unbound_fields("variables"))
         .withColumns({"status": F.expr(outcome)[0], "reason": F.expr(outcome)[1]})
-        .drop("notes", "variables", "file_status", "file_problem", "missing_fields")
+        .drop("notes", "variables", "file_status", "file_problem")
     )

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.code_review import CODED_CONCEPTS, review_codes
+from rollbook.operators.estimation import inputs_for
 from rollbook.operators.preparation import HOUSEHOLD_SURVEY
 from rollbook.plans import current_estimates, republish, survey_run
 from rollbook.plans.household_surveys import run_household_surveys
 from rollbook.plans.intake import LandedTables
-from rollbook.plans.submissions import process_submissions
+from rollbook.plans.submissions import Submissions, process_submissions
 from rollbook.queries.inputs import PILOT_COUNTRIES, open_archive, open_catalog
 from rollbook.sinks.output_folder import OutputFolder
 from rollbook.sources.tables import read_table
@@ -62,11 +64,25 @@ def rerun_selected_surveys(
 
 def run_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The indicators of all valid submissions, computed from the data files sent with them."""
-    return process_submissions(
-        read_table(spark, data_dir, "control_files"),
-        read_table(spark, data_dir, "survey_files"),
-        output_dir or new_folder(spark, "submissions"),
-    )
+    folder = output_dir or new_folder(spark, "submissions")
+    return process_submissions(*_submitted(spark, data_dir), folder)
+
+
+def submission_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every submitted survey, with the reason if it was rejected or failed."""
+    received = Submissions.receive(*_submitted(spark, data_dir), inputs_for())
+    return received.statuses(received.estimates())
+
+
+def code_mapping_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code in the submitted surveys' coded variables, and what it is taken to mean."""
+    concepts = [concept.name for concept in CODED_CONCEPTS]
+    received = Submissions.receive(*_submitted(spark, data_dir), concepts)
+    return review_codes(received.landed, received.ready)
+
+
+def _submitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "control_files"), read_table(spark, data_dir, "survey_files")
 
 
 def ghs_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.errors import PySparkException
 from rollbook.operators.preparation import Microdata
 from rollbook.plans.current_estimates import merge_runs, open_current_estimates
 from rollbook.plans.household_surveys import run_household_surveys
-from rollbook.plans.submissions import process_submissions
-from rollbook.queries.runs import run_submissions
+from rollbook.plans.submissions import process_submissions, submission_results
+from rollbook.queries.runs import code_mapping_review, run_submissions, submission_status
 from rollbook.sinks.partitions import read_one_of
 from tests import brute_force
 from tests.builders import (
@@ -41,12 +41,72 @@ def test_submissions_match_brute_force(spark, data_dir):
     assert_same_rows(rows_of(run_submissions(spark, data_dir)), expected, step=1e-4)
 
 
+def test_statuses_match_brute_force(spark, data_dir):
+    files = {(f["submission_id"], f["file_path"]): f for f in stored_rows(data_dir, "survey_files")}
+
+    def outcome(submission, entry):
+        file = files.get((submission, entry["file_path"]))
+        _, status, columns = brute_force.survey_file(file) if file else (None, "missing", None)
+        if status != "loaded":
+            return status, [], None, None
+        size = len(next(iter(columns.values())))
+        unbound = sorted(
+            f for f in brute_force.REQUIRED_VARIABLES if entry[f].lower() not in columns
+        )
+        if unbound:
+            return "missing_variable", unbound, size, None
+        return "done", [], size, len(brute_force.indicators(entry, columns))
+
+    expected = []
+    for control in stored_rows(data_dir, "control_files"):
+        surveys, findings = brute_force.control_file(control["content"])
+        submission, entries = control["submission_id"], {s["row_no"]: s for s in surveys}
+        for row_no in {*entries, *(finding[0] for finding in findings)}:
+            faulty = sorted(field for number, field, _ in findings if number == row_no)
+            entry = entries.get(row_no, {"survey_id": None})
+            refusal = ("invalid" if faulty else "rejected", faulty, None, None)
+            result = refusal if findings else outcome(submission, entry)
+            expected.append((submission, row_no, entry["survey_id"], *result, result[0] != "done"))
+    found = submission_status(spark, data_dir).collect()
+    assert_same_rows(((*row[:-1], bool(row.reason)) for row in found), expected)
+
+
+def test_codes_are_shown_with_label_meaning_and_frequency(spark, tmp_path):
+    labelled = {"wgt": [1] * 4, "age": [8] * 4, "Sex": [0, 1, 1, None], "attend": [1, 8, 1, 1.5]}
+    stata = stata_bytes(labelled, value_labels={"Sex": {0: "a=b", 10: "unused"}})
+    text = b"wgt,age,sex,attend,wealth\n1,8,01,x,6\n1,8, 1.0,NA,5\n1,8,2,,\n1,8,0,,\n"
+    files = files_of(
+        spark,
+        {"file_path": "dta", "content": stata, "file_format": "dta"},
+        {"file_path": "csv", "content": text},
+        {"file_path": "cut", "content": stata[:-9], "file_format": "dta"},
+    )
+    files.write.parquet(f"{tmp_path}/survey_files.parquet")
+    control = csv_text(
+        [survey(name, file_path=name, sex_var=" SEX") for name in ("dta", "csv", "cut")]
+    )
+    controls_of(spark, control).write.parquet(f"{tmp_path}/control_files.parquet")
+    assert rows_of(code_mapping_review(spark, str(tmp_path)).drop("submission_id")) == [
+        ("TST_2023_csv", "sex_var", "sex", 0, None, 0, 1, 0.25),
+        ("TST_2023_csv", "sex_var", "sex", 1, None, 1, 2, 0.5),
+        ("TST_2023_csv", "sex_var", "sex", 2, None, 2, 1, 0.25),
+        ("TST_2023_csv", "wealth_quintile_var", "wealth", 5, None, 5, 1, 0.25),
+        ("TST_2023_csv", "wealth_quintile_var", "wealth", 6, None, None, 1, 0.25),
+        ("TST_2023_dta", "school_attendance_var", "attend", 1, None, 1, 2, 0.5),
+        ("TST_2023_dta", "school_attendance_var", "attend", 8, None, 0, 1, 0.25),
+        ("TST_2023_dta", "sex_var", "sex", 0, "a=b", 1, 1, 0.25),
+        ("TST_2023_dta", "sex_var", "sex", 1, None, 2, 2, 0.5),
+    ]
+
+
 def test_a_submission_is_reported_in_full_and_replaced_whole(spark, tmp_path):
     def entry(name):
         return survey(name, file_path=name)
 
     def written(table, *columns):
-        return rows_of(read_one_of(spark, str(tmp_path), table), "submission_id", *columns)
+        return rows_of(
+            submission_results(spark, str(tmp_path)).read(table), "submission_id", *columns
+        )
 
     columns = {"wgt": [2.5] * 10, "age": [8] * 10, "sex": [2] * 10, "attend": [0, 1] * 5}
     columns["ethnic"] = [3.0] * 10
@@ -71,7 +131,7 @@ def test_a_submission_is_reported_in_full_and_replaced_whole(spark, tmp_path):
     ]
     assert written("estimates", *estimates.columns[1:]) == rows_of(estimates)
     assert [status for _, _, status in written("surveys", "survey_id", "status")] == [
-        *("unreadable", "done", "done", "done", "missing_variable", "no_file", "done")
+        *("unreadable", "done", "done", "done", "missing_variable", "missing", "done")
     ]
     assert written("flags", "flag_code") == [(1, "SMALL_N")] * 9
 
@@ -79,6 +139,7 @@ def test_a_submission_is_reported_in_full_and_replaced_whole(spark, tmp_path):
     assert written("submissions", "accepted") == [(1, False), (2, True)]
     assert written("findings", "field") == [(1, "sex_var")]
     assert (written("estimates"), written("flags")) == ([(2,), (2,)], [])
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_household_surveys_go_on_without_wealth_and_report_failures(spark, tmp_path):
