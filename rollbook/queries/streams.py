@@ -20,7 +20,7 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     records, folder = Replay(answers, "received_at"), new_folder(spark, "live-estimates")
     job = indicators.keep_estimates_current(records.stream, open_catalog(spark, data_dir), folder)
     backfill(spark, job, records)
-    return indicators.live_estimates(spark, folder).read()
+    return indicators.live_estimates(spark, folder)
 
 
 def stream_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,31 +7,52 @@ from pyspark.sql import functions as F
 
 from rollbook.filesystem import FileSystem, literal_glob
 from rollbook.sinks.partitions import replace_partitions
-from rollbook.sources.tables import empty_table
+from rollbook.sinks.snapshots import SnapshotTable
 from rollbook.vocabulary import column_names
 
 
 class ChangeLog:
     """The changed rows of each batch in a folder of their own; a key's last row counts.
 
-    Writing costs only as much as the batch changed, and a repeated batch replaces itself.
+    A repeated batch replaces itself. After every ``max_batches`` the current rows are saved as a
+    snapshot, so a read never takes in more than the snapshot and that many batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_batches: int = 16,
+    ):
         self._spark, self._path, self._schema, self._keys = spark, path, schema, keys
+        self._max_batches = max_batches
+        # A snapshot's version is the id of the first batch that it lacks.
+        self._snapshot = SnapshotTable(spark, f"{path}/snapshots", schema)
 
     def record(self, changed: DataFrame, batch_id: int) -> None:
         """Log the rows that a streaming aggregation emitted in update mode."""
-        replace_partitions(changed.withColumn("batch_id", F.lit(batch_id)), self._path, "batch_id")
+        rows = changed.withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(rows, f"{self._path}/changes", "batch_id")
+        if batch_id + 1 - self._snapshot.version() >= self._max_batches:
+            self._snapshot.replace(self.read(), batch_id + 1)
+
+    def changes(self, *batch_ids: int) -> DataFrame:
+        """The rows that some batches logged, with their ``batch_id``."""
+        root, store = f"{self._path}/changes", FileSystem(self._spark, self._path)
+        folders = filter(store.exists, (f"{root}/batch_id={number}" for number in batch_ids))
+        batch_id = "bigint(substring_index(split_part(_metadata.file_path, '/', -2), '=', -1))"
+        rows = self._spark.read.schema(self._schema).parquet(*map(literal_glob, folders))
+        return rows.withColumn("batch_id", F.expr(batch_id))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        if not FileSystem(self._spark, self._path).exists(self._path):
-            return empty_table(self._spark, self._schema)
+        first = self._snapshot.version()
         values = [name for name in column_names(self._schema) if name not in self._keys]
         return (
-            self._spark.read.schema(f"{self._schema}, batch_id bigint")
-            .parquet(literal_glob(self._path))
+            self.changes(*range(first, first + self._max_batches))
+            .union(self._snapshot.read().withColumn("batch_id", F.lit(-1)))
             .groupBy(*self._keys)
             .agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
         )

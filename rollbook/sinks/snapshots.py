@@ -31,9 +31,13 @@ class SnapshotTable:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(literal_glob(versions[max(versions)]))
 
-    def replace(self, rows: DataFrame) -> None:
+    def version(self) -> int:
+        """The number of the current version; 0 before the first."""
+        return max(self._versions(), default=0)
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make these rows the current version. They may be derived from ``read``."""
-        number = max(self._versions(), default=0) + 1
+        number = number or self.version() + 1
         folder = f"{self._path}/v{number:08d}-{uuid4().hex[:8]}"
         rows.write.parquet(folder)
         self._store.write_text(f"{folder}/{_MARKER}", "")

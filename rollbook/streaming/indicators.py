@@ -3,29 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rollbook.filesystem import FileSystem, literal_glob
 from rollbook.operators.catalog import Catalog
-from rollbook.operators.estimation import estimates_from_tally, inputs_for, tally_persons
+from rollbook.operators.estimation import (
+    STANDARD_DIMENSIONS,
+    estimates_from_tally,
+    inputs_for,
+    tally_persons,
+)
 from rollbook.operators.harmonize import harmonize_as_coded
-from rollbook.sinks.snapshots import SnapshotTable
+from rollbook.sinks.change_log import ChangeLog
+from rollbook.sinks.partitions import read_one_of, replace_together
+from rollbook.sources.tables import empty_table
 from rollbook.vocabulary import ESTIMATE_SCHEMA
 
 
-def live_estimates(spark: SparkSession, folder: str) -> SnapshotTable:
-    """The table that ``keep_estimates_current`` maintains."""
-    return SnapshotTable(spark, f"{folder}/estimates", ESTIMATE_SCHEMA)
+def live_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that ``keep_estimates_current`` maintains, with a folder per survey."""
+    path = f"{folder}/estimates"
+    if not FileSystem(spark, path).matches(f"{literal_glob(path)}/survey_id=*"):
+        return empty_table(spark, ESTIMATE_SCHEMA)
+    return read_one_of(spark, path, "estimates")
 
 
 def keep_estimates_current(records: DataFrame, catalog: Catalog, folder: str) -> DataStreamWriter:
-    """A job that republishes all estimates after each batch of raw person records.
+    """A job that, after each batch of raw person records, republishes the surveys it touched.
 
     Its state is the batch job's tally, which grows with the number of subgroups and not with the
-    number of persons. Sex codes and size limits are applied to the tally afresh every time, so a
-    late record can relabel or withdraw earlier cells.
+    number of persons; only changed rows leave it. Sex codes and size limits are applied afresh to a
+    touched survey's whole tally, so a late record can relabel or withdraw earlier cells.
     """
-    table = live_estimates(records.sparkSession, folder)
     tally = tally_persons(harmonize_as_coded(records, catalog, inputs_for()), catalog)
+    schema = ", ".join(map(" ".join, tally.dtypes))
+    keys = ["survey_id", "cohort", *STANDARD_DIMENSIONS]
+    log = ChangeLog(records.sparkSession, f"{folder}/tally", schema, keys)
+
+    def republish(changed: DataFrame, batch_id: int) -> None:
+        log.record(changed, batch_id)
+        touched = Catalog(
+            catalog.surveys.join(log.changes(batch_id), "survey_id", "semi")
+        ).measured()
+        tables = {
+            "surveys": touched.surveys.select("survey_id"),
+            "estimates": estimates_from_tally(touched.prune(log.read()), touched),
+        }
+        replace_together(tables, f"{folder}/estimates", "survey_id")
+
     return (
-        tally.writeStream.outputMode("complete")
+        tally.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/progress")
-        .foreachBatch(lambda so_far, _: table.replace(estimates_from_tally(so_far, catalog)))
+        .foreachBatch(republish)
     )

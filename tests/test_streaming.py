@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.queries.streams import stream_file_landing
 from rollbook.session import overridden
-from rollbook.sinks.snapshots import SnapshotTable
+from rollbook.sinks.change_log import ChangeLog
 from rollbook.sources import archive
 from rollbook.sources.tables import SCHEMAS
 from rollbook.streaming import alerts, fieldwork, file_landing, households, indicators
@@ -25,6 +25,7 @@ from tests.builders import (
     household,
     people,
     stored_rows,
+    survey,
 )
 from tests.comparison import assert_same_rows, rows_of
 
@@ -45,25 +46,47 @@ def test_a_late_sex_code_relabels_earlier_records_even_across_a_crash(spark, tmp
 
     def step():
         catch_up(spark, indicators.keep_estimates_current(inbox.stream, catalog_of(spark), folder))
-        return dict(rows_of(indicators.live_estimates(spark, folder).read(), *figures))
+        return dict(rows_of(indicators.live_estimates(spark, folder), *figures))
 
     figures = ("group_value", "n_unweighted")
     inbox.deliver(people(5, sex=0) + people(6, sex=1))
     assert step() == {"total": 11, "male": 5, "female": 6}
 
     inbox.deliver(people(1, sex=0) + people(1, sex=9, age=70))
-    replace = SnapshotTable.replace
+    replace = indicators.replace_together
 
-    def crash_after_writing(table, rows):
-        replace(table, rows)
+    def crash_after_writing(*arguments):
+        replace(*arguments)
         raise RuntimeError("stopped before the batch was committed")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(SnapshotTable, "replace", crash_after_writing)
+        patch.setattr(indicators, "replace_together", crash_after_writing)
         step()
     assert step() == {"total": 12, "0": 6, "male": 6}
 
 
+def test_a_batch_rewrites_only_the_surveys_it_touches(spark, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, "persons"), str(tmp_path)
+    catalog, files = catalog_of(spark, survey("A"), survey("B")), []
+    for rows in (people(10) + people(10, "TST_2023_B"), people(1)):
+        inbox.deliver(rows)
+        catch_up(spark, indicators.keep_estimates_current(inbox.stream, catalog, folder))
+        files.append(set(tmp_path.glob("estimates/*/part-*")))
+    assert {path.parent.name for path in files[0] & files[1]} == {"survey_id=TST_2023_B"}
+    totals = indicators.live_estimates(spark, folder).where("group_name = 'total'")
+    assert rows_of(totals, "survey_id", "n_unweighted") == [(SURVEY, 11), ("TST_2023_B", 10)]
+
+
+def test_reading_a_change_log_does_not_grow_with_its_batches(spark, tmp_path):
+    schema = "key int, value int"
+    log = ChangeLog(spark, str(tmp_path), schema, ["key"], max_batches=2)
+    assert log.read().isEmpty()
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        log.record(frame(spark, schema, [{"key": batch_id % 3, "value": batch_id}]), batch_id)
+    assert rows_of(log.read()) == [(0, 3), (1, 4), (2, 2)]
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 2
+
+
 def test_copies_count_as_resent_whichever_batch_they_come_in(spark, tmp_path):
     inbox, folder = Inbox(spark, tmp_path, "persons"), str(tmp_path)
     week = timedelta(days=7)
