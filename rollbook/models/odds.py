@@ -25,7 +25,8 @@ _MAX_NEWTON_STEPS = 200
 def ridge_logistic(terms: np.ndarray, weight: np.ndarray, hits: np.ndarray) -> np.ndarray:
     """Coefficients for grouped outcomes, with a unit ridge penalty on all but the first.
 
-    Newton steps are halved until the loss falls, so that the search converges from zero.
+    Newton steps are halved until the loss falls, so that the search converges from zero. If it
+    still has not, the coefficients are NaN, and the odds ratios come out null.
     """
     penalty = np.diag([0.0] + [1.0] * (terms.shape[1] - 1))
 
@@ -45,7 +46,7 @@ def ridge_logistic(terms: np.ndarray, weight: np.ndarray, hits: np.ndarray) -> n
         coefficients -= step
         if np.abs(step).max() < 1e-12:
             break
-    return coefficients
+    return coefficients if np.abs(step).max() < 1e-6 else np.full_like(coefficients, np.nan)
 
 
 def odds_ratios(persons: DataFrame, min_each_outcome: int = 10) -> DataFrame:

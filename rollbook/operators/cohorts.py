@@ -76,7 +76,10 @@ def age_bands(catalog: Catalog) -> DataFrame:
 
 
 def school_age_population(persons: DataFrame, catalog: Catalog) -> DataFrame:
-    """``age_bands`` with the persons sampled in each band and the population they stand for."""
+    """``age_bands`` with the persons sampled in each band and the population they stand for.
+
+    Both are unknown, not 0, for a survey that has no harmonized person at all.
+    """
     by_age = persons.groupBy(*catalog.keys, "age").agg(
         F.expr("count(*) AS n"), F.expr("sum(greatest(weight, 0)) AS weight_sum")
     )
@@ -86,8 +89,8 @@ def school_age_population(persons: DataFrame, catalog: Catalog) -> DataFrame:
         .join(by_age, list(catalog.keys), "left")
         .groupBy(*catalog.keys, "level", "age_min", "age_max", "last_grade")
         .agg(
-            F.expr(f"sum(if({in_band}, n, 0)) AS n_persons"),
-            F.expr(f"sum(if({in_band}, weight_sum, 0)) AS population"),
+            F.expr(f"sum(if({in_band}, n, 0)) FILTER (WHERE n > 0) AS n_persons"),
+            F.expr(f"sum(if({in_band}, weight_sum, 0)) FILTER (WHERE n > 0) AS population"),
         )
     )
 

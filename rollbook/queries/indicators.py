@@ -46,8 +46,9 @@ def all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survey's school levels with their ages, last grade and school-age population."""
-    persons, catalog = open_persons(spark, data_dir, ["age", "weight"])
-    return cohorts.school_age_population(persons, catalog)
+    catalog = open_catalog(spark, data_dir)
+    intake = LandedTables.in_folder(spark, data_dir).intake(catalog, ["age", "weight"])
+    return cohorts.school_age_population(intake.persons, catalog)
 
 
 def age_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

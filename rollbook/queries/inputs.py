@@ -36,4 +36,5 @@ def open_persons_as_coded(
     """Persons ready to be tallied, with their catalog, cut down to one indicator if given."""
     catalog = open_catalog(spark, data_dir)
     catalog = catalog.only(indicator) if indicator else catalog
-    return harmonize_as_coded(read_table(spark, data_dir, "persons"), catalog, concepts), catalog
+    records = catalog.prune(read_table(spark, data_dir, "persons"))
+    return harmonize_as_coded(records, catalog, concepts), catalog

@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from rollbook.sources.tables import SCHEMAS
-
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -22,10 +20,9 @@ _DUCKDB_TYPES = {
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL with a data folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
+            connection.read_parquet(str(path)).create_view(path.stem)
     return connection.sql(sql)
 
 
