@@ -1,19 +1,25 @@
 """DataFrame steps that several corpus operators share."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import FileSystem
 from rollbook.session import overridden
-from rollbook.workspace import new_folder, shared_folder
+from rollbook.workspace import shared_folder
 
 KEY = "struct<high: long, low: long>"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 # Row groups stay small even where a single value has megabytes.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -21,23 +27,48 @@ _PARQUET_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
 }
+_SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder, and release the shuffle files that led to them."""
-    return _store(rows, new_folder(rows.sparkSession, purpose))
+    return _store(rows, _new_path(rows.sparkSession, purpose))
 
 
 @contextmanager
 def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stored`, for a table that nothing reads after the ``with`` block."""
-    shared = shared_folder(rows.sparkSession)
-    with FileSystem(rows.sparkSession, shared).staging_folder(shared) as folder:
+    with _scratch_folder(rows.sparkSession) as folder:
         yield _store(rows, f"{folder}/rows")
 
 
+def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step store what it returns, and delete the tables that it stored on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **settings) -> DataFrame:
+        path = _new_path(rows.sparkSession, step.__name__.strip("_"))
+        with _scratch_folder(rows.sparkSession) as folder:
+            outer = _SCRATCH_FOLDER.set(folder)
+            try:
+                return _store(step(rows, *arguments, **settings), path)
+            finally:
+                _SCRATCH_FOLDER.reset(outer)
+
+    return run
+
+
+def _scratch_folder(spark: SparkSession):
+    shared = shared_folder(spark)
+    return FileSystem(spark, shared).staging_folder(shared)
+
+
+def _new_path(spark: SparkSession, purpose: str) -> str:
+    return f"{_SCRATCH_FOLDER.get() or shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+    with overridden(rows.sparkSession, _SETTINGS):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

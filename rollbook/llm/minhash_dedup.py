@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import rebatched
 from rollbook.llm.components import connected_components
-from rollbook.llm.frames import KEY, boxed, document_key, stored, unboxed, utf8
+from rollbook.llm.frames import (
+    KEY,
+    boxed,
+    document_key,
+    stored,
+    stores_only_its_result,
+    unboxed,
+    utf8,
+)
 from rollbook.llm.hamming_join import ChunkLayout, HammingIndex
 from rollbook.llm.shingles import confirmed_pairs, similarity_margins, sketch
 
@@ -25,6 +33,7 @@ _SKETCHES = (
 _BATCH_BYTES = 1 << 19
 
 
+@stores_only_its_result
 def near_duplicate_components(
     docs: DataFrame, width: int = 5, percent: int = 75, layout: ChunkLayout = ChunkLayout()
 ) -> DataFrame:
@@ -76,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
     All columns stay as they are, and of repeated rows one stays.
     """
-    kept = stored(near_duplicate_components(docs, **settings).where("kept").select("key"), "kept")
+    kept = near_duplicate_components(docs, **settings).where("kept").select("key")
     return unboxed(_once_per_key(boxed(docs, key=document_key()).join(kept, "key", "left_semi")))
 
 
