@@ -34,7 +34,7 @@ def in_memory_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     ).toArrow().columns
     if not fits[0].as_py():
         return None
-    table = pa.table(columns, names=rows.columns).filter(is_row)
+    table = pa.table([column.filter(is_row).combine_chunks() for column in columns], rows.columns)
     return rows.sparkSession.createDataFrame(table, rows.schema)
 
 
