@@ -5,18 +5,28 @@ some shorter length. Equal windows have equal anchors, and neighbouring windows
 Anchors only decide where text goes: all windows of an anchor that occurs again are sent to one
 shard, whose suffix array and common prefixes show which of them are equal.
 
-Text around an anchor that is too frequent for one shard is reduced to its distinct excerpts and
-goes through the same steps with the whole window as anchor, which splits the crowd.
+The text around a frequent anchor, a *crowd*, is first reduced to its distinct excerpts. If those
+are still too much for one shard, they are split into shares. Each share then names its distinct
+windows, and those that occur in several shares are brought together in one more pass.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import eight_bytes, flat_bytes, offsets_of, ragged, run_starts, scramble
+from rollbook.llm.arrays import (
+    distinct,
+    eight_bytes,
+    flat_bytes,
+    offsets_of,
+    ragged,
+    run_starts,
+    scramble,
+)
 from rollbook.llm.frames import (
     KEY,
     boxed,
@@ -24,6 +34,7 @@ from rollbook.llm.frames import (
     fingerprint,
     hash_bucket,
     stored,
+    stores_only_its_result,
     unboxed,
     utf8,
 )
@@ -31,20 +42,31 @@ from rollbook.llm.suffix_array import common_prefixes, suffix_array
 
 # Windows of the text with this key that start from `start` to before `end`.
 _WINDOWS = f"key {KEY}, start int, end int"
+_RUNS = f"{_WINDOWS}, anchor long, recurs boolean"
 _STRETCH = 2048
+# With this many stretches expected in each of a window's homes, the odds of a lone one are 1e-26.
+_MIN_SHARE = 64
 _HASHED_AT_ONCE = 1 << 15
 
 
+class ShardLimits(NamedTuple):
+    """Bounds on what one task sorts. They change the work but not the result."""
+
+    shard_bytes: int = 1 << 18
+    # An anchor with more occurrences makes a crowd, of which a shard takes at most `share_bytes`.
+    crowd: int = 128
+    share_bytes: int = 1 << 20
+
+
 def remove_repeats(
-    docs: DataFrame, length: int = 200, crowd: int = 128, shard_bytes: int = 1 << 18
+    docs: DataFrame, length: int = 200, limits: ShardLimits = ShardLimits()
 ) -> DataFrame:
     """Find every byte of ``text`` that lies in a string of ``length`` bytes which occurs again.
 
     Adds ``spans``, the maximal runs of such bytes as UTF-8 offsets ``start`` and ``end``;
     ``kept_bytes``, all other bytes; and ``kept_text``, those without the remains of characters that
     a span cuts. Every occurrence goes, also within one document and where occurrences overlap.
-    Matches never cross documents. ``crowd``, the most occurrences of an anchor that one shard is
-    sent, and ``shard_bytes`` change the work but not the result.
+    Matches never cross documents.
 
     A null, empty or short text has no spans; for null, ``kept_bytes`` is empty and ``kept_text``
     null. Repeated rows repeat each other's text. Ids may be null or shared. Other columns are
@@ -57,9 +79,9 @@ def remove_repeats(
         F.lit(1).cast("long").alias("copies"),
         utf8("text").alias("text"),
     )
-    windows = _repeated_windows(texts, [length // 3 or 1, length], length, crowd, shard_bytes)
-    covered = F.struct("start", (F.col("end") + length - 1).alias("end"))
-    found = stored(windows.groupBy("key").agg(_in_order(covered).alias("covered")), "repeats")
+    windows = _repeated_windows(texts, length, limits)
+    covered = F.transform("ranges", lambda found: found.withField("end", found["end"] + length - 1))
+    found = windows.select("key", covered.alias("covered"))
 
     text, is_touched = F.col("row.text"), F.col("covered").isNotNull()
     rows = boxed(docs, key=document_key()).join(found, "key", "left")
@@ -76,78 +98,107 @@ def remove_repeats(
     )
 
 
-def _repeated_windows(
-    texts: DataFrame, anchor_lengths: Sequence[int], length: int, crowd: int, shard_bytes: int
-) -> DataFrame:
-    """The windows that occur more than once, where each text stands for its ``copies``."""
-    if anchor_lengths:
-        excerpts = stored(_excerpts(texts, anchor_lengths[0], length, crowd), "excerpts")
-    else:
-        # Each text now holds only one distinct window, and equal texts have been merged.
-        end, home = F.length("text") - length + 1, F.xxhash64(F.substring("text", 1, length))
-        excerpts = texts.withColumns({"start": F.lit(0), "end": end, "home": home})
-    is_crowded = F.col("home").isNull()
-    size = F.when(~is_crowded, F.col("end") - F.col("start") + length - 1)
-    n_bytes, n_crowded = excerpts.agg(F.sum(size), F.count_if(is_crowded)).first()
+@stores_only_its_result
+def _repeated_windows(texts: DataFrame, length: int, limits: ShardLimits) -> DataFrame:
+    """Per ``key``, sorted ``ranges`` of windows that recur. A text stands for its ``copies``."""
 
-    def search_shard(shard: pa.Table) -> pa.Table:
-        return _repeats_in_shard(shard, length)
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _anchor_runs(batch, length // 3 or 1, length)
+
+    excerpts = _excerpts(texts, texts.mapInArrow(find_runs, _RUNS), length, limits.crowd)
+    found = _search(excerpts.where("NOT is_crowded"), length, limits)
+    crowded = excerpts.where("is_crowded").withColumn("content", fingerprint("text"))
+    if not crowded.isEmpty():
+        inner = _repeats_in_crowds(crowded, length, limits).withColumnRenamed("key", "content")
+        shifted = "transform(ranges, r -> struct(r.start + start AS start, r.end + start AS end))"
+        found = found.union(crowded.join(inner, "content").selectExpr("key", shifted))
+    return _per_text(found)
+
+
+def _repeats_in_crowds(crowded: DataFrame, length: int, limits: ShardLimits) -> DataFrame:
+    """The ranges of recurring windows in each distinct ``content`` of crowded excerpts."""
+    contents = crowded.groupBy(F.col("content").alias("key"), "home", "text")
+    merged = stored(contents.agg(F.sum("copies").alias("copies")), "crowds")
+    n_shares = F.ceil(F.sum(F.length("text")) / limits.share_bytes).alias("n_shares")
+    as_excerpt = {
+        "start": F.lit(0),
+        "end": F.length("text") - length + 1,
+        "home": F.xxhash64("home", hash_bucket(F.col("n_shares"), "key")),
+    }
+    sized = merged.join(stored(merged.groupBy("home").agg(n_shares), "sizes"), "home")
+    shares = stored(sized.withColumns(as_excerpt), "shares")
+    found, split = _search(shares, length, limits), shares.where("n_shares > 1")
 
-    found = (
-        excerpts.where(~is_crowded)
-        .withColumn("shard", hash_bucket((n_bytes or 0) // shard_bytes + 1, "home"))
-        .groupBy("shard")
-        .applyInArrow(search_shard, _WINDOWS)
-    )
-    if not n_crowded:
-        return found
+    def name_windows(share: pa.Table) -> pa.Table:
+        (batch,) = share.combine_chunks().to_batches()
+        runs = pa.Table.from_batches(_anchor_runs(batch, length, length))
+        return runs.take(distinct(runs["anchor"].to_numpy())[0])
 
-    crowded = excerpts.where(is_crowded).withColumn("content", fingerprint("text"))
-    merged = crowded.groupBy(F.col("content").alias("key"), "text").agg(
-        F.sum("copies").alias("copies")
-    )
-    inner = _repeated_windows(
-        stored(merged, "crowds"), anchor_lengths[1:], length, crowd, shard_bytes
-    )
-    shifted = (
-        crowded.select("key", "content", F.col("start").alias("shift"))
-        .join(inner.withColumnRenamed("key", "content"), "content")
-        .selectExpr("key", "start + shift AS start", "end + shift AS end")
-    )
-    return found.unionByName(shifted)
+    if not split.isEmpty():
+        named = split.groupBy("home").applyInArrow(name_windows, _RUNS)
+        across = _excerpts(split, named.withColumn("recurs", F.lit(False)), length, crowd=None)
+        found = found.union(_search(across, length, limits))
+    return stored(_per_text(found), "repeats")
 
 
-def _excerpts(texts: DataFrame, anchor_length: int, length: int, crowd: int) -> DataFrame:
-    """The text of all windows whose anchor recurs, with the ``home`` that they are sent to.
+def _excerpts(texts: DataFrame, runs: DataFrame, length: int, crowd: int | None) -> DataFrame:
+    """The text of all runs whose anchor recurs, with the ``home`` that it is sent to.
 
     An anchor's home is named after one of the stretches of text in which it occurs. The anchors of
     a long passage so agree on their home, and its copies travel in one piece each. An anchor with
-    more than ``crowd`` occurrences has no home.
+    more than ``crowd`` occurrences is a home of its own. Without ``crowd`` the anchors must be
+    whole windows: their occurrences are all equal, so a frequent one can have several homes.
     """
-
-    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _anchor_runs(batch, anchor_length, length)
+    runs = stored(runs, "runs")
+    stretch = F.xxhash64("key", F.expr(f"start div {_STRETCH}"))
+    if crowd is None:
+        # A power of two, so that neighbouring windows tend to be dealt alike.
+        doublings = F.greatest(F.floor(F.log2(F.count_distinct(stretch) / _MIN_SHARE)), F.lit(0))
+        is_crowded, n_homes = F.lit(False), F.pow(2, doublings).cast("long")
+    else:
+        is_crowded, n_homes = F.count("*") > crowd, F.lit(1)
+    anchors = runs.groupBy("anchor").agg(
+        (F.bool_or("recurs") | (F.count("*") > 1)).alias("recurs"),
+        F.min(stretch).alias("origin"),
+        is_crowded.alias("is_crowded"),
+        n_homes.alias("n_homes"),
+    )
+    routed = runs.join(stored(anchors.where("recurs").drop("recurs"), "anchors"), "anchor")
+    by_origin = F.xxhash64("origin", hash_bucket(F.col("n_homes"), stretch))
+    home = F.when(F.col("is_crowded"), F.col("anchor")).otherwise(by_origin).alias("home")
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", home, "is_crowded")))
+    wanted = stored(routed.groupBy("key").agg(in_order.alias("runs")), "runs")
 
     def cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_excerpts(batch, length) for batch in batches)
 
-    runs = stored(texts.mapInArrow(find_runs, f"{_WINDOWS}, anchor long, recurs boolean"), "runs")
-    stretch = F.xxhash64("key", F.expr(f"start div {_STRETCH}"))
-    anchors = runs.groupBy("anchor").agg(
-        (F.bool_or("recurs") | (F.count("*") > 1)).alias("recurs"),
-        F.when(F.count("*") <= crowd, F.min(stretch)).alias("home"),
+    schema = f"{_WINDOWS}, copies long, home long, is_crowded boolean, text binary"
+    joined = texts.select("key", "copies", "text").join(wanted, "key")
+    return stored(joined.mapInArrow(cut_excerpts, schema), "excerpts")
+
+
+def _search(excerpts: DataFrame, length: int, limits: ShardLimits) -> DataFrame:
+    """Deal excerpts to shards by their home, and find the windows that recur within a shard."""
+
+    def search_shard(shard: pa.Table) -> pa.Table:
+        return _repeats_in_shard(shard, length)
+
+    n_bytes = excerpts.agg(F.sum(F.col("end") - F.col("start") + length - 1)).first()[0] or 0
+    return (
+        excerpts.withColumn("shard", hash_bucket(n_bytes // limits.shard_bytes + 1, "home"))
+        .select("shard", "key", "start", "copies", "text")
+        .groupBy("shard")
+        .applyInArrow(search_shard, _WINDOWS)
+        .select("key", F.array(F.struct("start", "end")).alias("ranges"))
     )
-    homes = stored(anchors.where("recurs").drop("recurs"), "homes")
-    routed = runs.join(homes, "anchor").groupBy("key")
-    wanted = stored(routed.agg(_in_order(F.struct("start", "end", "home")).alias("runs")), "runs")
-    schema = f"{_WINDOWS}, copies long, home long, text binary"
-    return texts.join(wanted, "key").mapInArrow(cut_excerpts, schema)
 
 
-def _in_order(ranges: Column) -> Column:
-    """The distinct ranges of one text; it has no more of them than bytes."""
-    return F.sort_array(F.collect_set(ranges))
+def _per_text(found: DataFrame) -> DataFrame:
+    """A text's ranges in one row; there are about as many of them as it has repeats."""
+    return found.groupBy("key").agg(
+        F.sort_array(F.flatten(F.collect_set("ranges"))).alias("ranges")
+    )
 
 
 def _anchor_runs(
@@ -155,10 +206,9 @@ def _anchor_runs(
 ) -> Iterator[pa.RecordBatch]:
     """Runs of neighbouring windows that share their anchor, cut at the end of each stretch.
 
-    ``recurs`` marks a run that may repeat even if no other has its anchor: its text has copies, or
-    the anchor occurs twice nearby, as it does where equal windows overlap.
+    ``recurs`` marks a run whose anchor occurs twice nearby, as it does where equal windows overlap.
+    Such a run may repeat even if no other has its anchor.
     """
-    has_copies = batch["copies"].to_numpy() > 1
     data, offsets = flat_bytes(batch["text"])
     row, place = ragged(-(-np.diff(offsets) // _STRETCH))
     stretches = offsets[row] + place * _STRETCH
@@ -182,7 +232,7 @@ def _anchor_runs(
                 "start": (starts - offsets[row]).astype(np.int32),
                 "end": (ends - offsets[row]).astype(np.int32),
                 "anchor": own.view(np.int64),
-                "recurs": has_copies[row] | (nearby > 1),
+                "recurs": nearby > 1,
             }
         )
 
@@ -206,12 +256,12 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut_excerpts(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The text of each text's ``runs``; neighbouring runs with one home are joined."""
+    """The text of each text's ``runs``; outside crowds, neighbours with one home are joined."""
     data, offsets = flat_bytes(batch["text"])
     runs = batch["runs"].flatten()
     row, _ = ragged(batch["runs"].value_lengths().to_numpy())
-    start, end, home = (column.fill_null(0).to_numpy() for column in runs.flatten())
-    is_first = runs.field("home").is_null().to_numpy(zero_copy_only=False)
+    start, end, home, is_crowded = (column.to_numpy(False) for column in runs.flatten())
+    is_first = is_crowded.copy()
     is_first[:1] = True
     is_first[1:] |= (row[1:] != row[:-1]) | (start[1:] != end[:-1]) | (home[1:] != home[:-1])
     row, start, end = row[is_first], start[is_first], end[np.roll(is_first, -1)]
@@ -222,7 +272,8 @@ def _cut_excerpts(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
             "start": start,
             "end": end,
             "copies": batch["copies"].take(row),
-            "home": runs.field("home").filter(is_first),
+            "home": home[is_first],
+            "is_crowded": is_crowded[is_first],
             "text": pa.array((data[first:last].tobytes() for first, last in bounds), pa.binary()),
         }
     )

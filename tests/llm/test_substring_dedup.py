@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm.queries import repeated_passages
-from rollbook.llm.substring_dedup import remove_repeats
+from rollbook.llm.substring_dedup import ShardLimits, remove_repeats
 from rollbook.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.samples import carries_clashing_columns, documents, edited, odd_texts, prose
 
@@ -44,10 +44,10 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(text, depth):
         assert list(common_prefixes(data, order, depth)) == [0, *shared]
 
 
-@pytest.mark.parametrize("crowd", [3, 128])
-def test_removal_matches_brute_force(spark, crowd):
+@pytest.mark.parametrize("limits", [ShardLimits(20_000, crowd=3, share_bytes=400), ShardLimits()])
+def test_removal_matches_brute_force(spark, limits):
     passage, exact, shorter = prose(20, 70), prose(21, 99)[:200], prose(22, 99)[:199]
-    texts = [f"{prose(100 + n, 40)}\n{passage}\n{prose(200 + n, n)}" for n in range(30)]
+    texts = [f"{prose(100 + n, 40)}\n{passage}\n{prose(900 + n, n % 30)}" for n in range(300)]
     texts += [edited(prose(23, 700, "bb"), n, n % 4) for n in range(12)]
     texts += [f"1{exact}2", f"3{exact}4", f"5{shorter}6", f"7{shorter}8", f"<{prose(24, 60)}>" * 2]
     texts += [
@@ -58,8 +58,8 @@ def test_removal_matches_brute_force(spark, crowd):
         prose(25, 99)[:150],
         prose(25, 99)[150:300],
     ]
-    rows = [*enumerate(texts), *odd_texts(100)]
-    found = remove_repeats(documents(spark, rows), crowd=crowd, shard_bytes=20_000).collect()
+    rows = [*enumerate(texts), *odd_texts(1000)]
+    found = remove_repeats(documents(spark, rows), limits=limits).collect()
     assert removals(found) == Counter(brute_force(rows, 200))
     assert carries_clashing_columns(found)
     assert all(row.kept_text == row.text for row in found if not row.spans)
