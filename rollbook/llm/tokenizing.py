@@ -3,25 +3,26 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rollbook.llm.arrays import binary_column, flat_bytes, offsets_of, ragged, rebatched
+from rollbook.llm.arrays import binary_column, flat_bytes, look_up, offsets_of, ragged, rebatched
 from rollbook.llm.frames import utf8
-from rollbook.llm.words import is_ascii_letter
+from rollbook.llm.words import is_ascii_letter, stretch_hashes
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BATCH_BYTES = 4 << 20
-_MAX_REMEMBERED = 1_000_000
-_MAX_REMEMBERED_BYTES = 48
+_BATCH_BYTES = 1 << 20
+_MAX_REMEMBERED_BYTES = 32 << 20
 _FRAGMENTS_PER_CALL = 2048
 
 
@@ -76,7 +77,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._remembered: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets that delimit each text's."""
@@ -85,24 +86,42 @@ class _Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binary_column(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(fragments.dictionary.to_numpy(False)), pa.binary())
-        ids, bounds = flat_bytes(encoded.take(fragments.indices))
+        ids, bounds = flat_bytes(self._ids_of(fragments.dictionary).take(fragments.indices))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, fragments: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[first : first + _FRAGMENTS_PER_CALL]
-            texts = [fragment.decode(errors="replace") for fragment in fragments[places]]
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The packed ids of distinct fragments, from memory where they have been met before."""
+        if self._fragments.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        data, offsets = flat_bytes(fragments)
+        hashes = stretch_hashes(data, offsets[:-1], offsets[1:])
+        by_hash, entries = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        entries[by_hash] = look_up(self._hashes, self._entries, hashes[by_hash], 0)
+        is_new = pc.not_equal(self._fragments.take(entries), fragments).to_numpy(False)
+
+        new = by_hash[is_new[by_hash]]
+        entries[new] = len(self._ids) + np.arange(len(new))
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._entries = np.insert(self._entries, places, entries[new])
+        self._fragments = pa.concat_arrays([self._fragments, fragments.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *self._tokenize(fragments.take(new))])
+        pa.default_memory_pool().release_unused()
+        return self._ids.take(entries)
+
+    def _tokenize(self, fragments: pa.Array) -> Iterator[pa.Array]:
+        for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
+            part = fragments.slice(first, _FRAGMENTS_PER_CALL).to_numpy(False)
+            texts = [fragment.decode(errors="replace") for fragment in part]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, fragment, encoding in zip(places, fragments[places], encodings):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(fragment) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[fragment] = found[place]
-        return found
+            lists = [encoding.ids for encoding in encodings]
+            ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+            yield binary_column(ids, offsets_of(list(map(len, lists))))
+
+    def _forget(self) -> None:
+        """Keep only entry 0, the empty fragment. Flat arrays take a third of a dict's memory."""
+        self._fragments = self._ids = pa.array([b""])
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
 
 
 def _tokens_stay_inside_words(definition: dict) -> bool:

@@ -33,6 +33,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(texts)
     data = data | (is_ascii_letter(data).view(np.uint8) * np.uint8(0x20))
     starts, ends = word_bounds(data, offsets)
+    return stretch_hashes(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes. Most are short, and those are hashed all at once."""
     lengths, eights = ends - starts, eight_bytes(data)
     head = eights[starts] & _LOW_BYTES[lengths.clip(max=8)]
     tail = eights[starts + 8] & _LOW_BYTES[(lengths - 8).clip(0, 7)]
@@ -43,4 +48,4 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         xxhash.xxh3_64_intdigest(content[start:end])
         for start, end in zip(starts[longer].tolist(), ends[longer].tolist())
     ]
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return hashes
