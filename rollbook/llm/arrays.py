@@ -25,6 +25,18 @@ def rebatched(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.Rec
     return (batch[part] for batch in batches for part in text_slices(batch["text"], budget))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`rebatched`, but small batches are also joined until they fill the budget."""
+    waiting = []
+    for batch in rebatched(batches, budget // 8 + 1):
+        waiting.append(batch)
+        if sum(part["text"].nbytes for part in waiting) >= budget:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a column end to end, and the offsets that delimit its values. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -16,9 +16,11 @@ from rollbook.workspace import shared_folder
 
 KEY = "struct<high: long, low: long>"
 
-_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark's own batch sizes suit narrow rows; with whole texts they cost hundreds of MB per task.
+_BATCH_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 # Row groups stay small even where a single value has megabytes.
 _PARQUET_OPTIONS = {
@@ -68,11 +70,19 @@ def _new_path(spark: SparkSession, purpose: str) -> str:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    with overridden(rows.sparkSession, _SETTINGS):
+    _use_small_batches(rows.sparkSession)
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Set the batch sizes unless the user has. They stay, as the caller runs each last step."""
+    for name, value in _BATCH_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

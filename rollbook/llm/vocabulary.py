@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import distinct, offsets_of, rebatched
+from rollbook.llm.arrays import distinct, gathered, offsets_of
 from rollbook.llm.count_tables import (
     BLOCKS,
     Arrays,
@@ -75,7 +75,7 @@ def encode_corpus(
     """
 
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatched(batches, block_bytes):
+        for batch in gathered(batches, block_bytes):
             hashes, n_words = word_hashes(batch["text"])
             hashes = np.insert(hashes, np.cumsum(n_words), _END_HASH)
             examples, indexes = distinct(hashes)
