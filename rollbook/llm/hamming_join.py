@@ -25,6 +25,7 @@ SYMBOL = np.dtype("<u2")
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _PROBE_MASK = 0xFFFF
+_ENTRIES_PER_TASK = 500_000
 _INDEXED_AT_ONCE = 1024
 _COMPARED_AT_ONCE = 8192
 _GROUP_ROWS = 16_384
@@ -91,7 +92,10 @@ class HammingIndex:
                     nodes = np.repeat(part["node"].to_numpy(), buckets.shape[1])
                     yield pa.record_batch({"bucket": buckets.ravel(), "node": nodes})
 
-        entries = rows.select("node", "signature").mapInArrow(index, "bucket long, node long")
+        # A signature becomes many entries, so tasks are sized by those and not by their input.
+        n_tasks = rows.count() * len(layout.probes()) // _ENTRIES_PER_TASK + 1
+        signatures = rows.select("node", "signature").repartition(n_tasks, "node")
+        entries = signatures.mapInArrow(index, "bucket long, node long")
         shared = stored(entries.groupBy("bucket").count().where("count > 1"), "buckets")
         members = stored(entries.join(shared, "bucket"), "members")
         self.members = members.select("bucket", "node")
