@@ -4,10 +4,11 @@ from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import FileSystem
+from rollbook.functions.sql_text import quoted
 from rollbook.workspace import checkpointed, written
 
 MAX_BROADCAST_ROWS = 200_000
@@ -23,10 +24,8 @@ def in_memory_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
     They are measured where they are computed, and fetched only if they fit.
     """
-    n_bytes = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
-    measured = rows.limit(max_rows + 1).selectExpr(
-        f"count(*) <= {max_rows} AND {n_bytes} <= {MAX_BROADCAST_BYTES} AS fits",
-        "collect_list(struct(*)) AS rows",
+    measured = rows.limit(max_rows + 1).select(
+        _is_small(rows, max_rows).alias("fits"), F.expr("collect_list(struct(*)) AS rows")
     )
     fetched = measured.selectExpr("fits", "explode_outer(if(fits, rows, NULL)) AS row")
     fits, is_row, *columns = fetched.selectExpr(
@@ -45,8 +44,20 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     to split a hot key.
     """
     computed = checkpointed(summary)
-    small = in_memory_if_small(computed, max_rows)
-    return computed if small is None else F.broadcast(small)
+    ((fits,),) = computed.select(_is_small(computed, max_rows)).collect()
+    return F.broadcast(computed) if fits else computed
+
+
+def _is_small(rows: DataFrame, max_rows: int) -> Column:
+    """Aggregate: whether the rows are within the limits of a broadcast."""
+
+    def n_bytes(name: str, kind: str) -> str:
+        if kind.startswith(("array", "map", "struct")):
+            return f"8L + coalesce(octet_length(to_json({name})), 0)"
+        return f"8L + coalesce(octet_length({name}), 0)" if kind in ("string", "binary") else "8L"
+
+    row = " + ".join(n_bytes(quoted(name), kind) for name, kind in rows.dtypes)
+    return F.expr(f"count(*) <= {max_rows} AND coalesce(sum({row}), 0) <= {MAX_BROADCAST_BYTES}")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
