@@ -83,7 +83,7 @@ def percentile_intervals(
 ) -> DataFrame:
     """Every published estimate with its bootstrap standard error and 95% percentile interval."""
     sums = written(cluster_sums(persons, catalog), "cluster-sums")
-    in_order = numbered(written(clusters, "clusters"), ["survey_id"], ["stratum", "cluster"])
+    in_order = numbered(clusters, ["survey_id"], ["stratum", "cluster"])
     indexed = in_order.selectExpr(*CLUSTER, "position - 1 AS index")
     strata = indexed.groupBy(*STRATUM).agg(F.min("index").alias("first"), F.count("*").alias("m"))
 

@@ -15,8 +15,9 @@ from rollbook.operators.estimation import (
     weighted_sums,
     with_cell_names,
 )
-from rollbook.operators.harmonize import harmonize
+from rollbook.operators.harmonize import harmonize_as_coded, sex_shift, with_settled_sex
 from rollbook.vocabulary import CELL
+from rollbook.workspace import written
 
 STRATUM = ("survey_id", "stratum")
 CLUSTER = (*STRATUM, "cluster")
@@ -26,25 +27,37 @@ Z_95 = 1.96
 _ROUNDING_NOISE = 1e-13
 
 
-def sampled_persons(records: DataFrame, catalog: Catalog, concepts: Sequence[str]) -> DataFrame:
-    """Harmonized persons with their ``stratum`` and ``cluster``, which are never null.
+def sample_design(
+    records: DataFrame, catalog: Catalog, concepts: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Harmonized persons with their ``stratum`` and ``cluster``, and all clusters of each survey.
+
+    The clusters include those with nobody in any cohort. The scan that lists them also settles
+    what each survey's sex codes mean.
+    """
+    coded = _in_clusters(records, catalog, ["sex"])
+    clusters = written(coded.groupBy(*CLUSTER).agg(sex_shift().alias("sex_shift")), "clusters")
+    persons = _in_clusters(records, catalog, concepts)
+    if "sex" in concepts:
+        shifts = clusters.groupBy("survey_id").agg(F.min("sex_shift").alias("sex_shift"))
+        persons = with_settled_sex(persons, shifts, catalog)
+    return persons, clusters.drop("sex_shift")
+
+
+def _in_clusters(records: DataFrame, catalog: Catalog, concepts: Sequence[str]) -> DataFrame:
+    """Persons as coded, with a ``stratum`` and ``cluster`` that are never null.
 
     Persons without a stratum share one, and a record without a cluster is one by itself. Codes are
     trimmed and non-empty, so neither stand-in can coincide with a real one.
     """
-    return harmonize(records, catalog, ["strata", "psu", *concepts], ["record_id"]).selectExpr(
-        "survey_id",
+    persons = harmonize_as_coded(records, catalog, ["strata", "psu", *concepts], ["record_id"])
+    return persons.selectExpr(
+        "* EXCEPT (strata, psu, record_id)",
         "coalesce(strata, '') AS stratum",
         "coalesce(psu, ' ' || record_id) AS cluster",
-        *concepts,
     )
 
 
-def sampled_clusters(records: DataFrame, catalog: Catalog) -> DataFrame:
-    """All clusters of each survey, including those with nobody in any cohort."""
-    return sampled_persons(records, catalog, []).distinct()
-
-
 def cluster_sums(persons: DataFrame, catalog: Catalog) -> DataFrame:
     """The weighted sums of each cell within each cluster."""
     return (

@@ -62,10 +62,15 @@ def harmonize(
         .groupBy("survey_id")
         .agg(sex_shift().alias("sex_shift"))
     )
+    return with_settled_sex(persons, shifts, catalog).select("survey_id", *keep, *concepts)
+
+
+def with_settled_sex(persons: DataFrame, shifts: DataFrame, catalog: Catalog) -> DataFrame:
+    """Replace ``sex_code`` with ``sex``, given each survey's ``sex_shift``."""
     return (
         persons.join(catalog.lookup(shifts), "survey_id")
         .withColumn("sex", F.expr("sex_code + sex_shift"))
-        .select("survey_id", *keep, *concepts)
+        .drop("sex_code", "sex_shift")
     )
 
 

@@ -20,16 +20,15 @@ from rollbook.sources.tables import read_table
 def design_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every estimate with a standard error and 95% interval that reflect strata and clusters."""
     records, catalog = read_table(spark, data_dir, "persons"), open_catalog(spark, data_dir)
-    persons = variance.sampled_persons(records, catalog, inputs_for())
-    return variance.standard_errors(persons, variance.sampled_clusters(records, catalog), catalog)
+    persons, clusters = variance.sample_design(records, catalog, inputs_for())
+    return variance.standard_errors(persons, clusters, catalog)
 
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncertainty of out-of-school rates, from resampling clusters within strata."""
     records = read_table(spark, data_dir, "persons")
     catalog = open_catalog(spark, data_dir).only("oosr")
-    persons = variance.sampled_persons(records, catalog, inputs_for(["oosr"]))
-    clusters = variance.sampled_clusters(records, catalog)
+    persons, clusters = variance.sample_design(records, catalog, inputs_for(["oosr"]))
     return bootstrap.percentile_intervals(persons, clusters, catalog)
 
 

@@ -44,8 +44,7 @@ def ownership(data_dir):
 
 def design(spark, rows):
     records, catalog = persons_of(spark, rows), catalog_of(spark)
-    sampled = variance.sampled_persons(records, catalog, inputs_for(["oosr"]))
-    return sampled, variance.sampled_clusters(records, catalog), catalog
+    return *variance.sample_design(records, catalog, inputs_for(["oosr"])), catalog
 
 
 def test_standard_errors_count_clusters_that_have_nobody_in_the_cell(spark):

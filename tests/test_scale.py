@@ -40,7 +40,8 @@ def operators(rows):
 
 def cluster_sums(spark, data_dir):
     records, catalog = read_table(spark, data_dir, "persons"), open_catalog(spark, data_dir)
-    return variance.cluster_sums(variance.sampled_persons(records, catalog, inputs_for()), catalog)
+    persons, _ = variance.sample_design(records, catalog, inputs_for())
+    return variance.cluster_sums(persons, catalog)
 
 
 def test_indicators_scan_persons_once_and_aggregate_before_any_shuffle(spark, data_dir):
@@ -51,6 +52,10 @@ def test_indicators_scan_persons_once_and_aggregate_before_any_shuffle(spark, da
     assert not [s for s in steps if re.search("Python|Pandas|Arrow|Cartesian|Nested|SortMerge", s)]
 
 
+def test_cluster_sums_need_no_scan_of_their_own_for_the_sex_codes(spark, data_dir):
+    assert len(re.findall("ReadSchema: .*hh_sex", plan_of(cluster_sums(spark, data_dir)))) == 1
+
+
 def test_an_indicator_reads_only_the_columns_it_needs(spark, data_dir):
     (schema,) = re.findall("ReadSchema: .*", plan_of(indicators.literacy_rate(spark, data_dir)))
     assert "hh_literacy" in schema and not re.search("attend|grade|psu|record_id", schema)
@@ -127,6 +132,14 @@ def test_a_summary_is_broadcast_only_if_it_is_small(spark, limit, broadcast):
         assert ("BroadcastExchange" in operators(joined), joined.count()) == (broadcast, 100)
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 400)", "array(repeat('x', 400))"])
+def test_a_summary_of_few_but_large_rows_is_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_BYTES", 1000)
+    summary = broadcast_if_small(spark.range(3).selectExpr("id", f"{value} AS value"))
+    with overridden(spark, NO_AUTOMATIC_BROADCAST):
+        assert "BroadcastExchange" not in operators(spark.range(1000).join(summary, "id"))
+
+
 def test_large_groups_are_numbered_in_slices_with_the_same_result(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 50) AS set", "string(-id) AS name")
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
