@@ -9,6 +9,12 @@ from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Options that keep a writer from doubling the number of local files; other stores ignore them.
+NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 _GLOB_CHARACTERS = "\\*?[]{}"
 _PARALLEL_REQUESTS = 8
 

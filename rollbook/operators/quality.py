@@ -22,6 +22,8 @@ from rollbook.vocabulary import CELL, PLACE_AND_TIME, SCHOOL_LEVELS
 CHECKS_WITHOUT_HISTORY = 5
 CHECKS_WITH_HISTORY = 6
 
+_SERIES = ("country_iso3", *CELL)
+
 # Each flag's severity and message. Other tools match on this wording.
 _FLAGS = {
     "BOUNDS": ("ERROR", "Estimate %s outside [0,1]"),
@@ -130,32 +132,48 @@ def _change(limit: float) -> _Rule:
     )
 
 
-def _with_previous(estimates: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the ``previous`` estimate of the same country and cell, from a strictly earlier year.
+@dataclass(frozen=True)
+class Precedents:
+    """A history reduced, in one scan, to ``spans`` of years that share a previous estimate.
 
-    The history is first reduced to spans of years that share a predecessor: one span per survey
-    year, however many runs there are. Within a year the greatest survey id counts, and of it the
-    latest run; rows that do not say which run made them rank last.
+    A country's cell has one span per survey year, however many runs there are. Within a year the
+    greatest survey id counts, and of it the latest run; rows that do not say which run made them
+    rank last.
     """
-    series = ["country_iso3", *CELL]
-    run = F.expr("coalesce(run_id, -1)" if "run_id" in history.columns else "-1")
-    by_year = Window.partitionBy(*series).orderBy("survey_year", "survey_id")
-    spans = (
-        cleaned(history)
-        .groupBy(*series, "survey_year", "survey_id")
-        .agg(F.max_by("estimate", run).alias("previous"))
-        .withColumn("through_year", F.lead("survey_year", 1, 2**31 - 1).over(by_year))
-        .where("survey_year < through_year")
-        .selectExpr(
-            *(f"{name} AS past_{name}" for name in series),
-            "survey_year AS after_year",
-            "through_year",
-            "previous",
+
+    spans: DataFrame
+
+    @classmethod
+    def of(cls, history: "DataFrame | Precedents") -> "Precedents":
+        """Reduce a table of earlier estimates, unless that is already done."""
+        if isinstance(history, cls):
+            return history
+        run = F.expr("coalesce(run_id, -1)" if "run_id" in history.columns else "-1")
+        by_year = Window.partitionBy(*_SERIES).orderBy("survey_year", "survey_id")
+        spans = (
+            cleaned(history)
+            .groupBy(*_SERIES, "survey_year", "survey_id")
+            .agg(F.max_by("estimate", run).alias("previous"))
+            .withColumn("next_year", F.lead("survey_year").over(by_year))
+            .where("next_year IS NULL OR survey_year < next_year")
+            .selectExpr(
+                *(f"{name} AS past_{name}" for name in _SERIES),
+                "survey_year AS after_year",
+                f"coalesce(next_year, {2**31 - 1}) AS through_year",
+                "previous",
+            )
         )
-    )
-    same_series = " AND ".join(f"{name} = past_{name}" for name in series)
-    follows = F.expr(f"{same_series} AND survey_year > after_year AND survey_year <= through_year")
-    return estimates.join(broadcast_if_small(spans), follows, "left")
+        return cls(broadcast_if_small(spans))
+
+    def added_to(self, estimates: DataFrame) -> DataFrame:
+        """Add the ``previous`` estimate of the same country and cell, from an earlier year."""
+        same = " AND ".join(f"{name} = past_{name}" for name in _SERIES)
+        follows = F.expr(f"{same} AND survey_year > after_year AND survey_year <= through_year")
+        return estimates.join(self.spans, follows, "left")
+
+    def countries(self) -> DataFrame:
+        """Each country that occurs in the history."""
+        return self.spans.selectExpr("past_country_iso3 AS country_iso3").distinct()
 
 
 def _apply(estimates: DataFrame, rules: Sequence[_Rule]) -> DataFrame:
@@ -226,12 +244,12 @@ def check_change(
     estimates: DataFrame, history: DataFrame, limit: float = Tolerances.change
 ) -> DataFrame:
     """An estimate should not be far from that of the country's most recent earlier survey."""
-    return _apply(_with_previous(estimates, history), [_change(limit)])
+    return _apply(Precedents.of(history).added_to(estimates), [_change(limit)])
 
 
 def run_checks(
     estimates: DataFrame,
-    history: DataFrame | None = None,
+    history: DataFrame | Precedents | None = None,
     tolerances: Tolerances = STANDARD_TOLERANCES,
 ) -> DataFrame:
     """The flags of all checks. Without a history, changes over time are not checked."""
@@ -244,7 +262,7 @@ def run_checks(
     ]
     if history is None:
         return _apply(estimates, rules)
-    return _apply(_with_previous(estimates, history), [*rules, _change(tolerances.change)])
+    return _apply(Precedents.of(history).added_to(estimates), [*rules, _change(tolerances.change)])
 
 
 def summarize(estimates: DataFrame, flags: DataFrame, n_checks: int) -> DataFrame:
@@ -269,7 +287,7 @@ def summarize(estimates: DataFrame, flags: DataFrame, n_checks: int) -> DataFram
 
 
 def survey_outcomes(
-    catalog: Catalog, estimates: DataFrame, flags: DataFrame, history: DataFrame | None = None
+    catalog: Catalog, estimates: DataFrame, flags: DataFrame, history: Precedents | None = None
 ) -> DataFrame:
     """For every catalog survey, the numbers of its estimates, checks and flags.
 
@@ -287,7 +305,7 @@ def survey_outcomes(
     if history is None:
         surveys = surveys.withColumn("has_history", F.lit(False))
     else:
-        known = history.selectExpr("country_iso3", "true AS has_history").distinct()
+        known = history.countries().withColumn("has_history", F.lit(True))
         surveys = surveys.join(known, "country_iso3", "left")
     return (
         surveys.join(counts, keys, "left")

@@ -110,6 +110,7 @@ def notes_from_archive(
 ) -> DataFrame:
     """Each catalog survey's ``note`` on its latest archived results, checked against the rest."""
     current = checkpointed(latest_results(catalog.prune(archive)).drop("run_id"))
-    flags = checkpointed(quality.run_checks(current, archive))
-    outcomes = quality.survey_outcomes(catalog, current, flags, archive)
+    history = quality.Precedents.of(archive)
+    flags = checkpointed(quality.run_checks(current, history))
+    outcomes = quality.survey_outcomes(catalog, current, flags, history)
     return notes.assemble(notes.note_lines(catalog, current, flags, outcomes, run_date))

@@ -25,7 +25,7 @@ from rollbook.operators.validation import open_control_file
 from rollbook.plans.file_intake import SurveyFiles
 from rollbook.plans.intake import SurveySource
 from rollbook.sinks import survey_files
-from rollbook.sinks.output_folder import SURVEYS_PER_BATCH, OutputFolder
+from rollbook.sinks.output_folder import SURVEYS_PER_BATCH, Draft, OutputFolder
 from rollbook.sources.history import read_history
 from rollbook.sources.tables import empty_table
 from rollbook.vocabulary import column_names
@@ -112,35 +112,53 @@ def _run_batch(
     folder: OutputFolder,
     settings: RunSettings,
 ) -> DataFrame:
-    """Compute, check and publish a bounded batch of surveys together, and report on each."""
+    """Compute, check and publish a bounded batch of surveys together, and report on each.
+
+    Steps that do not need each other run side by side, as most are too small to fill a cluster.
+    """
     batch = catalog.among(survey_ids).measured()
-    history = None if history is None else batch.prune(history, by="country_iso3")
-    intake = source.intake(batch, inputs_for(dimensions=settings.dimensions))
-    estimates = checkpointed(
-        estimate_indicators(intake.persons, batch, settings.dimensions, settings.limits)
-    )
 
-    def check() -> tuple[DataFrame, DataFrame]:
-        flags = checkpointed(quality.run_checks(estimates, history, settings.tolerances))
-        return flags, checkpointed(
-            quality.survey_outcomes(batch, estimates, flags, history)
-            .join(intake.report, "survey_id")
+    def estimate() -> list[DataFrame]:
+        intake = source.intake(batch, inputs_for(dimensions=settings.dimensions))
+        rates = estimate_indicators(intake.persons, batch, settings.dimensions, settings.limits)
+        return in_parallel(checkpointed, [rates, intake.report])
+
+    def look_back() -> quality.Precedents | None:
+        if history is None:
+            return None
+        return quality.Precedents.of(batch.prune(history, by="country_iso3"))
+
+    (estimates, report), precedents = in_parallel(call, [estimate, look_back])
+    done = [row.survey_id for row in report.where("status = 'done'").select("survey_id").collect()]
+
+    def check(draft: Draft) -> DataFrame:
+        flags = checkpointed(quality.run_checks(estimates, precedents, settings.tolerances))
+        outcomes = checkpointed(
+            quality.survey_outcomes(batch, estimates, flags, precedents)
+            .join(batch.lookup(report), "survey_id")
             .withColumns({"has_errors": F.expr("n_errors > 0"), "run_label": F.lit(settings.label)})
         )
+        receipts = outcomes.where("status = 'done'")
 
-    def lay_out() -> tuple[DataFrame, DataFrame]:
+        def tabulate() -> None:
+            draft.add(survey_files.result_files(receipts, estimates, flags))
+
+        def explain() -> None:
+            note = notes.note_lines(
+                batch.among(done), estimates, flags, receipts, settings.run_date, settings.limits
+            )
+            draft.add(survey_files.note_files(note))
+
+        in_parallel(call, [tabulate, explain])
+        return outcomes
+
+    def lay_out(draft: Draft) -> None:
         cells = checkpointed(layouts.labelled(estimates, batch, settings.run_date))
-        return survey_files.long_files(cells), survey_files.wide_files(cells)
-
-    # Neither branch needs the other, and each is a chain of jobs too small to fill a cluster.
-    (flags, outcomes), exports = in_parallel(call, [check, lay_out])
-    receipts = outcomes.where("status = 'done'")
-    done = [row.survey_id for row in receipts.select("survey_id").collect()]
-    note = notes.note_lines(
-        batch.among(done), estimates, flags, receipts, settings.run_date, settings.limits
-    )
-    files = [survey_files.result_files(receipts, estimates, flags), survey_files.note_files(note)]
-    errors = folder.publish(reduce(DataFrame.unionByName, [*files, *exports]), done)
+        draft.add(survey_files.long_files(cells), survey_files.wide_files(cells))
+
+    with folder.draft() as draft:
+        outcomes, _ = in_parallel(lambda step: step(draft), [check, lay_out])
+        errors = folder.release(draft, done)
 
     counts = ("n_estimates", "n_checks", "n_flags", "has_errors")
     return with_write_errors(outcomes, errors).withColumns(

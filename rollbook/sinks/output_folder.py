@@ -3,15 +3,16 @@
 import hashlib
 import json
 import re
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import FileSystem, in_parallel, literal_glob
+from rollbook.filesystem import NO_LOCAL_CHECKSUMS, FileSystem, in_parallel, literal_glob
 from rollbook.operators.layouts import LONG_COLUMNS
 from rollbook.operators.scaling import numbered
 from rollbook.sinks.survey_files import (
@@ -39,6 +40,36 @@ def folder_name(survey_id: str) -> str:
     return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", survey_id)
 
 
+class Draft:
+    """Survey files in a staging folder, which no reader sees. Jobs may add to it at once."""
+
+    def __init__(self, store: FileSystem, staging: str):
+        self._store, self._staging = store, staging
+        self._files: dict[str, dict[str, str]] = {}
+
+    def add(self, *lines: DataFrame) -> None:
+        """Write the files that some tables of lines make up, in one job."""
+        folder = f"{self._staging}/{uuid4().hex}"
+        (
+            reduce(DataFrame.unionByName, lines)
+            .withColumn("target", F.concat_ws("-", F.md5("survey_id"), "file"))
+            .repartition(lines[0].sparkSession.sparkContext.defaultParallelism, "target")
+            .sortWithinPartitions("target", "sort_key")
+            .select("target", "line")
+            .write.partitionBy("target")
+            .options(compression="none", maxRecordsPerFile=0, **NO_LOCAL_CHECKSUMS)
+            .text(folder)
+        )
+        for path in self._store.files(f"{literal_glob(folder)}/*/part-*"):
+            digest, _, file = path.split("/")[-2].removeprefix("target=").partition("-")
+            self._files.setdefault(digest, {})[file] = path
+
+    def files_of(self, survey_id: str) -> dict[str, str]:
+        """The path of each of a survey's files, by name."""
+        digest = hashlib.md5(survey_id.encode(), usedforsecurity=False).hexdigest()
+        return self._files.get(digest, {})
+
+
 class OutputFolder:
     """The folder that runs publish to.
 
@@ -69,31 +100,30 @@ class OutputFolder:
         Executors write all files in one job, to a staging folder; each is then renamed into place.
         If ``only`` names some files, a survey's other files stay current.
         """
-        edition = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
+        with self.draft() as draft:
+            draft.add(lines)
+            return self.release(draft, survey_ids, only)
+
+    @contextmanager
+    def draft(self) -> Iterator[Draft]:
+        """A draft whose files are discarded after the ``with`` block unless they are released."""
         with self.store.staging_folder(self.root) as staging:
-            (
-                lines.withColumn("survey", F.md5("survey_id"))
-                .repartition(self.spark.sparkContext.defaultParallelism, "survey", "file")
-                .sortWithinPartitions("survey", "file", "sort_key")
-                .select("survey", "file", "line")
-                .write.partitionBy("survey", "file")
-                .options(compression="none", maxRecordsPerFile=0)
-                .text(f"{staging}/files")
-            )
-            staged = defaultdict(dict)
-            for path in self.store.files(f"{literal_glob(staging)}/files/*/*/part-*"):
-                survey, file = (part.partition("=")[2] for part in path.split("/")[-3:-1])
-                staged[survey][file] = path
-
-            def place(survey_id: str) -> str | None:
-                digest = hashlib.md5(survey_id.encode(), usedforsecurity=False).hexdigest()
-                try:
-                    self._place(survey_id, edition, staged[digest], only)
-                except OSError as error:
-                    return str(error)
-                return None
-
-            errors = in_parallel(place, survey_ids)
+            yield Draft(self.store, staging)
+
+    def release(
+        self, draft: Draft, survey_ids: Sequence[str], only: Collection[str] | None = None
+    ) -> dict[str, str]:
+        """Like :meth:`publish`, for files that several jobs have added to a draft."""
+        edition = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
+
+        def place(survey_id: str) -> str | None:
+            try:
+                self._place(survey_id, edition, draft.files_of(survey_id), only)
+            except OSError as error:
+                return str(error)
+            return None
+
+        errors = in_parallel(place, survey_ids)
         return {survey_id: error for survey_id, error in zip(survey_ids, errors) if error}
 
     def _place(

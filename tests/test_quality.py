@@ -80,6 +80,12 @@ def test_change_is_measured_against_one_predecessor(spark):
     ]
 
 
+def test_every_country_of_a_history_keeps_a_precedent(spark):
+    history = archive_of(spark, cell(None), cell(0.5, country_iso3="ZZZ", survey_year=2**31 - 1))
+    countries = history.select("country_iso3")
+    assert rows_of(quality.Precedents.of(history).countries()) == rows_of(countries)
+
+
 def test_checks_are_independent_and_clean_sets_are_summarized(spark):
     stored = archive_of(
         spark,
