@@ -11,11 +11,13 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import boxed, unboxed
+from rollbook.llm.frames import boxed, stored, unboxed
+from rollbook.operators.scaling import numbered
 
 TURNS = "array<struct<role: string, text: string>>"
 
 _OBJECT = "map<string, variant>"
+_TURN_ORDER = ("number", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,8 @@ class MessageList:
 
     def read(self, record: Column) -> Column:
         """The turns of a record's list."""
-        aliases = F.create_map(
-            *map(F.lit, chain(*self.aliases.items()))
-        ).cast("map<string, string>")
+        names = map(F.lit, chain(*self.aliases.items()))
+        aliases = F.create_map(*names).cast("map<string, string>")
 
         def turn(message: Column) -> Column:
             role = _text_at(message, self.role)
@@ -124,16 +125,39 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
 def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part`` and ``turns``.
 
-    A long conversation comes in consecutive parts of ``turns_per_part`` turn numbers, so that no
-    task holds all of it. Null roles and texts are empty. Rows that share a turn number all stay,
-    ordered by role and text, and those without one come last. A null id is one conversation. Other
-    columns are ignored, and no rows give no rows.
+    A long conversation comes in parts of at most ``turns_per_part`` turns, so that no task holds
+    all of it; sorting by ``part`` puts them in order. Null roles and texts are empty. Rows that
+    share a turn number all stay, ordered by role and text, and those without one come last. A null
+    id is one conversation. Other columns are ignored, and no rows give no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(number.alias("number"), role, text)))
-    parts = rows.groupBy("conv_id", F.floor(number / turns_per_part).alias("part"))
-    return parts.agg(F.transform(ordered, lambda turn: turn.dropFields("number")).alias("turns"))
+    turns = rows.select(
+        F.struct("conv_id", F.floor(number / turns_per_part).alias("index")).alias("stretch"),
+        number.alias("number"),
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
+    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    return (
+        _with_shares(turns, turns_per_part)
+        .groupBy("stretch.conv_id", "stretch.index", "share")
+        .agg(F.transform(ordered, lambda turn: turn.dropFields("number")).alias("turns"))
+        .select("conv_id", F.struct("index", "share").alias("part"), "turns")
+    )
+
+
+def _with_shares(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``share``, which cuts each ``stretch`` into consecutive runs of at most ``size`` turns.
+
+    Only repeated or missing turn numbers can crowd a stretch, and only such a one is sorted.
+    """
+    crowded = stored(turns.groupBy("stretch").count().where(F.col("count") > size), "stretches")
+    uncut = turns.withColumn("share", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return uncut
+    crowds = turns.join(crowded, "stretch", "semi")
+    in_order = numbered(crowds, ["stretch"], _TURN_ORDER, max_window_rows=size)
+    cut = in_order.selectExpr(*turns.columns, f"(position - 1) div {size:d} AS share")
+    return uncut.join(crowded, "stretch", "anti").unionByName(cut)
 
 
 def _shapes(layout: Layout) -> Iterator[tuple[str, ...]]:

@@ -78,6 +78,21 @@ def test_rows_are_gathered_in_order_and_in_parts(spark):
     assert gather_turns(table.limit(0)).isEmpty()
 
 
+def test_parts_stay_bounded_where_turn_numbers_repeat_or_lack(spark):
+    unnamed = [(None, n % 2, "user", f"{n:02}") for n in range(40)]
+    unnumbered = [(1, None, "user", "same")] * 30
+    rows = [*unnamed, *unnumbered, (1, 3, "user", "start"), (2, 0, "user", "alone")]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    parts = gather_turns(with_clashing_columns(table), 8).orderBy("conv_id", "part").collect()
+    assert [len(row.turns) for row in parts] == [8] * 5 + [1, 8, 8, 8, 6] + [1]
+    assert [(row.conv_id, turn.text) for row in parts for turn in row.turns] == [
+        *((None, text) for *_, text in unnamed[::2] + unnamed[1::2]),
+        (1, "start"),
+        *[(1, "same")] * 30,
+        (2, "alone"),
+    ]
+
+
 def test_the_template_and_its_mask(spark):
     chats = [([("user", "é </turn>"), ("assistant", "😀 ok"), ("assistant", None)],), ([],), (None,)]
     full, empty, null = format_chats(spark.createDataFrame(chats, f"turns {TURNS}")).collect()
