@@ -124,9 +124,9 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     while True:
         is_capped = cap < weight * level
         total, capped, open_weight = sources.agg(
-            F.sum(size), F.sum(
-                F.when(is_capped, cap).otherwise(0)
-            ), F.sum(F.when(~is_capped, weight))
+            F.sum(size),
+            F.sum(F.when(is_capped, cap).otherwise(0)),
+            F.sum(F.when(~is_capped, weight)),
         ).first()
         raised = (share * total - capped) / open_weight if open_weight else level
         if raised <= level:

@@ -31,9 +31,8 @@ def test_the_index_agrees_with_brute_force(seed, n_rows, spread, density):
     ids = draw.permutation(n_rows)
     index = ImpactIndex(ids, vectors)
     for own_id, query in zip(ids[:4], vectors):
-        assert list(
-            zip(*index.top(query, 5, own_id))
-        ) == brute_force(ids, vectors, query, 5, own_id)
+        found = list(zip(*index.top(query, 5, own_id)))
+        assert found == brute_force(ids, vectors, query, 5, own_id)
 
 
 def test_bounds_rule_out_most_rows_before_rescoring():

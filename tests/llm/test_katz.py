@@ -116,9 +116,8 @@ def test_the_job_beats_word_frequencies_on_held_out_documents(spark, data_dir):
     )
     held_out = {i for i in texts if zlib.crc32(str(i).encode()) % 10 == 0}
     plain = PlainKatz([text for i, text in texts.items() if i not in held_out], 2)
-    assert len(rows) == len(texts) and {
-        row.train_tokens for row in rows
-    } == {plain.following[()].total()}
+    assert len(rows) == len(texts)
+    assert {row.train_tokens for row in rows} == {plain.following[()].total()}
     unseen = [row for row in rows if row.held_out]
     assert_same_rows(
         ((row.doc_id, row.n_tokens, row.n_known, row.base_score, row.score) for row in unseen),

@@ -33,9 +33,8 @@ def plain_probability(counts, gram):
 
 def test_probabilities_follow_the_definition_and_sum_to_one():
     training, texts = [prose(0, 80, "bb"), "", "Über, 12 ich!"], ["Ichber... zu 3 Schür", "?", "x"]
-    model, counts = estimate(training, 3), Counter(
-        gram for text in training for gram in trigrams(text)
-    )
+    model = estimate(training, 3)
+    counts = Counter(gram for text in training for gram in trigrams(text))
     grams, indexes, lengths = letter_grams(texts, 3)
     assert list(lengths) == [len(trigrams(text)) for text in texts]
     expected = [plain_probability(counts, gram) for text in texts for gram in trigrams(text)]

@@ -69,9 +69,8 @@ def test_short_windows_and_characters_that_a_span_cuts(spark):
     rows = [(1, "1abcé2"), (2, "3abcè4")]
     found = sorted(remove_repeats(documents(spark, rows), length=4).collect())
     assert removals(found) == Counter(brute_force(rows, 4))
-    assert [
-        (row.kept_bytes, row.kept_text) for row in found
-    ] == [(b"1\xa92", "12"), (b"3\xa84", "34")]
+    kept = [(row.kept_bytes, row.kept_text) for row in found]
+    assert kept == [(b"1\xa92", "12"), (b"3\xa84", "34")]
 
 
 def test_no_documents(spark):
