@@ -1,12 +1,13 @@
 """A history folder: indicator files of earlier surveys, in whatever layout each was saved."""
 
 import csv
-from collections import defaultdict
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.filesystem import FileSystem, in_parallel, literal_glob
+from rollbook.filesystem import FileSystem, literal_glob
 from rollbook.functions.parsing import finite
 from rollbook.sources.files import CSV_OPTIONS
 from rollbook.sources.tables import empty_table
@@ -36,15 +37,25 @@ def read_indicator_files(spark: SparkSession, paths: list[str], **given: str) ->
     Spark matches CSV columns by position, so files are grouped by their header line and each
     group is one scan. A column that a file lacks is null.
     """
-    layouts = defaultdict(list)
-    headers = in_parallel(FileSystem(spark, paths[0]).first_line, paths) if paths else []
-    for path, header in zip(paths, headers):
-        if header:
-            layouts[header].append(literal_glob(path))
+    layouts = _by_header(spark, paths) if paths else {}
     scans = [_scan(spark, header, group, given) for header, group in layouts.items()]
     return reduce(DataFrame.unionByName, scans or [empty_table(spark, HISTORY_SCHEMA)])
 
 
+def _by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The files that start with each header line. Tasks open them; empty ones are left out."""
+    lines = spark.read.text(list(map(literal_glob, paths))).where("_metadata.file_block_start = 0")
+    groups = (
+        lines.selectExpr("value", "_metadata.file_path", "monotonically_increasing_id() AS line")
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line").alias("header"))
+        .where("header != ''")
+        .groupBy("header")
+        .agg(F.collect_list("file_path"))
+    )
+    return {header: sorted(map(unquote, files)) for header, files in sorted(groups.collect())}
+
+
 def _scan(spark: SparkSession, header: str, paths: list[str], given: dict[str, str]) -> DataFrame:
     header = header.removeprefix("\N{BYTE ORDER MARK}")
     names = [name.strip() for name in next(csv.reader([header]))]
@@ -67,7 +78,7 @@ def _scan(spark: SparkSession, header: str, paths: list[str], given: dict[str, s
     return (
         spark.read.options(**CSV_OPTIONS, multiLine=True)
         .schema(", ".join(f"c{index} string" for index in range(len(names))))
-        .csv(paths)
+        .csv(list(map(literal_glob, paths)))
         .selectExpr(*typed)
         .withColumn("estimate", finite("estimate"))
     )
