@@ -1,6 +1,7 @@
 """Survey files, from the archive table and from storage."""
 
 import codecs
+import gzip
 import io
 import re
 import sys
@@ -13,6 +14,7 @@ import pytest
 
 from rollbook.plans.landing import land_files
 from rollbook.queries import files as jobs
+from rollbook.session import overridden
 from rollbook.sources import archive, decoders
 from rollbook.sources.files import as_archive, load_survey
 from rollbook.sources.history import read_history
@@ -179,9 +181,8 @@ def test_parquet_columns_that_are_not_asked_for_are_not_decoded(spark):
     start, size = pages.dictionary_page_offset, pages.total_compressed_size
     content[start : start + size] = b"\xff" * size
     files = files_of(spark, {"content": bytes(content), "file_format": "parquet"})
-    assert rows_of(
-        archive.cells_of(archive.decode_files(files, ["age"]))
-    ) == [(1, 1, "age", 7, None)]
+    cells = archive.cells_of(archive.decode_files(files, ["age"]))
+    assert rows_of(cells) == [(1, 1, "age", 7, None)]
     assert rows_of(archive.decode_files(files), "status") == [("unreadable",)]
 
 
@@ -198,15 +199,13 @@ def test_a_large_stata_file_is_read_from_storage_in_chunks(spark, tmp_path, monk
     monkeypatch.setattr(archive, "_MAX_HELD_BYTES", 1000)
     monkeypatch.setattr(decoders, "CELLS_PER_CHUNK", 297)
     content = stata_bytes({"n": range(1000), "name": ["é", "b"] * 500}, version=114)
-    assert [
-        size for size, _ in decoders.decode_stata(io.BytesIO(content), None).chunks([0])
-    ] == [100] * 10
+    chunks = decoders.decode_stata(io.BytesIO(content), None).chunks([0])
+    assert [size for size, _ in chunks] == [100] * 10
     path = tmp_path / "all persons.dta"
     path.write_bytes(content)
     assert rows_of(as_archive(spark, str(path), "dta"), "content") == [(None,)]
-    assert sorted(
-        load_survey(spark, str(path), "dta").collect()
-    ) == list(enumerate(["é", "b"] * 500))
+    records = load_survey(spark, str(path), "dta").collect()
+    assert sorted(records) == list(enumerate(["é", "b"] * 500))
 
     path.write_bytes(content[:-50])
     decoded = archive.decode_files(as_archive(spark, str(path), "dta"))
@@ -223,6 +222,13 @@ def test_stata_text_is_utf8_or_else_latin1_in_any_release():
     assert first_column(decoders.decode_stata(io.BytesIO(new), None)) == ["café"]
 
 
+def test_a_stata_long_text_that_is_always_empty_stays_text():
+    content = stata_bytes({"remark": ["", ""]}, version=118, convert_strl=["remark"])
+    decoded = decoders.decode_stata(io.BytesIO(content), None)
+    assert decoded.schema.types == [pa.string()]
+    assert first_column(decoded) == [None, None]
+
+
 def test_stata_value_labels_follow_their_set_not_the_variable_name():
     content = stata_bytes({"yesno": [1]}, version=118, value_labels={"yesno": {1: "Yes"}})
     renamed = content.replace(b"yesno", b"reads", 1)
@@ -310,3 +316,14 @@ def test_history_files_are_stacked_by_column_name(spark, tmp_path):
     assert rows_of(read_history(spark, str(tmp_path), "bbb"), "country_iso3") == [("BBB",)]
     assert read_history(spark, str(tmp_path), "CCC").isEmpty()
     assert read_history(spark, str(tmp_path / "absent")).isEmpty()
+
+
+def test_history_headers_are_found_in_split_compressed_and_oddly_named_files(spark, tmp_path):
+    long_file = "country_iso3,survey_year\n" + "AAA,2001\n" * 500
+    (tmp_path / "AAA_50% [a+b] é_indicators.csv").write_text(long_file)
+    parts = tmp_path / "BBB_2002_indicators.csv"
+    parts.mkdir()
+    (parts / "part-0.csv.gz").write_bytes(gzip.compress(b"survey_year,country_iso3\n2002,BBB\n"))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = rows_of(read_history(spark, str(tmp_path)), "country_iso3", "survey_year")
+    assert found == [("AAA", 2001)] * 500 + [("BBB", 2002)]
