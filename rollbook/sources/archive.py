@@ -164,9 +164,8 @@ def _record_batches(
     entry: dict, decoded: DecodedFile, layout: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     names = normal_names(decoded.schema.names)
-    wanted = names if entry["wanted"] is None else {
-        n.strip(PADDING).lower() for n in entry["wanted"]
-    }
+    asked = names if entry["wanted"] is None else entry["wanted"]
+    wanted = {name.strip(PADDING).lower() for name in asked}
     places = [place for place, name in enumerate(names) if name in wanted]
     is_missing, start = _is_marker if entry["file_format"] == "csv" else pc.is_null, 1
     for size, columns in decoded.chunks(places):

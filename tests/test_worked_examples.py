@@ -75,9 +75,8 @@ def test_cells_are_sorted_by_what_parsing_makes_of_them(job):
 
 def test_weights_are_audited(job):
     persons = [people(wgt=weight)[0] for weight in (1, 3, 0, -2, None, "x")]
-    assert rows_of(
-        job(preparation.audit_weights, persons=persons)
-    ) == [(SURVEY, 6, 2, 2, 4, 4.0, 1.0, 3.0, 1.6)]
+    audit = job(preparation.audit_weights, persons=persons)
+    assert rows_of(audit) == [(SURVEY, 6, 2, 2, 4, 4.0, 1.0, 3.0, 1.6)]
 
 
 def test_persons_without_a_household_lower_the_match_rate(job):
@@ -105,18 +104,16 @@ def test_disability_is_a_breakdown_of_its_own(job):
         4, disab=1, attend=0
     ) + people(1, disab=1) + people(5, disab=9) + people(3, attend=0)
     rates = job(indicators.disability_breakdown, persons=persons)
-    assert rows_of(
-        rates, "group_value", "estimate", "n_unweighted"
-    ) == [("disabled", 0.8, 5), ("not_disabled", 0.0, 5)]
+    found = rows_of(rates, "group_value", "estimate", "n_unweighted")
+    assert found == [("disabled", 0.8, 5), ("not_disabled", 0.0, 5)]
 
 
 def test_attendance_needs_five_persons_of_an_age(job):
     persons = people(3, wgt=2) + people(attend=0, wgt=2) + people(
         attend=0, wgt=-1
     ) + people(4, age=9)
-    assert rows_of(
-        job(indicators.attendance_by_age, persons=persons)
-    ) == [(SURVEY, 8, 5, 8.0, 2.0, 0.75)]
+    profile = job(indicators.attendance_by_age, persons=persons)
+    assert rows_of(profile) == [(SURVEY, 8, 5, 8.0, 2.0, 0.75)]
 
 
 def test_attainment_falls_where_pupils_left(job):
@@ -152,9 +149,8 @@ def test_chart_points_keep_their_places(job):
         cell(0.5, "wealth/q4", indicator="literacy", level="youth_15_24"),
         cell(0.5, "wealth/q4", indicator="literacy", level="adult_15plus"),
     ]
-    assert rows_of(
-        job(publishing.chart_series, stored_estimates=stored * 2).drop("run_id", "survey_id")
-    ) == [
+    series = job(publishing.chart_series, stored_estimates=stored * 2)
+    assert rows_of(series.drop("run_id", "survey_id")) == [
         ("completion_by_level", 1, "total", None, "primary", None),
         ("literacy_by_wealth", 4, "q4", None, "Q4", 50.0),
         ("oosr_by_sex", 3, "female", "Female", "upper_secondary", 25.0),
@@ -188,9 +184,8 @@ def test_the_quoted_sample_ignores_other_levels(job):
         cell(0.1, "sex/male"),
     ]
     stored += [cell(0.1, level="adult_15plus", run_id=run) for run in (1, 2)]
-    assert rows_of(
-        job(publishing.largest_subsample, stored_estimates=stored)
-    ) == [(1, SURVEY, 40), (2, SURVEY, None)]
+    largest = job(publishing.largest_subsample, stored_estimates=stored)
+    assert rows_of(largest) == [(1, SURVEY, 40), (2, SURVEY, None)]
 
 
 def test_coverage_follows_the_catalog_and_counts_the_latest_run(job):
@@ -254,9 +249,8 @@ def test_trends_take_the_greatest_survey_of_a_year(job):
     surveys = [("a", 2019, 0.9), ("b", 2019, 0.25), ("c", 2021, 25.0), ("d", 2023, 0.75)]
     stored = [cell(estimate, survey_id=name, survey_year=year) for name, year, estimate in surveys]
     trends = job(publishing.indicator_trends, stored_estimates=stored)
-    assert rows_of(
-        trends, "survey_id", "previous_year", "annual_change", "is_latest"
-    ) == [("b", None, None, False), ("d", 2019, 0.125, True)]
+    found = rows_of(trends, "survey_id", "previous_year", "annual_change", "is_latest")
+    assert found == [("b", None, None, False), ("d", 2019, 0.125, True)]
 
 
 def test_an_unlisted_country_is_unassigned_and_one_without_a_census_is_left_out(job):
