@@ -1,16 +1,23 @@
-"""Ready-made corpus jobs over a folder that holds the tables ``documents`` and ``embeddings``."""
+"""Ready-made corpus jobs over a folder of tables.
+
+They read ``documents``, ``embeddings``, the quality ``labels`` of some documents, and
+``benchmark``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.embedding_dedup import near_duplicate_embeddings
-from rollbook.llm.frames import utf8
+from rollbook.llm.frames import stored, utf8
+from rollbook.llm.hard_negatives import mine_hard_negatives
 from rollbook.llm.impact_search import integer_vectors, top_inner_products
 from rollbook.llm.katz import fit_katz
 from rollbook.llm.language_id import fit_language_identifier
+from rollbook.llm.lexical_search import rank_documents
 from rollbook.llm.minhash_dedup import near_duplicate_components
 from rollbook.llm.mixing import measure_documents, mix_sources
 from rollbook.llm.packing import pack_pieces
+from rollbook.llm.quality import fit_quality_classifier, measure_texts
 from rollbook.llm.sharding import assign_shards, even_tree, shard_of
 from rollbook.llm.substring_dedup import remove_repeats
 from rollbook.llm.tokenizing import tokenize_pieces
@@ -18,6 +25,7 @@ from rollbook.llm.vocabulary import encode_corpus
 
 N_SHARDS = 16
 SOURCE_WEIGHTS = (1, 2, 3)
+QUALITY_THRESHOLD = 0.3
 
 # The result of `top_neighbours` by brute force, for DuckDB.
 TOP_NEIGHBOURS_SQL = """
@@ -41,6 +49,59 @@ WITH cells AS (
 SELECT * FROM ranked WHERE rank <= 5
 """
 
+# The result of `hard_negatives_of` by brute force, for DuckDB.
+HARD_NEGATIVES_SQL = """
+WITH cells AS (
+    SELECT vec_id, label, generate_subscripts(embedding, 1) AS place, unnest(embedding)::DOUBLE AS x
+    FROM embeddings WHERE label IS NOT NULL
+), usable AS (
+    SELECT vec_id, label, place, floor(256 * x) AS x FROM cells
+    WHERE vec_id NOT IN (SELECT vec_id FROM cells WHERE x IS NULL OR NOT isfinite(x))
+), scores AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS is_alike,
+        sum(a.x * c.x)::BIGINT AS score
+    FROM usable a JOIN usable c ON a.place = c.place AND a.vec_id <> c.vec_id
+    WHERE a.vec_id % 100 = 0
+    GROUP BY ALL
+), positives AS (
+    SELECT * FROM scores WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT p.anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY p.anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT
+        AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n ON p.anchor_id = n.anchor_id AND NOT n.is_alike
+WHERE 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""
+
+# The result of `benchmark_matches` by brute force, for DuckDB.
+BENCHMARK_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        (sum(count(*)) OVER (PARTITION BY doc_id))::BIGINT AS n_terms
+    FROM terms WHERE doc_id IS NOT NULL GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf)::BIGINT AS all_terms FROM counts
+), scores AS (
+    SELECT terms.item_id, counts.doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n_terms * n_docs // all_terms)))
+    )::BIGINT AS score
+    FROM terms JOIN counts USING (term), corpus WHERE terms.item_id IS NOT NULL GROUP BY ALL
+)
+SELECT item_id,
+    (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens."""
@@ -114,6 +175,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifier.identify(docs.select("doc_id", "held_out", "text")).drop("text")
 
 
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Up to five hard negatives for each of the five best positives of every hundredth vector."""
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by a model that has not seen a fifth of the documents.
+
+    Only the labels of good documents are used; those labelled as bad count as unlabelled.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", (_fold(5) == 0).alias("held_out"), "text")
+    measured = stored(measure_texts(docs).drop("text"), "signals")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    good = labels.where("quality = 1").select("doc_id", "quality").distinct()
+    training = measured.where(~F.col("held_out")).join(good, "doc_id", "left")
+    classifier = fit_quality_classifier(training, F.col("quality") == 1)
+    return classifier.score(measured, QUALITY_THRESHOLD).drop("signals")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return rank_documents(_documents(spark, data_dir), items)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
 
