@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 # Options that keep a writer from doubling the number of local files; other stores ignore them.
@@ -14,6 +17,8 @@ NO_LOCAL_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Options that let a scan go on past a file that fails. Their user must account for each file.
+SKIP_FAILED_READS = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
 
 _GLOB_CHARACTERS = "\\*?[]{}"
 _PARALLEL_REQUESTS = 8
@@ -24,12 +29,39 @@ def literal_glob(path: str) -> str:
     return "".join("\\" + char if char in _GLOB_CHARACTERS else char for char in path)
 
 
+def any_of(names: Iterable[str]) -> str:
+    """A glob pattern for one step of a path, which matches exactly these names."""
+    return "{" + ",".join(literal_glob(name).replace(",", "\\,") for name in names) + "}"
+
+
+def reader_paths(uris: Iterable[str]) -> list[str]:
+    """Files as Spark's readers take them, each once."""
+    return [literal_glob(unquote(uri)) for uri in sorted(set(uris))]
+
+
 def in_parallel(action: Callable, items: Iterable) -> list:
     """Apply an action to each item on a few threads, for work that mostly waits for storage."""
     with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
         return list(pool.map(action, items))
 
 
+class StoredFile(NamedTuple):
+    """A listed file. ``uri`` is spelled as in a scan's ``_metadata.file_path``.
+
+    ``modified`` is in milliseconds, and ``name`` is the path below the folder that was listed.
+    """
+
+    uri: str
+    n_bytes: int
+    modified: int
+    name: str
+
+    @property
+    def path(self) -> str:
+        """The file's full path, without the escapes of a URI."""
+        return unquote(self.uri)
+
+
 class FileSystem:
     """The file system that holds ``location``: local, HDFS or an object store."""
 
@@ -38,7 +70,8 @@ class FileSystem:
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._store = self._path(location).getFileSystem(self._settings)
+        with _as_os_error(f"cannot reach {location}"):
+            self._store = self._path(location).getFileSystem(self._settings)
         if is_instance_of(self._gateway, self._store, self._hadoop.LocalFileSystem):
             # Leave no checksum files behind: they make a file unreadable once someone edits it.
             self._store = self._store.getRawFileSystem()
@@ -60,6 +93,30 @@ class FileSystem:
         matches = self._store.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches if status.isFile())
 
+    def uri(self, path: str) -> str:
+        """A path with its scheme and escapes."""
+        return self._uri(self._store.makeQualified(self._path(path)))
+
+    def walk(self, path: str) -> Iterator[StoredFile]:
+        """The file at a path, or those below it that Spark's readers would see; none if absent.
+
+        Nothing is opened, and a folder's entries arrive a page at a time.
+        """
+        with _as_os_error(f"cannot list {path}"):
+            if self.exists(path):
+                yield from self._walk(self._path(path), "")
+
+    def paths_below(self, folder: str) -> list[str]:
+        """The paths of the files that ``walk`` finds."""
+        return [file.path for file in self.walk(folder)]
+
+    def tail(self, file: StoredFile, n_bytes: int) -> bytes:
+        """The last bytes of a file, or all if it is shorter."""
+        with _as_os_error(f"cannot read {file.path}"):
+            with closing(self._store.open(self._path(file.path))) as stream:
+                stream.seek(max(file.n_bytes - n_bytes, 0))
+                return bytes(stream.readNBytes(min(n_bytes, file.n_bytes)))
+
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file, or None if the file is empty."""
         java_io = self._gateway.jvm.java.io
@@ -111,6 +168,22 @@ class FileSystem:
         finally:
             self._store.delete(self._path(folder), True)
 
+    def _walk(self, folder, prefix: str) -> Iterator[StoredFile]:
+        entries = self._store.listStatusIterator(folder)
+        while entries.hasNext():
+            entry = entries.next()
+            uri = self._uri(path := entry.getPath())
+            name = unquote(uri.rpartition("/")[2])
+            if name.startswith((".", "_")):
+                continue
+            if entry.isDirectory():
+                yield from self._walk(path, f"{prefix}{name}/")
+            else:
+                yield StoredFile(uri, entry.getLen(), entry.getModificationTime(), prefix + name)
+
+    def _uri(self, path) -> str:
+        return self._path(path.toString()).toUri().toString()
+
 
 @contextmanager
 def _as_os_error(message: str) -> Iterator[None]:
@@ -118,3 +191,5 @@ def _as_os_error(message: str) -> Iterator[None]:
         yield
     except Py4JJavaError as error:
         raise OSError(f"{message}: {error.java_exception}") from error
+    except PySparkException as error:
+        raise OSError(f"{message}: {error}") from error

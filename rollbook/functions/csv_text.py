@@ -9,6 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Headered CSV in which a quote is escaped by doubling it, and padding is part of a cell.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 # A quote opens a quoted part only at the start of a cell, and text may follow the closing quote.
 # All repetitions are possessive, so matching takes linear time and constant stack.
 _QUOTED_PART = r'(?:[^"]++|"")*+'

@@ -89,6 +89,13 @@ class Catalog:
             selected = selected.where(f"arrays_overlap(indicators, {text_array(indicators)})")
         return selected
 
+    def of_countries(self, countries: Sequence[str]) -> Catalog:
+        """Like ``select``, but it is an error if countries are named and no survey is theirs."""
+        selected = self.select(countries)
+        if countries and selected.surveys.isEmpty():
+            raise ValueError(f"no survey matches the countries {', '.join(countries)}")
+        return selected
+
     def among(self, survey_ids: Sequence[str]) -> Catalog:
         """The surveys with these ids."""
         return self.where(is_among(survey_ids))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import FileSystem, in_parallel, literal_glob
+from rollbook.functions.csv_text import CSV_OPTIONS
 from rollbook.operators import layouts, reports
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.result_sets import set_keys
 from rollbook.operators.wide_records import WideTables, record
 from rollbook.sinks.partitions import read_partitions
-from rollbook.sources.files import CSV_OPTIONS
 from rollbook.workspace import written
 
 _CELLS_PER_PART = 1 << 26

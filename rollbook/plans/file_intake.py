@@ -1,22 +1,27 @@
 """A run's persons, taken from the files that the catalog names."""
 
 import posixpath
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from rollbook.filesystem import FileSystem, in_parallel
+from rollbook.failures import ABSENT, FAILED, Problem, isolating, reason_for
+from rollbook.filesystem import in_parallel
 from rollbook.functions import parsing
 from rollbook.functions.sql_text import quoted
-from rollbook.operators.catalog import Catalog, variable_name
+from rollbook.operators.catalog import Catalog, is_among, variable_name
 from rollbook.operators.harmonize import harmonize_as_coded
 from rollbook.operators.preparation import HOUSEHOLD_SURVEY, Microdata, preparation_key, prepare
-from rollbook.plans.intake import NO_RECORDS, NO_VARIABLE, Intake, person_counts, reason_for
-from rollbook.sources.files import load_survey
+from rollbook.plans.intake import NO_RECORDS, NO_VARIABLE, Intake, person_counts
+from rollbook.sources.file_layouts import POSITION
+from rollbook.sources.files import OWNER, FileSet, Source
+from rollbook.sources.tables import local_table
 from rollbook.vocabulary import CONCEPTS
 from rollbook.workspace import new_folder
 
@@ -37,9 +42,10 @@ class _Outcome(NamedTuple):
 class SurveyFiles:
     """The files at each survey's ``file_path``; relative paths start from ``base_dir``.
 
-    Each survey's mapped variables are copied to the shared folder by a Spark job of its own,
-    several at a time. Damage that shows only while a file is read thus costs that survey alone,
-    and files of any layout become one table, which is harmonized in a single pass.
+    All files are judged first, so a damaged one costs only its survey and gives no record. Surveys
+    that share their variables and their preparation are then a family, whose mapped variables are
+    copied to the shared folder together. The number of jobs so follows the layouts, not the
+    surveys, and files of any layout become one table, which is harmonized in a single pass.
     """
 
     base_dir: str = ""
@@ -48,79 +54,119 @@ class SurveyFiles:
         """Land every survey that can be read, and harmonize those that have their variables."""
         spark = catalog.surveys.sparkSession
         names = {field: F.expr(variable_name(field)) for field in _FIELDS}
-        surveys = catalog.surveys.withColumns({**names, "preparation": preparation_key()})
-        outcomes = in_parallel(lambda survey: self._attempt(spark, survey), surveys.collect())
-
-        folders = [outcome.folder for outcome in outcomes if outcome.folder]
+        surveys = catalog.surveys.withColumns({**names, "preparation": preparation_key()}).collect()
+        sources = [
+            {survey.survey_id: source for survey in surveys if (source := locate(survey))}
+            for locate in (self._person_file, self._household_file)
+        ]
+        outcomes = _Delivery(*in_parallel(partial(FileSet, spark), sources)).land(surveys)
+
+        folders = {outcome.folder for outcome in outcomes} - {None}
         landed = spark.read.schema(_LANDED_SCHEMA).parquet(*folders)
         usable = catalog.among([o.survey_id for o in outcomes if o.status == "done"])
         renamed = usable.with_settings({field: F.lit(field) for field in _FIELDS})
         report = (
-            spark.createDataFrame(outcomes, ", ".join(f"{n} string" for n in _Outcome._fields))
+            local_table(spark, outcomes, ", ".join(f"{name} string" for name in _Outcome._fields))
             .join(person_counts(landed), "survey_id", "left")
             .withColumn("empty", F.expr("folder IS NOT NULL AND n_persons IS NULL"))
             .selectExpr(
                 "survey_id",
-                "if(empty, 'no_data', status) AS status",
+                f"if(empty, '{ABSENT}', status) AS status",
                 f"if(empty, '{NO_RECORDS}', reason) AS reason",
                 "coalesce(n_persons, 0) AS n_persons",
             )
         )
         return Intake(harmonize_as_coded(landed, renamed, concepts), report)
 
-    def _attempt(self, spark: SparkSession, survey: Row) -> _Outcome:
-        try:
-            return self._land(spark, survey)
-        except FileNotFoundError as error:
-            return _Outcome(survey.survey_id, "no_data", str(error))
-        except Exception as error:
-            return _Outcome(survey.survey_id, "unreadable", reason_for(error))
-
-    def _land(self, spark: SparkSession, survey: Row) -> _Outcome:
-        # A preparation may draw on any variable; otherwise only the mapped ones are read.
+    def _person_file(self, survey: Row) -> Source:
+        """A preparation may draw on any variable; otherwise only the mapped ones are read."""
         mapped = None if survey.preparation else {survey[field] for field in _FIELDS} - {None}
-        path = self._resolve(survey.file_path)
-        persons = _tagged(load_survey(spark, path, survey.file_format, if_present=mapped), survey)
-        households = self._households(spark, survey) if survey.preparation else None
-        try:
-            prepared = prepare(survey.preparation, Microdata(persons, households))
-        except Exception as error:
-            return _Outcome(survey.survey_id, "failed", reason_for(error))
-        folder = new_folder(spark, "survey")
-        cells = [_as_text(prepared, survey[field]).alias(field) for field in _FIELDS]
-        prepared.select("survey_id", *cells).write.parquet(folder)
-        missing = ", ".join(
-            c.field for c in CONCEPTS if c.required and survey[c.field] not in prepared.columns
-        )
-        if missing:
-            return _Outcome(survey.survey_id, "missing_variable", NO_VARIABLE + missing, folder)
-        lacks_wealth = survey.preparation == HOUSEHOLD_SURVEY and households is None
-        return _Outcome(survey.survey_id, "done", NO_HOUSEHOLDS if lacks_wealth else None, folder)
+        return Source(self._resolve(survey.file_path), survey.file_format, mapped)
 
-    def _households(self, spark: SparkSession, survey: Row) -> DataFrame | None:
+    def _household_file(self, survey: Row) -> Source | None:
         """The file at ``household_path``, or the person file's sibling with "hhold" in its name.
 
-        It is Stata if it ends in ".dta", else CSV. Without a ``row_id``, the file's order counts.
+        It is Stata if it ends in ".dta", else CSV. Only a survey with a preparation has one.
         """
         folder, name = posixpath.split(survey.file_path)
         sibling = "person" in name and posixpath.join(folder, name.replace("person", "hhold"))
-        named = survey.asDict().get("household_path") or sibling
-        if not named or not FileSystem(spark, path := self._resolve(named)).exists(path):
+        path = survey.asDict().get("household_path") or sibling
+        if not (survey.preparation and path):
             return None
-        households = load_survey(spark, path, "dta" if path.lower().endswith(".dta") else "csv")
-        row_id = F.monotonically_increasing_id()
-        if "row_id" in households.columns:
-            row_id = F.col("row_id").try_cast("bigint")
-        return _tagged(households.withColumn("row_id", row_id), survey)
+        return Source(self._resolve(path), "dta" if path.lower().endswith(".dta") else "csv")
 
     def _resolve(self, path: str) -> str:
         return path if "://" in path else posixpath.join(self.base_dir, path)
 
 
-def _as_text(records: DataFrame, variable: str | None) -> Column:
-    """A variable of any type as text that parses back to the same value; null if it is absent."""
-    if variable not in records.columns:
-        return F.lit(None).cast("string")
+class _Delivery(NamedTuple):
+    """The judged person and household files of some surveys."""
+
+    persons: FileSet
+    households: FileSet
+
+    def land(self, surveys: Sequence[Row]) -> list[_Outcome]:
+        """Land each family in one go, and in halves only if its preparation fails."""
+        outcomes, families = [], defaultdict(list)
+        for survey in surveys:
+            if problem := self._problem(survey.survey_id):
+                outcomes.append(_Outcome(survey.survey_id, *problem))
+            else:
+                shapes = (files.columns(survey.survey_id) for files in self)
+                families[survey.preparation, *shapes].append(survey)
+        attempts = (isolating(self._land_family, family) for family in families.values())
+        for groups in in_parallel(list, attempts):
+            for group, landed in groups:
+                if isinstance(landed, Exception):
+                    landed = [_Outcome(group[0].survey_id, FAILED, reason_for(landed))]
+                outcomes += landed
+        return outcomes
+
+    def _problem(self, survey_id: str) -> Problem | None:
+        """An absent household file is no problem, but a damaged one is."""
+        own, household = (files.problems.get(survey_id) for files in self)
+        if own or not household or household.status == ABSENT:
+            return own
+        return household._replace(reason=f"household file: {household.reason}")
+
+    def _land_family(self, family: Sequence[Row]) -> list[_Outcome]:
+        ids = [survey.survey_id for survey in family]
+        persons, households = _tagged(self.persons.records(ids)), None
+        if self.households.columns(ids[0]):
+            households = self.households.records(ids)
+            # Without a row_id, the order in the file counts.
+            order = F.col("row_id" if "row_id" in households.columns else POSITION)
+            households = _tagged(households.withColumn("row_id", order.try_cast("bigint")))
+        prepared = prepare(family[0].preparation, Microdata(persons, households))
+        folder = new_folder(prepared.sparkSession, "surveys")
+        cells = [_mapped(prepared, family, field).alias(field) for field in _FIELDS]
+        prepared.select("survey_id", *cells).write.parquet(folder)
+
+        lacks_wealth = family[0].preparation == HOUSEHOLD_SURVEY and households is None
+        variables, outcomes = set(prepared.columns), []
+        for survey in family:
+            missing = [c.field for c in CONCEPTS if c.required and survey[c.field] not in variables]
+            outcome = ("done", NO_HOUSEHOLDS if lacks_wealth else None)
+            if missing:
+                outcome = ("missing_variable", NO_VARIABLE + ", ".join(missing))
+            outcomes.append(_Outcome(survey.survey_id, *outcome, folder))
+        return outcomes
+
+
+def _mapped(records: DataFrame, family: Sequence[Row], field: str) -> Column:
+    """The cell of the variable that a field names for each record's survey; null without one."""
+    users = defaultdict(list)
+    for survey in family:
+        users[survey[field]].append(survey.survey_id)
+    cell = F.lit(None).cast("string")
+    for variable in sorted(users.keys() & set(records.columns)):
+        own, ids = _as_text(records, variable), users[variable]
+        cell = own if len(users) == 1 else F.when(is_among(ids), own).otherwise(cell)
+    return cell
+
+
+def _as_text(records: DataFrame, variable: str) -> Column:
+    """A variable of any type as text that parses back to the same value."""
     kind = records.schema[variable].dataType
     if isinstance(kind, NumericType):
         return parsing.code_from_number(variable)
@@ -128,9 +174,9 @@ def _as_text(records: DataFrame, variable: str | None) -> Column:
     return (value.cast("int") if kind.typeName() == "boolean" else value).cast("string")
 
 
-def _tagged(records: DataFrame, survey: Row) -> DataFrame:
+def _tagged(records: DataFrame) -> DataFrame:
     """Add the survey's id, and spell household numbers alike in text and numeric files."""
-    records = records.withColumn("survey_id", F.lit(survey.survey_id))
+    records = records.withColumn("survey_id", F.col(OWNER)).drop(OWNER, POSITION)
     if "uqnr" not in records.columns:
         return records
     return (

@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.failures import reason_for
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.harmonize import check_bindings, harmonize_as_coded, variables_of
 from rollbook.operators.preparation import (
@@ -36,8 +37,8 @@ class Intake:
     """Prepared and harmonized ``persons``, and a ``report`` with one row per catalog survey.
 
     The report has ``status``, ``reason`` and ``n_persons``. Only surveys that are "done" have
-    persons; the others are "no_data", "missing_variable", "unreadable" or, if their preparation
-    raised an error, "failed".
+    persons; the others are "no_data", "missing_variable", "unreadable", "storage_error" or, if
+    their preparation raised an error, "failed".
     """
 
     persons: DataFrame
@@ -51,12 +52,6 @@ class SurveySource(Protocol):
         """Read, prepare and harmonize these concepts for these surveys."""
 
 
-def reason_for(error: Exception) -> str:
-    """The first line of an error, with its type."""
-    first_line = str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
-    return f"{type(error).__name__}: {first_line}"
-
-
 def person_counts(records: DataFrame) -> DataFrame:
     """Each survey's number of records, as ``n_persons``."""
     return records.groupBy("survey_id").agg(F.count("*").alias("n_persons"))
@@ -86,11 +81,13 @@ class LandedTables:
     """Tables that stack many surveys' records. Each is scanned once, whatever their number.
 
     Surveys with a registered preparation have their records under its key in ``by_preparation``,
-    or else in ``default`` with all the others.
+    or else in ``default`` with all the others. The harmonized persons carry the columns named in
+    ``keep``, which are null where a table lacks them.
     """
 
     default: Microdata
     by_preparation: Mapping[str, Microdata] = field(default_factory=dict)
+    keep: Sequence[str] = ()
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "LandedTables":
@@ -120,7 +117,9 @@ class LandedTables:
         data = self.by_preparation.get(key, self.default).limited_to(family)
         prepared = prepare(key, data)
         report = intake_report(family, person_counts(data.persons), variables_of(prepared))
-        return [(harmonize_as_coded(prepared, family, concepts), report)]
+        if lacking := [name for name in self.keep if name not in prepared.columns]:
+            prepared = prepared.withColumns(dict.fromkeys(lacking, F.lit(None)))
+        return [(harmonize_as_coded(prepared, family, concepts, self.keep), report)]
 
     def _read_guarded(self, key: str, family: Catalog, concepts: Sequence[str]) -> list[_Part]:
         """Run a user's preparation now, and halve the family until any that fail stand alone."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.harmonize import check_bindings, harmonize, variables_of
 from rollbook.sinks.partitions import read_partitions
+from rollbook.sinks.snapshots import SnapshotTable
 from rollbook.sources import archive
 
 
@@ -26,6 +27,19 @@ def land_files(
     return read_partitions(files.sparkSession, landing_dir, decoded.schema)
 
 
+def stored_manifest(files: DataFrame, manifest_dir: str) -> DataFrame:
+    """Every file's verdict and variables, from a folder that is filled the first time it is named.
+
+    The verdicts are those of ``land_files``, but no record is landed. Once they are stored, no file
+    is opened; ``ArchiveIndex`` serves an archive that keeps changing.
+    """
+    described = archive.decoded_schema(files)
+    table = SnapshotTable(files.sparkSession, manifest_dir, described.toDDL())
+    if not table.version():
+        table.replace(archive.decode_files(files, columns=()))
+    return archive.manifest_of(table.read())
+
+
 def land_harmonized(records: DataFrame, catalog: Catalog, landing_dir: str) -> DataFrame:
     """Write harmonized ``persons`` by survey into a new folder, and return them from there.
 

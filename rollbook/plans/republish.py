@@ -13,7 +13,9 @@ from rollbook.operators.result_sets import latest_results
 from rollbook.plans.survey_run import with_write_errors
 from rollbook.sinks import survey_files
 from rollbook.sinks.output_folder import SURVEYS_PER_BATCH, OutputFolder
-from rollbook.workspace import checkpointed, written
+from rollbook.sources.history import HISTORY_SCHEMA
+from rollbook.sources.tables import empty_table
+from rollbook.workspace import checkpointed
 
 _WIDE = {survey_files.WIDE_FILE: survey_files.wide_files}
 _LONG = {survey_files.LONG_FILE: survey_files.long_files}
@@ -31,11 +33,11 @@ def rebuild_exports(
     """Write each survey's latest stored results in the "wide" or "scope" layout, or in "both".
 
     Returns a row per survey with the size of its layouts, or the status "not_found" if nothing is
-    stored for it. A layout without rows gets no file.
+    stored for it. A layout without rows gets no file. Countries that match no survey are an error.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"the layout {layout!r} is not one of {', '.join(LAYOUTS)}")
-    catalog = catalog.select(countries)
+    catalog = catalog.of_countries(countries)
     folder = OutputFolder(stored.sparkSession, output_dir)
     current = checkpointed(latest_results(catalog.prune(stored)))
     runs = current.select("survey_id", "run_id").distinct()
@@ -68,9 +70,13 @@ def export_folder(
     """``rebuild_exports`` from the indicators files in an output folder, whoever wrote them.
 
     A plain ``<survey>/indicators.csv`` may have its columns in any order, and is left as it is.
+    The catalog and the countries choose the folders first, so no other survey's file is opened.
     """
-    stored = OutputFolder(catalog.surveys.sparkSession, output_dir).stored_results()
-    return rebuild_exports(catalog, written(stored, "results"), output_dir, countries, layout)
+    catalog, spark = catalog.of_countries(countries), catalog.surveys.sparkSession
+    batches = survey_batches(catalog.surveys, SURVEYS_PER_BATCH)
+    results = map(OutputFolder(spark, output_dir).stored_results, batches)
+    stored = reduce(DataFrame.union, results, empty_table(spark, HISTORY_SCHEMA))
+    return rebuild_exports(catalog, stored, output_dir, layout=layout)
 
 
 def _layout_sizes(cells: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class Submissions:
         mapped = accepted.surveys.selectExpr(*_FILE, f"explode(array({names})) AS variable")
         wanted = mapped.groupBy(*_FILE).agg(F.collect_set("variable").alias("wanted"))
         landed = land_files(files, new_folder(files.sparkSession, "submitted"), wanted)
-        surveys = written(_with_status(accepted, archive.manifest_of(landed)), "surveys")
+        surveys = written(with_file_status(accepted, archive.manifest_of(landed)), "surveys")
         ready = Catalog(surveys.where("status = 'done'"), accepted.keys).measured()
         return cls(checked, surveys, ready, landed)
 
@@ -108,7 +108,7 @@ def process_submissions(controls: DataFrame, files: DataFrame, output_dir: str)
     return estimates
 
 
-def _with_status(accepted: Catalog, manifest: DataFrame) -> DataFrame:
+def with_file_status(accepted: Catalog, manifest: DataFrame) -> DataFrame:
     """Each survey with its ``file_id``, and whether that file can give it indicators.
 
     If a path was sent twice, the later file counts.

@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans.landing import land_files
+from rollbook.plans.landing import land_files, stored_manifest
 from rollbook.sources import archive
 from rollbook.sources.tables import read_table
 from rollbook.workspace import new_folder
@@ -77,13 +77,25 @@ def ingest_spss_files(
     return archive.labelled_cells_of(landed).unionByName(problems, allowMissingColumns=True)
 
 
-def survey_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every variable of every readable file, with its label and value labels."""
-    return archive.codebook(_files(spark, data_dir))
+def survey_codebook(
+    spark: SparkSession, data_dir: str, manifest_dir: str | None = None
+) -> DataFrame:
+    """Every variable of every readable file, with its label and value labels.
+
+    The files' verdicts are stored in ``manifest_dir``, and taken from there if it has them.
+    """
+    folder = manifest_dir or new_folder(spark, "manifest")
+    return archive.codebook_of(stored_manifest(_files(spark, data_dir), folder))
 
 
 def search_variables(
-    spark: SparkSession, data_dir: str, pattern: str | None = SCHOOLING_PATTERN
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str | None = SCHOOLING_PATTERN,
+    manifest_dir: str | None = None,
 ) -> DataFrame:
-    """The variables whose name or label matches a pattern; all of them without one."""
-    return archive.search_codebook(survey_codebook(spark, data_dir), pattern)
+    """The variables whose name or label matches a pattern; all of them without one.
+
+    A second search with the same ``manifest_dir`` opens no file.
+    """
+    return archive.search_codebook(survey_codebook(spark, data_dir, manifest_dir), pattern)

@@ -1,8 +1,5 @@
 """The published results: a folder per survey, with a subfolder for each edition of its files."""
 
-import hashlib
-import json
-import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -12,9 +9,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import NO_LOCAL_CHECKSUMS, FileSystem, in_parallel, literal_glob
+from rollbook.filesystem import (
+    NO_LOCAL_CHECKSUMS,
+    FileSystem,
+    any_of,
+    in_parallel,
+    literal_glob,
+    reader_paths,
+)
+from rollbook.functions.csv_text import CSV_OPTIONS
 from rollbook.operators.layouts import LONG_COLUMNS
 from rollbook.operators.scaling import numbered
+from rollbook.sinks.editions import INDEX_FILE, Edition, folder_name, read_index
 from rollbook.sinks.survey_files import (
     FLAGS_FILE,
     INDICATORS_FILE,
@@ -22,52 +28,37 @@ from rollbook.sinks.survey_files import (
     RECEIPT_FILE,
     RECEIPT_SCHEMA,
 )
-from rollbook.sources.files import CSV_OPTIONS
 from rollbook.sources.history import read_indicator_files
-from rollbook.sources.tables import empty_table
+from rollbook.sources.tables import empty_table, local_table
 from rollbook.vocabulary import CELL, ESTIMATE_SCHEMA, FLAG_SCHEMA, column_names
 
-INDEX_FILE = "current.json"
 DEFAULT_OUTPUT_DIR = "data/outputs"
 SURVEYS_PER_BATCH = 1_000
 
-# Characters that would lead out of the folder or upset a file system, and those that hide a name.
-_UNSAFE = re.compile(r"[/\\:%\x00-\x1f]|^[._]")
-
-
-def folder_name(survey_id: str) -> str:
-    """A survey's id as the name of its folder; the rare unsafe character is percent-encoded."""
-    return _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", survey_id)
+_SURVEYS_PER_TASK = 50
 
 
 class Draft:
     """Survey files in a staging folder, which no reader sees. Jobs may add to it at once."""
 
-    def __init__(self, store: FileSystem, staging: str):
-        self._store, self._staging = store, staging
-        self._files: dict[str, dict[str, str]] = {}
+    def __init__(self, staging: str):
+        self._staging = staging
+        self.folders: list[str] = []
 
     def add(self, *lines: DataFrame) -> None:
         """Write the files that some tables of lines make up, in one job."""
         folder = f"{self._staging}/{uuid4().hex}"
         (
             reduce(DataFrame.unionByName, lines)
-            .withColumn("target", F.concat_ws("-", F.md5("survey_id"), "file"))
-            .repartition(lines[0].sparkSession.sparkContext.defaultParallelism, "target")
-            .sortWithinPartitions("target", "sort_key")
-            .select("target", "line")
-            .write.partitionBy("target")
+            .withColumn("survey", F.md5("survey_id"))
+            .repartition(lines[0].sparkSession.sparkContext.defaultParallelism, "survey")
+            .sortWithinPartitions("survey", "file", "sort_key")
+            .select("survey", "file", "line")
+            .write.partitionBy("survey", "file")
             .options(compression="none", maxRecordsPerFile=0, **NO_LOCAL_CHECKSUMS)
             .text(folder)
         )
-        for path in self._store.files(f"{literal_glob(folder)}/*/part-*"):
-            digest, _, file = path.split("/")[-2].removeprefix("target=").partition("-")
-            self._files.setdefault(digest, {})[file] = path
-
-    def files_of(self, survey_id: str) -> dict[str, str]:
-        """The path of each of a survey's files, by name."""
-        digest = hashlib.md5(survey_id.encode(), usedforsecurity=False).hexdigest()
-        return self._files.get(digest, {})
+        self.folders.append(folder)
 
 
 class OutputFolder:
@@ -78,10 +69,13 @@ class OutputFolder:
     never changes, output that a stop left half written is never current, and a file that no longer
     applies is no longer listed. Earlier editions stay until the storage's retention rules expire
     them.
+
+    Tasks write the files and put them in place, so the driver's calls to the storage do not grow
+    with the surveys. It places only those that tasks could not, or all without ``place_in_tasks``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, place_in_tasks: bool = True):
+        self.spark, self.root, self._place_in_tasks = spark, root.rstrip("/"), place_in_tasks
         self.store = FileSystem(spark, root)
 
     def exists(self) -> bool:
@@ -90,7 +84,8 @@ class OutputFolder:
 
     def current_files(self, survey_id: str) -> dict[str, str]:
         """The path of each of a survey's current files, by name."""
-        return {name: f"{self.root}/{path}" for name, path in self._index(survey_id).items()}
+        index = read_index(self.store, self.root, survey_id)
+        return {name: f"{self.root}/{path}" for name, path in index.items()}
 
     def publish(
         self, lines: DataFrame, survey_ids: Sequence[str], only: Collection[str] | None = None
@@ -108,17 +103,29 @@ class OutputFolder:
     def draft(self) -> Iterator[Draft]:
         """A draft whose files are discarded after the ``with`` block unless they are released."""
         with self.store.staging_folder(self.root) as staging:
-            yield Draft(self.store, staging)
+            yield Draft(staging)
 
     def release(
         self, draft: Draft, survey_ids: Sequence[str], only: Collection[str] | None = None
     ) -> dict[str, str]:
         """Like :meth:`publish`, for files that several jobs have added to a draft."""
-        edition = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
+        edition = Edition(
+            f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}",
+            tuple(folder.removeprefix(f"{self.root}/") for folder in draft.folders),
+            tuple(only or ()),
+        )
+        if self._place_in_tasks and survey_ids and edition.staged:
+            root_uri = self.store.uri(self.root)
+            left = (
+                local_table(self.spark, zip(survey_ids), "survey_id string")
+                .coalesce(len(survey_ids) // _SURVEYS_PER_TASK + 1)
+                .mapInArrow(lambda ids: edition.place_in_task(root_uri, ids), "survey_id string")
+            )
+            survey_ids = [row.survey_id for row in left.collect()]
 
         def place(survey_id: str) -> str | None:
             try:
-                self._place(survey_id, edition, draft.files_of(survey_id), only)
+                edition.place(self.store, self.root, survey_id)
             except OSError as error:
                 return str(error)
             return None
@@ -126,25 +133,6 @@ class OutputFolder:
         errors = in_parallel(place, survey_ids)
         return {survey_id: error for survey_id, error in zip(survey_ids, errors) if error}
 
-    def _place(
-        self, survey_id: str, edition: str, files: dict[str, str], only: Collection[str] | None
-    ) -> None:
-        folder, earlier = folder_name(survey_id), self._index(survey_id)
-        index = {name: path for name, path in earlier.items() if only and name not in only}
-        if files:
-            self.store.make_folder(f"{self.root}/{folder}/{edition}")
-        for name in sorted(files):
-            index[name] = f"{folder}/{edition}/{name}"
-            self.store.move(files[name], f"{self.root}/{index[name]}")
-        if index != earlier:
-            draft = f"{self.root}/{folder}/_{edition}.json"
-            self.store.write_text(draft, json.dumps(index) + "\n")
-            self.store.move(draft, f"{self.root}/{folder}/{INDEX_FILE}")
-
-    def _index(self, survey_id: str) -> dict[str, str]:
-        path = f"{self.root}/{folder_name(survey_id)}/{INDEX_FILE}"
-        return json.loads(self.store.first_line(path)) if self.store.exists(path) else {}
-
     def receipts(self) -> DataFrame:
         """One row per completely published survey: the run that wrote it, and what it holds."""
         return self._read(RECEIPT_FILE, RECEIPT_SCHEMA)
@@ -183,31 +171,65 @@ class OutputFolder:
         placed = numbered(records.fillna(""), ["survey_id"], ["read_as"])
         return placed.selectExpr("survey_id", "int(position) AS position", *LONG_COLUMNS)
 
-    def stored_results(self) -> DataFrame:
-        """The rows of every indicators file, published or placed straight in a survey's folder.
+    def locate(self, survey_ids: Sequence[str], files: Collection[str]) -> DataFrame:
+        """Some current files of some surveys: their ``survey_id``, ``file``, ``path`` and ``uri``.
 
-        Columns are matched by name. ``run_id`` is the file's time, so the newer of two counts.
+        ``path`` is relative to the folder. A file that the index names but that is gone has no row.
+        An indicators file placed straight in a survey's folder counts if it is the newer one. Only
+        the indexes of these surveys are opened.
         """
-        placed = self.store.files(f"{literal_glob(self.root)}/[!._]*/{INDICATORS_FILE}")
-        run_id = "unix_micros(_metadata.file_modification_time)"
-        by_hand, published = (
-            read_indicator_files(self.spark, paths, run_id=run_id, survey_id=_survey_in_path(place))
-            for paths, place in ((placed, -2), (self._current_paths(INDICATORS_FILE), -3))
+        surveys = f"{literal_glob(self.root)}/{any_of(map(folder_name, survey_ids))}"
+        editions = self._listed(f"{surveys}/*/{any_of(files)}", depth=3)
+        found = editions.join(self._indexed(surveys), ["file", "path"], "semi")
+        if INDICATORS_FILE in files:
+            found = found.unionByName(self._listed(f"{surveys}/{INDICATORS_FILE}", depth=2))
+        newest = F.max(F.struct("modified", "path", "uri")).alias("newest")
+        current = found.groupBy("survey_id", "file").agg(newest)
+        return current.select("survey_id", "file", "newest.path", "newest.uri")
+
+    def stored_results(self, survey_ids: Sequence[str]) -> DataFrame:
+        """The rows of some surveys' current indicators files; no other survey's file is opened.
+
+        Columns are matched by name, and ``run_id`` is the file's time.
+        """
+        located = self.locate(survey_ids, [INDICATORS_FILE]).select("uri", "survey_id").collect()
+        rows = read_indicator_files(
+            self.spark,
+            reader_paths(row.uri for row in located),
+            run_id="unix_micros(_metadata.file_modification_time)",
+            survey_id="_metadata.file_path",
         )
-        return by_hand.union(published)
+        owners = local_table(self.spark, located, "uri string, survey_id string")
+        return rows.withColumnRenamed("survey_id", "uri").join(owners, "uri").select(*rows.columns)
 
     def _complete(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.receipts().select("survey_id", "run_label"), "survey_id")
 
-    def _current_paths(self, file: str) -> list[str]:
-        """One path per survey at most, which is the list that any scan of them has to hold."""
-        pattern = f"{literal_glob(self.root)}/[!._]*/{INDEX_FILE}"
+    def _listed(self, pattern: str, depth: int) -> DataFrame:
+        """The files that match a pattern so many steps below the folder, without opening any."""
         if not self.store.matches(pattern):
-            return []
-        paths = self.spark.read.text(pattern).select(
-            F.from_json("value", "map<string, string>")[file]
+            columns = "survey_id string, file string, path string, uri string, modified timestamp"
+            return empty_table(self.spark, columns)
+        return self.spark.read.load(pattern, "binaryFile").selectExpr(
+            f"{_survey_in_path(-depth)} AS survey_id",
+            "substring_index(path, '/', -1) AS file",
+            f"substring_index(path, '/', -{depth}) AS path",
+            "_metadata.file_path AS uri",
+            "modificationTime AS modified",
         )
-        return [f"{self.root}/{path}" for (path,) in paths.toDF("path").dropna().collect()]
+
+    def _indexed(self, surveys: str) -> DataFrame:
+        """Each ``file`` and its ``path`` in the indexes of the folders that match a pattern."""
+        if not self.store.matches(f"{surveys}/{INDEX_FILE}"):
+            return empty_table(self.spark, "file string, path string")
+        index = F.from_json("value", "map<string, string>")
+        indexes = self.spark.read.text(f"{surveys}/{INDEX_FILE}")
+        return indexes.select(F.explode(index).alias("file", "path"))
+
+    def _current_paths(self, file: str) -> list[str]:
+        """One path per survey at most, which is the list that any scan of them has to hold."""
+        paths = self._indexed(f"{literal_glob(self.root)}/[!._]*").where(F.col("file") == file)
+        return [f"{self.root}/{row.path}" for row in paths.collect()]
 
     def _read(self, file: str, schema: str) -> DataFrame:
         paths = self._current_paths(file)

@@ -8,35 +8,45 @@ Files are decoded in parallel, each exactly once, into rows of three kinds that
 * ``records``: one row per record of a loaded file, with its cells in the maps ``numbers`` and
   ``texts``. Maps let files with any columns share one table. An integer too long for a double
   is also in ``texts``, with all its digits.
+
+The rows of ``files`` and ``quarantine`` are the *manifest*. A file's verdict there covers all of
+its bytes, so it is the same whichever columns are landed.
 """
 
+import hashlib
 import io
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.failures import STORAGE_ERROR, UNREADABLE
 from rollbook.functions.parsing import MISSING_MARKERS, PADDING, code_from_number
 from rollbook.operators.scaling import broadcast_if_small, spread
 from rollbook.shipping import ship_with_tasks
 from rollbook.sources.decoders import DECODERS, DecodedFile, normal_names
+from rollbook.task_storage import StorageError, open_file
 
 ship_with_tasks(__name__)
 
 STANDARD_FORMATS = ("csv", "dta", "parquet")
-
-_DECODED_COLUMNS = (
+VERDICT_COLUMNS = (
     "status string, reason string, n_rows bigint,"
     " variables array<struct<name: string, is_number: boolean, label: string,"
-    " value_labels: array<string>>>,"
-    " row_no bigint, numbers map<string, double>, texts map<string, string>, table string"
+    " value_labels: array<string>>>"
+)
+# SQL for a variable's ``value_labels`` as a map from code to label.
+CODE_LABELS = """map_from_entries(transform(value_labels, entry -> (
+    substring_index(entry, '=', 1), substring(entry, instr(entry, '=') + 1))))"""
+
+_DECODED_COLUMNS = (
+    f"{VERDICT_COLUMNS}, row_no bigint, numbers map<string, double>, texts map<string, string>,"
+    " table string"
 )
 _MAX_HELD_BYTES = 64 << 20
 _MAX_EXACT_DOUBLE = 2.0**53
@@ -54,23 +64,28 @@ def of_format(files: DataFrame, file_format: str) -> DataFrame:
 
 def decoded_schema(files: DataFrame) -> StructType:
     """The schema of ``decode_files``: what describes a file, then what was found in it."""
-    described = files.drop("content").schema.toNullable()
+    described = files.drop("content", "wanted").schema.toNullable()
     return StructType([*described, *StructType.fromDDL(_DECODED_COLUMNS)])
 
 
 def decode_files(
     files: DataFrame,
-    columns: Collection[str] | DataFrame | None = None,
+    columns: Collection[str] | DataFrame | Column | None = None,
     formats: Sequence[str] = STANDARD_FORMATS,
+    digest: bool = False,
 ) -> DataFrame:
     """Decode files, keeping the cells of some ``columns``, of all if None, or no records if empty.
 
-    Columns are named as stored; padding and case do not matter. They may also be given per file, by
-    a table of some columns of ``files`` and an array ``wanted``; other files are then left out.
-    Only those columns are decoded. A file is read to its end before any of it is passed on, so a
-    damaged one contributes nothing but its quarantine row. A file too large for a cell may have a
-    ``location`` on storage instead of ``content``.
+    Columns are named as stored; padding and case do not matter. They may also be given per file: by
+    an array expression, or by a table of some columns of ``files`` and an array ``wanted``, which
+    leaves other files out. Only those columns are converted. A file is verified to its end before
+    any of it is passed on, so a damaged one contributes nothing but its quarantine row.
+
+    A file too large for a cell may have a ``location`` on storage instead of ``content``; if it
+    cannot be read from there, its status is "storage_error". ``digest`` adds the files' ``sha256``.
     """
+    if digest:
+        files = files.withColumn("sha256", F.lit(None).cast("string"))
     decoders = {name: DECODERS[name] for name in formats}
     schema = decoded_schema(files)
     layout = to_arrow_schema(schema)
@@ -89,7 +104,8 @@ def decode_files(
         keys = columns.drop("wanted").columns
         asked = spread(normal, *keys).join(broadcast_if_small(columns), keys)
     else:
-        wanted = F.lit(None if columns is None else list(columns)).cast("array<string>")
+        is_listed = columns is not None and not isinstance(columns, Column)
+        wanted = F.lit(list(columns) if is_listed else columns).cast("array<string>")
         asked = spread(normal, "file_id").withColumn("wanted", wanted)
     return asked.mapInArrow(decode, schema)
 
@@ -104,15 +120,17 @@ def _examine(
 
     if content is None and not entry.get("location"):
         return rejected("missing", "the file never arrived")
-    if entry["file_format"] not in decoders:
-        return rejected("unsupported", f"the format is not one of {', '.join(decoders)}")
-    if content == b"":
-        return rejected("unreadable", "the file is empty")
     held, n_rows, n_bytes = [], 0, 0
     try:
-        decoded = decoders[entry["file_format"]](
-            _opened(entry, content), entry.get("text_encoding")
-        )
+        source = open_file(entry["location"]) if content is None else io.BytesIO(content)
+        if "sha256" in entry:
+            entry["sha256"] = hashlib.file_digest(source, "sha256").hexdigest()
+            source.seek(0)
+        if entry["file_format"] not in decoders:
+            return rejected("unsupported", f"the format is not one of {', '.join(decoders)}")
+        if content == b"":
+            return rejected(UNREADABLE, "the file is empty")
+        decoded = decoders[entry["file_format"]](source, entry.get("text_encoding"))
         variables = list(_describe(decoded))
         for records in _record_batches(entry, decoded, layout):
             n_rows, n_bytes = n_rows + len(records), n_bytes + records.nbytes
@@ -120,22 +138,17 @@ def _examine(
                 held.append(records)
     except MemoryError:
         raise
+    except StorageError as error:
+        return rejected(STORAGE_ERROR, str(error))
     except Exception as error:
         # Damaged bytes surface from the readers as errors of almost any type.
-        return rejected("unreadable", str(error) or type(error).__name__)
+        return rejected(UNREADABLE, str(error) or type(error).__name__)
     loaded = {"table": "files", "status": "loaded", "n_rows": n_rows, "variables": variables}
     if entry["wanted"] == []:
         return loaded, []
     return loaded, held if n_bytes <= _MAX_HELD_BYTES else _record_batches(entry, decoded, layout)
 
 
-def _opened(entry: dict, content: bytes | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    store, path = fs.FileSystem.from_uri(entry["location"].replace("s3a://", "s3://", 1))
-    return store.open_input_file(path)
-
-
 def _is_number(kind: pa.DataType) -> bool:
     kind = kind.value_type if pa.types.is_dictionary(kind) else kind
     numeric = (pa.types.is_integer, pa.types.is_floating, pa.types.is_decimal, pa.types.is_boolean)
@@ -235,12 +248,10 @@ def cells_of(decoded: DataFrame) -> DataFrame:
 
 def labelled_cells_of(decoded: DataFrame) -> DataFrame:
     """``cells_of`` landed files, each with its variable's ``label`` and its ``value_label``."""
-    meanings = """map_from_entries(transform(value_labels, entry -> (
-        substring_index(entry, '=', 1), substring(entry, instr(entry, '=') + 1))))"""
     labels = (
         manifest_of(decoded)
         .selectExpr("file_id", "inline(variables)")
-        .selectExpr("file_id", "name AS variable", "label", f"{meanings} AS meanings")
+        .selectExpr("file_id", "name AS variable", "label", f"{CODE_LABELS} AS meanings")
     )
     code = F.coalesce(code_from_number("number_value"), "text_value")
     cells = cells_of(decoded)
@@ -249,10 +260,10 @@ def labelled_cells_of(decoded: DataFrame) -> DataFrame:
     )
 
 
-def codebook(files: DataFrame, formats: Sequence[str] = STANDARD_FORMATS) -> DataFrame:
-    """Every variable of every loadable file, with its label and the labels of its codes."""
+def codebook_of(manifest: DataFrame) -> DataFrame:
+    """Every variable of every loaded file, with its label and the labels of its codes."""
     return (
-        decode_files(files, columns=(), formats=formats)
+        manifest.where("status = 'loaded'")
         .selectExpr("file_id", "n_rows", "posexplode(variables) AS (index, entry)")
         .selectExpr(
             "file_id",

@@ -1,26 +1,138 @@
-"""A single survey's data on storage, as a DataFrame with one column per variable."""
+"""Survey data on storage, as DataFrames with one column per variable."""
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import FileSystem, literal_glob
-from rollbook.functions import parsing
-from rollbook.functions.sql_text import literal, quoted
-from rollbook.sources import archive
+from rollbook.failures import ABSENT, STORAGE_ERROR, Problem
+from rollbook.filesystem import FileSystem, StoredFile, in_parallel
+from rollbook.functions.sql_text import quoted
+from rollbook.sources import file_layouts
 from rollbook.sources.decoders import DECODERS, normal_encoding, normal_names
-from rollbook.workspace import written
+from rollbook.sources.file_layouts import ORIGIN, POSITION, Layout, Verdicts
+from rollbook.sources.stored_files import FILES_PER_JOB
+from rollbook.sources.tables import local_table
 
-# Headered CSV in which a quote is escaped by doubling it, and padding is part of a cell.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# A larger file does not travel in a cell; its task reads it from storage, chunk by chunk.
-MAX_CELL_BYTES = 256 << 20
+# The column that says whose record it is. No variable's name starts with a space.
+OWNER = " owner"
+
+_FOLDER_VALUES = " folder_values"
+_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Source(NamedTuple):
+    """A file or a folder of parts, and the variables that will be read: all of them if None."""
+
+    path: str
+    file_format: str
+    wanted: Collection[str] | None = None
+
+
+class _Part(NamedTuple):
+    file: StoredFile
+    layout: Layout
+    folder_values: dict[str, str | None]
+
+
+class FileSet:
+    """The data of many owners, such as surveys, opened together.
+
+    Every file is judged as a whole before any record is handed out, in jobs whose number depends on
+    the layouts and not on the owners. An owner with an absent, damaged or undelivered file is in
+    ``problems`` and has no records; the others are not affected.
+    """
+
+    def __init__(self, spark: SparkSession, sources: Mapping[str, Source], encoding: str = "utf-8"):
+        self._spark, self._encoding = spark, normal_encoding(encoding)
+        self._sources = {
+            owner: source._replace(file_format=source.file_format.lower().strip("."))
+            for owner, source in sources.items()
+        }
+        listings = dict(zip(sources, in_parallel(self._list, self._sources.values())))
+        self.problems = {owner: it for owner, it in listings.items() if isinstance(it, Problem)}
+        self._parts: dict[str, list[_Part]] = {}
+
+        formats = defaultdict(dict)
+        for owner in sorted(listings.keys() - self.problems.keys()):
+            formats[self._sources[owner].file_format][owner] = listings[owner]
+        for listed, verdicts in zip(formats.values(), in_parallel(self._judge, formats.items())):
+            for owner, files in listed.items():
+                self._settle(owner, files, verdicts)
+
+    def columns(self, owner: str) -> frozenset[tuple[str, str]] | None:
+        """The names and types of an owner's variables; None if it has no records to read."""
+        if owner not in self._parts:
+            return None
+        parts = self._parts[owner]
+        from_folders = {(name, "string") for part in parts for name in part.folder_values}
+        return frozenset(from_folders.union(*{part.layout.columns for part in parts}))
+
+    def records(self, owners: Sequence[str]) -> DataFrame:
+        """The records of owners with the same ``columns``, by one scan per layout.
+
+        Beside the variables they have their ``OWNER``, and a ``POSITION`` that rises within a file.
+        """
+        by_layout = defaultdict(list)
+        for owner in owners:
+            for part in self._parts[owner]:
+                by_layout[part.layout].append((owner, part))
+        scans = (self._scan(layout, owned) for layout, owned in by_layout.items())
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+
+    def _list(self, source: Source) -> list[StoredFile] | Problem:
+        try:
+            files = sorted(FileSystem(self._spark, source.path).walk(source.path))
+        except OSError as error:
+            return Problem(STORAGE_ERROR, str(error))
+        if not files:
+            return Problem(ABSENT, f"no survey data at {source.path}")
+        if source.file_format not in DECODERS:
+            reason = f"the format {source.file_format!r} is not one of {', '.join(DECODERS)}"
+            return Problem("unsupported", reason)
+        # Writers of CSV may leave an empty part for a task that had no records.
+        filled = [file for file in files if file.n_bytes or source.file_format != "csv"]
+        return filled or files
+
+    def _judge(self, listed: tuple[str, dict[str, list[StoredFile]]]) -> Verdicts:
+        file_format, owned = listed
+        if file_format == "parquet":
+            return file_layouts.judge_parquet(self._spark, list(owned.values()))
+        asked = defaultdict(list)
+        for owner, files in owned.items():
+            for file in files:
+                asked[file].append(self._sources[owner].wanted)
+        if file_format == "csv":
+            return file_layouts.judge_csv(self._spark, list(asked), self._encoding)
+        wanted = {
+            file: None if None in lists else sorted(set().union(*lists))
+            for file, lists in asked.items()
+        }
+        return file_layouts.judge_by_decoding(self._spark, wanted, file_format)
+
+    def _settle(self, owner: str, files: list[StoredFile], verdicts: Verdicts) -> None:
+        for file in files:
+            if isinstance(problem := verdicts[file], Problem):
+                place = f"{file.name}: " if len(files) > 1 else ""
+                self.problems[owner] = problem._replace(reason=place + problem.reason)
+                return
+        self._parts[owner] = [_Part(file, verdicts[file], _folder_values(file)) for file in files]
+
+    def _scan(self, layout: Layout, owned: Sequence[tuple[str, _Part]]) -> DataFrame:
+        rows = [(layout.origin(part.file), owner, part.folder_values) for owner, part in owned]
+        schema = "origin string, owner string, folder_values map<string, string>"
+        owners = local_table(self._spark, rows, schema).toDF(ORIGIN, OWNER, _FOLDER_VALUES)
+        records = layout.scan(self._spark, [part.file for _, part in owned])
+        names = sorted({name for _, part in owned for name in part.folder_values})
+        return (
+            records.join(F.broadcast(owners) if len(rows) <= FILES_PER_JOB else owners, ORIGIN)
+            .withColumns({name: F.col(_FOLDER_VALUES)[name] for name in names})
+            .drop(ORIGIN, _FOLDER_VALUES)
+        )
 
 
 def load_survey(
@@ -29,93 +141,28 @@ def load_survey(
     file_format: str,
     columns: Sequence[str] | None = None,
     encoding: str = "utf-8",
-    multiline: bool = True,
-    if_present: Collection[str] | None = None,
 ) -> DataFrame:
     """Open a file, or a folder of like files, with column names trimmed and in lower case.
 
-    CSV and Parquet go through Spark's own readers. CSV cells stay text, with markers for no answer
-    as null; pass ``multiline=False`` to let Spark split large files that have no quoted line
-    breaks. Stata and SPSS files give raw codes, and are read in parallel by file.
+    CSV and Parquet go through Spark's own readers, which split a large file unless it is CSV with
+    quoted line breaks. CSV cells stay text, with markers for no answer as null. Stata and SPSS
+    files give raw codes, and are read in parallel by file. Only ``columns`` are returned, if given.
 
-    Only ``columns`` are read, all of which must be there, or those of ``if_present`` that are.
+    Raises ``FileNotFoundError`` if there is no file, ``ValueError`` if any part of any file is
+    damaged, and ``OSError`` if the storage fails.
     """
-    file_format = _checked_format(spark, path, file_format)
-    if file_format == "csv":
-        survey = _read_csv(spark, path, normal_encoding(encoding), multiline)
-    elif file_format == "parquet":
-        stored = spark.read.parquet(literal_glob(path))
-        survey = stored.toDF(*normal_names(stored.columns))
-    else:
-        survey = _read_labelled(spark, path, file_format, columns or if_present)
-    if if_present is not None:
-        columns = [name for name in normal_names(list(if_present)) if name in survey.columns]
+    files = FileSet(spark, {path: Source(path, file_format, columns)}, encoding)
+    if problem := files.problems.get(path):
+        error = {ABSENT: FileNotFoundError, STORAGE_ERROR: OSError}.get(problem.status, ValueError)
+        raise error(problem.reason)
+    survey = files.records([path]).drop(OWNER, POSITION)
     return survey if columns is None else survey.select(*map(quoted, normal_names(list(columns))))
 
 
-def as_archive(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """The files at a path as an archive table, to land them or to build their codebook."""
-    file_format = _checked_format(spark, path, file_format)
-    files = spark.read.format("binaryFile").load(literal_glob(path))
-    described = [
-        "xxhash64(path) AS file_id", "path AS file_path", f"'{file_format}' AS file_format"
-    ]
-    small = files.where(f"length <= {MAX_CELL_BYTES}").selectExpr(*described, "content")
-    large = files.where(f"length > {MAX_CELL_BYTES}")
-    located = large.selectExpr(*described, "_metadata.file_path AS location")
-    return small.unionByName(located, allowMissingColumns=True)
-
-
-def _checked_format(spark: SparkSession, path: str, file_format: str) -> str:
-    if not FileSystem(spark, path).exists(path):
-        raise FileNotFoundError(f"no survey data at {path}")
-    name = file_format.lower().strip(".")
-    if name not in DECODERS:
-        raise ValueError(f"the format {file_format!r} is not one of {', '.join(DECODERS)}")
-    return name
-
-
-def _read_csv(spark: SparkSession, path: str, encoding: str, multiline: bool) -> DataFrame:
-    charset = "UTF-8" if encoding == "utf-8" else "ISO-8859-1"
-    options = {**CSV_OPTIONS, "multiLine": multiline, "encoding": charset}
-
-    def text(name: str) -> Column:
-        return _from_windows_1252(name) if encoding == "cp1252" else F.col(name)
-
-    lines = spark.read.options(**options).csv(literal_glob(path), header=False, multiLine=False)
-    header = lines.select(*map(text, lines.columns)).first()
-    if not header:
-        raise ValueError("the file has no CSV header")
-    names = normal_names([name or "" for name in header])
-    # One column more than the header has catches records that are too long.
-    schema = ", ".join(f"{name} string" for name in [*lines.columns, "surplus"])
-    return (
-        spark.read.options(**options)
-        .schema(schema)
-        .csv(literal_glob(path))
-        .where("assert_true(surplus IS NULL, 'a record has more cells than the header') IS NULL")
-        .select(*(F.when(~parsing.is_missing(name), text(name)) for name in lines.columns))
-        .toDF(*names)
-    )
-
-
-def _from_windows_1252(name: str) -> Column:
-    """Text that was read as Latin-1, which Spark has, where Windows-1252 was meant."""
-    meant = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
-    return F.translate(name, meant.encode("cp1252").decode("latin1"), meant)
-
-
-def _read_labelled(
-    spark: SparkSession, path: str, file_format: str, columns: Collection[str] | None
-) -> DataFrame:
-    files = as_archive(spark, path, file_format)
-    decoded = written(archive.decode_files(files, columns, [file_format]), "decoded")
-    worst = archive.manifest_of(decoded).orderBy(F.expr("status = 'loaded'"), "file_path").first()
-    if worst is None or worst.status != "loaded":
-        raise ValueError("the file is empty" if worst is None else worst.reason)
-    return archive.records_of(decoded).selectExpr(
-        *(
-            f"{'numbers' if v.is_number else 'texts'}[{literal(v.name)}] AS {quoted(v.name)}"
-            for v in worst.variables
-        )
-    )
+def _folder_values(file: StoredFile) -> dict[str, str | None]:
+    """The variables of a partitioned table that are in its folders' names, as in ``region=3``."""
+    pairs = (folder.split("=", 1) for folder in file.name.split("/")[:-1] if "=" in folder)
+    return {
+        unquote(name).lower(): None if value == _NULL_FOLDER_VALUE else unquote(value)
+        for name, value in pairs
+    }

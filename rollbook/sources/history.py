@@ -1,22 +1,25 @@
 """A history folder: indicator files of earlier surveys, in whatever layout each was saved."""
 
-import csv
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.filesystem import FileSystem, literal_glob
-from rollbook.functions.parsing import finite
-from rollbook.sources.files import CSV_OPTIONS
+from rollbook.filesystem import FileSystem, any_of, literal_glob
+from rollbook.functions.csv_text import CSV_OPTIONS
+from rollbook.functions.parsing import PADDING, finite
+from rollbook.functions.sql_text import literal
+from rollbook.operators.scaling import broadcast_if_small
 from rollbook.sources.tables import empty_table
 from rollbook.vocabulary import ESTIMATE_SCHEMA
+from rollbook.workspace import written
 
 HISTORY_SCHEMA = "run_id bigint, " + ESTIMATE_SCHEMA
 
+_TYPES = dict(map(str.split, HISTORY_SCHEMA.split(",")))
 # Older files have a shorter name for one column.
-_EARLIER_NAMES = {"group": "group_name"}
+_EARLIER_NAMES = {"group_name": "group"}
+_USUAL_WIDTH = 32
 
 
 def read_history(spark: SparkSession, folder: str, *countries: str) -> DataFrame:
@@ -24,61 +27,80 @@ def read_history(spark: SparkSession, folder: str, *countries: str) -> DataFrame
 
     If countries are given, only their files are opened. No such file gives an empty history.
     """
-    store, paths = FileSystem(spark, folder), []
-    for prefix in {literal_glob(country.upper()) for country in countries} or ["[!._]*"]:
-        entries = f"{literal_glob(folder)}/{prefix}_*_indicators.csv"
-        paths += store.files(entries) + store.files(f"{entries}/[!._]*")
-    return read_indicator_files(spark, paths)
+    prefix = any_of({country.upper() for country in countries}) if countries else "[!._]*"
+    pattern = f"{literal_glob(folder)}/{prefix}_*_indicators.csv"
+    has_files = FileSystem(spark, folder).matches(pattern)
+    return read_indicator_files(spark, [pattern] if has_files else [])
 
 
-def read_indicator_files(spark: SparkSession, paths: list[str], **given: str) -> DataFrame:
+def read_indicator_files(spark: SparkSession, patterns: Sequence[str], **given: str) -> DataFrame:
     """Stack files of estimates by column name; ``given`` has SQL for columns not to take from them.
 
-    Spark matches CSV columns by position, so files are grouped by their header line and each
-    group is one scan. A column that a file lacks is null.
+    Spark matches CSV columns by position. So all files, whatever their headers, are copied to the
+    shared folder as plain cells by one scan, and each file's first record then says where its
+    columns are. A column that a file lacks is null. No file is opened a second time, unless some
+    header turns out to be wider than that scan allowed for.
     """
-    layouts = _by_header(spark, paths) if paths else {}
-    scans = [_scan(spark, header, group, given) for header, group in layouts.items()]
-    return reduce(DataFrame.unionByName, scans or [empty_table(spark, HISTORY_SCHEMA)])
-
-
-def _by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """The files that start with each header line. Tasks open them; empty ones are left out."""
-    lines = spark.read.text(list(map(literal_glob, paths))).where("_metadata.file_block_start = 0")
-    groups = (
-        lines.selectExpr("value", "_metadata.file_path", "monotonically_increasing_id() AS line")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").alias("header"))
-        .where("header != ''")
-        .groupBy("header")
-        .agg(F.collect_list("file_path"))
+    if not patterns:
+        return empty_table(spark, HISTORY_SCHEMA)
+    width = _USUAL_WIDTH
+    while True:
+        records = written(_as_cells(spark, patterns, width, given), "indicator-files")
+        headers = broadcast_if_small(_headers(records))
+        if headers.where("fills_width").isEmpty():
+            break
+        width *= 8
+    named = (name if name in given else f"{_typed(name)} AS {name}" for name in _TYPES)
+    rows = records.join(headers, "file").where("line > header_line")
+    return rows.selectExpr(*named).withColumn("estimate", finite("estimate"))
+
+
+def _as_cells(
+    spark: SparkSession, patterns: Sequence[str], width: int, given: dict[str, str]
+) -> DataFrame:
+    """Every record's first ``width`` cells. A task reads a whole file, so ``line`` rises in it."""
+    # With a spare column that is not read, Spark pads short records instead of calling them faulty.
+    *places, spare = (f"c{place}" for place in range(width + 1))
+    return (
+        spark.read.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True)
+        .schema(", ".join(f"{name} string" for name in (*places, spare)))
+        .csv(list(patterns), header=False)
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "monotonically_increasing_id() AS line",
+            f"array({', '.join(places)}) AS cells",
+            *(f"{value} AS {name}" for name, value in given.items()),
+        )
     )
-    return {header: sorted(map(unquote, files)) for header, files in sorted(groups.collect())}
-
-
-def _scan(spark: SparkSession, header: str, paths: list[str], given: dict[str, str]) -> DataFrame:
-    header = header.removeprefix("\N{BYTE ORDER MARK}")
-    names = [name.strip() for name in next(csv.reader([header]))]
-    places = {_EARLIER_NAMES.get(name, name): f"c{index}" for index, name in enumerate(names)}
-    typed = []
-    for name, kind in map(str.split, HISTORY_SCHEMA.split(",")):
-        if name in given:
-            typed.append(f"{given[name]} AS {name}")
-        elif name not in places:
-            typed.append(f"CAST(NULL AS {kind}) AS {name}")
-        elif kind == "string":
-            typed.append(f"coalesce({places[name]}, '') AS {name}")
-        elif kind == "double":
-            typed.append(f"try_cast({places[name]} AS double) AS {name}")
-        else:
-            # Tools that hold counts as floats write 30 as "30.0".
-            cell = places[name]
-            digits = f"if(endswith({cell}, '.0'), substring_index({cell}, '.', 1), {cell})"
-            typed.append(f"try_cast({digits} AS {kind}) AS {name}")
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """Per file, the line of its header and the place of each column there, from 1."""
+
+    def place(name: str) -> str:
+        spellings = dict.fromkeys([name, _EARLIER_NAMES.get(name, name)])
+        found = (f"nullif(int(array_position(names, '{spelling}')), 0)" for spelling in spellings)
+        return f"coalesce({', '.join(found)}) AS {name}_place"
+
+    names = f"transform(min_by(cells, line), name -> btrim(name, {literal(PADDING)}))"
     return (
-        spark.read.options(**CSV_OPTIONS, multiLine=True)
-        .schema(", ".join(f"c{index} string" for index in range(len(names))))
-        .csv(list(map(literal_glob, paths)))
-        .selectExpr(*typed)
-        .withColumn("estimate", finite("estimate"))
+        records.groupBy("file")
+        .agg(F.min("line").alias("header_line"), F.expr(names).alias("names"))
+        .selectExpr(
+            "file",
+            "header_line",
+            "element_at(names, -1) IS NOT NULL AS fills_width",
+            *map(place, _TYPES),
+        )
     )
+
+
+def _typed(name: str) -> str:
+    cell, kind = f"element_at(cells, {name}_place)", _TYPES[name]
+    if kind == "string":
+        return f"if({name}_place IS NULL, NULL, coalesce({cell}, ''))"
+    if kind == "double":
+        return f"try_cast({cell} AS double)"
+    # Tools that hold counts as floats write 30 as "30.0".
+    digits = f"if(endswith({cell}, '.0'), substring_index({cell}, '.', 1), {cell})"
+    return f"try_cast({digits} AS {kind})"

@@ -10,7 +10,12 @@
 Schemas are declared, so opening a table starts no job and streams can use them too.
 """
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Columns of a survey configuration, in the order of the control file template.
 CONTROL_FIELDS = {
@@ -106,6 +111,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a flat schema given in DDL form."""
-    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in map(str.split, schema.split(","))]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    """No rows, in a schema given in DDL form."""
+    nulls = spark.range(1).selectExpr(f"CAST(NULL AS struct<{schema}>) AS row")
+    return nulls.select("row.*").limit(0)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows that the driver holds, as a constant table whose size Spark knows."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)

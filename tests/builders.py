@@ -134,6 +134,20 @@ def parquet_bytes(columns: dict) -> bytes:
     return content.getvalue()
 
 
+def with_damaged_column(parquet: bytes, place: int) -> bytes:
+    """A Parquet file whose footer is whole, but one of whose columns is deliberately corrupted."""
+    pages = pq.ParquetFile(io.BytesIO(parquet)).metadata.row_group(0).column(place)
+    start, size = pages.dictionary_page_offset, pages.total_compressed_size
+    return parquet[:start] + b"\xff" * size + parquet[start + size :]
+
+
+def make_storage_fail(path: Path) -> Path:
+    """Give a sound local file a made-up checksum file, so that Hadoop refuses to deliver it."""
+    checksums = path.with_name(f".{path.name}.crc")
+    checksums.write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(path.stat().st_size // 128 + 4))
+    return checksums
+
+
 def files_of(spark: SparkSession, *files: dict) -> DataFrame:
     """Survey files, numbered from 1; by default CSV files of submission 1."""
     defaults = {"submission_id": 1, "file_format": "csv", "received_at": NOON}

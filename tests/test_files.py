@@ -9,18 +9,19 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from rollbook.plans.landing import land_files
 from rollbook.queries import files as jobs
 from rollbook.session import overridden
 from rollbook.sources import archive, decoders
-from rollbook.sources.files import as_archive, load_survey
+from rollbook.sources.files import load_survey
 from rollbook.sources.history import read_history
+from rollbook.sources.stored_files import as_archive
 from tests import brute_force
-from tests.builders import files_of, parquet_bytes, stata_bytes, stored_rows
+from tests.builders import files_of, parquet_bytes, stata_bytes, stored_rows, with_damaged_column
 from tests.comparison import assert_same_rows, rows_of
+from tests.probes import bytes_read
 
 
 @pytest.fixture(scope="module")
@@ -174,16 +175,21 @@ def test_parquet_types_become_numbers_or_text(spark):
     ]
 
 
-def test_parquet_columns_that_are_not_asked_for_are_not_decoded(spark):
-    content = bytearray(parquet_bytes({"age": [7], "other": ["text"]}))
-    # The pages of the second column are deliberately corrupted for this test.
-    pages = pq.ParquetFile(io.BytesIO(content)).metadata.row_group(0).column(1)
-    start, size = pages.dictionary_page_offset, pages.total_compressed_size
-    content[start : start + size] = b"\xff" * size
-    files = files_of(spark, {"content": bytes(content), "file_format": "parquet"})
+def test_columns_that_are_not_asked_for_are_verified_but_not_landed(spark):
+    sound = parquet_bytes({"age": [7], "other": ["text"]})
+    remarks = stata_bytes({"age": [7], "remark": ["text"]}, version=118, convert_strl=["remark"])
+    # The second column of the last two files is deliberately corrupted for this test.
+    files = files_of(
+        spark,
+        {"content": sound, "file_format": "parquet"},
+        {"content": with_damaged_column(sound, 1), "file_format": "parquet"},
+        {"content": remarks.replace(b"GSO\x02", b"GSO\x09"), "file_format": "dta"},
+    )
     cells = archive.cells_of(archive.decode_files(files, ["age"]))
     assert rows_of(cells) == [(1, 1, "age", 7, None)]
-    assert rows_of(archive.decode_files(files), "status") == [("unreadable",)]
+    for columns in (None, ["age"], ()):
+        verdicts = archive.manifest_of(archive.decode_files(files, columns))
+        assert rows_of(verdicts, "status") == [("loaded",), ("unreadable",), ("unreadable",)]
 
 
 def test_long_integers_land_with_all_their_digits(spark):
@@ -195,7 +201,7 @@ def test_long_integers_land_with_all_their_digits(spark):
 
 
 def test_a_large_stata_file_is_read_from_storage_in_chunks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("rollbook.sources.files.MAX_CELL_BYTES", 1000)
+    monkeypatch.setattr("rollbook.sources.stored_files.MAX_CELL_BYTES", 1000)
     monkeypatch.setattr(archive, "_MAX_HELD_BYTES", 1000)
     monkeypatch.setattr(decoders, "CELLS_PER_CHUNK", 297)
     content = stata_bytes({"n": range(1000), "name": ["é", "b"] * 500}, version=114)
@@ -327,3 +333,21 @@ def test_history_headers_are_found_in_split_compressed_and_oddly_named_files(spa
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = rows_of(read_history(spark, str(tmp_path)), "country_iso3", "survey_year")
     assert found == [("AAA", 2001)] * 500 + [("BBB", 2002)]
+
+
+def test_history_files_are_read_once_whatever_their_layouts(spark, tmp_path):
+    records = {"AAA": "country_iso3,survey_year\n", "BBB": "\N{BYTE ORDER MARK}survey_year,level\n"}
+    records["AAA"] += f"{'A' * 2000},2001\n" * 1000
+    records["BBB"] += f"2002,{'B' * 2000}\n" * 1000
+    for country, text in records.items():
+        (tmp_path / f"{country}_x_indicators.csv").write_text(text)
+    before = bytes_read(spark)
+    years = read_history(spark, str(tmp_path)).groupBy("survey_year").count()
+    assert rows_of(years) == rows_of(years) == [(2001, 1000), (2002, 1000)]
+    assert 1 <= (bytes_read(spark) - before) / sum(map(len, records.values())) < 1.2
+
+
+def test_history_columns_are_found_behind_any_number_of_others(spark, tmp_path):
+    others = ",".join(f"x{number}" for number in range(300))
+    (tmp_path / "AAA_x_indicators.csv").write_text(f"{others},estimate\n{others},0.5\n")
+    assert rows_of(read_history(spark, str(tmp_path)), "estimate", "level") == [(0.5, None)]

@@ -170,7 +170,7 @@ def test_a_stopped_run_resumes_from_its_receipts(spark, tmp_path, monkeypatch):
     catalog = catalog_of(spark, *map(survey, "ABC"))
     source = tables(spark, [row for name in "ABC" for row in people(10, f"TST_2023_{name}")])
     settings = RunSettings(label="spring", resume=True, batch_size=2)
-    stopping = OutputFolder(spark, str(tmp_path))
+    stopping = OutputFolder(spark, str(tmp_path), place_in_tasks=False)
     move = stopping.store.move
 
     def move_until_stopped(staged, target):
@@ -196,7 +196,7 @@ def test_a_stopped_run_resumes_from_its_receipts(spark, tmp_path, monkeypatch):
 
 def test_a_stop_while_replacing_a_survey_keeps_its_last_edition(spark, tmp_path, monkeypatch):
     republish.restore_from_archive(archive_of(spark, cell(0.1)), str(tmp_path))
-    folder = OutputFolder(spark, str(tmp_path))
+    folder = OutputFolder(spark, str(tmp_path), place_in_tasks=False)
     revised = archive_of(spark, cell(0.2))
     lines = survey_files.result_files(folder.receipts(), revised, folder.flags())
     move = folder.store.move
