@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators import cohorts, estimation, profiles
+from rollbook.operators import birth_cohorts, cohorts, estimation, profiles
 from rollbook.operators.estimation import inputs_for
 from rollbook.plans.intake import LandedTables
 from rollbook.plans.survey_run import estimate_surveys
@@ -99,3 +99,11 @@ def wealth_concentration_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly being out of school concentrates among poorer children."""
     concepts = inputs_for(["oosr"], ["wealth"])
     return profiles.wealth_concentration(*open_persons_as_coded(spark, data_dir, concepts, "oosr"))
+
+
+def completion_by_birth_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's history of school completion, from all its surveys pooled by year of birth."""
+    catalog = open_catalog(spark, data_dir)
+    concepts = inputs_for(["completion"], birth_cohorts.COMPARABLE_DIMENSIONS)
+    persons = LandedTables.in_folder(spark, data_dir).intake(catalog, concepts).persons
+    return birth_cohorts.completion_by_birth_cohort(persons, catalog)

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators import audits, wealth
 from rollbook.operators.preparation import recode_household_survey
 from rollbook.plans.household_surveys import household_surveys
+from rollbook.plans.intake import LandedTables
 from rollbook.plans.landing import land_harmonized
+from rollbook.plans.screening import screen_surveys
 from rollbook.queries.inputs import open_catalog, open_persons
 from rollbook.sources.tables import read_table
 from rollbook.workspace import new_folder
@@ -83,3 +85,14 @@ def audit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survey's unusable sampling weights, and how uneven the usable ones are."""
     persons, _ = open_persons(spark, data_dir, ["weight"])
     return audits.weight_report(persons)
+
+
+def screen_microdata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Quarantine records with impossible or conflicting answers, and score each survey."""
+    return screen_surveys(
+        open_catalog(spark, data_dir),
+        LandedTables.in_folder(spark, data_dir),
+        output_dir or new_folder(spark, "screened"),
+    )

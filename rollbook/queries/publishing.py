@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.models.projection import project
 from rollbook.operators import comparisons, documentation, reports
 from rollbook.operators.result_sets import latest_results
 from rollbook.plans import exports, republish
@@ -98,6 +99,11 @@ def indicator_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.trends(latest_results(open_archive(spark, data_dir)))
 
 
+def project_indicators_to_2030(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country time series for each year from 2015 to 2030, filled in and carried forward."""
+    return project(indicator_trends(spark, data_dir))
+
+
 def regional_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's most recent totals, combined into regional and world figures."""
     return comparisons.regional_means(

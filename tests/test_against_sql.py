@@ -19,11 +19,13 @@ UNROUNDED = [
     preparation.coercion_audit,
     preparation.sex_coding_audit,
     preparation.audit_weights,
+    preparation.screen_microdata,
     indicators.survey_age_bands,
     indicators.age_cohorts,
     indicators.suppressed_cells,
     indicators.attendance_by_age,
     indicators.grade_attainment_curve,
+    indicators.completion_by_birth_cohort,
     quality.qa_bounds,
     quality.qa_small_n,
     quality.qa_coherence,
@@ -46,6 +48,7 @@ UNROUNDED = [
     publishing.survey_dictionary,
     publishing.parity_indices,
     publishing.indicator_trends,
+    publishing.project_indicators_to_2030,
     publishing.regional_aggregates,
     runs.republish_exports,
     statistics.trim_weights,
