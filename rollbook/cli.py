@@ -1,4 +1,4 @@
-"""The command line: run, validate, inventory, export, notes and variables."""
+"""The command line: running and exporting surveys, and looking into their files."""
 
 import argparse
 import sys
@@ -6,16 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.failures import STORAGE_ERROR
 from rollbook.operators.catalog import inventory
 from rollbook.operators.validation import open_control_file, validate_control_file
 from rollbook.plans import republish, survey_run
+from rollbook.plans.archive_index import ArchiveIndex
+from rollbook.plans.current_outputs import list_outputs
+from rollbook.plans.drafting import draft_controls
 from rollbook.plans.file_intake import SurveyFiles
 from rollbook.plans.intake import LandedTables
+from rollbook.plans.screening import screen_surveys
 from rollbook.session import build_session
 from rollbook.sinks.output_folder import DEFAULT_OUTPUT_DIR, OutputFolder
 from rollbook.sinks.survey_files import NOTE_FILE
 from rollbook.sources import archive
-from rollbook.sources.files import as_archive
+from rollbook.sources.decoders import DECODERS
+from rollbook.sources.stored_files import as_archive
+from rollbook.sources.tables import read_table
+from rollbook.workspace import written
 
 
 def _print(table: DataFrame) -> None:
@@ -73,10 +81,50 @@ def _notes(spark: SparkSession, given: argparse.Namespace) -> int:
     return int(surveys.isEmpty())
 
 
+def _outputs(spark: SparkSession, given: argparse.Namespace) -> int:
+    listing = list_outputs(open_control_file(spark, given.control), given.output, given.countries)
+    _print(listing.orderBy("survey_id", "artifact"))
+    return 0
+
+
+def _screen(spark: SparkSession, given: argparse.Namespace) -> int:
+    tables = LandedTables.in_folder(spark, given.tables)
+    scores = screen_surveys(open_control_file(spark, given.control), tables, given.output)
+    return _report(scores, "true")
+
+
+def _data_files(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return as_archive(spark, given.path, given.format or given.path.rpartition(".")[2])
+
+
 def _variables(spark: SparkSession, given: argparse.Namespace) -> int:
-    file_format = (given.format or given.path.rpartition(".")[2]).lower()
-    codebook = archive.codebook(as_archive(spark, given.path, file_format), [file_format])
-    _print(archive.search_codebook(codebook, given.search).select("variable", "label"))
+    verdicts = archive.decode_files(_data_files(spark, given), (), list(DECODERS))
+    manifest = written(verdicts, "manifest")
+    found = archive.search_codebook(archive.codebook_of(manifest), given.search)
+    _print(found.select("variable", "label"))
+    if rejected := archive.quarantine_of(manifest).first():
+        raise ValueError(f"{rejected.file_path}: {rejected.reason}")
+    return 0
+
+
+def _draft(spark: SparkSession, given: argparse.Namespace) -> int:
+    sent = (read_table(spark, given.tables, name) for name in ("control_files", "survey_files"))
+    suggestions = draft_controls(*sent, given.output, _data_files(spark, given))
+    _print(suggestions.orderBy("file_id", "field"))
+    return int(suggestions.isEmpty())
+
+
+def _index(spark: SparkSession, given: argparse.Namespace) -> int:
+    files = ArchiveIndex(spark, given.index).refresh(given.folder)
+    changed = files.where("change != 'unchanged'")
+    _print(changed.select("name", "change", "status", "n_rows", "reason").orderBy("name"))
+    return int(not files.where(files.status == STORAGE_ERROR).isEmpty())
+
+
+def _search(spark: SparkSession, given: argparse.Namespace) -> int:
+    index = ArchiveIndex(spark, given.index)
+    found = index.search(given.pattern).join(index.files(), "file_id")
+    _print(found.select("name", "variable", "label").orderBy("name", "variable"))
     return 0
 
 
@@ -110,11 +158,26 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, "rebuild layouts from published estimates", published)
     export.add_argument("--format", "-f", choices=republish.LAYOUTS, default="both")
     command("notes", _notes, "show where each survey's methodological note is", published)
-
-    variables = command("variables", _variables, "list or search the variables of a data file")
-    variables.add_argument("path")
-    variables.add_argument("--format", "-f", help="csv, dta, parquet or sav; else the extension")
+    command("outputs", _outputs, "list each survey's current files and their sizes", published)
+    screen = command("screen", _screen, "quarantine impossible records and score surveys", control)
+    screen.add_argument("--tables", required=True, help="folder of the landed tables")
+    screen.add_argument("--output", "-o", required=True, help="new folder for the sorted records")
+
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("path", help="a data file, or a folder of files of one format")
+    data.add_argument("--format", "-f", help="csv, dta, parquet or sav; else the extension")
+    variables = command("variables", _variables, "list or search the variables of data files", data)
     variables.add_argument("--search", metavar="PATTERN")
+    draft = command("draft", _draft, "draft control rows for data files", data)
+    draft.add_argument("--tables", required=True, help="folder with the submissions to learn from")
+    draft.add_argument("--output", "-o", required=True, help="new folder for the drafts")
+
+    indexed = argparse.ArgumentParser(add_help=False)
+    indexed.add_argument("--index", "-i", required=True, help="folder of the index")
+    index = command("index", _index, "build or refresh the index of a folder of files", indexed)
+    index.add_argument("folder")
+    search = command("search", _search, "find variables in an index by name or label", indexed)
+    search.add_argument("pattern", nargs="?")
     return parser
 
 
@@ -123,6 +186,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
     try:
         return given.action(build_session(), given)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, OSError) as error:
         print(error, file=sys.stderr)
         return 1

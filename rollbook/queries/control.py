@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.operators import validation
 from rollbook.operators.catalog import inventory, planned_outputs
+from rollbook.plans.drafting import draft_controls
 from rollbook.queries.inputs import PILOT_COUNTRIES
 from rollbook.sinks.output_folder import DEFAULT_OUTPUT_DIR
 from rollbook.sources.control import configurations
 from rollbook.sources.tables import read_table
+from rollbook.workspace import new_folder
 
 
 def _checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +44,19 @@ def plan_dry_run(
     """What a filtered run of each valid control file would compute, and where it would write."""
     accepted = validation.accepted_surveys(_checked_records(spark, data_dir))
     return planned_outputs(accepted.select(countries, indicators), output_dir)
+
+
+def draft_control_mappings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Suggested variables and codes for every readable file, learned from accepted submissions.
+
+    Every fifth submission is ``held_out`` of the learning, so its own mappings can test the drafts.
+    """
+    held_out = F.col("submission_id") % 5 == 0
+    controls = read_table(spark, data_dir, "control_files").where(~held_out)
+    files = read_table(spark, data_dir, "survey_files")
+    suggestions = draft_controls(controls, files, output_dir or new_folder(spark, "drafts"))
+    return suggestions.join(files.select("file_id", "submission_id"), "file_id").select(
+        "file_id", "field", "submission_id", held_out.alias("held_out"), "suggestion", "confidence"
+    )
