@@ -46,7 +46,6 @@ def test_drafts_agree_with_held_out_submissions(spark, data_root):
                     if entry[field] is not None:
                         agreements[field].append(draft[field] == str(entry[field]))
     shares = {name: sum(agree) / len(agree) for name, agree in agreements.items()}
-    print(shares)
     assert shares.pop("variables") >= 0.95 and min(shares.values()) >= 0.85
 
 

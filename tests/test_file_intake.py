@@ -138,8 +138,8 @@ def test_jobs_do_not_grow_with_the_surveys(spark, tmp_path):
 
         return count_jobs(spark, take_in)
 
-    # Spark adds a listing job to each of the six scans that then get more than 32 paths.
-    assert n_jobs(40) <= n_jobs(4) + 6
+    # Four scans judge files and four read them. Spark lists more than 32 paths in a job of its own.
+    assert n_jobs(40) <= n_jobs(4) + 8
 
 
 def test_surveys_of_one_layout_keep_their_own_variables(spark, tmp_path):
