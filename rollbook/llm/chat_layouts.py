@@ -1,4 +1,4 @@
-"""Canonical turns from JSON records of mixed layouts, in column expressions only.
+"""Canonical turns from records of mixed layouts, in column expressions only.
 
 A record's *fingerprint* is the hash of its nested field paths, such as ``messages[].role``. It
 selects one of the declared layouts, which says where the record's roles and texts are.
@@ -10,13 +10,14 @@ from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rollbook.llm.chat_records import JsonRecord, Record, TypedRecord
 from rollbook.llm.frames import boxed, stored, unboxed
 from rollbook.operators.scaling import numbered
 
 TURNS = "array<struct<role: string, text: string>>"
 
-_OBJECT = "map<string, variant>"
 _TURN_ORDER = ("number", "role", "text")
 
 
@@ -31,9 +32,9 @@ class FixedTurn:
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
 
-    def read(self, record: Column) -> Column:
+    def read(self, record: Record) -> Column:
         """This turn of a record, as a list of one turn or none."""
-        fields = (_text_at(record, path) for path in self.required + self.optional)
+        fields = (record.text(path) for path in self.required + self.optional)
         text = F.concat_ws("\n\n", *(F.nullif(value, F.lit("")) for value in fields))
         turn = F.struct(F.lit(self.role).alias("role"), text.alias("text"))
         return F.filter(F.array(turn), lambda one: (one["text"] != "") | bool(self.required))
@@ -54,17 +55,17 @@ class MessageList:
         """The paths of the roles and texts."""
         return f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"
 
-    def read(self, record: Column) -> Column:
+    def read(self, record: Record) -> Column:
         """The turns of a record's list."""
         names = map(F.lit, chain(*self.aliases.items()))
         aliases = F.create_map(*names).cast("map<string, string>")
 
-        def turn(message: Column) -> Column:
-            role = _text_at(message, self.role)
+        def turn(message: Record) -> Column:
+            role = message.text(self.role)
             role = F.coalesce(F.try_element_at(aliases, role), role)
-            return F.struct(role.alias("role"), _text_at(message, self.text).alias("text"))
+            return F.struct(role.alias("role"), message.text(self.text).alias("text"))
 
-        return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), turn)
+        return record.each(self.path, turn)
 
 
 Layout = Sequence[FixedTurn | MessageList]
@@ -91,44 +92,52 @@ LAYOUTS: Mapping[str, Layout] = {
 
 
 def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """Add the ``fingerprint``, ``layout`` and ``turns`` of the JSON text in the column ``record``.
+    """Add the ``fingerprint``, ``layout``, ``turns`` and ``problem`` of the column ``record``.
 
-    Paths that no layout names do not count, so metadata and the order of fields do not matter. If
-    two layouts have the same paths, the first wins. A null role or text is empty. A record that is
-    null, is not a JSON object, or matches no layout keeps its row, with null layout and turns.
-    Repeated rows stay. Other columns are carried along, those named like a result are replaced, and
-    no rows give no rows.
+    A record is JSON text, or a struct whose null fields count as absent. Paths that no layout names
+    do not count, so metadata and the order of fields do not matter. If two layouts have the same
+    paths, the first wins. A null role or text is empty.
+
+    A record that gives no turns keeps its row, with null layout and turns, and its problem:
+    "not_an_object" (null included), "unknown_layout", or "too_large" for JSON beyond the 128 MB
+    that Spark can parse. A struct may hold texts of any length. Repeated rows stay. Other columns
+    are carried along, those named like a result are replaced, and no rows give no rows.
     """
     shapes = {paths: name for name in reversed(list(layouts)) for paths in _shapes(layouts[name])}
     known = sorted(set(chain(*shapes)))
     by_fingerprint = F.create_map(
         *chain(*((F.xxhash64(F.lit(list(paths))), F.lit(name)) for paths, name in shapes.items()))
     )
-    parsed = F.col("parsed")
-    depth = max(path.count(".") for path in known)
-    paths = _field_paths(parsed.try_cast(_OBJECT), F.lit(""), depth)
-
-    turns = F.lit(None).cast(TURNS)
-    for name, layout in layouts.items():
-        read = F.concat(*(part.read(parsed) for part in layout))
-        turns = F.when(F.col("layout") == name, read).otherwise(turns)
+    kind, given = records.schema["record"].dataType, F.col("record")
+    if isinstance(kind, StructType):
+        record, parsed = TypedRecord(F.col("parsed"), kind), given
+    else:
+        record, parsed = JsonRecord(F.col("parsed")), JsonRecord.parse(given)
+
+    turns, layout = F.lit(None).cast(TURNS), F.col("layout")
+    for name, parts in layouts.items():
+        read = F.concat(*(part.read(record) for part in parts))
+        turns = F.when(layout == name, read).otherwise(turns)
+    problem = F.coalesce(record.problem(F.col("row.record")), F.lit("unknown_layout"))
     rows = (
-        boxed(records, parsed=F.try_parse_json("record"))
-        .withColumn("fingerprint", F.xxhash64(F.array_intersect(F.lit(known), paths)))
+        boxed(records, parsed=parsed)
+        .withColumn("fingerprint", F.xxhash64(record.paths(known)))
         .withColumn("layout", F.try_element_at(by_fingerprint, "fingerprint"))
     )
-    return unboxed(
-        rows, {"fingerprint": F.col("fingerprint"), "layout": F.col("layout"), "turns": turns}
-    )
+    results = {"fingerprint": F.col("fingerprint"), "layout": layout, "turns": turns}
+    return unboxed(rows, results | {"problem": F.when(layout.isNull(), problem)})
 
 
-def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def gather_turns(
+    rows: DataFrame, turns_per_part: int = 256, bytes_per_part: int = 16 << 20
+) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part`` and ``turns``.
 
-    A long conversation comes in parts of at most ``turns_per_part`` turns, so that no task holds
-    all of it; sorting by ``part`` puts them in order. Null roles and texts are empty. Rows that
-    share a turn number all stay, ordered by role and text, and those without one come last. A null
-    id is one conversation. Other columns are ignored, and no rows give no rows.
+    A long conversation comes in parts of at most ``turns_per_part`` turns and ``bytes_per_part``
+    bytes, so that no task holds all of it; sorting by ``part`` puts them in order. A longer text is
+    never cut, but is a part of its own. Null roles and texts are empty. Rows that share a turn
+    number all stay, ordered by role and text, and those without one come last. A null id is one
+    conversation. Other columns are ignored, and no rows give no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turns = rows.select(
@@ -138,25 +147,32 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
     )
     ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
     return (
-        _with_shares(turns, turns_per_part)
+        _with_shares(turns, turns_per_part, bytes_per_part)
         .groupBy("stretch.conv_id", "stretch.index", "share")
         .agg(F.transform(ordered, lambda turn: turn.dropFields("number")).alias("turns"))
         .select("conv_id", F.struct("index", "share").alias("part"), "turns")
     )
 
 
-def _with_shares(turns: DataFrame, size: int) -> DataFrame:
-    """Add ``share``, which cuts each ``stretch`` into consecutive runs of at most ``size`` turns.
+def _with_shares(turns: DataFrame, size: int, max_bytes: int) -> DataFrame:
+    """Add ``share``, which cuts each ``stretch`` into consecutive runs within both limits.
 
-    Only repeated or missing turn numbers can crowd a stretch, and only such a one is sorted.
+    Only long texts, or repeated or missing turn numbers, can crowd a stretch, and only such a one
+    is sorted. Its shares have as many turns as would fit if all were as long as its longest.
     """
-    crowded = stored(turns.groupBy("stretch").count().where(F.col("count") > size), "stretches")
+    n_bytes = F.octet_length("role").cast("long") + F.octet_length("text")
+    n_fitting = F.floor(F.try_divide(F.lit(max_bytes), F.max(n_bytes)))
+    measured = turns.groupBy("stretch").agg(
+        ((F.count("*") > size) | (F.sum(n_bytes) > max_bytes)).alias("is_crowded"),
+        F.greatest(F.least(n_fitting, F.lit(size)), F.lit(1)).alias("per_share"),
+    )
+    crowded = stored(measured.where("is_crowded"), "stretches")
     uncut = turns.withColumn("share", F.lit(0).cast("long"))
     if crowded.isEmpty():
         return uncut
-    crowds = turns.join(crowded, "stretch", "semi")
+    crowds = turns.join(crowded, "stretch")
     in_order = numbered(crowds, ["stretch"], _TURN_ORDER, max_window_rows=size)
-    cut = in_order.selectExpr(*turns.columns, f"(position - 1) div {size:d} AS share")
+    cut = in_order.selectExpr(*turns.columns, "(position - 1) div per_share AS share")
     return uncut.join(crowded, "stretch", "anti").unionByName(cut)
 
 
@@ -167,24 +183,3 @@ def _shapes(layout: Layout) -> Iterator[tuple[str, ...]]:
     for size in range(len(optional) + 1):
         for present in combinations(optional, size):
             yield tuple(sorted(required.union(present)))
-
-
-def _field_paths(fields: Column, prefix: Column, depth: int) -> Column:
-    """The paths of an object's fields, and those within them down to ``depth`` further levels."""
-    nothing = F.array().cast("array<string>")
-
-    def paths_of(entry: Column) -> Column:
-        path, value = F.concat(prefix, entry["key"]), entry["value"]
-        if not depth:
-            return F.array(path)
-        items = value.try_cast(f"array<{_OBJECT}>")
-        inner = F.concat(path, F.when(items.isNull(), ".").otherwise("[]."))
-        objects = F.coalesce(items, F.array(value.try_cast(_OBJECT)))
-        nested = F.transform(objects, lambda item: _field_paths(item, inner, depth - 1))
-        return F.array_prepend(F.flatten(nested), path)
-
-    return F.coalesce(F.flatten(F.transform(F.map_entries(fields), paths_of)), nothing)
-
-
-def _text_at(record: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(record, f"$.{path}", "string"), F.lit(""))

@@ -1,12 +1,19 @@
 """Chat layouts and the template. All conversations here are made up for the tests."""
 
+import hashlib
 import json
 import random
+from collections import defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm.chat_digests import CHAT_DIGESTS_SQL, digest_chats
 from rollbook.llm.chat_layouts import TURNS, FixedTurn, MessageList, canonical_turns, gather_turns
 from rollbook.llm.chat_template import format_chats, masked_texts, read_turns
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.samples import carries_clashing_columns, is_native, with_clashing_columns
 
 PAIR = [("user", "q"), ("assistant", "a")]
@@ -48,6 +55,8 @@ def test_each_layout_is_recognised_by_its_paths(spark):
     result = converted(spark, [case[0] for case in cases])
     rows = result.collect()
     assert [(row.layout, row.turns) for row in rows] == [case[1:] for case in cases]
+    unknown, other = "unknown_layout", "not_an_object"
+    assert [row.problem for row in rows] == [None] * 8 + [unknown] * 3 + [other] * 5 + [unknown] * 2
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
     assert carries_clashing_columns(rows) and is_native(format_chats(result))
 
@@ -141,3 +150,77 @@ def test_hostile_texts_survive_the_round_trip(spark):
 
 def test_no_records(spark):
     assert format_chats(converted(spark, [])).isEmpty()
+
+
+def test_structs_are_recognised_like_the_same_json(spark):
+    records = [
+        {"messages": [{"role": "user", "content": "q"}], "system": "s"},
+        {"question": {"text": "q"}, "answer": {"text": "a"}},
+        {"instruction": "q", "output": 7},
+        {"system": "s"},
+        None,
+    ]
+    typed = canonical_turns(spark.createDataFrame(pa.table({"record": records}))).collect()
+    assert [row[-4:] for row in typed] == [row[-4:] for row in converted(spark, records).collect()]
+    assert [row.layout for row in typed] == ["messages", "question", "instruction", None, None]
+
+
+def test_long_json_is_read_or_called_too_large(spark):
+    text = "repeat('x', if(id = 0, 25000000, 135000000))"
+    record = f"""concat('{{"prompt": "q", "completion": "', {text}, '"}}') AS record"""
+    rows = canonical_turns(spark.range(2, numPartitions=1).selectExpr(record))
+    lengths = rows.selectExpr("length(turns[1].text)", "problem").collect()
+    assert lengths == [(25_000_000, None), (None, "too_large")]
+
+
+def digests_of(spark, data_dir):
+    parts = gather_turns(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    messages = F.col("turns").cast("array<struct<role: string, content: string>>")
+    return digest_chats(parts.withColumn("record", F.struct(messages.alias("messages"))))
+
+
+def plain_digests(rows):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        trained = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        n_chars = sum(len(f"<turn>{role}<text>{text}</turn>\n") for *_, role, text in turns)
+        n_chars += whole.count("</turn>")
+        yield conv_id, len(turns), digest(whole), len(trained), digest(trained), n_chars
+
+
+def test_digests_match_plain_python_on_odd_and_huge_turns(spark, tmp_path):
+    rows = [(1, 0, "user", None), (1, 1, "assistant", "é </turn>"), (1, None, None, "")] * 2
+    rows += [(None, n, ("user", "assistant")[n % 2], f"long {n}") for n in range(700)]
+    rows += [(2, 0, "user", "q"), (2, 1, "assistant", "é" + "x" * 25_000_000), (2, 2, "user", "")]
+    table = pa.table(list(zip(*rows)), names=["conv_id", "turn", "role", "text"])
+    pq.write_table(table, tmp_path / "conversations.parquet")
+    result = digests_of(spark, tmp_path)
+    assert is_native(result)
+    assert_same_rows(rows_of(result), plain_digests(rows))
+
+    pq.write_table(table[:0], tmp_path / "conversations.parquet")
+    assert digests_of(spark, tmp_path).isEmpty()
+
+
+def test_digests_match_their_sql(spark, data_dir):
+    assert_matches_sql(digests_of(spark, data_dir), CHAT_DIGESTS_SQL, data_dir)
+
+
+def test_parts_are_bounded_by_bytes(spark):
+    sizes = {1: [10] * 10, 2: [30] * 7, 3: [1, 500, 1]}
+    rows = [(i, n, "", "x" * size) for i, own in sizes.items() for n, size in enumerate(own)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    parts = gather_turns(with_clashing_columns(table), bytes_per_part=100)
+    assert [len(row.turns) for row in sorted(parts.collect())] == [10, 3, 3, 1, 1, 1, 1]
+
+
+def test_a_record_without_turns_is_never_digested_silently(spark):
+    records = spark.range(1).selectExpr("id AS conv_id", "0 AS part", "string(id) AS record")
+    with pytest.raises(Exception, match="conversation 0 cannot be formatted: not_an_object"):
+        digest_chats(records).collect()
