@@ -1,6 +1,8 @@
 """Language identification by the character model that needs the fewest bits for a text."""
 
+import json
 from dataclasses import dataclass, field, replace
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +13,15 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import offsets_of, text_slices
 from rollbook.llm.frames import boxed, stored, unboxed, uniform, utf8
 from rollbook.llm.kneser_ney import Level, estimate, letter_grams, probabilities
+from rollbook.operators.scaling import broadcast_if_small
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 2000
 
 _LEVELS = "lang string, length long, " + ", ".join(f"{name} binary" for name in Level._fields)
 _LEVEL_TYPES = (np.uint64, np.float64, np.uint64, np.float64)
 _BATCH_BYTES = 1 << 19
 _CALIBRATE_EVERY = 5
+_MODELS_AT_ONCE = 8
 # What a sampled row costs besides its text, so that the sample's rows are bounded too.
 _ROW_BYTES = 64
 # Cross-entropy scatters more the shorter a text is; at this length its variance has doubled.
@@ -64,23 +67,26 @@ class LanguageIdentifier:
         @F.arrow_udf("lang string, score double, bits double, length long")
         def best_fit(texts: pa.Array) -> pa.Array:
             models = [[Level(*level) for level in model] for model in shared.value]
-            bits = np.zeros((max(len(models), 1), len(texts)))
-            lengths = np.zeros(len(texts), np.int64)
+            best, lengths = np.zeros((2, len(texts)), np.int64)
+            bits, odds = np.full(len(texts), np.inf), np.ones(len(texts))
             for part in text_slices(texts, _BATCH_BYTES):
                 grams, indexes, lengths[part] = letter_grams(_decoded(texts[part]), order)
                 filled = np.flatnonzero(lengths[part])
-                starts = offsets_of(lengths[part])[filled]
-                for total, cost in zip(bits, -np.log2(probabilities(models, grams))):
-                    total[part.start + filled] = np.add.reduceat(cost.take(indexes), starts)
-            bits /= lengths.clip(min=1)
-            unknown = (lengths == 0) | (not models)
-            # Characters are far from independent, so evidence grows with the root of their number.
-            odds = np.exp2((bits.min(axis=0) - bits) * np.sqrt(lengths))
-            best = pa.array(bits.argmin(axis=0), mask=unknown)
+                rows, starts = part.start + filled, offsets_of(lengths[part])[filled]
+                # Characters are far from independent: evidence grows with the root of their number.
+                evidence = np.sqrt(lengths[rows])
+                chances = (probabilities(some, grams) for some in batched(models, _MODELS_AT_ONCE))
+                for number, chance in enumerate(chain.from_iterable(chances)):
+                    own = np.add.reduceat(np.log2(chance).take(indexes), starts) / -lengths[rows]
+                    least = np.minimum(own, bits[rows])
+                    odds[rows] *= np.exp2((least - bits[rows]) * evidence)
+                    odds[rows] += np.exp2((least - own) * evidence)
+                    best[rows[own < bits[rows]]], bits[rows] = number, least
+            unknown = np.isinf(bits)
             columns = {
-                "lang": pa.array(languages, pa.string()).take(best),
-                "score": np.where(unknown, 0.0, 1 / odds.sum(axis=0)),
-                "bits": pa.array(bits.min(axis=0), mask=unknown),
+                "lang": pa.array(languages, pa.string()).take(pa.array(best, mask=unknown)),
+                "score": np.where(unknown, 0.0, 1 / odds),
+                "bits": pa.array(bits, mask=unknown),
                 "length": lengths,
             }
             return pa.StructArray.from_arrays(list(columns.values()), list(columns))
@@ -95,14 +101,16 @@ def fit_language_identifier(
     sample_bytes: int = 8 << 20,
     reject_rate: float = 0.001,
     min_tolerance: float = 0.5,
+    min_calibration: int = 500,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``. Rows without a label or a letter teach nothing.
 
-    The languages share a sample of ``sample_bytes`` equally; each may run over by its last text.
-    That bounds the models, which are broadcast. Texts are drawn whole, by their hash, and copies
-    count once. Every fifth is set aside to calibrate rejection: the tolerance is the relative
-    excess over a language's median bits that all but ``reject_rate`` of them stay within, and at
-    least ``min_tolerance``. A language with too few texts to set one aside rejects nothing.
+    The languages, however many, share a sample of ``sample_bytes`` equally; each may run over by
+    its last text. That bounds the models, which are broadcast. Texts are drawn whole, by their
+    hash, and copies count once. Every fifth is set aside to calibrate rejection: the tolerance is
+    the relative excess over a language's median bits that all but ``reject_rate`` of them stay
+    within. With fewer than ``min_calibration`` such texts it is at least ``min_tolerance``. A
+    language with too few texts to set one aside rejects nothing.
     """
     sample = _sample(labelled, sample_bytes)
 
@@ -127,7 +135,7 @@ def fit_language_identifier(
     return replace(
         identifier,
         usual_bits={lang: bits for lang, bits, _ in calibration},
-        tolerance=max(float(excess), min_tolerance),
+        tolerance=max(float(excess), min_tolerance if len(calibration) < min_calibration else 0.0),
     )
 
 
@@ -136,14 +144,13 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = usable.select(F.col("lang").cast("string"), utf8("text").alias("text"))
     size, draw = F.length("text") + _ROW_BYTES, uniform("text")
-    languages = texts.groupBy("lang").agg(F.sum(size), F.min(draw)).take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    totals = texts.groupBy("lang").agg(F.sum(size).alias("total"), F.min(draw).alias("lowest"))
+    languages = broadcast_if_small(totals)
 
     # A filter by hash leaves about twice the share, so that no whole language is sorted.
-    share = sample_bytes / max(len(languages), 1)
-    rates = {lang: lowest + 2 * share / total for lang, total, lowest in languages}
-    drawn = texts.where(draw <= F.try_element_at(_literal_map(rates), "lang")).distinct()
+    share = sample_bytes / max(languages.count(), 1)
+    is_drawn = draw <= F.col("lowest") + 2 * share / F.col("total")
+    drawn = texts.join(languages, "lang").where(is_drawn).select(*texts.columns).distinct()
     by_draw = Window.partitionBy("lang").orderBy(draw)
     marks = {
         "is_wanted": F.sum(size).over(by_draw) - size < share,
@@ -159,8 +166,7 @@ def _excess(usual_bits: Column) -> Column:
 
 
 def _literal_map(values: dict[str, float]) -> Column:
-    entries = (F.lit(item) for entry in values.items() for item in entry)
-    return F.create_map(*entries).cast("map<string, double>")
+    return F.from_json(F.lit(json.dumps(values)), "map<string, double>")
 
 
 def _decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:

@@ -68,6 +68,38 @@ def test_known_languages_are_named_and_others_rejected(spark):
     assert {found[text][-4:] for text in texts[-3:]} == {("und", 0.0, None, True)}
 
 
+def test_choice_and_score_match_brute_force(spark):
+    training = {f"{lang}{n}": prose(n, 25, lang) for lang in SYLLABLES for n in range(3)}
+    texts = [prose(50 + n, 1 + n // 2, lang) for lang in SYLLABLES for n in range(4)]
+    labelled = documents(spark, [(1, text, lang) for lang, text in training.items()])
+    identifier = fit_language_identifier(labelled, order=3)
+    for row in identifier.identify(documents(spark, list(enumerate(texts)))).collect():
+        grams = trigrams(row.text)
+        bits = {
+            lang: -np.mean(np.log2([plain_probability(Counter(trigrams(text)), g) for g in grams]))
+            for lang, text in training.items()
+        }
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** ((bits[best] - own) * len(grams) ** 0.5) for own in bits.values())
+        assert row[-4:-1] == (best, pytest.approx(score), pytest.approx(bits[best]))
+
+
+def test_any_number_of_labels_share_the_sample(spark):
+    def spelled(number):
+        return f"{number:04}".translate(str.maketrans(string.digits, "abcdefghij"))
+
+    docs = documents(spark, [(n, f"{spelled(n)} " * 3, f"l{n}") for n in range(2001)])
+    identifier = fit_language_identifier(docs, sample_bytes=50_000)
+    rows = identifier.identify(docs.where("doc_id % 100 = 0")).collect()
+    assert len(identifier.languages) == 2001 and all(row.lang_pred == row.lang for row in rows)
+
+
+def test_enough_texts_calibrate_the_tolerance_themselves(spark):
+    docs = documents(spark, [(n, prose(n, 60), "aa") for n in range(500)])
+    assert fit_language_identifier(docs).tolerance == 0.5
+    assert 0 < fit_language_identifier(docs, min_calibration=100).tolerance < 0.2
+
+
 def test_ties_go_to_the_first_name(spark):
     docs = documents(spark, [(1, "same text", "yy"), (2, "same text", "xx")])
     rows = fit_language_identifier(docs).identify(docs).collect()
