@@ -9,6 +9,7 @@ and spanning stars rather than pairs. An audit against brute force decides wheth
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,18 +48,25 @@ class GraphSettings:
     degree: int = 16
     beam: int = 24
     alpha: float = 1.2
-    # This many vectors are compared with all others. Too low a recall doubles overlap and beam.
+    # Samples of `audit_rows` vectors are compared with all others, until `min_audited` of them have
+    # links or `max_audits` samples are used up. Too low a recall doubles overlap and beam.
     audit_rows: int = 2048
+    min_audited: int = 100
+    max_audits: int = 16
     min_recall: float = 0.95
     max_attempts: int = 3
 
 
 @dataclass(frozen=True)
 class EmbeddingGroups:
-    """A row per input vector, and the share of links that the audit found to be there."""
+    """A row per input vector, and the share that was found of the ``n_audited_links``.
+
+    ``recall`` is None, meaning unknown, if the audit saw too few links and not all vectors.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
+    n_audited_links: int
 
 
 def near_duplicate_embeddings(
@@ -86,7 +94,7 @@ def near_duplicate_embeddings(
     vectors = keyed.where(F.col("key").isNotNull()).groupBy("key", "vector")
     merged = vectors.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = stored(merged.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    found, recall = _audited_links(nodes, threshold, settings)
+    found, *audit = _audited_links(nodes, threshold, settings)
 
     roots = connected_components(found.selectExpr("root AS a", "node AS b"))
     counts = found.groupBy("node").agg(F.sum("n_rows").alias("n_rows"))
@@ -103,15 +111,14 @@ def near_duplicate_embeddings(
         component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
-    return EmbeddingGroups(rows, recall)
+    return EmbeddingGroups(rows, *audit)
 
 
 def _audited_links(
     nodes: DataFrame, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None, int]:
     n_nodes, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    audited = _sample(nodes, n_nodes, min(settings.audit_rows, settings.sample_values // width + 1))
-    truth = _true_link_counts(nodes, audited, width, threshold)
+    truth, n_links, is_conclusive = _audit(nodes, n_nodes, width, threshold, settings)
     for _ in range(settings.max_attempts):
         members = _deal_into_parts(nodes, n_nodes, width, threshold, settings)
         found = stored(_search_parts(members, width, threshold, settings), "links")
@@ -120,15 +127,33 @@ def _audited_links(
         recall = reached.agg(F.coalesce(F.avg(shares), F.lit(1.0))).first()[0]
         _LOG.info("Recall is %.4f with %s", recall, settings)
         if recall >= settings.min_recall:
-            return found, recall
+            return found, recall if is_conclusive else None, n_links
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
     raise RuntimeError(f"The graph finds only {recall:.1%} of the links; raise degree or overlap.")
 
 
-def _sample(nodes: DataFrame, n_nodes: int, size: int) -> pa.Table:
-    """At most ``size`` vectors, chosen and ordered by their hash."""
-    drawn = nodes.where(uniform("key") * n_nodes <= 1.2 * size + 20).orderBy(uniform("key"))
-    return drawn.limit(size).select("node", "vector").toArrow()
+def _audit(
+    nodes: DataFrame, n_nodes: int, width: int, threshold: float, settings: GraphSettings
+) -> tuple[DataFrame, int, bool]:
+    """The true link counts of sampled vectors, their sum, and whether they can tell the recall."""
+    size = min(settings.audit_rows, settings.sample_values // width + 1)
+    truths, n_audited, last_draw = [], 0, 0.0
+    for _ in range(settings.max_audits):
+        audited = _sample(nodes, n_nodes, size, last_draw)
+        n_audited, last_draw = n_audited + len(audited), max(audited["draw"].to_pylist(), default=1)
+        truths.append(_true_link_counts(nodes, audited, width, threshold))
+        truth = reduce(DataFrame.union, truths)
+        n_linked, n_links = truth.agg(F.count("*"), F.sum("expected")).first()
+        if is_conclusive := n_linked >= settings.min_audited or n_audited == n_nodes:
+            break
+    return truth, n_links or 0, is_conclusive
+
+
+def _sample(nodes: DataFrame, n_nodes: int, size: int, after: float = 0.0) -> pa.Table:
+    """At most ``size`` vectors, in the order of their hash ``draw``, from ``after`` onwards."""
+    ahead = (F.col("draw") - after) * n_nodes
+    drawn = nodes.withColumn("draw", uniform("key")).where((ahead > 0) & (ahead <= 1.2 * size + 20))
+    return drawn.orderBy("draw").limit(size).select("node", "vector", "draw").toArrow()
 
 
 def _true_link_counts(
@@ -157,8 +182,7 @@ def _deal_into_parts(
     nodes: DataFrame, n_nodes: int, width: int, threshold: float, settings: GraphSettings
 ) -> DataFrame:
     """A row per vector and each of its ``cells``, with its ``part`` of the cell's ``parts``."""
-    fits_one_cell = n_nodes <= settings.cell_rows
-    n_cells = 1 if fits_one_cell else n_nodes * settings.overlap // settings.cell_rows
+    n_cells = max(n_nodes * settings.overlap // settings.cell_rows, 2 * settings.overlap - 1)
     max_sample = settings.sample_values // width + 1
     sample = _unit_rows(_sample(nodes, n_nodes, min(32 * n_cells, max_sample))["vector"], width)
     centroids = _centroids(sample.astype(np.float32), min(n_cells, max_sample // 4 + 1), threshold)

@@ -139,8 +139,13 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's links at a cosine of 0.9 or more, and the group that they put it in."""
-    return near_duplicate_embeddings(_embeddings(spark, data_dir)).rows
+    """Every vector's links at a cosine of 0.9 or more, and the group that they put it in.
+
+    All rows carry the audited ``recall``, which is null if too few links were there to tell.
+    """
+    groups = near_duplicate_embeddings(_embeddings(spark, data_dir))
+    recall, n_links = F.lit(groups.recall).cast("double"), F.lit(groups.n_audited_links)
+    return groups.rows.withColumns({"recall": recall, "n_audited_links": n_links.cast("long")})
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Near-duplicate embeddings."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -72,6 +73,18 @@ def test_the_audit_refuses_a_poor_index(spark):
         near_duplicate_embeddings(rows, 0.6, GraphSettings(overlap=1, cell_rows=50, max_attempts=1))
 
 
+def test_rare_duplicates_enlarge_the_audit_or_leave_the_recall_unknown(spark):
+    draw = np.random.default_rng(3)
+    spread = unit(draw.normal(size=(1000, 128)))
+    vectors = np.vstack([spread, at_cosine(draw, spread[:15], 0.62)])
+    rows = embeddings(spark, list(enumerate(vectors)))
+    poor = GraphSettings(overlap=1, cell_rows=50, max_attempts=1, audit_rows=300, min_audited=20)
+    with pytest.raises(RuntimeError, match="finds only"):
+        near_duplicate_embeddings(rows, 0.6, poor)
+    blind = near_duplicate_embeddings(rows, 0.6, replace(poor, audit_rows=2, max_audits=1))
+    assert (blind.recall, blind.n_audited_links) == (None, 0)
+
+
 def test_odd_rows_and_a_chain(spark):
     angles = np.radians([0, 20, 40, 60, 0, 0, 180, 180, 270])
     vectors = np.stack(
