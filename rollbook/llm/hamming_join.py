@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import flat_bytes, ragged, row_hashes, scramble, slices
-from rollbook.llm.components import EDGES
+from rollbook.llm.components import EDGES, connected_components
 from rollbook.llm.frames import hash_bucket, stored
 
 SYMBOL = np.dtype("<u2")
@@ -25,6 +25,9 @@ SYMBOL = np.dtype("<u2")
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _PROBE_MASK = 0xFFFF
+# Stands for the probe of a crowd, which is compared as one bucket.
+_ANY_PROBE = -1
+_BUCKET = ["bucket", "probe"]
 _ENTRIES_PER_TASK = 500_000
 _INDEXED_AT_ONCE = 1024
 _COMPARED_AT_ONCE = 8192
@@ -136,15 +139,18 @@ class HammingIndex:
         )
         return best.where("top >= 0").select("a", "b")
 
-    def pairs_across(self, roots: DataFrame) -> DataFrame:
+    def pairs_across(self, roots: DataFrame, hot_pairs: int = 4096) -> DataFrame:
         """All pairs ``a < b`` within the layout's distance, but for those known to be connected.
 
         ``roots`` gives the ``root`` of each ``node`` that is not its own. A large bucket is cut
         into blocks, and a task compares two blocks. Its largest component gets blocks of its own,
         which never meet each other, so a group of near copies costs work in proportion to its size.
+
+        Texts of one template fill many buckets with the same members. Overlapping buckets of more
+        than ``hot_pairs`` pairs are therefore merged into a *crowd*, whose pairs are compared once.
         """
         layout, screen = self.layout, self.screen
-        tiles = stored(self._tiles(roots), "tiles")
+        tiles = stored(self.tiles(roots, hot_pairs), "tiles")
 
         def compare(rows: pa.Table) -> pa.Table:
             return _close_pairs(rows, layout, screen)
@@ -159,22 +165,15 @@ class HammingIndex:
             .applyInArrow(compare, EDGES)
         )
 
-    def _tiles(self, roots: DataFrame) -> DataFrame:
-        """The members of buckets with several components, once for each ``tile`` they are in."""
-        rooted = self.members.join(roots, "node", "left")
-        members = stored(
-            rooted.selectExpr("bucket", "node", "coalesce(root, node) AS root"), "rooted"
-        )
-        parts = members.groupBy("bucket", "root").count()
-        mixed = (
-            parts.groupBy("bucket")
-            .agg(
-                F.max_by("root", "count").alias("main"),
-                F.max("count").alias("in_main"),
-                F.sum("count").alias("in_all"),
-            )
-            .where("in_main < in_all")
+    def tiles(self, roots: DataFrame, hot_pairs: int) -> DataFrame:
+        """The members of buckets with several components, once for each ``tile`` they are in.
+
+        Two rows of a tile are compared if their ``side`` differs.
+        """
+        rooted = self.members.join(roots, "node", "left").selectExpr(
+            "bucket", f"bucket & {_PROBE_MASK} AS probe", "node", "coalesce(root, node) AS root"
         )
+        members, mixed = _with_crowds(stored(rooted, "rooted"), hot_pairs)
         is_large = F.col("in_all") > self.block_rows
         n_open = F.ceil((F.col("in_all") - F.col("in_main")) / self.block_rows)
         n_closed = F.when(is_large, F.ceil(F.col("in_main") / self.block_rows)).otherwise(0)
@@ -182,28 +181,77 @@ class HammingIndex:
         block = F.when(is_closed, n_open + hash_bucket(n_closed, "node"))
         partners = F.sequence(F.lit(0), n_open + F.when(is_closed, 0).otherwise(n_closed) - 1)
         return (
-            members.join(stored(mixed, "mixed"), "bucket")
+            members.join(mixed, _BUCKET)
             .withColumn("block", block.otherwise(hash_bucket(n_open, "node")))
             .withColumn("partner", F.explode(partners))
             .selectExpr(
-                "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",
-                "if(block = partner, root, block) AS side",
-                f"bucket & {_PROBE_MASK} AS probe",
+                "xxhash64(bucket, probe, least(block, partner), greatest(block, partner)) AS tile",
+                "if(block = partner, coalesce(~crowd, root), block) AS side",
+                "coalesce(~crowd, root) AS settled",
+                "probe",
                 "root",
                 "node",
             )
         )
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components: the largest one, and the pairs that lie outside it."""
+    buckets = (
+        members.groupBy(*_BUCKET, "root")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(
+            F.max_by("root", "count").alias("main"),
+            F.max("count").alias("in_main"),
+            F.sum("count").alias("in_all"),
+        )
+        .withColumn("n_pairs", F.expr("(in_all - in_main) / 2 * (in_all + in_main - 1)"))
+    )
+    return stored(buckets.where("in_main < in_all"), "mixed")
+
+
+def _with_crowds(members: DataFrame, hot_pairs: int) -> tuple[DataFrame, DataFrame]:
+    """Members and mixed buckets, after overlapping hot buckets have been merged.
+
+    A crowd replaces its buckets only if it has fewer pairs than they have together. In all other
+    buckets its members carry its number as ``crowd``, as they need not meet there again.
+    """
+    mixed = _mixed_buckets(members)
+    hot = mixed.where(F.col("n_pairs") > hot_pairs)
+    if hot.isEmpty():
+        return members.withColumn("crowd", F.lit(None).cast("long")), mixed
+    ties = stored(members.join(hot, _BUCKET).select("main", "node", "root").distinct(), "ties")
+    leaders = connected_components(ties.selectExpr("main AS a", "node AS b"))
+
+    def with_crowd(rows: DataFrame, node: str) -> DataFrame:
+        led = rows.join(leaders.toDF(node, "crowd"), node, "left")
+        return stored(led.withColumn("crowd", F.coalesce("crowd", node)), "crowds")
+
+    hot, nodes = with_crowd(hot, "main"), with_crowd(ties.select("node", "root").distinct(), "node")
+    crowded = nodes.selectExpr("crowd AS bucket", f"{_ANY_PROBE}L AS probe", "node", "root")
+    apart = hot.groupBy(F.col("crowd").alias("bucket")).agg(F.sum("n_pairs").alias("n_apart"))
+    cheaper = _mixed_buckets(crowded).join(apart, "bucket").where("n_pairs < n_apart")
+    crowds = stored(cheaper, "crowds")
+    merged = crowds.selectExpr("bucket AS crowd")
+    marked = members.join(nodes.join(merged, "crowd").drop("root"), "node", "left")
+    kept = mixed.join(hot.join(merged, "crowd"), _BUCKET, "anti")
+    return (
+        marked.unionByName(crowded, allowMissingColumns=True),
+        stored(kept.unionByName(crowds.drop("n_apart")), "mixed"),
+    )
+
+
 def _close_pairs(rows: pa.Table, layout: ChunkLayout, screen: Screen) -> pa.Table:
     """Compare each row with the rows on the later sides of its tile.
 
-    A pair that meets in several buckets is reported only from that of its first probe.
+    A pair that meets in several buckets is reported only from its crowd, or else from the bucket of
+    its first probe.
     """
     rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")])
     tile, side, root, node = (rows[name].to_numpy() for name in ("tile", "side", "root", "node"))
     signatures, outlines = layout.read(rows["signature"]), _matrix(rows["outline"])
-    probes, probe = layout.probes(), rows["probe"].to_numpy()
+    probes, probe, settled = layout.probes(), rows["probe"].to_numpy(), rows["settled"].to_numpy()
     sides = np.cumsum(np.append(False, (tile[1:] != tile[:-1]) | (side[1:] != side[:-1])))
     first_partner = np.searchsorted(sides, sides, "right")
     n_partners = np.searchsorted(tile, tile, "right") - first_partner
@@ -213,12 +261,15 @@ def _close_pairs(rows: pa.Table, layout: ChunkLayout, screen: Screen) -> pa.Tabl
         left, place = ragged(n_partners[part])
         left += part.start
         right = first_partner[left] + place
+        is_open = (root[left] != root[right]) & (settled[left] != settled[right])
+        left, right = left[is_open], right[is_open]
         differs = signatures.take(left, axis=0) != signatures.take(right, axis=0)
         is_close = differs.view(np.uint8).sum(axis=1, dtype=np.uint16) <= layout.max_distance
-        kept = np.flatnonzero(is_close & (root[left] != root[right]))
+        kept = np.flatnonzero(is_close)
         kept = kept[screen(outlines[left[kept]], outlines[right[kept]]) >= 0]
         first_probe = differs[kept][:, probes].any(axis=2).argmin(axis=1)
-        kept = kept[(first_probe & _PROBE_MASK) == probe[left[kept]]]
+        own_probe = probe[left[kept]]
+        kept = kept[(own_probe == (first_probe & _PROBE_MASK)) | (own_probe == _ANY_PROBE)]
         pairs.append(np.sort([node[left[kept]], node[right[kept]]], axis=0))
     return pa.table(list(np.hstack(pairs)), names=["a", "b"])
 

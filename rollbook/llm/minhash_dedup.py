@@ -45,8 +45,9 @@ def near_duplicate_components(
     ``layout`` allows, so a lower ``percent`` needs a layout that allows more.
 
     A text that is null or has no words links with nothing, and one of fewer than ``width`` words
-    only with its copies. A repeated row gets its result each time. A null id names a component only
-    if no member has another. Other columns are ignored, and no rows give no rows.
+    only with its copies. A very long text is taken whole. A repeated row gets its result each time.
+    A null id names a component only if no member has another. Other columns are ignored, and no
+    rows give no rows.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

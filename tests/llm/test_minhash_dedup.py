@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import flat_bytes
 from rollbook.llm.components import EDGES
@@ -55,7 +56,8 @@ def test_outlines_bound_the_similarity_closely_from_above():
     assert slack.min() > -1e-9 and slack.mean() < 1
 
 
-def test_the_join_finds_every_pair_under_the_distance_also_in_split_buckets(spark):
+@pytest.mark.parametrize("hot_pairs", [300, 4096])
+def test_the_join_finds_every_pair_under_the_distance_also_in_split_buckets(spark, hot_pairs):
     layout = ChunkLayout(chunks=3, chunk_symbols=4, chunk_errors=1)
     signatures = np.random.default_rng(0).choice(3, (150, 12), p=[0.6, 0.3, 0.1]).astype(SYMBOL)
     rows = pa.table({"node": range(150), "signature": [row.tobytes() for row in signatures]})
@@ -67,7 +69,32 @@ def test_the_join_finds_every_pair_under_the_distance_also_in_split_buckets(spar
         for a, b in combinations(range(150), 2)
         if b >= 60 and (signatures[a] != signatures[b]).sum() <= layout.max_distance
     ]
-    assert sorted(map(tuple, index.pairs_across(roots).collect())) == expected
+    assert sorted(map(tuple, index.pairs_across(roots, hot_pairs).collect())) == expected
+
+
+def test_pages_of_one_template_are_compared_once(spark):
+    pages = [f"{prose(0, 320)} {prose(1 + n, 80)}" for n in range(4000)]
+    others = [edited(prose(9999, 100), n, 2) for n in range(20)]
+    layout, n_rows = ChunkLayout(), len(pages + others)
+    signed = sketch(pa.array(pages + others), 5, layout.n_symbols)["signature"]
+    rows = spark.createDataFrame(pa.table({"node": range(n_rows), "signature": signed}))
+
+    def close_enough(left, right):
+        return 28.0 - (left.view("<u2") != right.view("<u2")).sum(axis=1)
+
+    index = HammingIndex(rows.selectExpr("*", "signature AS outline"), layout, close_enough)
+    roots = spark.createDataFrame(pa.table({"node": [1], "root": [0]}))
+    sides = index.tiles(roots, 4096).groupBy("tile", "side").count().groupBy("tile")
+    compared = sides.agg(F.expr("(pow(sum(count), 2) - sum(pow(count, 2))) / 2 AS n_pairs"))
+    assert compared.agg(F.sum("n_pairs")).first()[0] <= n_rows * (n_rows - 1) / 2
+
+    signatures = layout.read(signed)
+    expected = [
+        (a, b)
+        for b, own in enumerate(signatures)
+        for a in np.flatnonzero((signatures[:b] != own).sum(axis=1) <= 28).tolist()
+    ]
+    assert sorted(map(tuple, index.pairs_across(roots).collect())) == sorted(expected) != []
 
 
 def test_confirmation_in_small_cells_loses_no_pair(spark):
