@@ -97,7 +97,10 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row ``copies`` times, with ``epoch`` counting them from 0."""
+    """The mix itself: each row ``copies`` times, with ``epoch`` counting them from 0.
+
+    A column of that name is replaced.
+    """
     taken = mixed.where(F.col("copies") > 0)
     return taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 

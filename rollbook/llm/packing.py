@@ -5,7 +5,7 @@ the pieces of each length get. Pieces then take those slots by their rank within
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -54,13 +54,16 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[SlotRun]:
     return runs
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 1024, identity: Sequence[str] = ("doc_id", "piece")
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` of at most ``capacity``. Other columns are
-    carried along, and those named like a result are replaced. Equal lengths are ordered by a hash
-    of id and piece, so reruns agree. Repeated rows and rows without an id get slots of their own. A
-    piece whose length is null or 0 takes no slot and gets nulls; no pieces give no rows.
+    ``pieces`` has the columns of ``identity`` and a ``length`` of at most ``capacity``. Other
+    columns are carried along, and those named like a result are replaced. Equal lengths are ordered
+    by a hash of their identity, so reruns agree. Repeated rows and rows without an id get slots of
+    their own. A piece whose length is null or 0 takes no slot and gets nulls; no pieces give no
+    rows.
     """
     rows = stored(
         boxed(pieces, length=F.greatest(F.col("length").cast("long"), F.lit(0))), "pieces"
@@ -69,7 +72,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     histogram = dict(rows.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     if capacity + 1 in histogram:
         raise ValueError(f"{histogram[capacity + 1]} pieces are longer than {capacity} tokens.")
-    ranked = with_rank(rows, "length", ["row.doc_id", "row.piece"], sum(histogram.values()))
+    order = [f"row.{name}" for name in identity]
+    ranked = with_rank(rows, "length", order, sum(histogram.values()))
 
     histogram.pop(0, None)
     schema = ", ".join(f"{name} long" for name in SlotRun._fields)

@@ -1,9 +1,12 @@
 """Sharding by a weighted hash tree."""
 
+import json
+import math
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rollbook.llm.queries import sharded_documents
@@ -88,3 +91,24 @@ def test_the_job_is_native_and_describes_every_text(spark, data_dir):
     assert sorted(row[:4] for row in rows) == sorted(expected)
     assert has_gapless_slots(rows) and {row.shard for row in rows} == set(range(16))
     assert all(row.grown_shard in (row.shard, 16) for row in rows)
+
+
+def plain_descent(key, tree):
+    def finishing_time(node):
+        of_key = xxhash.xxh64_intdigest(str(key).encode(), 42)
+        draw = ((xxhash.xxh64_intdigest(json.dumps(node).encode(), of_key) >> 12) + 0.5) / 2**52
+        return -math.log(draw) / sum(s.weight for s in tree if s[: len(node)] == node)
+
+    node = ()
+    for depth in (1, 2, 3):
+        node = min({s[:depth] for s in tree if s[: depth - 1] == node}, key=finishing_time)
+    return node[-1]
+
+
+def test_the_job_matches_a_plain_descent_also_for_null_texts(spark, tmp_path):
+    documents(spark, [(n, None) for n in range(-5, 300)]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    for row in sharded_documents(spark, str(tmp_path)).collect():
+        shards = [plain_descent(row.doc_id, even_tree(n_shards)) for n_shards in (16, 17)]
+        assert [row.size, row.text_crc32, row.shard, row.grown_shard] == [1, 0, *shards]
