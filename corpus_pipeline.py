@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``docs``. What each does with odd rows is stated by its operator.
+the last return the columns of ``docs``. Every stage takes very long texts whole, gives no rows for
+an empty table, and is unaffected by other columns, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of every piece of every row, with its place in a sequence of 1024 tokens.
 
-    A repeated row is packed each time, and a null or empty text is a lone end token.
+    A repeated row is packed each time. Its ``copy`` numbers, from 0, scatter the copies over the
+    sequences as widely as unrelated pieces. A null or empty text is a lone end token.
     """
-    return pack_pieces(tokenize_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = tokenize_pieces(docs)
+    copy = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy")
+    numbered = pieces.groupBy(*pieces.columns).count().select(*pieces.columns, copy)
+    packed = pack_pieces(numbered, identity=("doc_id", "copy", "piece"))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
