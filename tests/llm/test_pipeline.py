@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, pack_sequences, run
 from rollbook.llm.frames import stored
 from tests.llm.samples import carries_clashing_columns, documents, edited, odd_texts, prose
 
@@ -69,3 +69,14 @@ def test_each_stage_takes_odd_rows(spark, name, stage):
 def test_an_empty_table_runs_through(spark, tmp_path):
     with_all_columns(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).isEmpty()
+
+
+def test_copies_of_a_document_are_packed_far_apart(spark):
+    rows = [(n, "ka " * 200) for n in range(300)]
+    pieces = pack_sequences(spark, documents(spark, sorted(rows * 2)), "").collect()
+    places = {(row.doc_id, row.copy, row.piece): row.sequence_id for row in pieces}
+    n_sequences = len(set(places.values()))
+    assert len(places) == 600 and n_sequences == -(-600 // (1024 // pieces[0].length))
+    # Two unrelated pieces lie a third of the sequences apart on average.
+    distances = [abs(places[n, 0, 0] - places[n, 1, 0]) / n_sequences for n in range(300)]
+    assert sum(distances) / 300 == pytest.approx(1 / 3, abs=0.05)
