@@ -42,6 +42,7 @@ _CODE_CUES = (
     "string(array_contains(frequent_codes, candidate))",
     "concat(candidate, ' ', string(array_contains(frequent_codes, candidate)))",
     "concat(candidate, ' of ', array_join(sort_array(frequent_codes), ' '))",
+    "concat(candidate, ' of ', array_join(frequent_codes, ' then '))",
     "lower(try_element_at(code_labels, candidate))",
 )
 _EACH_CUE = "posexplode(cues) AS (step, cue)"
