@@ -99,7 +99,7 @@ def survey_file(file: dict) -> tuple[str | None, str, dict[str, list] | None]:
         return file_format, "unsupported", None
     try:
         stored = list(_stored_columns(file, file_format))
-    except (ValueError, OSError):
+    except (ValueError, OSError, csv.Error):
         return file_format, "unreadable", None
     columns = {name.strip(PADDING).lower(): cells for name, cells in stored}
     if len(columns) < len(stored):
