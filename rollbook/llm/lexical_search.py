@@ -20,7 +20,7 @@ from rollbook.llm.arrays import binary_column, flat_bytes, offsets_of, rebatched
 from rollbook.llm.document_tree import DocumentTree, Ranking
 from rollbook.llm.frames import hash_bucket, stored, stored_briefly, stores_only_its_result, utf8
 from rollbook.llm.words import word_bounds
-from rollbook.operators.scaling import spread
+from rollbook.session import overridden
 from rollbook.sources.tables import empty_table
 
 _VECTORS = "doc_id long, length long, terms array<int>, counts array<int>"
@@ -29,6 +29,8 @@ _HITS = "item_id long, doc_id long, score long"
 _FOLDING = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 _BATCH_BYTES = 1 << 20
 _BLOCKS_PER_BUCKET = 64
+# Stored term vectors are compact and costly to search, so a task gets fewer bytes than usual.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 # What one term of one document costs while a tree is grown, in cells of the tree's maxima.
 _CELLS_PER_POSTING = 32
 
@@ -60,7 +62,7 @@ def rank_documents(
     """
     if k < 1 or not 0 <= length_percent < 100:
         raise ValueError("k must be at least 1, and length_percent from 0 to 99.")
-    texts = spread(_identified_texts(docs, "doc_id"), "doc_id")
+    texts = _identified_texts(docs, "doc_id")
     asked = stored(_in_blocks(_identified_texts(items, "item_id"), block_terms), "items")
     hits = [empty_table(docs.sparkSession, _HITS)]
     for (block,) in asked.select("block").distinct().toLocalIterator():
@@ -116,7 +118,8 @@ def _answer_block(
         weights = np.array([_weight(n_docs, df) for df in frequencies.tolist()])
         items = _weighted_items(block, vocabulary, places, weights)
         hits = _search(candidates, items, places, k, tree_cells)
-        return stored(_best(hits, k).drop("rank"), "hits")
+        with overridden(texts.sparkSession, _SMALL_SPLITS):
+            return stored(_best(hits, k).drop("rank"), "hits")
 
 
 def _restricted_vectors(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
