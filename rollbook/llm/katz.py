@@ -77,9 +77,9 @@ class KatzModel:
         frequencies with additive ``smoothing``, to compare with. ``n_known`` of its ``n_tokens``
         occur in training, and ``held_out`` says that it was not marked for training.
 
-        A null or empty text has only its end token. Ids may be null, a repeated row is counted and
-        scored each time, and no rows give no rows. Without training text, every token is unknown
-        and certain, so both scores are 0.
+        A null or empty text has only its end token, and a very long one is scored whole. Ids may be
+        null, a repeated row is counted and scored each time, and no rows give no rows. Without
+        training text, every token is unknown and certain, so both scores are 0.
         """
         if corpus.vocabulary is not self.vocabulary:
             raise ValueError("Encode the corpus with the model's vocabulary.")

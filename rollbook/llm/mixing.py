@@ -26,8 +26,9 @@ _BATCH_BYTES = 1 << 20
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Add ``size``, the words of ``text``, and ``quality``, a simple sign of running prose.
 
-    Quality is the share of bytes that are not ASCII digits, punctuation or control codes. Null and
-    empty texts have size 0 and quality 1. Columns named like a result are replaced.
+    Quality is the share of bytes that are not ASCII digits, punctuation or control codes. Very long
+    texts are measured whole. Null and empty texts have size 0 and quality 1. Columns named like a
+    result are replaced.
     """
 
     @F.arrow_udf("size long, quality double")

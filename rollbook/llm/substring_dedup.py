@@ -69,8 +69,9 @@ def remove_repeats(
     Matches never cross documents.
 
     A null, empty or short text has no spans; for null, ``kept_bytes`` is empty and ``kept_text``
-    null. Repeated rows repeat each other's text. Ids may be null or shared. Other columns are
-    carried along, those named like a result are replaced, and no rows give no rows.
+    null. A very long text is searched whole. Repeated rows repeat each other's text. Ids may be
+    null or shared. Other columns are carried along, those named like a result are replaced, and no
+    rows give no rows.
     """
     if length < 1:
         raise ValueError("length must be positive.")
