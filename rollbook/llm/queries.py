@@ -132,9 +132,9 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = encode_corpus(_documents(spark, data_dir), training=_fold(10) != 0)
     model = fit_katz(corpus)
     n_tokens = F.lit(model.discounting.n_tokens).cast("long").alias("train_tokens")
-    scores = model.score(corpus)
-    return scores.select(
-        "doc_id", "held_out", "n_tokens", "n_known", n_tokens, "base_score", "score"
+    per_token = (F.col("score") / F.col("n_tokens")).alias("score_per_token")
+    return model.score(corpus).select(
+        "doc_id", "held_out", "n_tokens", "n_known", n_tokens, "base_score", "score", per_token
     )
 
 

@@ -124,3 +124,4 @@ def test_the_job_beats_word_frequencies_on_held_out_documents(spark, data_dir):
         ((i, *plain.scores(texts[i])) for i in held_out),
     )
     assert np.mean([row.score > row.base_score for row in unseen]) > 0.9
+    assert all(row.score_per_token == row.score / row.n_tokens for row in rows)
