@@ -26,6 +26,10 @@ def run_with_losses(spark, work):
     return running.result(), n_losses
 
 
+def hard_negatives(spark, data_dir):
+    return queries.hard_negatives_of(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -34,6 +38,9 @@ def run_with_losses(spark, work):
         queries.top_neighbours,
         queries.document_probabilities,
         queries.embedding_duplicates,
+        hard_negatives,
+        queries.document_quality,
+        queries.benchmark_matches,
     ],
 )
 def test_lost_shuffle_output_changes_no_row(spark, data_root, job):
