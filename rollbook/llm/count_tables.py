@@ -2,8 +2,18 @@
 
 A corpus has about as many n-grams as words, and a Spark row for each would cost several times the
 corpus in shuffle. So a row here holds a *block*: a few arrays of bounded size, in the columns
-``block`` and ``arrays``. A block sends each shard of a table one row with all its records for that
-shard, already summed by key. Shards go by the hash of the whole key, so no context is hot.
+``block`` and ``arrays``. A block sends each receiver one row with all its records for it, already
+summed by key. Shards go by the hash of the whole key, so no context is hot.
+
+One lookup, from end to end, for a block that holds the bigrams ``ab, cd, ab``:
+
+1. The block sorts its distinct keys by receiver, say ``cd`` for 2 and ``ab`` for 7, and sends each
+   receiver one row of keys.
+2. Spark groups these rows by receiver, beside the table's shard of that number. A receiver that is
+   a relay (see ``routing``) instead asks for its distinct keys in turn, as a block would.
+3. Each receiver returns one row per sender, with the values alone, in the order asked.
+4. Spark groups the replies beside their block. It repeats the sort of step 1, which tells it that
+   the replies of 2 and 7, end to end, belong to ``cd, ab``, and hands them out as ``ab, cd, ab``.
 """
 
 import io
@@ -25,9 +35,9 @@ from rollbook.llm.arrays import (
     look_up,
     row_hashes,
     run_starts,
-    scramble,
 )
 from rollbook.llm.frames import stored
+from rollbook.llm.routing import Routing
 
 BLOCKS = "block long, arrays binary"
 
@@ -62,7 +72,7 @@ class CountTable:
     """A stored table. Its shards are blocks of two matrices, keys and values, in hash order."""
 
     shards: DataFrame
-    n_shards: int
+    routing: Routing
     key_type: np.dtype
     value_type: np.dtype
 
@@ -80,7 +90,7 @@ def sum_by_key(
     records_of: Callable[..., tuple[np.ndarray, np.ndarray]],
     key_type: np.dtype,
     value_type: np.dtype,
-    n_shards: int,
+    routing: Routing,
     finish: Callable[[int, np.ndarray], np.ndarray],
     result_type: np.dtype,
     lookups: Sequence[Lookup] = (),
@@ -92,12 +102,21 @@ def sum_by_key(
     """
     record_type = np.dtype([("key", key_type), ("value", value_type)])
 
-    def send(block: int, arrays: Arrays, *found: np.ndarray) -> pa.Table:
-        keys, values = records_of(arrays, *found)
-        examples, indexes, shards = _routes(keys, n_shards)
+    def summed(sender: int, keys: np.ndarray, values: np.ndarray, span: int) -> pa.Table:
+        examples, indexes, receivers = routing.routes(keys, sender, span)
         records = np.empty(len(examples), record_type)
         records["key"], records["value"] = keys.take(examples, axis=0), _sums(indexes, values)
-        return _messages(block, shards, records)
+        return _messages(sender, receivers, records)
+
+    def send(block: int, arrays: Arrays, *found: np.ndarray) -> pa.Table:
+        return summed(block, *records_of(arrays, *found), routing.spans[0])
+
+    def relayed(messages: DataFrame, span: int) -> DataFrame:
+        def pass_on(relay: tuple, received: pa.Table) -> pa.Table:
+            records = flat_bytes(received["records"])[0].view(record_type)
+            return summed(relay[0].as_py(), records["key"], records["value"], span)
+
+        return routing.grouped(messages, "receiver").applyInArrow(pass_on, _MESSAGES)
 
     def merge(messages: pa.Table) -> pa.Table:
         shard = messages["receiver"][0].as_py()
@@ -106,17 +125,23 @@ def sum_by_key(
         values = finish(shard, _sums(indexes, records["value"])).astype(result_type.base)
         return pa.table({"block": [shard], "arrays": [pack(records["key"][examples], values)]})
 
-    messages = map_blocks(blocks, lookups, send, _MESSAGES)
-    shards = stored(messages.groupBy("receiver").applyInArrow(merge, BLOCKS), "ngrams")
-    return CountTable(shards, n_shards, key_type, result_type)
+    sent = map_blocks(blocks, lookups, send, _MESSAGES, routing)
+    arrived = routing.grouped(reduce(relayed, routing.spans[1:], sent), "receiver")
+    shards = stored(arrived.applyInArrow(merge, BLOCKS), "ngrams")
+    return CountTable(shards, routing, key_type, result_type)
 
 
 def map_blocks(
-    blocks: DataFrame, lookups: Sequence[Lookup], compute: Callable[..., pa.Table], schema: str
+    blocks: DataFrame,
+    lookups: Sequence[Lookup],
+    compute: Callable[..., pa.Table],
+    schema: str,
+    routing: Routing,
 ) -> DataFrame:
     """Call ``compute`` with each block's number, its arrays and a value matrix per lookup.
 
-    A key that a table lacks has zeros.
+    A key that a table lacks has zeros. ``routing`` is that of the blocks, whose size may differ
+    from that of the tables.
     """
 
     def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,62 +151,86 @@ def map_blocks(
 
     if not lookups:
         return blocks.mapInArrow(alone, schema)
-    readers = [(each.keys_of, each.table.n_shards, each.table.value_type) for each in lookups]
+    ways = [routing.over_copies_of(each.table.routing.n_shards) for each in lookups]
+    readers = [(each.keys_of, way, each.table.value_type) for each, way in zip(lookups, ways)]
 
     def with_replies(block: pa.Table, replies: pa.Table) -> pa.Table:
-        arrays, found = unpack(block["arrays"][0]), []
-        for number, (keys_of, n_shards, value_type) in enumerate(readers):
-            own = replies.filter(replies["lookup"].to_numpy() == number).sort_by("sender")
-            values = flat_bytes(own["records"])[0].view(value_type.base)
-            _, indexes, _ = _routes(keys_of(arrays), n_shards)
-            found.append(values.reshape(-1, *value_type.shape).take(indexes, axis=0))
-        return compute(block["block"][0].as_py(), arrays, *found)
-
-    replies = reduce(
-        DataFrame.union,
-        (_replies(blocks, each).withColumn("lookup", F.lit(n)) for n, each in enumerate(lookups)),
+        asker, arrays, found = block["block"][0].as_py(), unpack(block["arrays"][0]), []
+        for number, (keys_of, way, value_type) in enumerate(readers):
+            values = _replied(replies.filter(replies["lookup"].to_numpy() == number), value_type)
+            _, indexes, _ = way.routes(keys_of(arrays), asker, way.spans[0])
+            found.append(values.take(indexes, axis=0))
+        return compute(asker, arrays, *found)
+
+    replies = (
+        _replies(blocks, lookup, way).withColumn("lookup", F.lit(number))
+        for number, (lookup, way) in enumerate(zip(lookups, ways))
     )
-    paired = blocks.groupBy("block").cogroup(replies.groupBy("receiver"))
-    return paired.applyInArrow(with_replies, schema)
+    by_asker = routing.grouped(reduce(DataFrame.union, replies), "receiver")
+    return routing.grouped(blocks, "block").cogroup(by_asker).applyInArrow(with_replies, schema)
 
 
-def _replies(blocks: DataFrame, lookup: Lookup) -> DataFrame:
-    """The values that each block asks of each shard, without their keys but in their order."""
-    keys_of, n_shards = lookup.keys_of, lookup.table.n_shards
+def _replies(blocks: DataFrame, lookup: Lookup, routing: Routing) -> DataFrame:
+    """The values that each block asks of each receiver, without their keys but in their order."""
+    keys_of = lookup.keys_of
     request_type = np.dtype([("key", lookup.table.key_type)])
     reply_type = np.dtype([("value", lookup.table.value_type)])
 
-    def ask(block: int, arrays: Arrays) -> pa.Table:
-        keys = keys_of(arrays)
-        examples, _, shards = _routes(keys, n_shards)
+    def requests_for(asker: int, keys: np.ndarray, span: int) -> pa.Table:
+        examples, _, receivers = routing.routes(keys, asker, span)
         requests = np.empty(len(examples), request_type)
         requests["key"] = keys.take(examples, axis=0)
-        return _messages(block, shards, requests)
+        return _messages(asker, receivers, requests)
 
-    def answer(shard: tuple, requests: pa.Table, held: pa.Table) -> pa.Table:
+    def opened(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(requests["records"])
-        replies = np.zeros(len(data) // request_type.itemsize, reply_type)
+        askers = np.repeat(requests["sender"].to_numpy(), np.diff(offsets) // request_type.itemsize)
+        return askers, data.view(request_type)["key"]
+
+    def ask(block: int, arrays: Arrays) -> pa.Table:
+        return requests_for(block, keys_of(arrays), routing.spans[0])
+
+    def answer(shard: tuple, requests: pa.Table, held: pa.Table) -> pa.Table:
+        askers, wanted = opened(requests)
+        replies = np.zeros(len(wanted), reply_type)
         if len(held):
             keys, values = unpack(held["arrays"][0])
-            wanted = row_hashes(data.view(request_type)["key"])
-            replies["value"] = look_up(row_hashes(keys), values, wanted, 0)
-        askers = np.repeat(requests["sender"].to_numpy(), np.diff(offsets) // request_type.itemsize)
+            replies["value"] = look_up(row_hashes(keys), values, row_hashes(wanted), 0)
         return _messages(shard[0].as_py(), askers, replies)
 
-    requests = map_blocks(blocks, (), ask, _MESSAGES).groupBy("receiver")
-    paired = requests.cogroup(lookup.table.shards.groupBy("block"))
-    return stored(paired.applyInArrow(answer, _MESSAGES), "replies")
+    def answered(requests: DataFrame, spans: Sequence[int]) -> DataFrame:
+        asked = routing.grouped(requests, "receiver")
+        if not spans:
+            paired = asked.cogroup(routing.grouped(_copies(lookup.table, routing), "block"))
+            return stored(paired.applyInArrow(answer, _MESSAGES), "replies")
+
+        def pass_on(relay: tuple, received: pa.Table) -> pa.Table:
+            return requests_for(relay[0].as_py(), opened(received)[1], spans[0])
+
+        def hand_back(relay: tuple, received: pa.Table, returned: pa.Table) -> pa.Table:
+            askers, wanted = opened(received)
+            _, indexes, _ = routing.routes(wanted, relay[0].as_py(), spans[0])
+            replies = np.empty(len(wanted), reply_type)
+            replies["value"] = _replied(returned, reply_type["value"]).take(indexes, axis=0)
+            return _messages(relay[0].as_py(), askers, replies)
+
+        returned = answered(asked.applyInArrow(pass_on, _MESSAGES), spans[1:])
+        paired = asked.cogroup(routing.grouped(returned, "receiver"))
+        return stored(paired.applyInArrow(hand_back, _MESSAGES), "replies")
+
+    return answered(map_blocks(blocks, (), ask, _MESSAGES, routing), routing.spans[1:])
+
+
+def _copies(table: CountTable, routing: Routing) -> DataFrame:
+    """A table's shards, repeated so that a corpus larger than its own does not overrun them."""
+    numbers = F.sequence("block", F.lit(routing.n_shards - 1), F.lit(table.routing.n_shards))
+    return table.shards.withColumn("block", F.explode(numbers))
 
 
-def _routes(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of each distinct key in sending order, every row's index in that order, and shards."""
-    hashes = row_hashes(keys)
-    examples, indexes = distinct(hashes)
-    shards = (scramble(hashes[examples]) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    places = np.empty(len(order), np.int32)
-    places[order] = np.arange(len(order), dtype=np.int32)
-    return examples[order], places[indexes], shards[order]
+def _replied(replies: pa.Table, value_type: np.dtype) -> np.ndarray:
+    """The values in the replies to one asker, in the order in which it sent its keys."""
+    values = flat_bytes(replies.sort_by("sender")["records"])[0].view(value_type.base)
+    return values.reshape(-1, *value_type.shape)
 
 
 def _sums(indexes: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -102,7 +102,7 @@ class KatzModel:
             )
 
         lookups = self.lookups(lambda arrays: TokenBlock(*arrays).grams(order))
-        return map_blocks(corpus.blocks, lookups, score_block, _SCORES)
+        return map_blocks(corpus.blocks, lookups, score_block, _SCORES, corpus.routing)
 
 
 def fit_katz(corpus: Corpus, order: int = 2, max_discounted: int = 5) -> KatzModel:
@@ -161,7 +161,7 @@ def _count_grams(corpus: Corpus, length: int) -> CountTable:
         occurrences,
         gram_type,
         count_type,
-        corpus.n_shards,
+        corpus.routing,
         lambda _, counts: counts,
         count_type,
     )
@@ -176,7 +176,7 @@ def _count_frequencies(table: CountTable, max_discounted: int) -> tuple[np.ndarr
         frequencies = np.bincount(counts.clip(max=top), minlength=top + 1)
         return pa.table({"figures": [[*frequencies, counts.sum()]]})
 
-    summaries = map_blocks(table.shards, (), summarize, "figures array<long>")
+    summaries = map_blocks(table.shards, (), summarize, "figures array<long>", table.routing)
     sums = summaries.agg(*(F.sum(F.col("figures")[place]) for place in range(top + 2))).first()
     *frequencies, total = (figure or 0 for figure in sums)
     return np.array(frequencies), total
@@ -202,7 +202,7 @@ def _weigh_contexts(shorter: KatzModel, grams: CountTable, deductions: np.ndarra
         masses,
         np.dtype((grams.key_type.base, (len(shorter.counts),))),
         np.dtype((float, (3,))),
-        grams.n_shards,
+        grams.routing,
         normalise,
         np.dtype((float, (2,))),
         shorter.lookups(lambda arrays: arrays[0][:, 1:]),

@@ -21,6 +21,7 @@ from rollbook.llm.count_tables import (
     sum_by_key,
 )
 from rollbook.llm.frames import stored, stored_briefly, utf8
+from rollbook.llm.routing import Routing
 from rollbook.llm.words import word_hashes
 
 UNKNOWN, START, FIRST_WORD = 0, 1, 2
@@ -57,7 +58,7 @@ class Corpus:
 
     blocks: DataFrame
     vocabulary: CountTable
-    n_shards: int
+    routing: Routing
 
 
 def encode_corpus(
@@ -66,12 +67,15 @@ def encode_corpus(
     vocabulary: CountTable | None = None,
     block_bytes: int = 8 << 20,
     shard_tokens: int = 500_000,
+    fan_out: int = Routing.fan_out,
 ) -> Corpus:
     """Turn each ``text`` into its words, with A to Z lowered, and one end token.
 
     Unless a ``vocabulary`` is given, it is made of all tokens of the rows for which ``training``
     is true, by default all rows. Other tokens become ``UNKNOWN``. Words are told apart by a 64-bit
     hash. A null text is empty, ids may be null or repeated, and other columns are ignored.
+
+    The three sizes bound what a task holds and sends, and do not change any score.
     """
 
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,14 +107,14 @@ def encode_corpus(
     hashed = texts.mapInArrow(hash_words, "n_tokens long, arrays binary")
     with stored_briefly(hashed.withColumn("block", F.monotonically_increasing_id())) as local:
         n_tokens = local.agg(F.sum("n_tokens")).first()[0] or 0
-        n_shards = n_tokens // shard_tokens + 1
-        vocabulary = vocabulary or _number_words(local, n_tokens, n_shards)
+        routing = Routing(n_tokens // shard_tokens + 1, fan_out)
+        vocabulary = vocabulary or _number_words(local, n_tokens, routing)
         words = Lookup(vocabulary, lambda arrays: arrays[-1][:, None])
-        blocks = stored(map_blocks(local, [words], translate, BLOCKS), "tokens")
-    return Corpus(blocks, vocabulary, n_shards)
+        blocks = stored(map_blocks(local, [words], translate, BLOCKS, routing), "tokens")
+    return Corpus(blocks, vocabulary, routing)
 
 
-def _number_words(local: DataFrame, n_tokens: int, n_shards: int) -> CountTable:
+def _number_words(local: DataFrame, n_tokens: int, routing: Routing) -> CountTable:
     """Shards number their words in turn and by frequency, as small ids compress best."""
 
     def training_counts(arrays: Arrays) -> tuple[np.ndarray, np.ndarray]:
@@ -119,11 +123,11 @@ def _number_words(local: DataFrame, n_tokens: int, n_shards: int) -> CountTable:
         return arrays[-1][seen, None], counts[seen, None]
 
     def number(shard: int, counts: np.ndarray) -> np.ndarray:
-        return FIRST_WORD + shard + n_shards * _frequency_ranks(counts[:, 0])[:, None]
+        return FIRST_WORD + shard + routing.n_shards * _frequency_ranks(counts[:, 0])[:, None]
 
     id_type = np.dtype((np.uint32 if n_tokens < 1 << 31 else np.uint64, (1,)))
-    hash_type, count_type = np.dtype((np.uint64, (1,))), np.dtype((np.uint32, (1,)))
-    return sum_by_key(local, training_counts, hash_type, count_type, n_shards, number, id_type)
+    hash_type = np.dtype((np.uint64, (1,)))
+    return sum_by_key(local, training_counts, hash_type, id_type, routing, number, id_type)
 
 
 def _frequency_ranks(counts: np.ndarray) -> np.ndarray:

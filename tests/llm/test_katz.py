@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.katz import fit_katz, good_turing_deductions
 from rollbook.llm.queries import document_probabilities
+from rollbook.llm.routing import Routing
 from rollbook.llm.vocabulary import encode_corpus
 from tests.comparison import assert_same_rows
 from tests.llm.samples import documents, odd_texts, prose
@@ -84,7 +85,7 @@ def test_trigrams_over_many_blocks_and_shards_match_dictionaries(spark):
     corpus = encode_corpus(
         documents(spark, rows), training, block_bytes=20_000, shard_tokens=10_000
     )
-    assert corpus.n_shards > 3
+    assert corpus.routing.n_shards > 3
     plain = PlainKatz([text for i, text in rows if i is not None and i % 7 != 2], 3)
     expected = [(i, i is None or i % 7 == 2, *plain.scores(text)) for i, text in rows]
     assert_same_rows(map(tuple, fit_katz(corpus, order=3).score(corpus).collect()), expected)
@@ -94,6 +95,33 @@ def test_trigrams_over_many_blocks_and_shards_match_dictionaries(spark):
         assert sum(plain.probability(context, word) for word in words) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("n_shards", [1, 16, 17, 256, 1000])
+def test_relays_bound_the_receivers_of_a_sender_and_deliver_every_key(n_shards):
+    routing, keys = Routing(n_shards, fan_out=16), np.arange(20_000, dtype=np.uint32)[:, None]
+    held = {5 << 33: keys}
+    for span in routing.spans:
+        senders, held = held, {}
+        for sender, own in senders.items():
+            examples, _, receivers = routing.routes(own, sender, span)
+            assert len(set(receivers)) <= 16
+            held |= {int(each): own[examples[receivers == each]] for each in set(receivers)}
+    examples, _, shards = routing.routes(keys, 0, 1)
+    arrived = {int(key): shard for shard, own in held.items() for key in own[:, 0]}
+    assert arrived == dict(zip(examples.tolist(), shards.tolist()))
+
+
+def test_relayed_counts_and_lookups_into_a_smaller_model_match_dictionaries(spark):
+    sizes = {"block_bytes": 4_000, "shard_tokens": 1_000, "fan_out": 3}
+    texts = [prose(n, 200) for n in range(20)]
+    model = fit_katz(encode_corpus(documents(spark, list(enumerate(texts))), **sizes))
+    rows = [(n, prose(n, 200)) for n in range(10, 70)] + [(70, None), (71, "never seen")]
+    others = encode_corpus(documents(spark, rows), F.lit(False), model.vocabulary, **sizes)
+    assert (len(model.vocabulary.routing.spans), len(others.routing.spans)) == (2, 3)
+    plain = PlainKatz(texts, 2)
+    expected = [(i, True, *plain.scores(text)) for i, text in rows]
+    assert_same_rows(map(tuple, model.score(others).collect()), expected)
+
+
 def test_a_model_scores_other_documents(spark):
     texts = [prose(n, 200) for n in range(10)]
     model = fit_katz(encode_corpus(documents(spark, list(enumerate(texts)))), order=1)
