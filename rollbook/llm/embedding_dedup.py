@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import look_up, offsets_of, ragged, slices
 from rollbook.llm.components import connected_components, smallest_reachable
-from rollbook.llm.frames import fingerprint, hash_bucket, stored, uniform
+from rollbook.llm.frames import fingerprint, stored, uniform
 from rollbook.llm.proximity_graph import (
     adjacency,
     build_graph,
@@ -26,13 +26,12 @@ from rollbook.llm.proximity_graph import (
     greedy_search,
     medoids,
 )
-from rollbook.llm.vectors import as_matrix, is_finite
+from rollbook.llm.vector_cells import Clustering, deal_into_cells
+from rollbook.llm.vectors import PRODUCTS_AT_ONCE, is_finite, scaled_rows, unit_rows
 
 _LOG = logging.getLogger(__name__)
-_PRODUCTS_AT_ONCE = 1 << 22
 _VERIFIED_AT_ONCE = 1 << 14
 _SINGLE_PRECISION_SLACK = 1e-4
-_CENTROID_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,7 @@ class GraphSettings:
     cell_rows: int = 2048
     part_rows: int = 4096
     # Centroids are fitted to a sample of at most this many components, and are fewer than its rows.
+    # Cells that this leaves too large are split, and their members join `overlap` subcells each.
     sample_values: int = 1 << 23
     degree: int = 16
     beam: int = 24
@@ -161,16 +161,16 @@ def _true_link_counts(
 ) -> DataFrame:
     """By brute force, how many links are ``expected`` of each audited vector that has any."""
     shared = nodes.sparkSession.sparkContext.broadcast(
-        (audited["node"].to_numpy(), _unit_rows(audited["vector"], width))
+        (audited["node"].to_numpy(), unit_rows(audited["vector"], width))
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, queries = shared.value
         totals = np.zeros(len(ids), np.int64)
         for batch in batches:
-            for part in slices(np.full(len(batch), len(ids)), _PRODUCTS_AT_ONCE):
+            for part in slices(np.full(len(batch), len(ids)), PRODUCTS_AT_ONCE):
                 is_other = ids[:, None] != batch["node"][part].to_numpy()
-                cosines = queries @ _unit_rows(batch["vector"][part], width).T
+                cosines = queries @ unit_rows(batch["vector"][part], width).T
                 totals += (is_other & (cosines >= threshold)).sum(axis=1)
         yield pa.record_batch({"node": ids[totals > 0], "n": totals[totals > 0]})
 
@@ -182,44 +182,12 @@ def _deal_into_parts(
     nodes: DataFrame, n_nodes: int, width: int, threshold: float, settings: GraphSettings
 ) -> DataFrame:
     """A row per vector and each of its ``cells``, with its ``part`` of the cell's ``parts``."""
-    n_cells = max(n_nodes * settings.overlap // settings.cell_rows, 2 * settings.overlap - 1)
     max_sample = settings.sample_values // width + 1
-    sample = _unit_rows(_sample(nodes, n_nodes, min(32 * n_cells, max_sample))["vector"], width)
-    centroids = _centroids(sample.astype(np.float32), min(n_cells, max_sample // 4 + 1), threshold)
-    shared = nodes.sparkSession.sparkContext.broadcast(centroids)
-    overlap = min(settings.overlap, len(centroids))
-
-    @F.arrow_udf("array<long>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = _nearest(_unit_rows(vectors, width), shared.value, overlap)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * overlap, cells.ravel())
-
-    placed = stored(nodes.withColumn("cells", nearest_cells("vector")), "cells")
-    members = placed.withColumn("cell", F.explode("cells"))
-    parts = members.groupBy("cell").agg(F.ceil(F.count("*") / settings.part_rows).alias("parts"))
-    # There is a row per centroid, and those are bounded by the sample.
-    counted = members.join(F.broadcast(parts), "cell")
-    return counted.withColumn("part", hash_bucket(F.col("parts"), "key"))
-
-
-def _centroids(sample: np.ndarray, n_cells: int, threshold: float) -> np.ndarray:
-    """Spherical k-means. Centroids that nearly coincide are merged, lest they split a group."""
-    centroids = sample[:n_cells].copy()
-    for _ in range(_CENTROID_PASSES if len(sample) else 0):
-        np.add.at(centroids, _nearest(sample, centroids, 1)[:, 0], sample)
-        centroids /= np.linalg.norm(centroids, axis=1, keepdims=True).clip(min=1e-30)
-    is_first = np.ones(len(centroids), bool)
-    for part in slices(np.full(len(centroids), len(centroids)), _PRODUCTS_AT_ONCE):
-        is_close = centroids[part] @ centroids.T >= threshold
-        is_first[part] = ~np.tril(is_close, part.start - 1).any(axis=1)
-    return centroids[is_first]
-
-
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    nearest = np.empty((len(points), count), np.int64)
-    for part in slices(np.full(len(points), len(centroids)), _PRODUCTS_AT_ONCE):
-        nearest[part] = np.argpartition(points[part] @ centroids.T, -count, axis=1)[:, -count:]
-    return nearest
+    clustering = Clustering(
+        width, threshold, settings.overlap, settings.cell_rows, settings.part_rows, max_sample
+    )
+    sample = _sample(nodes, n_nodes, clustering.sample_size(n_nodes))
+    return deal_into_cells(nodes, clustering.centroids(sample["vector"], n_nodes), clustering)
 
 
 def _search_parts(
@@ -229,7 +197,7 @@ def _search_parts(
 
     def build(part: pa.Table) -> pa.Table:
         part = _in_hash_order(part)
-        points = _unit_rows(part["vector"], width).astype(np.float32)
+        points = unit_rows(part["vector"], width).astype(np.float32)
         graph = build_graph(points, settings.degree, settings.beam, settings.alpha, threshold)
         lists = pa.ListArray.from_arrays(
             offsets_of((graph >= 0).sum(axis=1)), part["node"].to_numpy()[graph[graph >= 0]]
@@ -269,7 +237,7 @@ def _search_tile(
     if low == high:
         is_found = np.triu(is_found | is_found.T, 1)
 
-    vectors = _scaled_rows(rows["vector"], width)
+    vectors = scaled_rows(rows["vector"], width)
     norms = np.linalg.norm(vectors, axis=1)
     n_nodes, n_rows, roots = np.zeros_like(ids), np.zeros_like(ids), np.arange(len(ids))
     for chunk in slices(is_found.sum(axis=1), _VERIFIED_AT_ONCE):
@@ -292,12 +260,12 @@ def _range_search(
     """Which indexed vectors seem to be in range of each asking one, in single precision."""
     if not len(indexed) or not len(asking):
         return np.zeros((len(asking), len(indexed)), bool)
-    points, queries = (_unit_rows(t["vector"], width).astype(np.float32) for t in (indexed, asking))
+    points, queries = (unit_rows(t["vector"], width).astype(np.float32) for t in (indexed, asking))
     graph, starts = _edges_into(indexed, indexed), medoids(points)
     # The flood also passes through points a little out of range, which may connect those in it.
     reach = np.cos(min(1.25 * np.arccos(threshold), np.pi)) - _SINGLE_PRECISION_SLACK
     seeds = []
-    for part in slices(np.full(len(queries), graph.shape[1] * width), _PRODUCTS_AT_ONCE // 8):
+    for part in slices(np.full(len(queries), graph.shape[1] * width), PRODUCTS_AT_ONCE // 8):
         nearest, similarities = greedy_search(points, graph, starts, queries[part], beam)
         seeds.append(np.where(similarities >= reach, nearest, -1))
     seeds = np.hstack([np.vstack(seeds), _edges_into(asking, indexed)])
@@ -319,14 +287,3 @@ def _edges_into(sources: pa.Table, targets: pa.Table) -> np.ndarray:
 def _in_hash_order(rows: pa.Table) -> pa.Table:
     """An order that is random, as insertion wants it, and the same in every run."""
     return rows.take(np.argsort(rows["key"].combine_chunks().field("high").to_numpy()))
-
-
-def _scaled_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Doubles scaled by a power of two, which is exact, so that their squares cannot overflow."""
-    matrix = as_matrix(vectors, width).astype(float)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = _scaled_rows(vectors, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

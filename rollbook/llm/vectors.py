@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PRODUCTS_AT_ONCE = 1 << 22
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and has neither null nor infinite nor NaN components."""
@@ -19,3 +21,15 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = values
     return matrix
+
+
+def scaled_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Doubles scaled by a power of two, which is exact, so that their squares cannot overflow."""
+    matrix = as_matrix(vectors, width).astype(float)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors, none of which is zero, as rows of length 1."""
+    matrix = scaled_rows(vectors, width)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -4,10 +4,14 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm.embedding_dedup import GraphSettings, near_duplicate_embeddings
+from rollbook.llm.frames import fingerprint
 from rollbook.llm.proximity_graph import build_graph, greedy_search, medoids, robust_prune
+from rollbook.llm.vector_cells import Clustering, deal_into_cells
 from tests.llm.samples import UNUSABLE_VECTORS, embeddings, smallest_linked
 
 
@@ -65,6 +69,48 @@ def test_recall_over_several_cells_and_a_split_crowd(spark):
     assert groups.recall >= 0.95
 
 
+def dealt(spark, vectors, clustering):
+    nodes = embeddings(spark, list(enumerate(vectors))).select(
+        F.col("vec_id").alias("node"),
+        F.col("embedding").alias("vector"),
+        fingerprint("embedding").alias("key"),
+    )
+    sample = pa.chunked_array([vectors[: clustering.max_sample].tolist()])
+    members = deal_into_cells(nodes, clustering.centroids(sample, len(vectors)), clustering)
+    return members.select("node", "cell", "cells", "parts").toPandas()
+
+
+def test_searches_per_vector_stay_level_beyond_one_set_of_centroids(spark):
+    clustering = Clustering(32, 0.9, overlap=2, cell_rows=40, part_rows=80, max_sample=120)
+    vectors = unit(np.random.default_rng(4).normal(size=(16_000, 32)))
+    members = dealt(spark, vectors, clustering)
+    # The 31 cells of one level would have 13 parts each, and so 26 searches per vector.
+    assert members.parts.sum() / len(vectors) < 8
+    cells = members.groupby("node").cell.agg(sorted).to_dict()
+    assert len(cells) == len(vectors)
+    assert all(sorted(own) == cells[node] for node, own in zip(members.node, members.cells))
+
+
+def test_a_crowd_is_not_multiplied_by_splits_that_cannot_shrink_it(spark):
+    draw = np.random.default_rng(5)
+    crowd = at_cosine(draw, unit(draw.normal(size=(1, 32)))[[0] * 1000], 0.99)
+    members = dealt(spark, crowd, Clustering(32, 0.9, 2, 40, 80, 120))
+    assert sorted(members.node) == list(range(1000)) and set(members.parts) == {13}
+
+
+def test_recall_over_split_cells(spark):
+    draw = np.random.default_rng(6)
+    spread = unit(draw.normal(size=(3500, 32)))
+    vectors = np.vstack([spread, at_cosine(draw, spread[:500], 0.91)])
+    # The sample allows 25 cells, which would hold about 480 vectors in 7 parts each.
+    sizes = GraphSettings(cell_rows=50, part_rows=72, sample_values=96 * 32)
+    settings = replace(sizes, min_audited=20, min_recall=0.9, max_attempts=1)
+    groups = near_duplicate_embeddings(embeddings(spark, list(enumerate(vectors))), 0.9, settings)
+    found = np.array([row.n_links for row in sorted(groups.rows.collect())])
+    expected = np.array([row[1] for row in brute_force(list(range(len(vectors))), vectors)])
+    assert (found <= expected).all() and found.sum() >= 0.9 * expected.sum()
+
+
 def test_the_audit_refuses_a_poor_index(spark):
     draw = np.random.default_rng(2)
     spread = unit(draw.normal(size=(300, 32)))
