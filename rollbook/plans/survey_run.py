@@ -1,9 +1,9 @@
 """The full run: from raw records through indicators and checks to each survey's folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from operator import call
 from uuid import uuid4
 
@@ -76,7 +76,8 @@ def run(
 
     ``control`` is a catalog, or the path of a control file, any bad row of which stops the run.
     Records come from ``source``, by default the files that the catalog names. ``history`` is a
-    table of earlier estimates or a history folder. A dry run only lists what would be written.
+    table of earlier estimates or a history folder. It is read once, so all batches are checked
+    against the same state of it. A dry run only lists what would be written.
 
     A survey that fails keeps whatever it had published before, and does not hold up the others.
     Quality flags are reported but never block publication.
@@ -89,6 +90,12 @@ def run(
     if isinstance(history, str):
         history = read_history(spark, history, *countries)
 
+    @cache
+    def look_back() -> quality.Precedents | None:
+        if history is None:
+            return None
+        return quality.Precedents.of(catalog.prune(history, by="country_iso3"))
+
     reports = [empty_table(spark, REPORT_SCHEMA)]
     source, settings = source or SurveyFiles(), settings or RunSettings()
     if settings.resume:
@@ -100,7 +107,7 @@ def run(
         reports.append(finished.selectExpr("*", "'done' AS status", "string(NULL) AS reason"))
         catalog = Catalog(catalog.surveys.join(finished, "survey_id", "anti")).measured()
     for survey_ids in survey_batches(catalog.surveys, settings.batch_size):
-        reports.append(_run_batch(catalog, survey_ids, source, history, folder, settings))
+        reports.append(_run_batch(catalog, survey_ids, source, look_back, folder, settings))
     return reduce(DataFrame.union, (r.select(*column_names(REPORT_SCHEMA)) for r in reports))
 
 
@@ -108,7 +115,7 @@ def _run_batch(
     catalog: Catalog,
     survey_ids: Sequence[str],
     source: SurveySource,
-    history: DataFrame | None,
+    look_back: Callable[[], quality.Precedents | None],
     folder: OutputFolder,
     settings: RunSettings,
 ) -> DataFrame:
@@ -123,11 +130,6 @@ def _run_batch(
         rates = estimate_indicators(intake.persons, batch, settings.dimensions, settings.limits)
         return in_parallel(checkpointed, [rates, intake.report])
 
-    def look_back() -> quality.Precedents | None:
-        if history is None:
-            return None
-        return quality.Precedents.of(batch.prune(history, by="country_iso3"))
-
     (estimates, report), precedents = in_parallel(call, [estimate, look_back])
     done = [row.survey_id for row in report.where("status = 'done'").select("survey_id").collect()]
 

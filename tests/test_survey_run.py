@@ -357,3 +357,27 @@ def test_the_command_line_runs_a_control_file_over_files_of_each_format(spark, t
     assert printed("notes", *options)["absent.csv"] == ["no note yet"]
     assert printed("inventory", *options[:2], "--country=tst")["b.dta"][-2:] == ["dta", "oosr"]
     assert list(printed("variables", f"{tmp_path}/b.dta", "--search=^A"))[1:] == ["age", "attend"]
+
+
+def test_all_batches_are_checked_against_one_scan_of_the_history(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    earlier = archive_of(
+        spark, cell(0.9, survey_year=2019), cell(0.9, survey_year=2019, country_iso3="OTH")
+    )
+    run(
+        spark,
+        catalog_of(spark, survey("A"), survey("B", country_iso3="OTH")),
+        str(tmp_path),
+        source=tables(spark, people(40) + people(40, "OTH_2023_B")),
+        history=earlier.mapInArrow(counted, earlier.schema),
+        settings=RunSettings(batch_size=1),
+    )
+    assert n_read.value == 2
+    for name in (SURVEY, "OTH_2023_B"):
+        assert "temporal" in current(tmp_path / name)["qa_flags.csv"].read_text().lower()
