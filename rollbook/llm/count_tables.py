@@ -28,16 +28,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import (
-    binary_column,
-    distinct,
-    flat_bytes,
-    look_up,
-    row_hashes,
-    run_starts,
-)
+from rollbook.llm.arrays import binary_column, flat_bytes, look_up, row_hashes, run_starts
 from rollbook.llm.frames import stored
-from rollbook.llm.routing import Routing
+from rollbook.llm.routing import Routing, distinct_keys
 
 BLOCKS = "block long, arrays binary"
 
@@ -121,7 +114,7 @@ def sum_by_key(
     def merge(messages: pa.Table) -> pa.Table:
         shard = messages["receiver"][0].as_py()
         records = flat_bytes(messages["records"])[0].view(record_type)
-        examples, indexes = distinct(row_hashes(records["key"]))
+        _, examples, indexes = distinct_keys(records["key"])
         values = finish(shard, _sums(indexes, records["value"])).astype(result_type.base)
         return pa.table({"block": [shard], "arrays": [pack(records["key"][examples], values)]})
 

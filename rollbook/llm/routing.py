@@ -45,18 +45,49 @@ class Routing:
 
         The order depends on the set of keys alone, so replies need not repeat their keys.
         """
-        hashes = row_hashes(keys)
-        examples, indexes = distinct(hashes)
-        shards = scramble(hashes[examples]) % np.uint64(self.n_shards)
-        relay = scramble(np.array([sender], np.uint64)) % np.uint64(span)
-        receivers = (shards // span * span + relay).astype(np.min_scalar_type(self.n_shards + span))
+        hashes, examples, indexes = distinct_keys(keys)
+        shards = scramble(hashes) % np.uint64(self.n_shards)
+        relay = int(scramble(np.array([sender], np.uint64))[0]) % span
+        receivers = shards.astype(np.min_scalar_type(self.n_shards + span)) // span * span + relay
         order = np.argsort(receivers, kind="stable")
         places = np.empty(len(order), np.int32)
         places[order] = np.arange(len(order), dtype=np.int32)
-        return examples[order], places[indexes], receivers[order]
+        return examples.take(order), places.take(indexes), receivers.take(order)
 
     def grouped(self, rows: DataFrame, key: str) -> GroupedData:
         """Rows by block or receiver, in enough tasks that none grows with the corpus."""
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(n_cores, math.ceil(self.n_shards / _SHARDS_PER_TASK))
         return rows.repartition(n_tasks, key).groupBy(key)
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending hashes of the distinct keys, a row of each, and every row's index among them.
+
+    Single words repeat often enough for a hash table to pay. Longer keys are quicker to sort.
+    """
+    hashes = row_hashes(keys)
+    if keys.shape[1] <= 1:
+        examples, indexes = distinct(hashes)
+        return hashes.take(examples), examples, indexes
+    order = _ascending_order(hashes)
+    hashes = hashes.take(order)
+    is_first = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=is_first[1:])
+    indexes = np.empty(len(hashes), np.int32)
+    indexes[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return hashes.compress(is_first), order.compress(is_first), indexes
+
+
+def _ascending_order(hashes: np.ndarray) -> np.ndarray:
+    """Like ``argsort``, by the much faster ``sort`` of each 32-bit half beside its position."""
+    halves = hashes.astype("<u8", copy=False).view("<u4").reshape(-1, 2)
+    pairs, positions = np.empty_like(halves), np.arange(len(hashes), dtype=np.uint32)
+
+    def order_of(half: np.ndarray) -> np.ndarray:
+        pairs[:, 0], pairs[:, 1] = positions, half
+        pairs.reshape(-1).view("<u8").sort()
+        return pairs[:, 0].copy()
+
+    by_low = order_of(halves[:, 0])
+    return by_low.take(order_of(halves[:, 1].take(by_low)))

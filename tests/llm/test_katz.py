@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm.arrays import row_hashes
 from rollbook.llm.katz import fit_katz, good_turing_deductions
 from rollbook.llm.queries import document_probabilities
-from rollbook.llm.routing import Routing
+from rollbook.llm.routing import Routing, distinct_keys
 from rollbook.llm.vocabulary import encode_corpus
 from tests.comparison import assert_same_rows
 from tests.llm.samples import documents, odd_texts, prose
@@ -95,6 +96,14 @@ def test_trigrams_over_many_blocks_and_shards_match_dictionaries(spark):
         assert sum(plain.probability(context, word) for word in words) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("shape", [(0, 2), (1, 3), (5000, 1), (5000, 2)])
+def test_distinct_keys_match_numpy(shape):
+    keys = np.random.default_rng(0).integers(60, size=shape, dtype=np.uint32)
+    hashes, examples, indexes = distinct_keys(keys)
+    assert np.array_equal(hashes, np.unique(row_hashes(keys)))
+    assert np.array_equal(keys[examples][indexes], keys)
+
+
 @pytest.mark.parametrize("n_shards", [1, 16, 17, 256, 1000])
 def test_relays_bound_the_receivers_of_a_sender_and_deliver_every_key(n_shards):
     routing, keys = Routing(n_shards, fan_out=16), np.arange(20_000, dtype=np.uint32)[:, None]
