@@ -100,9 +100,9 @@ def _link_nodes(
     nodes: DataFrame, texts: DataFrame, width: int, percent: int, layout: ChunkLayout
 ) -> DataFrame:
     index = HammingIndex(nodes, layout, partial(similarity_margins, percent=percent))
-    suspects = nodes.join(index.crowding, "node").select("node", "n_shingles", "key")
+    suspects = nodes.join(index.crowding, "node").select("node", "key")
     fetched = _once_per_key(texts.join(suspects, "key"))
-    suspect_texts = stored(fetched.select("node", "n_shingles", "text"), "texts")
+    suspect_texts = stored(fetched.selectExpr("node", "length(text) AS n_bytes", "text"), "texts")
 
     first = connected_components(
         confirmed_pairs(index.nearest_pivots(), suspect_texts, width, percent)

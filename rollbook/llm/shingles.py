@@ -1,29 +1,38 @@
-"""Sets of word shingles: their MinHash signatures, and exact comparisons of chosen pairs."""
+"""Sets of word shingles: their MinHash signatures, and exact comparisons of chosen pairs.
+
+A shingle is a run of ``width`` words, with A to Z lowered. A shorter text is one shingle.
+"""
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import binary_column, offsets_of, row_hashes, run_starts, scramble
+from rollbook.llm.arrays import (
+    binary_column,
+    offsets_of,
+    ragged,
+    rebatched,
+    row_hashes,
+    run_starts,
+    scramble,
+    slices,
+)
 from rollbook.llm.components import EDGES
 from rollbook.llm.frames import hash_bucket, stored
 from rollbook.llm.hamming_join import SYMBOL
-from rollbook.llm.words import word_hashes
+from rollbook.llm.words import word_hashes, word_numbers
 
 _PARITY_BITS = 2048
-
-
-def shingle_set(text: bytes, width: int) -> set[bytes]:
-    """The runs of ``width`` words, with A to Z lowered; a shorter text is one shingle."""
-    words = text.lower().split()
-    if len(words) < width:
-        return {b" ".join(words)} if words else set()
-    return set(map(b" ".join, zip(*(words[place:] for place in range(width)))))
+_BATCH_BYTES = 1 << 18
+_LOOKUPS_AT_ONCE = 1 << 17
+# A shorter text counts as this long, which bounds the pairs of a cell as well as its bytes.
+_LEAST_TEXT_BYTES = 2048
 
 
 def sketch(texts: pa.Array, width: int, n_symbols: int) -> dict[str, pa.Array]:
@@ -75,54 +84,96 @@ def similarity_margins(left: np.ndarray, right: np.ndarray, percent: int) -> np.
     return (100 * common - percent * union) / union
 
 
+def overlaps(
+    texts: pa.Array, width: int, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The exact sizes of intersection and union for pairs of texts, given by their positions."""
+    members = _numbered_sets(texts, width)
+    offsets = np.searchsorted(members, np.arange(len(texts) + 1) << 32)
+    sizes, common = np.diff(offsets), np.zeros(len(left), np.int64)
+    for part in slices(sizes[left], _LOOKUPS_AT_ONCE):
+        a, b = left[part], right[part]
+        pair, place = ragged(sizes[a])
+        wanted = members[offsets[a][pair] + place] + ((b - a) << 32)[pair]
+        is_shared = members.take(np.searchsorted(members, wanted), mode="clip") == wanted
+        common[part] = np.bincount(pair[is_shared], minlength=len(a))
+    return common, sizes[left] + sizes[right] - common
+
+
+def _numbered_sets(texts: pa.Array, width: int) -> np.ndarray:
+    """All sets as one sorted array, with a text's position above the 32 bits of a shingle's number.
+
+    A shingle's words are the digits of its number, so only equal shingles get equal numbers. They
+    are renumbered from 0 whenever another digit might not fit.
+    """
+    words, n_words = word_numbers(texts)
+    padded = np.insert(words, np.repeat(np.cumsum(n_words), width), 0)
+    rows, starts = ragged(np.maximum(n_words - width + 1, n_words > 0))
+    starts += offsets_of(n_words + width)[rows]
+    base, numbers = int(words.max(initial=0)) + 1, np.zeros(len(rows), np.int64)
+    for place in range(width):
+        if numbers.max(initial=0) >= 2**62 // base:
+            numbers = pd.factorize(numbers)[0]
+        numbers = numbers * base + padded[place:][starts]
+    members = np.sort(rows << 32 | pd.factorize(numbers)[0])
+    return members[run_starts(members)]
+
+
 def confirmed_pairs(
-    pairs: DataFrame, texts: DataFrame, width: int, percent: int, cell_shingles: int = 500_000
+    pairs: DataFrame, texts: DataFrame, width: int, percent: int, cell_bytes: int = 1 << 21
 ) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets share at least ``percent`` of their union.
 
-    ``texts`` has ``node``, ``n_shingles`` and ``text``. Nodes with the same smallest partner tend
-    to share their other partners too, so their pairs are checked together, in cells of about
-    ``cell_shingles`` a side. A text travels once per cell rather than once per pair.
+    ``texts`` has ``node``, ``n_bytes`` and ``text``. Nodes with the same smallest partner tend to
+    share their other partners too, so their pairs are checked together, in cells of about
+    ``cell_bytes`` a side. A text travels once per cell rather than once per pair.
     """
     pairs = stored(pairs, "pairs")
-    sizes = texts.select(F.col("node").alias("b"), "n_shingles")
-    hubs = pairs.groupBy("b").agg(F.min("a").alias("hub")).join(sizes, "b")
-    grouped = stored(pairs.join(hubs, "b"), "pairs")
-    blocks = grouped.groupBy("hub").agg(
-        *(
-            F.ceil(
-                F.approx_count_distinct(end, 0.2) * F.max("n_shingles") / cell_shingles
-            ).alias(name)
-            for end, name in (("a", "a_blocks"), ("b", "b_blocks"))
-        )
-    )
-    cell = F.xxhash64(
-        "hub", hash_bucket(F.col("a_blocks"), "a"), hash_bucket(F.col("b_blocks"), "b")
+    size = F.greatest(F.col("n_bytes").cast("long"), F.lit(_LEAST_TEXT_BYTES))
+    a_sizes, b_sizes = (texts.select("node", size).toDF(end, f"{end}_bytes") for end in "ab")
+    hubs = (
+        pairs.join(a_sizes, "a")
+        .groupBy("b")
+        .agg(F.min("a").alias("hub"), F.max("a_bytes").alias("a_bytes"))
+        .join(b_sizes, "b")
     )
+    grouped = stored(pairs.join(hubs, "b"), "pairs")
+
+    def n_blocks(end: str) -> Column:
+        n_bytes = F.approx_count_distinct(end, 0.2) * F.max(f"{end}_bytes")
+        return F.ceil(n_bytes / cell_bytes).alias(f"{end}_blocks")
+
+    blocks = stored(grouped.groupBy("hub").agg(*map(n_blocks, "ab")), "cells")
+    cell = F.xxhash64("hub", *(hash_bucket(F.col(f"{end}_blocks"), end) for end in "ab"))
     wanted = (
-        grouped.join(stored(blocks, "cells"), "hub")
-        .select(
-            cell.alias("cell"), F.expr("stack(2, a, true, null, b, false, a) AS (node, held, a)")
-        )
-        .groupBy("cell", "node", "held")
+        grouped.join(blocks, "hub")
+        .select(cell.alias("cell"), F.expr("stack(2, a, null, b, a) AS (node, a)"))
+        .groupBy("cell", "node")
         .agg(F.collect_list("a").alias("partners"))
     )
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, {}
-        for batch in batches:
-            links = []
-            for row in batch.to_pylist():
-                if row["cell"] != current:
-                    current, held = row["cell"], {}
-                own = shingle_set(row["text"], width)
-                if row["held"]:
-                    held[row["node"]] = own
-                for partner in row["partners"]:
-                    common = len(own & held[partner])
-                    if 100 * common >= percent * (len(own) + len(held[partner]) - common):
-                        links.append((partner, row["node"]))
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+        for cells in _whole_cells(batches):
+            nodes, a = cells["node"].to_numpy(), cells["partners"].flatten().to_numpy()
+            by_node = np.argsort(nodes)
+            left = by_node[np.searchsorted(nodes, a, sorter=by_node)]
+            right, _ = ragged(cells["partners"].value_lengths().to_numpy())
+            common, union = overlaps(cells["text"], width, left, right)
+            is_link = (common > 0) & (100 * common >= percent * union)
+            yield pa.record_batch({"a": a[is_link], "b": nodes[right[is_link]]})
 
     rows = wanted.join(texts.select("node", "text"), "node").repartition("cell")
-    return rows.sortWithinPartitions("cell", F.desc("held")).mapInArrow(confirm, EDGES)
+    return rows.sortWithinPartitions("cell").mapInArrow(confirm, EDGES)
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, which come cell by cell, in batches that end where a cell does."""
+    waiting = []
+    for batch in rebatched(batches, _BATCH_BYTES):
+        last = int(run_starts(batch["cell"].to_numpy())[-1])
+        if last or (waiting and waiting[0]["cell"][0] != batch["cell"][0]):
+            yield pa.concat_batches([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from rollbook.llm.arrays import eight_bytes, flat_bytes, scramble
+from rollbook.llm.arrays import binary_column, eight_bytes, flat_bytes, offsets_of, scramble
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -30,10 +30,22 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word with A to Z lowered, and the number of words of each text."""
+    data, starts, ends, n_words = _lowered_words(texts)
+    return stretch_hashes(data, starts, ends), n_words
+
+
+def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`word_hashes`, with numbers from 1 that never collide but hold for one call."""
+    data, starts, ends, n_words = _lowered_words(texts)
+    words = binary_column(data[~is_space(data)], offsets_of(ends - starts))
+    return words.dictionary_encode().indices.to_numpy() + 1, n_words
+
+
+def _lowered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(texts)
     data = data | (is_ascii_letter(data).view(np.uint8) * np.uint8(0x20))
     starts, ends = word_bounds(data, offsets)
-    return stretch_hashes(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
+    return data, starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
 def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

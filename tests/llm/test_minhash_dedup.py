@@ -12,7 +12,7 @@ from rollbook.llm.arrays import flat_bytes
 from rollbook.llm.components import EDGES
 from rollbook.llm.hamming_join import SYMBOL, ChunkLayout, HammingIndex
 from rollbook.llm.minhash_dedup import near_duplicate_components
-from rollbook.llm.shingles import confirmed_pairs, similarity_margins, sketch
+from rollbook.llm.shingles import confirmed_pairs, overlaps, similarity_margins, sketch
 from tests.llm.samples import documents, edited, odd_texts, prose, smallest_linked
 
 
@@ -97,15 +97,33 @@ def test_pages_of_one_template_are_compared_once(spark):
     assert sorted(map(tuple, index.pairs_across(roots).collect())) == sorted(expected) != []
 
 
-def test_confirmation_in_small_cells_loses_no_pair(spark):
-    texts = [edited(prose(0, 120), n, 1 + n % 3) for n in range(30)]
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [None, "", " \n"],
+        ["a b", "A\t\nB ", "ab", "a b a b a b a", "b a b a b a", "a\0 b", "é", "É", "", None],
+        # So many different words that five of their numbers do not fit 64 bits.
+        [numbered_words(0, 70_000), numbered_words(9_000, 80_000), numbered_words(5, 9)],
+    ],
+)
+def test_overlaps_equal_those_of_plain_sets(texts):
     sets = list(map(shingles, texts))
-    rows = {
-        "node": range(30), "n_shingles": list(map(len, sets)), "text": list(map(str.encode, texts))
-    }
+    a, b = np.indices((len(texts), len(texts))).reshape(2, -1)
+    expected = [(len(sets[x] & sets[y]), len(sets[x] | sets[y])) for x, y in zip(a, b)]
+    assert list(zip(*overlaps(pa.array(texts, pa.string()), 5, a, b))) == expected
+
+
+@pytest.mark.parametrize(("repeats", "cell_bytes"), [(1, 8192), (150, 1 << 20)])
+def test_confirmation_loses_no_pair_in_cells_smaller_or_larger_than_a_batch(
+    spark, repeats, cell_bytes
+):
+    texts = [f"{edited(prose(0, 120), n, 1 + n % 3)} " * repeats for n in range(30)]
+    sets = list(map(shingles, texts))
+    encoded = list(map(str.encode, texts))
+    rows = {"node": range(30), "n_bytes": list(map(len, encoded)), "text": encoded}
     pairs = spark.createDataFrame(list(combinations(range(30), 2)), EDGES)
-    found = confirmed_pairs(pairs, spark.createDataFrame(pa.table(rows)), 5, 75, cell_shingles=500)
-    assert sorted(map(tuple, found.collect())) == linked_pairs(sets)
+    found = confirmed_pairs(pairs, spark.createDataFrame(pa.table(rows)), 5, 75, cell_bytes)
+    assert sorted(map(tuple, found.collect())) == linked_pairs(sets) != []
 
 
 def test_components_match_brute_force(spark):
