@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from uuid import uuid4
@@ -45,21 +45,31 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a step store what it returns, and delete the tables that it stored on the way."""
+    """Make a step store what it returns, and delete the tables that it stored on the way.
+
+    The step's first argument is a table or a session. All of it runs with :func:`small_batches`.
+    """
 
     @wraps(step)
-    def run(rows: DataFrame, *arguments, **settings) -> DataFrame:
-        path = _new_path(rows.sparkSession, step.__name__.strip("_"))
-        with _scratch_folder(rows.sparkSession) as folder:
+    def run(source: DataFrame | SparkSession, *arguments, **settings) -> DataFrame:
+        spark = source.sparkSession if isinstance(source, DataFrame) else source
+        path = _new_path(spark, step.__name__.strip("_"))
+        with small_batches(spark), _scratch_folder(spark) as folder:
             outer = _SCRATCH_FOLDER.set(folder)
             try:
-                return _store(step(rows, *arguments, **settings), path)
+                return _store(step(source, *arguments, **settings), path)
             finally:
                 _SCRATCH_FOLDER.reset(outer)
 
     return run
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Batch sizes that suit whole texts, for a ``with`` block. Sizes that the user set stay."""
+    unset = [name for name in _BATCH_DEFAULTS if spark.conf.get(name, None) is None]
+    return overridden(spark, {name: _BATCH_DEFAULTS[name] for name in unset})
+
+
 def _scratch_folder(spark: SparkSession):
     shared = shared_folder(spark)
     return FileSystem(spark, shared).staging_folder(shared)
@@ -70,19 +80,11 @@ def _new_path(spark: SparkSession, purpose: str) -> str:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    _use_small_batches(rows.sparkSession)
-    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+    with small_batches(rows.sparkSession), overridden(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Set the batch sizes unless the user has. They stay, as the caller runs each last step."""
-    for name, value in _BATCH_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

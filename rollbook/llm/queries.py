@@ -1,14 +1,14 @@
 """Ready-made corpus jobs over a folder of tables.
 
 They read ``documents``, ``embeddings``, the quality ``labels`` of some documents, and
-``benchmark``.
+``benchmark``. A job leaves the session's settings as they were, and no table but its result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.embedding_dedup import near_duplicate_embeddings
-from rollbook.llm.frames import stored, utf8
+from rollbook.llm.frames import stored, stores_only_its_result, utf8
 from rollbook.llm.hard_negatives import mine_hard_negatives
 from rollbook.llm.impact_search import integer_vectors, top_inner_products
 from rollbook.llm.katz import fit_katz
@@ -103,6 +103,7 @@ FROM scores WHERE score > 0 QUALIFY rank <= 20
 """
 
 
+@stores_only_its_result
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 1024 tokens."""
     pieces = tokenize_pieces(_documents(spark, data_dir))
@@ -121,12 +122,14 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(docs, even_tree(N_SHARDS)).withColumn("grown_shard", grown)
 
 
+@stores_only_its_result
 def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all other vectors."""
     vectors = integer_vectors(_embeddings(spark, data_dir))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors)
 
 
+@stores_only_its_result
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a word model of nine tenths of the documents."""
     corpus = encode_corpus(_documents(spark, data_dir), training=_fold(10) != 0)
@@ -138,6 +141,7 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@stores_only_its_result
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.9 or more, and the group that they put it in.
 
@@ -153,6 +157,7 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(_documents(spark, data_dir)).drop("key")
 
 
+@stores_only_its_result
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in repeats of 200 bytes, and a digest of the rest."""
     n_bytes = F.length(utf8("text")).cast("long")
@@ -165,6 +170,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@stores_only_its_result
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix takes of every document when sources weigh 1, 2 and 3 in turn."""
     measured = measure_documents(_documents(spark, data_dir).select("doc_id", "source", "text"))
@@ -173,6 +179,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+@stores_only_its_result
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language by models that have not seen a quarter of the documents."""
     docs = _documents(spark, data_dir).withColumn("held_out", _fold(4) == 2)
@@ -185,6 +192,7 @@ def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
     return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
 
 
+@stores_only_its_result
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by a model that has not seen a fifth of the documents.
 
