@@ -3,12 +3,15 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``. Every stage takes very long texts whole, gives no rows for
 an empty table, and is unaffected by other columns, whatever their names.
+
+A stage writes its result to the shared folder as Parquet and returns it reread from there. Its
+working tables are deleted before the next stage starts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import boxed, stored, unboxed
+from rollbook.llm.frames import boxed, stores_only_its_result, unboxed
 from rollbook.llm.language_id import fit_language_identifier
 from rollbook.llm.minhash_dedup import drop_near_duplicates
 from rollbook.llm.mixing import measure_documents, mix_sources, repeat_copies
@@ -18,6 +21,7 @@ from rollbook.llm.substring_dedup import remove_repeats
 from rollbook.llm.tokenizing import tokenize_pieces
 
 
+@stores_only_its_result
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the labelled languages.
 
@@ -28,11 +32,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return unboxed(judged.where(~F.col("rejected")))
 
 
+@stores_only_its_result
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
+@stores_only_its_result
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeat of 200 bytes or more, and drop a document if nothing else is left.
 
@@ -48,6 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return unboxed(cut.where(is_whole | (F.col("kept_text") != "")).withColumn("row", row))
 
 
+@stores_only_its_result
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each row up to three times, or leave it out, so that sources meet their weights.
 
@@ -57,6 +64,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return unboxed(repeat_copies(mix_sources(measure_documents(rows).drop("text"), SOURCE_WEIGHTS)))
 
 
+@stores_only_its_result
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of every piece of every row, with its place in a sequence of 1024 tokens.
 
@@ -82,6 +90,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, storing each result in the shared folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    for _, stage in STAGES:
+        docs = stage(spark, docs, sf_dir)
     return docs
