@@ -1,7 +1,9 @@
 """The Spark session that the command line uses, and scoped changes to its settings."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,11 @@ _DEFAULTS = {
     # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SMALL_FILE_BYTES = 128 << 10
+
+_FILE_SCANS_LOCK = Lock()
+_FILE_SCANS: Counter[SparkSession] = Counter()
+_FILE_SETTINGS: dict[SparkSession, ExitStack] = {}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,3 +44,30 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def many_files(spark: SparkSession) -> Iterator[None]:
+    """Let each task list and open hundreds of small files, for the length of a ``with`` block.
+
+    Spark's defaults start a task to list each named file, and one to read every 32. Blocks may
+    overlap on several threads: the settings are restored when the last one ends.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": str(_SMALL_FILE_BYTES),
+    }
+    with _FILE_SCANS_LOCK:
+        if not _FILE_SCANS[spark]:
+            _FILE_SETTINGS[spark] = ExitStack()
+            _FILE_SETTINGS[spark].enter_context(overridden(spark, settings))
+        _FILE_SCANS[spark] += 1
+    try:
+        yield
+    finally:
+        with _FILE_SCANS_LOCK:
+            _FILE_SCANS[spark] -= 1
+            if not _FILE_SCANS[spark]:
+                del _FILE_SCANS[spark]
+                _FILE_SETTINGS.pop(spark).close()

@@ -73,6 +73,7 @@ def decode_files(
     columns: Collection[str] | DataFrame | Column | None = None,
     formats: Sequence[str] = STANDARD_FORMATS,
     digest: bool = False,
+    is_spread: bool = False,
 ) -> DataFrame:
     """Decode files, keeping the cells of some ``columns``, of all if None, or no records if empty.
 
@@ -83,6 +84,7 @@ def decode_files(
 
     A file too large for a cell may have a ``location`` on storage instead of ``content``; if it
     cannot be read from there, its status is "storage_error". ``digest`` adds the files' ``sha256``.
+    ``is_spread`` says that the files are already shared out well among tasks.
     """
     if digest:
         files = files.withColumn("sha256", F.lit(None).cast("string"))
@@ -102,11 +104,12 @@ def decode_files(
     normal = files.withColumn("file_format", format_name())
     if isinstance(columns, DataFrame):
         keys = columns.drop("wanted").columns
-        asked = spread(normal, *keys).join(broadcast_if_small(columns), keys)
+        shared_out = normal if is_spread else spread(normal, *keys)
+        asked = shared_out.join(broadcast_if_small(columns), keys)
     else:
         is_listed = columns is not None and not isinstance(columns, Column)
         wanted = F.lit(list(columns) if is_listed else columns).cast("array<string>")
-        asked = spread(normal, "file_id").withColumn("wanted", wanted)
+        asked = (normal if is_spread else spread(normal, "file_id")).withColumn("wanted", wanted)
     return asked.mapInArrow(decode, schema)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.failures import STORAGE_ERROR
-from rollbook.filesystem import SKIP_FAILED_READS, FileSystem, reader_paths
+from rollbook.filesystem import SKIP_FAILED_READS, FileSystem, in_parallel, reader_paths
+from rollbook.session import many_files
 from rollbook.sources import archive
 from rollbook.sources.tables import local_table
 from rollbook.workspace import written
@@ -21,6 +22,8 @@ MAX_CELL_BYTES = 256 << 20
 # The most files that one job opens, which bounds the listing that it broadcasts.
 FILES_PER_JOB = 20_000
 
+# While the driver plans the scan of one page of files, the tasks of another can run.
+_PAGES_AT_ONCE = 3
 _LARGEST_CELL = 2**31 - 2**16
 _NOT_DELIVERED = "the storage did not deliver the file in two attempts"
 _LISTED = (
@@ -52,20 +55,24 @@ def examine_files(
 
     def decoded(page: Sequence[ListedFile], max_cell_bytes: int) -> DataFrame:
         fetched = _fetched(spark, page, max_cell_bytes)
-        return archive.decode_files(fetched, F.col("wanted"), formats, digest)
+        return archive.decode_files(fetched, F.col("wanted"), formats, digest, is_spread=True)
 
-    parts = [decoded([], 0).limit(0)]
-    for page in batched(files, FILES_PER_JOB):
+    def examined(page: Sequence[ListedFile]) -> list[DataFrame]:
+        found = []
         for max_cell_bytes in (MAX_CELL_BYTES, _LARGEST_CELL):
             attempt = written(decoded(page, max_cell_bytes), "decoded")
-            parts.append(attempt.where(f"status IS DISTINCT FROM '{STORAGE_ERROR}'"))
-            judged = {row.uri for row in archive.manifest_of(parts[-1]).select("uri").collect()}
+            found.append(attempt.where(f"status IS DISTINCT FROM '{STORAGE_ERROR}'"))
+            judged = {row.uri for row in archive.manifest_of(found[-1]).select("uri").collect()}
             if not (page := [file for file in page if file.uri not in judged]):
-                break
-        else:
-            outcome = {"table": "quarantine", "status": STORAGE_ERROR, "reason": _NOT_DELIVERED}
-            lost = local_table(spark, page, _LISTED).drop("wanted")
-            parts.append(lost.withColumns({name: F.lit(text) for name, text in outcome.items()}))
+                return found
+        outcome = {"table": "quarantine", "status": STORAGE_ERROR, "reason": _NOT_DELIVERED}
+        lost = local_table(spark, page, _LISTED).drop("wanted")
+        return [*found, lost.withColumns({name: F.lit(text) for name, text in outcome.items()})]
+
+    parts = [decoded([], 0).limit(0)]
+    with many_files(spark):
+        for pages in batched(batched(files, FILES_PER_JOB), _PAGES_AT_ONCE):
+            parts += chain.from_iterable(in_parallel(examined, pages))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 

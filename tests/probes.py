@@ -14,15 +14,24 @@ def bytes_read(spark: SparkSession) -> int:
 
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of Spark jobs that an action starts, from whichever thread."""
+    first = _next_job_id(spark)
+    action()
+    return _next_job_id(spark) - first - 1
 
-    def next_job_id() -> int:
-        context, group = spark.sparkContext, uuid4().hex
-        context.setLocalProperty("spark.jobGroup.id", group)
-        spark.range(1).collect()
-        context.setLocalProperty("spark.jobGroup.id", None)
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        return max(context.statusTracker().getJobIdsForGroup(group))
 
-    first = next_job_id()
+def widest_stage(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most tasks in any stage that an action starts, from whichever thread."""
+    first, tracker = _next_job_id(spark), spark.sparkContext.statusTracker()
     action()
-    return next_job_id() - first - 1
+    jobs = map(tracker.getJobInfo, range(first + 1, _next_job_id(spark)))
+    stages = (tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def _next_job_id(spark: SparkSession) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    spark.range(1).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return max(context.statusTracker().getJobIdsForGroup(group))

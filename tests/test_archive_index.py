@@ -5,12 +5,14 @@ import os
 
 import pytest
 
-from rollbook import cli
+from rollbook import cli, task_storage
+from rollbook.filesystem import FileSystem
 from rollbook.plans import archive_index
 from rollbook.plans.archive_index import DECLARED_SCHEMA, ArchiveIndex
 from rollbook.queries import files as jobs
 from rollbook.queries import runs
 from rollbook.sources import stored_files
+from rollbook.sources.listing import list_files
 from tests.builders import (
     controls_of,
     csv_text,
@@ -22,6 +24,7 @@ from tests.builders import (
     with_damaged_column,
 )
 from tests.comparison import rows_of
+from tests.probes import widest_stage
 
 
 def spoil_unnoticed(path):
@@ -140,3 +143,32 @@ def test_the_command_line_indexes_and_searches(spark, tmp_path, capsys):
     assert cli.main(["index", str(tmp_path), index]) == cli.main(["search", "age", index]) == 0
     printed = capsys.readouterr().out.splitlines()
     assert printed[-3::2] == ["a.csv\tadded\tloaded\t0\t", "a.csv\tage\t"]
+
+
+def test_a_refresh_spends_neither_a_task_nor_a_listing_call_per_file(spark, tmp_path, monkeypatch):
+    n_files = 30 * spark.sparkContext.defaultParallelism
+    for number in range(n_files):
+        (tmp_path / f"{number}.csv").write_text("age\n1\n")
+    monkeypatch.setattr(FileSystem, "walk", lambda *_: pytest.fail("listed one by one"))
+    index, settings = ArchiveIndex(spark, f"{tmp_path}/index"), spark.conf.getAll
+    assert widest_stage(spark, lambda: index.refresh(str(tmp_path))) < n_files / 3
+    assert rows_of(index.files(), "status", "n_rows") == [("loaded", 1)] * n_files
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("tasks_reach_the_store", [True, False])
+def test_tasks_list_what_hadoop_lists(spark, tmp_path, monkeypatch, tasks_reach_the_store):
+    def unreachable(uri):
+        raise OSError(f"no credentials for {uri}")
+
+    folder = tmp_path / "sent é 5%"
+    signs = "!\"#$%20&'()*+,-.;<=>?@[\\]^_`{|}~"
+    for name in (signs, "é\N{NO-BREAK SPACE}漢 x", "a/b/c", "a/empty", "_x/y", "a/.z", "a/_z"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("" if "empty" in name else "age\n")
+    expected = sorted(FileSystem(spark, str(folder)).walk(str(folder)))
+    if tasks_reach_the_store:
+        monkeypatch.delattr(FileSystem, "walk")
+    else:
+        monkeypatch.setattr(task_storage, "resolve", unreachable)
+    assert sorted(list_files(spark, str(folder), 3).collect()) == expected and len(expected) == 4
