@@ -1,10 +1,11 @@
 """Steps whose best plan depends on a size that has to be measured first."""
 
+import math
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import FileSystem
@@ -14,6 +15,7 @@ from rollbook.workspace import checkpointed, written
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_WINDOW_ROWS = 1_000_000
+ROWS_PER_TASK = 250_000
 _FILES_PER_CORE = 4
 _BYTES_PER_CORE = 128 << 20
 _LINES_PER_SLICE = 10_000
@@ -73,6 +75,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if n_bytes >= _BYTES_PER_CORE * cores else rows.repartition(cores, *keys)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks, in whole waves, get no more than about ``ROWS_PER_TASK`` rows each."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_rows / (ROWS_PER_TASK * cores)))
+
+
+def dealt(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Shuffle up to ``n_rows`` rows by some keys, so that more rows mean more tasks.
+
+    Spark sizes tasks by compressed bytes, and never makes more than its shuffle partitions. Rows
+    that repeat their labels take many times those bytes once a task groups or sorts them.
+    """
+    if n_rows <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks_for(rows.sparkSession, n_rows), *keys)
+
+
 def joined_in_order(lines: DataFrame, key: str, separator: str) -> DataFrame:
     """Each key's ``line`` values as one, by ``position``.
 
@@ -95,17 +114,20 @@ def numbered(
 
     ``refine`` may drop, merge and extend the rows of a group. ``order`` must then be unique in a
     group, and ``within`` is never null. If all groups prove small, one shuffle serves both steps.
-    Otherwise no task is given a whole group.
+    Otherwise no task is given a whole group. Either way the number of tasks follows the rows.
     """
-    if source.groupBy(*within).count().where(f"count > {max_window_rows}").isEmpty():
+    sizes = source.groupBy(*within).count().select(F.max("count"), F.sum("count")).first()
+    largest, n_rows = (size or 0 for size in sizes)
+    if largest <= max_window_rows:
         position = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("long")
-        return refine(source.repartition(*within)).withColumn("position", position)
+        return refine(dealt(source, n_rows, *within)).withColumn("position", position)
 
     # Cut the sorted rows into slices, number each slice, and add the rows of earlier slices.
     # The cuts come from a sample, so they are fixed on storage before they are used twice.
     rows = refine(source)
-    ranged = rows.repartitionByRange(*within, *order).withColumn("slice", F.spark_partition_id())
-    sliced = written(ranged, "slices")
+    n_slices = [tasks_for(source.sparkSession, n_rows)] if n_rows > ROWS_PER_TASK else []
+    ranged = rows.repartitionByRange(*n_slices, *within, *order)
+    sliced = written(ranged.withColumn("slice", F.spark_partition_id()), "slices")
     up_to_slice = F.sum("count").over(Window.partitionBy(*within).orderBy("slice"))
     offsets = (
         sliced.groupBy(*within, "slice")
@@ -113,6 +135,5 @@ def numbered(
         .select(*within, "slice", (up_to_slice - F.col("count")).alias("offset"))
     )
     in_slice = F.row_number().over(Window.partitionBy(*within, "slice").orderBy(*order))
-    return sliced.join(offsets, [*within, "slice"]).select(
-        *rows.columns, (F.col("offset") + in_slice).alias("position")
-    )
+    placed = dealt(sliced, n_rows, *within, "slice").join(offsets, [*within, "slice"])
+    return placed.select(*rows.columns, (F.col("offset") + in_slice).alias("position"))

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -12,7 +13,7 @@ import pytest
 from rollbook import workspace
 from rollbook.models import sketches, variance
 from rollbook.operators import catalog as catalogs
-from rollbook.operators import scaling, wealth
+from rollbook.operators import reports, scaling, wealth
 from rollbook.operators.estimation import inputs_for
 from rollbook.operators.harmonize import ALL_CONCEPTS
 from rollbook.operators.scaling import broadcast_if_small, numbered
@@ -201,3 +202,39 @@ def test_a_single_machine_may_leave_the_shared_folder_unset():
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file, *_) = workspace.written(spark.range(1), "probe").inputFiles()
     assert urlparse(workspace.shared_folder(spark)).path in file
+
+
+def many_result_sets(spark):
+    """4,000 runs of one survey, with five cells each."""
+    cells = spark.range(20_000).selectExpr(
+        "id div 5 AS run_id",
+        f"'{SURVEY}' AS survey_id",
+        "'TST' AS country_iso3",
+        "2023 AS survey_year",
+        "'oosr' AS indicator",
+        "'primary' AS level",
+        "'wealth' AS group_name",
+        "'q' || (id % 5 + 1) AS group_value",
+        "0.5D AS estimate",
+        "id % 5 + 1 AS n_unweighted",
+    )
+    return workspace.written(cells, "estimates")
+
+
+def largest_task(rows):
+    return max(Counter(rows.selectExpr("spark_partition_id()").collect()).values())
+
+
+def test_more_estimates_give_the_indicator_tables_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "ROWS_PER_TASK", 1000, raising=False)
+    tables = reports.tables_by_indicator(many_result_sets(spark))
+    assert largest_task(tables) < 1500
+    assert tables.where("group_value = 'q' || position").count() == 20_000
+
+
+def test_a_larger_group_is_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "ROWS_PER_TASK", 500, raising=False)
+    rows = spark.range(20_000).selectExpr("id div 20000 AS set", "id")
+    placed = numbered(rows, ["set"], ["id"], max_window_rows=100)
+    assert largest_task(placed) < 4000
+    assert placed.where("position = id + 1").count() == 20_000
