@@ -4,14 +4,18 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of ``docs``. Every stage takes very long texts whole, gives no rows for
 an empty table, and is unaffected by other columns, whatever their names.
 
-A stage writes its result to the shared folder as Parquet and returns it reread from there. Its
-working tables are deleted before the next stage starts.
+A stage that only drops rows stores its decisions in the shared folder, and returns ``docs`` filtered
+by them rather than another copy of the texts. The others store their result there as Parquet. A
+stage's working tables are deleted before it returns.
 """
 
+from collections.abc import Callable, Sequence
+from inspect import unwrap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import boxed, stores_only_its_result, unboxed
+from rollbook.llm.frames import boxed, document_key, stored, stores_only_its_result, unboxed
 from rollbook.llm.language_id import fit_language_identifier
 from rollbook.llm.minhash_dedup import drop_near_duplicates
 from rollbook.llm.mixing import measure_documents, mix_sources, repeat_copies
@@ -21,18 +25,22 @@ from rollbook.llm.substring_dedup import remove_repeats
 from rollbook.llm.tokenizing import tokenize_pieces
 
 
-@stores_only_its_result
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the labelled languages.
 
     A row without a label is judged like any other. With no label at all, all texts with letters
     stay.
     """
-    judged = fit_language_identifier(docs).identify(boxed(docs, text=F.col("text")))
-    return unboxed(judged.where(~F.col("rejected")))
+    return unboxed(boxed(docs, key=document_key()).join(_rejected_keys(docs), "key", "left_anti"))
 
 
 @stores_only_its_result
+def _rejected_keys(docs: DataFrame) -> DataFrame:
+    keyed = docs.select(document_key().alias("key"), "text")
+    judged = fit_language_identifier(docs).identify(keyed)
+    return judged.where("rejected").select("key").distinct()
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Texts without words all stay."""
     return drop_near_duplicates(docs)
@@ -73,9 +81,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     pieces = tokenize_pieces(docs)
     copy = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy")
-    numbered = pieces.groupBy(*pieces.columns).count().select(*pieces.columns, copy)
-    packed = pack_pieces(numbered, identity=("doc_id", "copy", "piece"))
-    return packed.withColumn("ids_crc32", F.crc32("ids"))
+    counted = pieces.groupBy(*pieces.columns).count()
+    distinct = stored(counted.withColumn("number", F.monotonically_increasing_id()), "token-ids")
+    # Places are planned without the ids, which so are shuffled once per piece and not per copy.
+    copies = distinct.select("number", "doc_id", "piece", "length", copy)
+    places = pack_pieces(copies, identity=("doc_id", "copy", "piece"))
+    packed = distinct.join(places.select("number", "copy", "sequence_id", "offset"), "number")
+    return packed.drop("number", "count").withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -88,8 +100,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, storing each result in the shared folder."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
-    return docs
+    """Apply the stages to a folder's ``documents``, leaving only the last result in storage."""
+    return _last_result(spark, sf_dir, [stage for _, stage in STAGES])
+
+
+@stores_only_its_result
+def _last_result(spark: SparkSession, sf_dir: str, stages: Sequence[Callable]) -> DataFrame:
+    """Each result is stored once, as a working table of the next stage, and is deleted with it."""
+    *earlier, last = stages
+    if earlier:
+        docs = _last_result(spark, sf_dir, earlier)
+    else:
+        docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return unwrap(last)(spark, docs, sf_dir)

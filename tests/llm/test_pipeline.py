@@ -1,12 +1,16 @@
 """The five stages from raw documents to packed sequences."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, pack_sequences, run
 from rollbook.llm.frames import stored
+from rollbook.workspace import shared_folder
 from tests.llm.samples import carries_clashing_columns, documents, edited, odd_texts, prose
 
 RESULT_NAMES = [
@@ -80,3 +84,25 @@ def test_copies_of_a_document_are_packed_far_apart(spark):
     # Two unrelated pieces lie a third of the sequences apart on average.
     distances = [abs(places[n, 0, 0] - places[n, 1, 0]) / n_sequences for n in range(300)]
     assert sum(distances) / 300 == pytest.approx(1 / 3, abs=0.05)
+
+
+def stored_parts(spark):
+    return set(Path(urlparse(shared_folder(spark)).path).rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize(("name", "stage"), STAGES[:2])
+def test_a_stage_that_only_drops_rows_leaves_no_copy_of_the_texts(spark, name, stage):
+    docs = documents(spark, [(n, prose(n, 120), "aa", "web") for n in range(20)])
+    before = stored_parts(spark)
+    assert sorted(stage(spark, docs, "").collect()) == sorted(docs.collect())
+    assert not [it for it in stored_parts(spark) - before if "text" in pq.read_schema(it).names]
+
+
+def test_a_run_leaves_only_its_last_result(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 120), "aa", "web") for n in range(20)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before = stored_parts(spark)
+    pieces = run(spark, str(tmp_path))
+    columns = "doc_id piece start length ids copy sequence_id offset ids_crc32"
+    assert pieces.collect() and pieces.columns == columns.split()
+    assert len({part.parent for part in stored_parts(spark) - before}) == 1
