@@ -2,18 +2,22 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.filesystem import in_parallel
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.harmonize import ALL_CONCEPTS, sex_shift, with_settled_sex
+from rollbook.operators.scaling import dealt, tasks_for
 from rollbook.operators.screening import scorecards, with_broken_rules
 from rollbook.plans.intake import LandedTables
+from rollbook.session import overridden
 from rollbook.sinks.partitions import read_partitions
 from rollbook.workspace import written
 
 _HOUSEHOLD_NUMBERS = ("hhid", "uqnr")
+# Person records take several times their compressed size once a task holds them.
+_SHUFFLED_BYTES_PER_TASK = "16m"
 
 
 def screen_surveys(catalog: Catalog, tables: LandedTables, output_dir: str) -> DataFrame:
@@ -23,9 +27,34 @@ def screen_surveys(catalog: Catalog, tables: LandedTables, output_dir: str) -> D
     takes the others, each with its ``broken_rules``. A record that was delivered twice counts once.
     ``left_out`` lists the surveys without records or without a required variable, with the reason.
     """
+    spark = catalog.surveys.sparkSession
+    sources = (tables.default, *tables.by_preparation.values())
+    n_records = sum(data.persons.count() for data in sources)
+    with overridden(spark, _task_sizes(spark, n_records)):
+        return _screen(catalog, tables, output_dir, n_records)
+
+
+def _task_sizes(spark: SparkSession, n_records: int) -> dict[str, str]:
+    """Settings under which more records mean more tasks, in every scan, join and sort.
+
+    Unlike a fixed partitioning, they leave Spark free to split a large survey or household. Sizes
+    that the session sets stay.
+    """
+    n_tasks, partitions = tasks_for(spark, n_records), "spark.sql.shuffle.partitions"
+    sizes = {
+        "spark.sql.files.minPartitionNum": str(n_tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_BYTES_PER_TASK,
+    }
+    unset = {name: size for name, size in sizes.items() if spark.conf.get(name, None) is None}
+    return {**unset, partitions: str(max(n_tasks, int(spark.conf.get(partitions))))}
+
+
+def _screen(catalog: Catalog, tables: LandedTables, output_dir: str, n_records: int) -> DataFrame:
     intake = replace(tables, keep=("record_id", *_HOUSEHOLD_NUMBERS)).intake(catalog, ALL_CONCEPTS)
     housed = intake.persons.withColumn("household", F.coalesce(*_HOUSEHOLD_NUMBERS))
-    once = written(housed.drop(*_HOUSEHOLD_NUMBERS).distinct(), "persons")
+    records = housed.drop(*_HOUSEHOLD_NUMBERS)
+    # Few records are repeats, so looking for them before the shuffle would only hold whole splits.
+    once = written(dealt(records, n_records, *records.columns).distinct(), "persons")
     shifts = once.groupBy("survey_id").agg(sex_shift().alias("sex_shift"))
     persons = with_settled_sex(once, written(shifts, "sex-codings"), catalog)
     screened = with_broken_rules(

@@ -1,16 +1,21 @@
 """Screening, birth cohorts and projections on hand-worked rows."""
 
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.models.projection import project
+from rollbook.operators import scaling
 from rollbook.operators.birth_cohorts import completion_by_birth_cohort
 from rollbook.operators.comparisons import trends
 from rollbook.operators.harmonize import harmonize_as_coded
 from rollbook.operators.preparation import Microdata
 from rollbook.plans.intake import LandedTables
 from rollbook.plans.screening import screen_surveys
+from rollbook.workspace import shared_folder
 from tests.builders import SURVEY, archive_of, catalog_of, cell, people, persons_of, survey
 from tests.comparison import assert_same_rows, rows_of
 
@@ -88,3 +93,16 @@ def test_years_are_filled_between_surveys_and_follow_the_trend_beyond(spark):
     assert found["male", 2015] == (pytest.approx(0.001), "extrapolated", 2, 2021)
     assert found["male", 2021] == (1.0, "observed", 2, 2021)
     assert math.isclose(found["male", 2030][0], 0.999)
+
+
+def test_more_records_are_screened_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scaling, "ROWS_PER_TASK", 500, raising=False)
+    ids = spark.range(8000).selectExpr("id div 2 AS record_id")
+    persons = ids.crossJoin(persons_of(spark, people(hhid=1)).drop("record_id"))
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before, settings = set(shared.glob("persons-*/part-*")), spark.conf.getAll
+    catalog, tables = catalog_of(spark, survey("A")), LandedTables(Microdata(persons))
+    assert rows_of(screen_surveys(catalog, tables, str(tmp_path)), "n_records") == [(4000,)]
+    parts = set(shared.glob("persons-*/part-*")) - before
+    assert max(pq.read_metadata(part).num_rows for part in parts) <= 500
+    assert spark.conf.getAll == settings
