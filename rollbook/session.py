@@ -18,6 +18,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SMALL_FILE_BYTES = 128 << 10
+# So few files are not worth a listing job.
+_FILES_LISTED_BY_DRIVER = 128
 
 _FILE_SCANS_LOCK = Lock()
 _FILE_SCANS: Counter[SparkSession] = Counter()
@@ -56,6 +58,7 @@ def many_files(spark: SparkSession) -> Iterator[None]:
     cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": str(_FILES_LISTED_BY_DRIVER),
         "spark.sql.files.openCostInBytes": str(_SMALL_FILE_BYTES),
     }
     with _FILE_SCANS_LOCK:

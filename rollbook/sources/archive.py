@@ -15,7 +15,7 @@ its bytes, so it is the same whichever columns are landed.
 
 import hashlib
 import io
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -222,6 +222,34 @@ def _cell_maps(
     return pa.MapArray.from_arrays(np.arange(size + 1, dtype="int32") * len(names), keys, cells)
 
 
+def columns_of(files: DataFrame, file_format: str, kinds: Mapping[int, str]) -> DataFrame:
+    """The records of sound files with the same variables, as plain columns instead of maps.
+
+    ``kinds`` says which variables to read, by their place from 0, as "double" or "string". Each
+    comes as ``c<place>``, after ``file_id`` and ``row_no``. A file that fails now is an error.
+    """
+    decoder = DECODERS[file_format]
+    types = {"file_id": "bigint", "row_no": "bigint"} | {f"c{n}": it for n, it in kinds.items()}
+
+    def plain(column: pa.Array) -> pa.Array:
+        if not _is_number(column.type):
+            return _as_text(column)
+        doubles = column.cast(pa.float64(), safe=False)
+        return pc.if_else(pc.is_nan(doubles), None, doubles)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, cell in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+                source = io.BytesIO(cell.as_py()) if cell.is_valid else open_file(file["location"])
+                start = 1
+                for size, columns in decoder(source, None).chunks(list(kinds)):
+                    keys = np.full(size, file["file_id"]), np.arange(start, start + size)
+                    yield pa.record_batch([*keys, *map(plain, columns)], list(types))
+                    start += size
+
+    return files.mapInArrow(decode, ", ".join(map(" ".join, types.items())))
+
+
 def records_of(decoded: DataFrame) -> DataFrame:
     """The records of all loaded files."""
     return decoded.where("table = 'records'").select("file_id", "row_no", "numbers", "texts")

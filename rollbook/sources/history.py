@@ -46,11 +46,13 @@ def read_indicator_files(spark: SparkSession, patterns: Sequence[str], **given:
     width = _USUAL_WIDTH
     while True:
         records = written(_as_cells(spark, patterns, width, given), "indicator-files")
-        headers = broadcast_if_small(_headers(records))
-        if headers.where("fills_width").isEmpty():
+        headers = broadcast_if_small(_headers(records, width))
+        places = (F.collect_set(f"{name}_place").alias(name) for name in _TYPES)
+        found = headers.select(F.bool_or("fills_width").alias("fills_width"), *places).first()
+        if not found.fills_width:
             break
         width *= 8
-    named = (name if name in given else f"{_typed(name)} AS {name}" for name in _TYPES)
+    named = (name if name in given else f"{_typed(name, found[name])} AS {name}" for name in _TYPES)
     rows = records.join(headers, "file").where("line > header_line")
     return rows.selectExpr(*named).withColumn("estimate", finite("estimate"))
 
@@ -68,13 +70,13 @@ def _as_cells(
         .selectExpr(
             "_metadata.file_path AS file",
             "monotonically_increasing_id() AS line",
-            f"array({', '.join(places)}) AS cells",
+            *places,
             *(f"{value} AS {name}" for name, value in given.items()),
         )
     )
 
 
-def _headers(records: DataFrame) -> DataFrame:
+def _headers(records: DataFrame, width: int) -> DataFrame:
     """Per file, the line of its header and the place of each column there, from 1."""
 
     def place(name: str) -> str:
@@ -82,10 +84,12 @@ def _headers(records: DataFrame) -> DataFrame:
         found = (f"nullif(int(array_position(names, '{spelling}')), 0)" for spelling in spellings)
         return f"coalesce({', '.join(found)}) AS {name}_place"
 
-    names = f"transform(min_by(cells, line), name -> btrim(name, {literal(PADDING)}))"
+    cells = ", ".join(f"c{index}" for index in range(width))
+    names = f"transform(array({cells}), name -> btrim(name, {literal(PADDING)}))"
+    first_lines = records.groupBy("file").agg(F.min("line").alias("line")).select("line")
     return (
-        records.groupBy("file")
-        .agg(F.min("line").alias("header_line"), F.expr(names).alias("names"))
+        records.join(broadcast_if_small(first_lines), "line", "semi")
+        .selectExpr("file", "line AS header_line", f"{names} AS names")
         .selectExpr(
             "file",
             "header_line",
@@ -95,8 +99,10 @@ def _headers(records: DataFrame) -> DataFrame:
     )
 
 
-def _typed(name: str) -> str:
-    cell, kind = f"element_at(cells, {name}_place)", _TYPES[name]
+def _typed(name: str, places: Sequence[int]) -> str:
+    """SQL for a column's value, given the places at which any file has it."""
+    choices = " ".join(f"WHEN {place} THEN c{place - 1}" for place in sorted(places))
+    cell, kind = f"CASE {name}_place {choices} END" if places else "string(NULL)", _TYPES[name]
     if kind == "string":
         return f"if({name}_place IS NULL, NULL, coalesce({cell}, ''))"
     if kind == "double":

@@ -1,6 +1,6 @@
 """Files on storage brought to the decoders, with failures of the storage kept apart from damage."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import batched, chain
 from typing import NamedTuple
@@ -76,6 +76,15 @@ def examine_files(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def read_columns(
+    spark: SparkSession, files: Sequence[ListedFile], kinds: Mapping[int, str], in_cells: bool
+) -> DataFrame:
+    """``archive.columns_of`` examined files, which come ``in_cells`` or are opened by tasks."""
+    with many_files(spark):
+        fetched = _fetched(spark, files, _LARGEST_CELL if in_cells else 0, strict=True)
+    return archive.columns_of(fetched, files[0].file_format, kinds)
+
+
 def as_archive(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """The files at a path as an archive table, to land them or to build their codebook."""
     found = FileSystem(spark, path).walk(path)

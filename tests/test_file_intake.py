@@ -3,9 +3,12 @@
 import gzip
 import io
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook import task_storage
@@ -16,6 +19,8 @@ from rollbook.session import overridden
 from rollbook.sinks.output_folder import OutputFolder
 from rollbook.sources import archive, csv_check, decoders, stored_files
 from rollbook.sources.files import load_survey
+from rollbook.sources.history import read_history
+from rollbook.workspace import shared_folder
 from tests.builders import (
     catalog_of,
     csv_text,
@@ -196,3 +201,30 @@ def test_failed_requests_are_repeated(monkeypatch):
     assert task_storage.open_file("s3a://surveys/a").read() == b"abc"
     with pytest.raises(task_storage.StorageError, match="connection reset"):
         task_storage.open_file("s3a://surveys/a")
+
+
+def working_files(spark):
+    return set(Path(urlparse(shared_folder(spark)).path).rglob("part-*.parquet"))
+
+
+def test_stata_records_are_read_without_an_intermediate_copy(spark, tmp_path):
+    content = stata_bytes({"n": [1.5, None, 3.0], "t": ["a#b", "", "é"]}, version=118)
+    # Stata leaves whatever was in memory after the zero byte that ends a text.
+    (tmp_path / "persons.dta").write_bytes(content.replace(b"a#b", b"a\0\xff"))
+    before = working_files(spark)
+    records = load_survey(spark, f"{tmp_path}/persons.dta", "dta").collect()
+    assert records == [(1.5, "a"), (None, None), (3.0, "é")]
+    assert sum(pq.read_metadata(path).num_rows for path in working_files(spark) - before) == 1
+
+
+def test_history_cells_are_kept_in_columns_that_a_scan_can_skip(spark, tmp_path):
+    (tmp_path / "TST_a_indicators.csv").write_text("level,remark,estimate\nprimary,r,0.5\n")
+    (tmp_path / "TST_b_indicators.csv").write_text("estimate,level\n0.25\n")
+    before = working_files(spark)
+    history = read_history(spark, str(tmp_path))
+    assert rows_of(history, "level", "estimate", "run_id") == [
+        ("", 0.25, None),
+        ("primary", 0.5, None),
+    ]
+    types = {kind for path in working_files(spark) - before for kind in pq.read_schema(path).types}
+    assert types == {pa.string(), pa.int64()}
