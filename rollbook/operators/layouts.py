@@ -10,6 +10,7 @@ from rollbook.functions.formatting import looked_up, relabelled
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.result_sets import distinct_cells, set_keys
 from rollbook.operators.scaling import numbered
+from rollbook.vocabulary import CELL
 
 # The published cohorts: their code in the long layout and their stem in the wide one.
 _COHORT_CODES = {
@@ -103,6 +104,8 @@ def labelled(estimates: DataFrame, catalog: Catalog, run_date: date | None = Non
         "survey_type",
         "survey_year AS year",
     )
+    # A hash join holds only surveys in memory; a merge join would sort all runs of a survey.
+    surveys = catalog.lookup(surveys) if catalog.small else surveys.hint("shuffle_hash")
     labels = {
         "indicator_code": _part(cohort, _COHORT_CODES, 0),
         "indicator_label": F.concat_ws(
@@ -117,7 +120,7 @@ def labelled(estimates: DataFrame, catalog: Catalog, run_date: date | None = Non
     }
     return (
         distinct_cells(estimates.where(cohort.isin(*_COHORT_CODES)))
-        .join(catalog.lookup(surveys), list(catalog.keys))
+        .join(surveys, list(catalog.keys))
         .withColumns(labels)
     )
 
@@ -125,7 +128,9 @@ def labelled(estimates: DataFrame, catalog: Catalog, run_date: date | None = Non
 def long_layout(estimates: DataFrame, catalog: Catalog, run_date: date | None = None) -> DataFrame:
     """One row per estimate, in percent, with its ``position`` in its result set's table."""
     keys = set_keys(estimates)
-    rows = numbered(estimates, keys, LONG_ORDER, lambda sets: labelled(sets, catalog, run_date))
+    rows = numbered(
+        estimates, keys, LONG_ORDER, lambda sets: labelled(sets, catalog, run_date), merged_by=CELL
+    )
     return rows.selectExpr(*keys, "int(position) AS position", *LONG_COLUMNS)
 
 

@@ -114,7 +114,7 @@ def highlights(
 def headline_results(estimates: DataFrame) -> DataFrame:
     """``titled_totals``, each with its ``position`` in its result set's table."""
     keys = set_keys(estimates)
-    totals = numbered(estimates.where(_IS_TOTAL), keys, COHORT, titled_totals)
+    totals = numbered(estimates.where(_IS_TOTAL), keys, COHORT, titled_totals, merged_by=COHORT)
     texts = ("indicator_label", "level_label", "percent_text", "n_text")
     return totals.selectExpr(*keys, *COHORT, "int(position) AS position", *texts)
 
@@ -148,9 +148,8 @@ def tables_by_indicator(estimates: DataFrame) -> DataFrame:
     """The known estimates of each result set, numbered in sorted order within each indicator."""
     keys = set_keys(estimates)
     known = cleaned(estimates).dropna(subset="estimate")
-    return numbered(known, [*keys, "indicator"], CELL[1:], distinct_cells).selectExpr(
-        *keys, *CELL, "int(position) AS position", "estimate"
-    )
+    cells = numbered(known, [*keys, "indicator"], CELL[1:], distinct_cells, merged_by=CELL[1:])
+    return cells.selectExpr(*keys, *CELL, "int(position) AS position", "estimate")
 
 
 def chart_points(estimates: DataFrame) -> DataFrame:

@@ -109,22 +109,28 @@ def numbered(
     order: Sequence[str],
     refine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     max_window_rows: int = MAX_WINDOW_ROWS,
+    merged_by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of ``refine(source)`` with their ``position`` in their group, from 1.
 
     ``refine`` may drop, merge and extend the rows of a group. ``order`` must then be unique in a
     group, and ``within`` is never null. If all groups prove small, one shuffle serves both steps.
     Otherwise no task is given a whole group. Either way the number of tasks follows the rows.
+
+    A ``refine`` that merges copies, and so keeps most rows, should name the columns that copies
+    share in ``merged_by``. A large group is then shared out among the tasks that refine it, too.
     """
     sizes = source.groupBy(*within).count().select(F.max("count"), F.sum("count")).first()
     largest, n_rows = (size or 0 for size in sizes)
     if largest <= max_window_rows:
         position = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("long")
-        return refine(dealt(source, n_rows, *within)).withColumn("position", position)
+        rows = refine(dealt(source, n_rows, *within))
+        # Spark skips this second shuffle unless a join in ``refine`` has moved the rows.
+        return dealt(rows, n_rows, *within).withColumn("position", position)
 
     # Cut the sorted rows into slices, number each slice, and add the rows of earlier slices.
     # The cuts come from a sample, so they are fixed on storage before they are used twice.
-    rows = refine(source)
+    rows = refine(dealt(source, n_rows, *within, *merged_by) if merged_by else source)
     n_slices = [tasks_for(source.sparkSession, n_rows)] if n_rows > ROWS_PER_TASK else []
     ranged = rows.repartitionByRange(*n_slices, *within, *order)
     sliced = written(ranged.withColumn("slice", F.spark_partition_id()), "slices")

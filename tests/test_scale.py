@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from contextlib import redirect_stdout
+from dataclasses import replace
+from functools import partial
 from io import StringIO
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,6 +18,7 @@ from rollbook.operators import catalog as catalogs
 from rollbook.operators import layouts, reports, scaling, wealth
 from rollbook.operators.estimation import inputs_for
 from rollbook.operators.harmonize import ALL_CONCEPTS
+from rollbook.operators.result_sets import distinct_cells
 from rollbook.operators.scaling import broadcast_if_small, numbered
 from rollbook.queries import control, indicators, quality
 from rollbook.queries.inputs import open_catalog, open_persons
@@ -245,3 +248,48 @@ def test_more_estimates_give_the_long_layout_more_tasks(spark, monkeypatch):
     table = layouts.long_layout(many_result_sets(spark), catalog_of(spark, survey("A")))
     assert largest_task(table) < 1500
     assert table.where("position = n_unweighted").count() == 20_000
+
+
+def test_the_long_layout_shuffles_once_if_the_catalog_is_small(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "ROWS_PER_TASK", 1000)
+    table = layouts.long_layout(many_result_sets(spark), catalog_of(spark))
+    assert operators(table).count("Exchange") == 1
+
+
+def test_a_large_catalog_does_not_make_one_task_sort_all_runs_of_a_survey(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "ROWS_PER_TASK", 1000)
+    catalog = replace(catalog_of(spark), small=False)
+    with overridden(spark, NO_AUTOMATIC_BROADCAST):
+        table = layouts.long_layout(many_result_sets(spark), catalog)
+        assert largest_task(table) < 1500
+        assert "SortMergeJoin" not in operators(table)
+        assert table.where("position = n_unweighted").count() == 20_000
+
+
+@pytest.mark.parametrize(
+    "module, lay_out",
+    [
+        (layouts, lambda rows: layouts.long_layout(rows, catalog_of(rows.sparkSession))),
+        (reports, reports.tables_by_indicator),
+    ],
+    ids=["long_layout", "tables_by_indicator"],
+)
+def test_many_tasks_merge_the_copies_in_one_large_result_set(spark, monkeypatch, module, lay_out):
+    merged = []
+
+    def watched(estimates):
+        merged.append(distinct_cells(estimates))
+        return merged[-1]
+
+    monkeypatch.setattr(scaling, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(module, "numbered", partial(numbered, max_window_rows=100))
+    monkeypatch.setattr(module, "distinct_cells", watched)
+    cells = many_result_sets(spark).selectExpr(
+        "1L AS run_id",
+        "* EXCEPT (run_id, group_value, n_unweighted)",
+        "lpad(run_id, 4, '0') || group_value AS group_value",
+        "run_id * 5 + n_unweighted AS n_unweighted",
+    )
+    table = lay_out(workspace.written(cells.union(cells), "estimates"))
+    assert largest_task(merged[0]) < 1000
+    assert sorted(rows_of(table, "position")) == [(n,) for n in range(1, 20_001)]
