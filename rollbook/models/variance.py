design_standard_errors: add up clusters in tasks of a bounded size

Symptom: Each scan task held a sum for every cluster and cell of its split, so its memory grew with the split until it had to spill.
Evidence: On 3.8 million persons the scan made 9.3 million such sums, held up to 403 MB in one task and shuffled 322 MB of them.
Fix: Cohort members are shuffled by slices of their stratum before they are repeated for subgroups, the number of tasks follows the persons, and a cluster too large for one task is split and merged again.
Effect: at 1 GB of input CPU 1415 -> 997 s, shuffle 3.68 -> 1.23 GB, spill 1.92 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 93 -> 13 s, peak JVM execution memory of a task 1208 -> 268 MB; at 6 GB of input CPU 5609 -> 4559 s, shuffle 20.81 -> 7.45 GB, spill 11.69 -> 0.00 GB, read 3.48 -> 3.49 GB, longest task 110 -> 16 s, peak JVM execution memory of a task 1577 -> 470 MB; with hot keys, at 1 GB of input CPU 1269 -> 982 s, shuffle 3.72 -> 1.23 GB, spill 1.92 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 78 -> 13 s, peak JVM execution memory of a task 872 -> 243 MB.

@@ -1,14 +1,15 @@
 """Sampling error under a stratified cluster design, by linearization."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.catalog import Catalog
 from rollbook.operators.cohorts import cohort_members
 from rollbook.operators.estimation import (
     NUMBERED_CELL,
+    STANDARD_DIMENSIONS,
     in_subgroups,
     merged_sums,
     publishable,
@@ -16,15 +17,26 @@ from rollbook.operators.estimation import (
     with_cell_names,
 )
 from rollbook.operators.harmonize import harmonize_as_coded, sex_shift, with_settled_sex
+from rollbook.operators.scaling import broadcast_if_small, dealt, tasks_for
+from rollbook.session import overridden
 from rollbook.vocabulary import CELL
-from rollbook.workspace import written
+from rollbook.workspace import checkpointed, written
 
 STRATUM = ("survey_id", "stratum")
 CLUSTER = (*STRATUM, "cluster")
 Z_95 = 1.96
+# A task gets some twenty slices, which evens out their sizes.
+PERSONS_PER_SLICE = 2_500
+MAX_UNSPLIT_PERSONS = 50_000
 
 # Where the true variance is zero, its terms cancel to less than this times (p * (1 - p)) squared.
 _ROUNDING_NOISE = 1e-13
+_OUTCOME, _REST = "outcome_sum", "(weight_sum - outcome_sum)"
+_PRODUCTS = {
+    "yy": f"{_OUTCOME} * {_OUTCOME}",
+    "yx": f"{_OUTCOME} * {_REST}",
+    "xx": f"{_REST} * {_REST}",
+}
 
 
 def sample_design(
@@ -32,11 +44,12 @@ def sample_design(
 ) -> tuple[DataFrame, DataFrame]:
     """Harmonized persons with their ``stratum`` and ``cluster``, and all clusters of each survey.
 
-    The clusters include those with nobody in any cohort. The scan that lists them also settles
-    what each survey's sex codes mean.
+    The clusters include those with nobody in any cohort. The scan that lists them also counts
+    their ``n_persons``, and settles what each survey's sex codes mean.
     """
     coded = _in_clusters(records, catalog, ["sex"])
-    clusters = written(coded.groupBy(*CLUSTER).agg(sex_shift().alias("sex_shift")), "clusters")
+    figures = F.count("*").alias("n_persons"), sex_shift().alias("sex_shift")
+    clusters = written(coded.groupBy(*CLUSTER).agg(*figures), "clusters")
     persons = _in_clusters(records, catalog, concepts)
     if "sex" in concepts:
         shifts = clusters.groupBy("survey_id").agg(F.min("sex_shift").alias("sex_shift"))
@@ -58,11 +71,20 @@ def _in_clusters(records: DataFrame, catalog: Catalog, concepts: Sequence[str])
     )
 
 
-def cluster_sums(persons: DataFrame, catalog: Catalog) -> DataFrame:
-    """The weighted sums of each cell within each cluster."""
+def cluster_sums(
+    persons: DataFrame,
+    catalog: Catalog,
+    keys: Sequence[str] = CLUSTER,
+    deal: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
+    """The weighted sums of each cell within each cluster, or within finer ``keys``.
+
+    ``deal`` may shuffle the cohorts' members by some of the keys, before they are repeated for
+    each subgroup. The sums then need no shuffle of their own.
+    """
     return (
-        in_subgroups(cohort_members(persons, catalog))
-        .groupBy(*CLUSTER, *NUMBERED_CELL)
+        in_subgroups(deal(cohort_members(persons, catalog)))
+        .groupBy(*keys, *NUMBERED_CELL)
         .agg(*weighted_sums())
     )
 
@@ -72,6 +94,60 @@ def cluster_count() -> Column:
     return F.expr("count_if(weight_sum > 0) AS n_clusters")
 
 
+def _in_slices(persons: DataFrame, clusters: DataFrame, strata: DataFrame) -> DataFrame:
+    """Add each person's ``slice`` of their stratum; a larger stratum has more of them.
+
+    A cluster stays in one slice, unless it is too large for a task. It is then spread over all
+    slices, and named in ``split_cluster``, which is null for all others.
+    """
+    large = clusters.where(F.col("n_persons") > MAX_UNSPLIT_PERSONS)
+    split = broadcast_if_small(large.selectExpr(*CLUSTER, "cluster AS split_cluster"))
+    is_whole = F.col("split_cluster").isNull()
+    lot = F.when(is_whole, F.xxhash64("cluster")).otherwise(F.xxhash64(*persons.columns))
+    return (
+        persons.join(strata, list(STRATUM))
+        .join(split, list(CLUSTER), "left")
+        .withColumn("slice", F.pmod(lot, F.ceil(F.col("n_persons") / PERSONS_PER_SLICE)))
+        .select(*persons.columns, "slice", "split_cluster")
+    )
+
+
+def _scan_sizes(spark: SparkSession, n_persons: int) -> dict[str, str]:
+    """A scan may hold all that it shuffles, so more persons get more tasks, unless that is set."""
+    setting = "spark.sql.files.minPartitionNum"
+    return {setting: spark.conf.get(setting, None) or str(tasks_for(spark, n_persons))}
+
+
+def _stratum_sums(sliced: DataFrame, n_persons: int, catalog: Catalog) -> DataFrame:
+    """Each cell's sums, and their products, over the clusters of each stratum.
+
+    Clusters are small, so there are more of their cells than persons. A scan would have to hold
+    all those of its split. The persons are shuffled instead, to tasks of a bounded size that add up
+    whole clusters and pass on only sums by stratum.
+    """
+    n_rows = n_persons * (1 + len(STANDARD_DIMENSIONS))
+    sums = cluster_sums(
+        sliced,
+        catalog,
+        keys=(*CLUSTER, "slice", "split_cluster"),
+        deal=lambda members: dealt(members, n_rows, *STRATUM, "slice"),
+    )
+    parts = sums.groupBy(*STRATUM, *NUMBERED_CELL, "split_cluster").agg(
+        *merged_sums(),
+        cluster_count(),
+        *(F.expr(f"sum({product}) AS {name}") for name, product in _PRODUCTS.items()),
+    )
+    # A split cluster is whole only now, so it is counted and multiplied out anew.
+    anew = {"n_clusters": "int(weight_sum > 0)", **_PRODUCTS}
+    return parts.groupBy(*STRATUM, *NUMBERED_CELL).agg(
+        *merged_sums(),
+        *(
+            F.expr(f"sum(if(split_cluster IS NULL, {name}, {value})) AS {name}")
+            for name, value in anew.items()
+        ),
+    )
+
+
 def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -> DataFrame:
     """Every published estimate with its design-based standard error and 95% interval.
 
@@ -79,31 +155,27 @@ def standard_errors(persons: DataFrame, clusters: DataFrame, catalog: Catalog) -
     that of q * y - p * x within strata. Its three coefficients can be summed before p is known, so
     the persons need to be aggregated only once.
     """
-    y, x = "outcome_sum", "(weight_sum - outcome_sum)"
-    products = {"yy": (y, y), "yx": (y, x), "xx": (x, x)}
     variance = "(q * q * yy - 2 * p * q * yx + p * p * xx) / weight_sum / weight_sum"
     error = f"if(variance > {_ROUNDING_NOISE} * pow(p * q, 2), sqrt(variance), 0)"
-    strata = (
-        cluster_sums(persons, catalog)
-        .groupBy(*STRATUM, *NUMBERED_CELL)
-        .agg(
-            *merged_sums(),
-            cluster_count(),
-            *(F.expr(f"sum({a} * {b}) AS {name}") for name, (a, b) in products.items()),
-        )
-        .join(clusters.groupBy(*STRATUM).agg(F.count("*").alias("m")), list(STRATUM))
-    )
-    cells = strata.groupBy("survey_id", *NUMBERED_CELL).agg(
+    figures = F.count("*").alias("m"), F.sum("n_persons").alias("n_persons")
+    sizes = checkpointed(clusters.groupBy(*STRATUM).agg(*figures))
+    n_persons = sizes.select(F.sum("n_persons")).first()[0] or 0
+    strata = broadcast_if_small(sizes)
+    sums = _stratum_sums(_in_slices(persons, clusters, strata), n_persons, catalog)
+    by_stratum = sums.join(strata.drop("n_persons"), list(STRATUM))
+    cells = by_stratum.groupBy("survey_id", *NUMBERED_CELL).agg(
         *merged_sums(),
         F.sum("n_clusters").alias("n_clusters"),
         *(
-            F.expr(f"sum(if(m > 1, (m * {name} - {a} * {b}) / (m - 1), 0)) AS {name}")
-            for name, (a, b) in products.items()
+            F.expr(f"sum(if(m > 1, (m * {name} - {product}) / (m - 1), 0)) AS {name}")
+            for name, product in _PRODUCTS.items()
         ),
     )
+    with overridden(persons.sparkSession, _scan_sizes(persons.sparkSession, n_persons)):
+        named = with_cell_names(cells, catalog)
     return (
-        publishable(with_cell_names(cells, catalog))
-        .selectExpr("*", f"{y} / weight_sum AS p", f"{x} / weight_sum AS q")
+        publishable(named)
+        .selectExpr("*", f"{_OUTCOME} / weight_sum AS p", f"{_REST} / weight_sum AS q")
         .withColumn("variance", F.expr(variance))
         .withColumn("error", F.expr(error))
         .selectExpr(

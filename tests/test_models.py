@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from rollbook.models import assets, bootstrap, odds, prediction, small_areas, variance, weighting
+from rollbook.operators import scaling
 from rollbook.operators.estimation import estimate_indicators, inputs_for
 from rollbook.operators.harmonize import harmonize
 from rollbook.queries import statistics
@@ -22,6 +23,7 @@ from tests.builders import (
     persons_of,
 )
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.probes import widest_stage
 
 KEY = ["survey_id", *CELL]
 
@@ -60,6 +62,32 @@ def test_standard_errors_count_clusters_that_have_nobody_in_the_cell(spark):
     assert total.std_error == round(np.sqrt(3 * scores.var(ddof=1)), 6)
 
 
+def test_more_persons_are_added_up_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "ROWS_PER_TASK", 50)
+    sample = design(spark, [row for psu in range(500) for row in people(2, psu=psu)])
+    assert widest_stage(spark, lambda: variance.standard_errors(*sample).collect()) >= 100
+
+
+@pytest.mark.parametrize("max_unsplit", [1000, 10, 0])
+def test_a_cluster_split_among_tasks_counts_as_one(spark, monkeypatch, max_unsplit):
+    monkeypatch.setattr(variance, "MAX_UNSPLIT_PERSONS", max_unsplit)
+    monkeypatch.setattr(variance, "PERSONS_PER_SLICE", 2)
+    rows = [people(psu=1, wgt=weight, attend=weight % 2)[0] for weight in range(1, 21)]
+    rows += [people(psu=2, wgt=-weight)[0] for weight in range(12)]
+    rows += people(2, record_id=-1, wgt=5, attend=0) + people(record_id=-2, wgt=30)
+    rows += people(psu=3, wgt=None) + people(psu=4, age=None, sex=None)
+    total = variance.standard_errors(*design(spark, rows)).where("group_name = 'total'").first()
+    # Six clusters without a stratum, two of which are a record's own.
+    outcomes, weights = np.array([110, 0, 10, 0, 0, 0]), np.array([210, 0, 10, 30, 0, 0])
+    scores = (outcomes - 0.48 * weights) / 250
+    assert (total.estimate, total.n_clusters) == (0.48, 3)
+    assert total.std_error == round(np.sqrt(6 * scores.var(ddof=1)), 6)
+
+
+def test_no_persons_give_no_standard_errors(spark):
+    assert variance.standard_errors(*design(spark, people(1, "TST_2023_Other"))).isEmpty()
+
+
 def test_draws_of_a_stratum_cut_into_blocks_are_one_multinomial():
     stratum, replicates = range(5, 28), 20_000
     parts = [
