@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.catalog import Catalog
+from rollbook.operators.harmonize import sex_shift
 from rollbook.operators.scaling import broadcast_if_small
 from rollbook.vocabulary import BAND_DEFAULTS, SCHOOL_LEVELS
 
@@ -22,22 +23,36 @@ RULES = {
 _HEAPING_AGES = "age BETWEEN 23 AND 62"
 
 
-def with_broken_rules(persons: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add the array ``broken_rules`` to harmonized persons that have a ``household`` number.
+def shifts_and_conflicts(coded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each survey's ``sex_shift``, and the households that disagree, from one pass over persons.
 
-    All members of a household are at fault if they give it two locations or two wealth quintiles.
-    Persons without a number are in no household.
+    A household disagrees if its members give it two locations or two wealth quintiles. Persons
+    without a ``household`` number are in none.
     """
-    disagreeing = (
-        persons.dropna(subset="household")
-        .groupBy("survey_id", "household")
-        .agg(F.expr("min(urban) < max(urban) OR min(wealth) < max(wealth) AS household_disagrees"))
-        .where("household_disagrees")
+    summary = broadcast_if_small(
+        coded.groupingSets([["survey_id"], ["survey_id", "household"]], "survey_id", "household")
+        .agg(
+            F.expr("grouping(household) = 1 AS is_survey"),
+            F.expr("min(urban) < max(urban) OR min(wealth) < max(wealth) AS household_disagrees"),
+            sex_shift().alias("sex_shift"),
+        )
+        .where("is_survey OR (household IS NOT NULL AND household_disagrees)")
+    )
+    return (
+        summary.where("is_survey").select("survey_id", "sex_shift"),
+        summary.where("NOT is_survey").select("survey_id", "household", "household_disagrees"),
     )
+
+
+def with_broken_rules(persons: DataFrame, conflicts: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the array ``broken_rules`` to harmonized persons that have a ``household`` number.
+
+    All members of the households in ``conflicts`` are at fault; see ``shifts_and_conflicts``.
+    """
     broken = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in RULES.items())
     return (
         catalog.describe(persons, *BAND_DEFAULTS)
-        .join(broadcast_if_small(disagreeing), ["survey_id", "household"], "left")
+        .join(conflicts, ["survey_id", "household"], "left")
         .selectExpr(*persons.columns, f"array_compact(array({broken})) AS broken_rules")
     )
 

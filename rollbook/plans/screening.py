@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rollbook.filesystem import in_parallel
 from rollbook.operators.catalog import Catalog
-from rollbook.operators.harmonize import ALL_CONCEPTS, sex_shift, with_settled_sex
+from rollbook.operators.harmonize import ALL_CONCEPTS, with_settled_sex
 from rollbook.operators.scaling import dealt, tasks_for
-from rollbook.operators.screening import scorecards, with_broken_rules
-from rollbook.plans.intake import LandedTables
+from rollbook.operators.screening import scorecards, shifts_and_conflicts, with_broken_rules
+from rollbook.plans.intake import Intake, LandedTables
 from rollbook.session import overridden
 from rollbook.sinks.partitions import read_partitions
-from rollbook.workspace import written
+from rollbook.workspace import checkpointed, written
 
 _HOUSEHOLD_NUMBERS = ("hhid", "uqnr")
 # Person records take several times their compressed size once a task holds them.
@@ -29,9 +29,15 @@ def screen_surveys(catalog: Catalog, tables: LandedTables, output_dir: str) -> D
     """
     spark = catalog.surveys.sparkSession
     sources = (tables.default, *tables.by_preparation.values())
-    n_records = sum(data.persons.count() for data in sources)
+    n_households = sum(data.households.count() for data in sources if data.households is not None)
+    numbered = replace(tables, keep=("record_id", *_HOUSEHOLD_NUMBERS))
+    with overridden(spark, _task_sizes(spark, n_households)):
+        intake = numbered.intake(catalog, ALL_CONCEPTS)
+    # The report counts the records anyway, so it is taken first and sizes the other steps.
+    intake = replace(intake, report=checkpointed(intake.report))
+    n_records = intake.report.select(F.sum("n_persons")).first()[0] or 0
     with overridden(spark, _task_sizes(spark, n_records)):
-        return _screen(catalog, tables, output_dir, n_records)
+        return _screen(catalog, intake, output_dir, n_records)
 
 
 def _task_sizes(spark: SparkSession, n_records: int) -> dict[str, str]:
@@ -49,16 +55,15 @@ def _task_sizes(spark: SparkSession, n_records: int) -> dict[str, str]:
     return {**unset, partitions: str(max(n_tasks, int(spark.conf.get(partitions))))}
 
 
-def _screen(catalog: Catalog, tables: LandedTables, output_dir: str, n_records: int) -> DataFrame:
-    intake = replace(tables, keep=("record_id", *_HOUSEHOLD_NUMBERS)).intake(catalog, ALL_CONCEPTS)
+def _screen(catalog: Catalog, intake: Intake, output_dir: str, n_records: int) -> DataFrame:
     housed = intake.persons.withColumn("household", F.coalesce(*_HOUSEHOLD_NUMBERS))
     records = housed.drop(*_HOUSEHOLD_NUMBERS)
     # Few records are repeats, so looking for them before the shuffle would only hold whole splits.
     once = written(dealt(records, n_records, *records.columns).distinct(), "persons")
-    shifts = once.groupBy("survey_id").agg(sex_shift().alias("sex_shift"))
-    persons = with_settled_sex(once, written(shifts, "sex-codings"), catalog)
+    shifts, conflicts = shifts_and_conflicts(once)
+    persons = with_settled_sex(once, shifts, catalog)
     screened = with_broken_rules(
-        persons.select("record_id", "survey_id", "household", *ALL_CONCEPTS), catalog
+        persons.select("record_id", "survey_id", "household", *ALL_CONCEPTS), conflicts, catalog
     )
 
     # Rebalancing gives a small survey one file, and spreads a large one over many tasks.

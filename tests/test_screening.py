@@ -13,9 +13,10 @@ from rollbook.operators.birth_cohorts import completion_by_birth_cohort
 from rollbook.operators.comparisons import trends
 from rollbook.operators.harmonize import harmonize_as_coded
 from rollbook.operators.preparation import Microdata
+from rollbook.plans import screening
 from rollbook.plans.intake import LandedTables
 from rollbook.plans.screening import screen_surveys
-from rollbook.workspace import shared_folder
+from rollbook.workspace import shared_folder, written
 from tests.builders import SURVEY, archive_of, catalog_of, cell, people, persons_of, survey
 from tests.comparison import assert_same_rows, rows_of
 
@@ -59,6 +60,48 @@ def test_each_failed_record_is_quarantined_once_with_all_its_rules(spark, tmp_pa
     assert rows_of(left_out, "status") == [("missing_variable",), ("no_data",)]
 
 
+def test_records_are_read_twice_and_their_harmonized_table_three_times(
+    spark, tmp_path, monkeypatch
+):
+    n_read = {name: spark.sparkContext.accumulator(0) for name in ("records", "persons")}
+
+    def counted(rows, name):
+        def count(batches):
+            for batch in batches:
+                n_read[name].add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema) if name in n_read else rows
+
+    monkeypatch.setattr(screening, "written", lambda rows, name: counted(written(rows, name), name))
+    tables = LandedTables(Microdata(counted(persons_of(spark, people(10, hhid=1)), "records")))
+    scores = screen_surveys(catalog_of(spark), tables, str(tmp_path))
+    assert rows_of(scores, "n_records") == [(10,)]
+    assert {name: n.value for name, n in n_read.items()} == {"records": 20, "persons": 30}
+
+
+def test_sex_codes_are_settled_by_all_records_whatever_their_household(spark, tmp_path):
+    homeless, divided = "TST_2023_Homeless", "TST_2023_Divided"
+    rows = people(1, homeless, sex=0, hhid=1) + people(1, homeless, sex=2, wealth=1)
+    rows += people(1, homeless, sex=None, wealth=2)
+    rows += people(1, divided, sex=0, hhid=1) + people(2, divided, record_id=9, hhid=2, wealth=1)
+    rows += people(1, divided, record_id=9, hhid=2, wealth=2)
+    catalog = catalog_of(spark, survey("Homeless"), survey("Divided"))
+    tables = LandedTables(Microdata(persons_of(spark, rows)))
+    scores = screen_surveys(catalog, tables, str(tmp_path))
+    assert_same_rows(
+        rows_of(scores, "survey_id", "n_records", "n_bad_sex", "n_household_conflict"),
+        [(homeless, 3, 2, 0), (divided, 3, 1, 2)],
+    )
+
+
+def test_a_survey_without_records_is_reported_and_gets_no_scorecard(spark, tmp_path):
+    tables = LandedTables(Microdata(persons_of(spark, people(1, "TST_2023_Other"))))
+    assert screen_surveys(catalog_of(spark), tables, str(tmp_path)).isEmpty()
+    left_out = spark.read.parquet(f"{tmp_path}/left_out")
+    assert rows_of(left_out, "survey_id", "status", "n_persons") == [(SURVEY, "no_data", 0)]
+
+
 def test_surveys_are_pooled_by_their_records_and_not_by_their_weights(spark):
     earlier = "TST_2013_A"
     catalog = catalog_of(spark, survey(), survey(survey_year=2013, age_primary_max=12))
